@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 
 def decode(code: Column, labels: Mapping[object, object], default: object = None) -> Column:
     """The code's label, or the default for an unlisted or null code."""
-    (first_code, first_label), *others = labels.items()
-    decoded = F.when(code == first_code, first_label)
-    for value, label in others:
-        decoded = decoded.when(code == value, label)
-    return decoded.otherwise(default)
+    table = F.create_map(*(F.lit(item) for entry in labels.items() for item in entry))
+    return F.coalesce(F.try_element_at(table, code), F.lit(default))
 
 
 def yes_no(flag: Column) -> Column:

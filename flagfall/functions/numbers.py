@@ -1,7 +1,6 @@
 """Rounding, money and ratios."""
 
 import math
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,21 +13,27 @@ MONEY_TOTAL = "decimal(20,2)"
 _JUST_UNDER_HALF = math.nextafter(0.5, 0.0)
 
 
-def _hundredths(value: Column) -> Column:
-    # `round` works on a double's printed digits, which is slow and treats 1.005, really
-    # 1.00499..., as a tie.
-    return (value * 100 + F.signum(value) * _JUST_UNDER_HALF).cast("bigint")
-
-
 def round_to_hundredths(value: Column) -> Column:
-    """A double times 100, rounded half away from zero, over 100."""
-    return _hundredths(value) / 100
+    """A double times 100, rounded half away from zero, over 100.
+
+    `round` works on a double's printed digits instead, which is slow and takes 1.005, really
+    1.00499..., for a tie.
+    """
+    return (value * 100 + F.signum(value) * _JUST_UNDER_HALF).cast("bigint") / 100
 
 
 def to_money(dollars: Column) -> Column:
-    """A floating-point amount fixed to cents, so that sums are exact. NaN becomes null."""
-    cents = _hundredths(F.nanvl(dollars, F.lit(None)))
-    return (cents.cast("decimal(10,0)") * Decimal("0.01")).cast(MONEY)
+    """A double fixed to cents by the rule of `round_to_hundredths`, so that sums are exact.
+
+    NaN becomes null, and an amount that is too large fails the job, with or without ANSI mode.
+
+    The amount passes through an interval, with a second standing for a dollar, because intervals
+    are Spark's only fixed-point type that rounds and scales in plain 64-bit arithmetic. Decimal
+    arithmetic is several times slower, and for ten amounts it generates a method that is too long
+    for the JVM to compile.
+    """
+    a_microsecond_per_cent = F.expr("INTERVAL '0.0001' SECOND") * F.nanvl(dollars, F.lit(None))
+    return (a_microsecond_per_cent * 10_000).cast(MONEY)
 
 
 def money_total(amount: Column | str) -> Column:

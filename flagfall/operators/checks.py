@@ -42,6 +42,11 @@ class Check(ABC):
         """The checked column, or '' for a check on whole rows or the whole table."""
         return ""
 
+    @property
+    def identity(self) -> tuple[str, str, str]:
+        """The relation, check name and column name, by which reports tell checks apart."""
+        return self.relation, self.check_name, self.column_name
+
     @property
     def reads(self) -> frozenset[str]:
         """The tables that the check needs."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.numbers import is_finite
 from flagfall.operators.joins import join_null_safe
 from flagfall.sources.literal import collect_bounded, literal_frame
-from flagfall.sources.scratch import cut_lineage
+from flagfall.sources.scratch import spool
 
 MAX_GROUPS = 100_000
 
@@ -35,7 +35,7 @@ def sigma_clip(df: DataFrame, by: str, value: str, deviations: float = 3.0) -> D
     spark = df.sparkSession
     key = f"`{by}` {dict(df.dtypes)[by]}"
     finite = df.where(is_finite(F.col(value)))
-    counts = cut_lineage(finite.groupBy(by, F.col(value).alias("_value")).count())
+    counts = spool(finite.groupBy(by, F.col(value).alias("_value")).count())
 
     groups = _measure(counts.withColumn("origin", F.lit(0.0)), by)
     sizes = {group[by]: group.n for group in groups}

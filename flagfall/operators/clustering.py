@@ -15,6 +15,9 @@ Centre = tuple[float, ...]
 
 _EXACT = "decimal(28,15)"
 
+# A squared distance this small is only the rounding of a centre to those decimals.
+_SAME_POINT = 1e-24
+
 
 def k_means(points: DataFrame, identity: str, vector: str, trust: str, k: int) -> DataFrame:
     """Add `cluster_id`, the lowest `identity` in the point's cluster, and `centre_distance`.
@@ -24,15 +27,15 @@ def k_means(points: DataFrame, identity: str, vector: str, trust: str, k: int) -
     high, positive `trust`, so that a noisy point does not get a cluster to itself.
     """
     points = cut_lineage(points)
-    centres: list[Centre] = []
-    names, tried = [], set()
+    names, centres, tried = [], [], set()
     while True:
-        while len(centres) < k and (seed := _next_seed(points, identity, vector, trust, centres)):
-            centres.append(seed)
-        if not centres or tuple(centres) in tried:
+        start = list(centres)
+        while len(start) < k and (seed := _next_seed(points, identity, vector, trust, start)):
+            start.append(seed)
+        if not start or tuple(start) in tried:
             break
-        tried.add(tuple(centres))
-        names, centres = _cluster_means(points, identity, vector, centres)
+        tried.add(tuple(start))
+        names, centres = _cluster_means(points, identity, vector, start)
 
     return (
         points.withColumn("_distances", _squared_distances(vector, centres))
@@ -48,7 +51,7 @@ def _next_seed(
 ) -> Centre | None:
     """The point that the centres serve worst, weighted by trust; None if every point is one."""
     gap = F.array_min(_squared_distances(vector, centres)) if centres else F.lit(1.0)
-    worst = points.where(gap > 0).orderBy((gap * F.col(trust)).desc(), identity).first()
+    worst = points.where(gap > _SAME_POINT).orderBy((gap * F.col(trust)).desc(), identity).first()
     return tuple(worst[vector]) if worst else None
 
 

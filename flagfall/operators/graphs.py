@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.reshape import stack_rows, union_by_name
-from flagfall.sources.scratch import cut_lineage
+from flagfall.sources.scratch import cut_lineage, spool
 
 _STEPS_PER_CHECKPOINT = 8
 
@@ -31,7 +31,7 @@ def page_rank(
     )
     nodes = cut_lineage(nodes.join(out_weights, "node", "left").fillna({"out_weight": 0}))
     node_count = max(nodes.count(), 1)
-    moves = broadcast_if_small(cut_lineage(_moves(nodes, edges, damping, node_count)))
+    moves = broadcast_if_small(spool(_moves(nodes, edges, damping, node_count)))
 
     contraction = damping**_STEPS_PER_CHECKPOINT
     scores = nodes.select("node", F.lit(1 / node_count).alias("score"))

@@ -14,7 +14,7 @@ from flagfall.functions.keys import fingerprint
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.quantiles import values_at_positions
 from flagfall.operators.reshape import stack_rows
-from flagfall.sources.scratch import cut_lineage
+from flagfall.sources.scratch import spool
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class MedianModel:
             stack_rows(df, *shapes), ["cell", "needed"], "y", {"value": lambda n: F.floor(n / 2)}
         )
         table = medians.where(F.col("n_values") >= F.col("needed")).select("cell", "value")
-        return cls(cells, cut_lineage(table))
+        return cls(cells, spool(table))
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add the prediction as a column. It is null if there was nothing to learn from."""
@@ -79,7 +79,7 @@ class RarityModel:
         counts = stack_rows(df, *shapes).groupBy("context", "cell").count()
         most_usual = F.max("count").over(Window.partitionBy("context"))
         table = counts.select("cell", F.log(most_usual / F.col("count")).alias("value"))
-        return cls(aspects, cut_lineage(table))
+        return cls(aspects, spool(table))
 
     def surprises(self, df: DataFrame) -> DataFrame:
         """Add each aspect's surprise under its name; null for a value that training never saw."""

@@ -16,8 +16,8 @@ from flagfall.operators.reshape import named, stack_rows, union_by_name
 
 Position = Callable[[Column], Column]
 
-# A bucket spans 0.27% of its values' size, and all doubles together fill a million buckets.
-_BUCKETS_PER_DOUBLING = 256
+# A bucket spans 1% of its values' size, and all doubles together fill 270,000 buckets.
+_BUCKETS_PER_DOUBLING = 64
 _BELOW_LEAST_EXPONENT = -1100
 
 

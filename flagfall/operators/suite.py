@@ -10,10 +10,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.concurrency import run_together
+from flagfall.functions.logic import any_of
 from flagfall.operators.checks import (
     AcceptedValues,
     Check,
@@ -22,9 +23,11 @@ from flagfall.operators.checks import (
     Severity,
     Tables,
 )
-from flagfall.operators.joins import fits_broadcast, flag_orphans
+from flagfall.operators.joins import fits_broadcast, flag_orphans, key_set
+from flagfall.operators.reshape import stack_rows, union_by_name
 from flagfall.sources.literal import literal_frame
 
+_IDENTITY = ("relation", "check_name", "column_name")
 _REPORT_SCHEMA = (
     "relation string, check_name string, column_name string, "
     "severity string, failures bigint, status string"
@@ -52,12 +55,8 @@ class CheckResult:
             return "fail"
         return "warn" if self.failures else "pass"
 
-    @property
-    def identity(self) -> tuple[str, str, str]:
-        return self.check.relation, self.check.check_name, self.check.column_name
-
     def __str__(self) -> str:
-        return f"{' '.join(self.identity).strip()}: {self.failures:,}"
+        return f"{' '.join(self.check.identity).strip()}: {self.failures:,}"
 
 
 @dataclass(frozen=True)
@@ -79,7 +78,7 @@ class SuiteResult:
     def report(self, spark: SparkSession) -> DataFrame:
         """One row per check, with its severity, failures and status."""
         rows = [
-            (*result.identity, str(result.check.severity), result.failures, result.status)
+            (*result.check.identity, str(result.check.severity), result.failures, result.status)
             for result in self.results
         ]
         return literal_frame(spark, rows, _REPORT_SCHEMA)
@@ -109,20 +108,63 @@ def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) ->
     return SuiteResult([CheckResult(check, failures[check]) for check in checks], row_counts)
 
 
-def _small_parents(tables: Tables, checks: Sequence[Check]) -> dict[Check, DataFrame]:
-    """The keys to broadcast for each foreign key with a small parent. Each is measured once."""
-    by_parent = defaultdict(list)
+def violating_rows(tables: Tables, checks: Sequence[RowCheck | Relationship]) -> DataFrame:
+    """Every row once for each check that it breaks, with `relation`, `check_name`, `column_name`.
+
+    Each table is scanned once, however many of its checks are asked for.
+    """
+    by_relation, parents = defaultdict(list), {}
+    for check in checks:
+        by_relation[check.relation].append(check)
+    for members in _by_parent(checks):
+        parents.update(dict.fromkeys(members, key_set(members[0].parent_keys(tables))))
+
+    listings = []
+    for relation, members in by_relation.items():
+        table, conditions = _row_conditions(tables[relation], members, parents)
+        verdicts = [
+            {**dict(zip(_IDENTITY, map(F.lit, check.identity))), "_is_broken": is_broken}
+            for check, is_broken in conditions.items()
+        ]
+        suspects = table.where(any_of(conditions.values()))
+        listings.append(stack_rows(suspects, *verdicts, keep=tables[relation].columns))
+    return union_by_name(listings).where("_is_broken").drop("_is_broken")
+
+
+def _by_parent(checks: Sequence[Check]) -> list[list[Relationship]]:
+    """The foreign key checks, grouped so that each parent column is measured only once."""
+    groups = defaultdict(list)
     for check in checks:
         if isinstance(check, Relationship):
-            by_parent[check.parent, check.parent_column].append(check)
+            groups[check.parent, check.parent_column].append(check)
+    return list(groups.values())
+
+
+def _small_parents(tables: Tables, checks: Sequence[Check]) -> dict[Check, DataFrame]:
+    """The keys to broadcast for each foreign key check whose parent is small."""
     small = {}
-    for members in by_parent.values():
+    for members in _by_parent(checks):
         keys = members[0].parent_keys(tables)
         if fits_broadcast(keys):
             small.update(dict.fromkeys(members, F.broadcast(keys.distinct())))
     return small
 
 
+def _row_conditions(
+    table: DataFrame, checks: Sequence[Check], parents: Mapping[Check, DataFrame]
+) -> tuple[DataFrame, dict[Check, Column]]:
+    """The table joined to its parents, and the condition under which a row breaks each check."""
+    conditions = {}
+    for position, check in enumerate(checks):
+        if isinstance(check, RowCheck):
+            conditions[check] = check.is_broken()
+        elif isinstance(check, Relationship):
+            flag = f"_is_orphan_{position}"
+            table = flag_orphans(table, parents[check], {flag: check.column})
+            conditions[check] = F.col(flag)
+    return table, conditions
+
+
 def _count_in_one_pass(
     table: DataFrame, checks: Sequence[Check], parents: Mapping[Check, DataFrame]
 ) -> list[int]:
@@ -131,18 +173,15 @@ def _count_in_one_pass(
     Rows are grouped by their unlisted values, so that all good rows collapse into one before the
     shuffle and different bad values can be counted after it.
     """
+    table, conditions = _row_conditions(table, checks, parents)
     unlisted_values, counts, totals = [], [F.count("*").alias("_rows")], [F.sum("_rows")]
     for position, check in enumerate(checks):
         name = f"_check_{position}"
-        if isinstance(check, AcceptedValues):
+        if check in conditions:
+            counts.append(F.count_if(conditions[check]).alias(name))
+            totals.append(F.sum(name))
+        else:
             unlisted_values.append(F.when(check.is_unlisted(), F.col(check.column)).alias(name))
             totals.append(F.count_distinct(name))
-            continue
-        if isinstance(check, Relationship):
-            table = flag_orphans(table, parents[check], {name: check.column})
-            counts.append(F.count_if(name).alias(name))
-        else:
-            counts.append(F.count_if(check.is_broken()).alias(name))
-        totals.append(F.sum(name))
     (row,) = table.groupBy(*unlisted_values).agg(*counts).agg(*totals).collect()
     return [value or 0 for value in row]

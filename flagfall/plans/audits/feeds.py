@@ -1,4 +1,4 @@
-"""Audits of how raw records reach us: in which file, and how many each day."""
+"""Audits of how raw records reach us: in which file, how many each day, and how late."""
 
 from datetime import date
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.logic import first_met
-from flagfall.functions.wallclock import month_start, within_dates
+from flagfall.functions.wallclock import month_start, seconds_between, within_dates
+from flagfall.operators.quantiles import exact_quantiles
 from flagfall.operators.timelines import fill_dates
 from flagfall.plans.models.dictionary import COVERAGE_END, COVERAGE_START
 from flagfall.plans.models.rules import RAW
@@ -61,3 +62,15 @@ def vendor_volume(
     return series.withColumn(
         "usual_records", F.when(F.size(week) == _USUAL_DAYS, week[_USUAL_DAYS // 2])
     ).withColumn("status", first_met(statuses, default="normal"))
+
+
+def delivery_lag(deliveries: DataFrame) -> DataFrame:
+    """Each vendor's different deliveries with a dropoff time, and their hours of delay after it."""
+    hours = seconds_between(F.col(RAW.dropoff), F.col("received_at")) / 3600
+    delays = deliveries.select("delivery_id", RAW.vendor, hours.alias("hours"))
+    return exact_quantiles(
+        delays.where(F.isnotnull("hours")).distinct(),
+        [RAW.vendor],
+        {"median_hours": ("hours", 0.5), "p90_hours": ("hours", 0.9), "p99_hours": ("hours", 0.99)},
+        aggregates={"deliveries": F.count("*"), "longest_hours": F.max("hours")},
+    )

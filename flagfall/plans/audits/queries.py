@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.plans.audits import amounts, feeds, outliers, reconciliation
+from flagfall.plans.audits import amounts, feeds, outliers, reconciliation, repeats
 from flagfall.plans.models import inputs
+from flagfall.sources.dataset import REDELIVERIES, read_table
 
 
 def source_to_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,22 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts.match_refunds(inputs.staged_trips(spark, data_dir))
 
 
+def repeated_trip_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why trip ids repeat, which decides whether dropping the repeats loses anything."""
+    return repeats.repeat_causes(inputs.raw_trips(spark, data_dir))
+
+
+def double_counted_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that a merged fact overstates because a corrected total makes a new trip id."""
+    deliveries = read_table(spark, data_dir, REDELIVERIES)
+    return repeats.double_counted_rides(inputs.raw_trips(spark, data_dir), deliveries)
+
+
+def redelivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a trip each vendor still sends records, and so when a month is final."""
+    return feeds.delivery_lag(read_table(spark, data_dir, REDELIVERIES))
+
+
 def file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the pickups in each monthly file stray from its month."""
     return feeds.file_coverage(inputs.raw_trips(spark, data_dir))

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.functions.logic import first_met
 from flagfall.functions.numbers import log_band, round_to_hundredths
 from flagfall.operators.joins import join_lookup
 from flagfall.operators.lookups import Aspect, RarityModel
@@ -25,11 +24,12 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
     """Every trip with its `anomaly_score`, its `oddest_aspect` and its `anomaly_rank`.
 
     The score adds up how surprising each aspect is among comparable trips; 0 is as ordinary as a
-    trip gets. Rank 1 is the oddest, and equal scores share a rank.
+    trip gets, and has no oddest aspect. Rank 1 is the oddest, and equal scores share a rank.
     """
     aspects = _aspects()
     surprises = RarityModel.fit(fact, aspects).surprises(fact)
-    oddest = first_met({name: F.col(name) == F.greatest(*aspects) for name in aspects})
+    place = F.array_position(F.array(*aspects), F.greatest(*aspects)).cast("int")
+    oddest = F.when(F.greatest(*aspects) > 0, F.element_at(F.lit(list(aspects)), place))
     score = round_to_hundredths(sum(F.col(name) for name in aspects))
     scored = spool(
         surprises.select(*_SHOWN, score.alias("anomaly_score"), oddest.alias("oddest_aspect"))

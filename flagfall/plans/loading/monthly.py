@@ -1,11 +1,13 @@
 """Adding monthly files to the fact one at a time."""
 
 import logging
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.numbers import money_total
+from flagfall.functions.numbers import MONEY_TOTAL, money_total
 from flagfall.operators.reshape import union_by_name
 from flagfall.plans.models.marts import FACT, Warehouse, trip_fact
 from flagfall.plans.models.rules import STAGED
@@ -17,12 +19,25 @@ from flagfall.sources.stored import MAX_PARTITIONS, Partitioning
 LEDGER = "loaded_files"
 
 _LEDGER_SCHEMA = (
-    f"{FILE_MONTH} date, path string, size_bytes bigint, modified_ms bigint, source_rows bigint"
+    "file_month date, path string, size_bytes bigint, modified_ms bigint, source_rows bigint"
+)
+_SUMMARY_SCHEMA = (
+    f"file_month date, source_rows bigint, fact_rows bigint, late_rows bigint, revenue {MONEY_TOTAL}"
 )
 
 log = logging.getLogger(__name__)
 
 
+class LoadedFile(NamedTuple):
+    """An entry of the ledger."""
+
+    file_month: date
+    path: str
+    size_bytes: int
+    modified_ms: int
+    source_rows: int | None
+
+
 class MonthlyLoader:
     """Keeps a fact with one partition per monthly file, and a ledger of the finished files.
 
@@ -48,39 +63,41 @@ class MonthlyLoader:
             raise ValueError(f"each file matching {pattern} needs a month of its own in its name")
         return [file.path for file in files if self._load_file(file, force)]
 
+    def finished_files(self) -> dict[date, LoadedFile]:
+        """The ledger's entries by month."""
+        if not self._ledger.exists():
+            return {}
+        rows = collect_bounded(self._ledger.read(), MAX_PARTITIONS, "monthly files")
+        return {row.file_month: LoadedFile(*row) for row in rows}
+
     def summary(self) -> DataFrame:
         """For each finished file: its source rows, and its stored trips, late trips and revenue."""
         per_file = [
             self._warehouse.fact.read([str(month)]).agg(
                 F.lit(str(month)).cast("date").alias(FILE_MONTH),
-                F.lit(entry[-1]).cast("bigint").alias("source_rows"),
+                F.lit(entry.source_rows).alias("source_rows"),
                 F.count("*").alias("fact_rows"),
                 F.count_if(STAGED.picked_up_before(month)).alias("late_rows"),
                 money_total("total_amount").alias("revenue"),
             )
-            for month, entry in self._entries().items()
+            for month, entry in self.finished_files().items()
         ]
-        return union_by_name(per_file)
-
-    def record(self, entries: list[tuple]) -> None:
-        """Store the ledger."""
-        self._ledger.replace(literal_frame(self._spark, entries, _LEDGER_SCHEMA))
-
-    def _entries(self) -> dict:
-        if not self._ledger.exists():
-            return {}
-        rows = collect_bounded(self._ledger.read(), MAX_PARTITIONS, "monthly files")
-        return {row[FILE_MONTH]: tuple(row) for row in rows}
+        return union_by_name([literal_frame(self._spark, [], _SUMMARY_SCHEMA), *per_file])
 
     def _load_file(self, file: Entry, force: bool) -> bool:
-        month, entries = file_month(file), self._entries()
-        identity = (month, file.path, *FileSystem(self._spark).size_and_age(file.path))
-        if not force and month in entries and entries[month][:-1] == identity:
+        month, store = file_month(file), FileSystem(self._spark)
+        size, modified = store.size(file.path), store.modified_ms(file.path)
+        entry = LoadedFile(month, file.path, size, modified, source_rows=None)
+        finished = self.finished_files().get(month)
+        if finished and finished._replace(source_rows=None) == entry and not force:
             log.info("%s is loaded already", file.path)
             return False
         raw = self._spark.read.option("mergeSchema", True).parquet(file.path)
         fact = self._warehouse.table(FACT, Partitioning("monthly file", F.lit(str(month))))
         fact.replace_partitions([str(month)], trip_fact(raw, self._zones))
-        entries[month] = (*identity, raw.count())
-        self.record(list(entries.values()))
+        self._record(entry._replace(source_rows=raw.count()))
         return True
+
+    def _record(self, entry: LoadedFile) -> None:
+        entries = {**self.finished_files(), entry.file_month: entry}
+        self._ledger.replace(literal_frame(self._spark, entries.values(), _LEDGER_SCHEMA))

@@ -2,8 +2,8 @@
 -- carry file_month, and `raw`, the whole source row.
 in_cents AS (
     SELECT ${trip_id_text} AS trip_id, raw_trips AS raw,
-           (round(nullif(COLUMNS('amount|extra|tax|surcharge|fee'), 'NaN'::DOUBLE) * 100) / 100)
-               ::DECIMAL(10, 2)
+           if(isnan(COLUMNS('amount|extra|tax|surcharge|fee')), NULL,
+              round(COLUMNS('amount|extra|tax|surcharge|fee') * 100) / 100)::DECIMAL(10, 2)
     FROM raw_trips
 ),
 staged AS (

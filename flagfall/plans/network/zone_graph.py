@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flagfall.operators.communities import find_communities
 from flagfall.operators.graphs import page_rank, shortest_paths
-from flagfall.operators.quantiles import exact_quantiles
+from flagfall.operators.quantiles import values_at_positions
 from flagfall.plans.models.rules import is_between_known_zones
 
 MIN_LINK_TRIPS = 5
@@ -21,13 +21,14 @@ def flow_rank(fact: DataFrame, zones: DataFrame) -> DataFrame:
 
 def travel_times(fact: DataFrame, min_trips: int = MIN_LINK_TRIPS) -> DataFrame:
     """The quickest way between every two zones, along the median times of well-used routes."""
-    links = exact_quantiles(
-        _trips_as_edges(fact),
-        ["source", "target"],
-        {"length": ("trip_duration_minutes", 0.5)},
-        aggregates={"trips": F.count("*")},
+    crossings = _trips_as_edges(fact).where(F.col("source") != F.col("target"))
+    middle = {"low": lambda n: F.floor((n - 1) / 2), "high": lambda n: F.floor(n / 2)}
+    links = (
+        values_at_positions(crossings, ["source", "target"], "trip_duration_minutes", middle)
+        .where(F.col("n_values") >= min_trips)
+        .select("source", "target", ((F.col("low") + F.col("high")) / 2).alias("length"))
     )
-    paths = shortest_paths(links.where(F.col("trips") >= min_trips))
+    paths = shortest_paths(links)
     return paths.toDF("from_location_id", "to_location_id", "shortest_minutes", "direct_minutes")
 
 

@@ -1,28 +1,28 @@
 """The violations behind each kind of check, for a dataset folder. No rows means a pass."""
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.operators.checks import (
     AcceptedValues,
-    Check,
     NotNull,
     Relationship,
+    RowCheck,
     Rule,
     Tables,
     Unique,
 )
 from flagfall.operators.reshape import union_by_name
-from flagfall.operators.suite import run_checks
+from flagfall.operators.suite import run_checks, violating_rows
 from flagfall.plans.models import inputs
 from flagfall.plans.models.intermediate import plausible_trips
-from flagfall.plans.models.lineage import PLAUSIBLE_TRIPS, STAGED_TRIPS, derive_models
+from flagfall.plans.models.lineage import PLAUSIBLE_TRIPS, STAGED_TRIPS, STAGED_ZONES, derive_models
+from flagfall.plans.models.marts import ROUTE
 from flagfall.plans.quality.layouts import layout_differences
 from flagfall.plans.quality.order_checks import ORDER_CHECKS, ORDER_TABLES
-from flagfall.plans.quality.trip_checks import LOCATIONS, TIMES, trip_checks
+from flagfall.plans.quality.trip_checks import TIMES, trip_checks
 from flagfall.sources.dataset import ZONES, read_downloads, read_table
+from flagfall.sources.monthly import FILE_MONTH
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,35 +34,53 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged trips that lack a required value, once for each value that they lack."""
     tables = {STAGED_TRIPS: inputs.staged_trips(spark, data_dir)}
-    shown = ["column_name", "trip_id", "vendor_id", *TIMES, *LOCATIONS]
-    return _violations(tables, NotNull, lambda check: shown)
+    rows = violating_rows(tables, _checks_on(tables, NotNull))
+    return rows.select("column_name", "trip_id", "vendor_id", *TIMES, *ROUTE)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendors, boroughs and service zones outside their lists, with their row counts."""
-
-    def shown(check: Check) -> list[Column | str]:
-        bad_value = F.col(check.column_name).cast("string").alias("bad_value")
-        return ["relation", "column_name", bad_value, "n_records"]
-
-    return _violations(_all_models(spark, data_dir), AcceptedValues, shown)
+    tables = _all_models(spark, data_dir)
+    listings = [
+        check.violations(tables).select(
+            F.lit(check.relation).alias("relation"),
+            F.lit(check.column).alias("column_name"),
+            F.col(check.column).cast("string").alias("bad_value"),
+            "n_records",
+        )
+        for check in _checks_on(tables, AcceptedValues)
+    ]
+    return union_by_name(listings)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged and the fact trips with a location that the zone lookup does not list."""
-
-    def shown(check: Check) -> list[Column | str]:
-        return ["relation", "column_name", "trip_id", F.col(check.column_name).alias("location_id")]
-
-    return _violations(_all_models(spark, data_dir), Relationship, shown)
+    tables = _all_models(spark, data_dir)
+    unlisted = F.coalesce(*(F.when(F.col("column_name") == name, F.col(name)) for name in ROUTE))
+    rows = violating_rows(tables, _checks_on(tables, Relationship))
+    return rows.select("relation", "column_name", "trip_id", unlisted.alias("location_id"))
 
 
 def check_plausible(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impossible trips before the plausibility filter and, should it ever break, after it."""
     staged = inputs.staged_trips(spark, data_dir)
     tables = {STAGED_TRIPS: staged, PLAUSIBLE_TRIPS: plausible_trips(staged)}
-    shown = ["relation", "trip_id", *TIMES, "trip_distance_miles", "total_amount"]
-    return _violations(tables, Rule, lambda check: shown)
+    rows = violating_rows(tables, _checks_on(tables, Rule))
+    return rows.select("relation", "trip_id", *TIMES, "trip_distance_miles", "total_amount")
+
+
+def check_failures_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which file and vendor the rows that break each staging check came from: whom to ask."""
+    tables = {
+        STAGED_TRIPS: inputs.staged_trips(spark, data_dir),
+        STAGED_ZONES: inputs.zones(spark, data_dir),
+    }
+    checks = [c for c in _checks_on(tables, RowCheck, Relationship) if c.relation == STAGED_TRIPS]
+    return (
+        violating_rows(tables, checks)
+        .groupBy(FILE_MONTH, "vendor_id", "check_name", "column_name")
+        .agg(F.count("*").alias("failures"), F.min("trip_id").alias("example_trip_id"))
+    )
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,18 +99,6 @@ def _all_models(spark: SparkSession, data_dir: str) -> Tables:
     return derive_models(inputs.raw_trips(spark, data_dir), read_table(spark, data_dir, ZONES))
 
 
-def _violations(
-    tables: Tables, kind: type[Check], shown: Callable[[Check], Sequence[Column | str]]
-) -> DataFrame:
-    """The violations of every trip check of one kind on the given tables."""
-    checks = [check for check in trip_checks() if isinstance(check, kind)]
-    return union_by_name(
-        [
-            check.violations(tables)
-            .withColumn("relation", F.lit(check.relation))
-            .withColumn("column_name", F.lit(check.column_name))
-            .select(*shown(check))
-            for check in checks
-            if check.reads <= tables.keys()
-        ]
-    )
+def _checks_on(tables: Tables, *kinds: type) -> list:
+    """The trip checks of the given kinds that need no other tables."""
+    return [c for c in trip_checks() if isinstance(c, kinds) and c.reads <= tables.keys()]

@@ -30,13 +30,13 @@ from flagfall.plans.models.marts import (
     DIMENSION_COLUMNS,
     FACT,
     FACT_COLUMNS,
+    ROUTE,
     ZONE_ATTRIBUTES,
 )
 from flagfall.plans.models.rules import STAGED
 from flagfall.sources.layouts import RAW_COLUMNS
 
 TIMES = ("pickup_datetime", "dropoff_datetime")
-LOCATIONS = ("pickup_location_id", "dropoff_location_id")
 _BOROUGH_COLUMNS = ("pickup_borough", "dropoff_borough")
 
 
@@ -45,7 +45,7 @@ def trip_checks(source_columns: Sequence[str] = RAW_COLUMNS) -> list[Check]:
     return [
         Columns(RAW_TRIPS, source_columns),
         *_primary_key(STAGED_TRIPS, "trip_id"),
-        *_required(STAGED_TRIPS, "vendor_id", *TIMES, *LOCATIONS),
+        *_required(STAGED_TRIPS, "vendor_id", *TIMES, *ROUTE),
         AcceptedValues(STAGED_TRIPS, "vendor_id", VENDORS, severity=Severity.WARN),
         *_listed_locations(STAGED_TRIPS, STAGED_ZONES),
         Rule(STAGED_TRIPS, "plausible", STAGED.impossible(), severity=Severity.WARN),
@@ -62,7 +62,7 @@ def trip_checks(source_columns: Sequence[str] = RAW_COLUMNS) -> list[Check]:
         *_primary_key(MEASURED_TRIPS, "trip_id"),
         *_required(MEASURED_TRIPS, "trip_duration_minutes", "average_speed_mph"),
         *_primary_key(FACT, "trip_id"),
-        *_required(FACT, *LOCATIONS),
+        *_required(FACT, *ROUTE),
         *_listed_locations(FACT, DIMENSION),
         Columns(FACT, FACT_COLUMNS),
         *_primary_key(DIMENSION, "location_id"),
@@ -79,4 +79,4 @@ def _required(relation: str, *columns: str) -> list[Check]:
 
 
 def _listed_locations(relation: str, zones: str) -> list[Check]:
-    return [Relationship(relation, column, zones, "location_id") for column in LOCATIONS]
+    return [Relationship(relation, column, zones, "location_id") for column in ROUTE]

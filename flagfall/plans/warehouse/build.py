@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.operators.checks import Check
+from flagfall.operators.checks import Check, Tables
 from flagfall.operators.suite import CheckResult, run_checks
 from flagfall.plans.models.lineage import (
     INTERMEDIATE,
@@ -62,7 +62,9 @@ def run_build(
     return build.finish()
 
 
-def run_all_checks(warehouse: Warehouse, raw: DataFrame, lookup: DataFrame) -> Outcome:
+def run_all_checks(
+    warehouse: Warehouse, raw: DataFrame, lookup: DataFrame, checks: Sequence[Check] | None = None
+) -> Outcome:
     """Store both marts whatever the checks say, then run every check and store their report.
 
     This shows all that is wrong with a source at once, where a build stops at the first layer
@@ -71,12 +73,12 @@ def run_all_checks(warehouse: Warehouse, raw: DataFrame, lookup: DataFrame) -> O
     relations = derive_models(raw.drop(FILE_MONTH), lookup)
     relations[FACT] = warehouse.fact.replace(relations[FACT])
     relations[DIMENSION] = warehouse.dimension.replace(relations[DIMENSION])
-    suite = run_checks(warehouse.spark, relations, trip_checks())
+    suite = run_checks(warehouse.spark, relations, trip_checks() if checks is None else checks)
     report = warehouse.table(CHECK_REPORT).replace(suite.report(warehouse.spark))
     return Outcome(report, suite.failed)
 
 
-def _read_sources(spark: SparkSession, source: str, zones: str) -> dict[str, DataFrame]:
+def _read_sources(spark: SparkSession, source: str, zones: str) -> Tables:
     raw = read_monthly_files(spark, source).drop(FILE_MONTH)
     return {RAW_TRIPS: raw, ZONE_LOOKUP: read_zone_lookup(spark, zones)}
 
@@ -84,10 +86,10 @@ def _read_sources(spark: SparkSession, source: str, zones: str) -> dict[str, Dat
 class _Build:
     """The state of one run: the relations that exist so far and what their checks found."""
 
-    def __init__(self, warehouse: Warehouse, sources: dict[str, DataFrame], checks: Sequence[Check]):
+    def __init__(self, warehouse: Warehouse, sources: Tables, checks: Sequence[Check]):
         self._warehouse = warehouse
         self._marts = {FACT: warehouse.fact, DIMENSION: warehouse.dimension}
-        self._relations = sources
+        self._relations = dict(sources)
         self._checks = checks
         self._results: dict[Check, CheckResult] = {}
         self._row_counts: dict[str, int] = {}
@@ -124,12 +126,12 @@ class _Build:
         for check in self._checks:
             result = self._results.get(check)
             finding = (result.status, result.failures) if result else ("skipped", None)
-            rows.append((check.relation, check.check_name, check.column_name, *finding))
+            rows.append((*check.identity, *finding))
         report = literal_frame(self._warehouse.spark, rows, _RUN_REPORT_SCHEMA)
         failed = any(result.failed for result in self._results.values())
         return Outcome(self._warehouse.table(RUN_REPORT).replace(report), failed)
 
-    def _due(self, relations: dict[str, DataFrame]) -> list[Check]:
+    def _due(self, relations: Tables) -> list[Check]:
         """The checks that have not run yet and whose relations all exist."""
         waiting = (check for check in self._checks if check not in self._results)
         return [check for check in waiting if check.reads <= relations.keys()]

@@ -28,7 +28,7 @@ from flagfall.sources.dataset import (
     table_path,
 )
 from flagfall.sources.layouts import NATURAL_KEY, RAW_COLUMNS
-from flagfall.sources.monthly import EXTENSION, FILE_MONTH
+from flagfall.sources.monthly import EXTENSION, FILE_MONTH, FILE_NAME
 from flagfall.sources.scratch import new_folder
 
 
@@ -89,16 +89,17 @@ def build_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a sample of every current and legacy file, and return the sampled trips' keys."""
-    tables = (TRIPS, LEGACY_TRIPS)
-    source = _unpack(spark, data_dir, *tables)
-    folder, _, names = samples.write_samples(spark, source, new_folder(spark, "samples")).rpartition("/")
+    source = _unpack(spark, data_dir, TRIPS, LEGACY_TRIPS)
+    written = samples.write_samples(spark, source, new_folder(spark, "samples"))
+    rows = with_trip_id(monthly.read_monthly_files(spark, written, with_name=True))
+    source_table = F.regexp_extract(FILE_NAME, r"^(.*?)_\d", 1).alias("source_table")
+    keys = rows.select(source_table, FILE_MONTH, "trip_id", *NATURAL_KEY)
+    return keys.withColumn("vendorid", F.col("vendorid").cast("bigint"))
 
-    def sampled_keys(table: str) -> DataFrame:
-        rows = with_trip_id(monthly.read_monthly_files(spark, f"{folder}/{table}_[0-9]{names}"))
-        return rows.select(F.lit(table).alias("source_table"), FILE_MONTH, "trip_id", *NATURAL_KEY)
 
-    keys = union_by_name([sampled_keys(table) for table in tables])
-    return keys.withColumn("vendorid", F.col("vendorid").cast("bigint"))
+def sample_dirty_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable sample of each kind of dirty record, to go with the even samples."""
+    return samples.sample_dirty_tail(inputs.raw_trips(spark, data_dir))
 
 
 def sample_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:

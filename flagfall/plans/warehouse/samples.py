@@ -2,11 +2,13 @@
 
 import logging
 import uuid
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.functions.logic import all_met, any_of
 from flagfall.functions.numbers import percent_share
 from flagfall.operators.reshape import named
 from flagfall.operators.sampling import lowest_hashes
@@ -16,10 +18,10 @@ from flagfall.plans.models.staging import with_trip_id
 from flagfall.sources import monthly
 from flagfall.sources.filesystem import FileSystem
 from flagfall.sources.layouts import NATURAL_KEY
-from flagfall.sources.literal import literal_frame
 from flagfall.sources.monthly import EXTENSION, FILE_MONTH, FILE_NAME
 
 ROWS_PER_FILE = 10_000
+ROWS_PER_TRAIT = 100
 SUFFIX = "_ci"
 
 _EDITION = "edition-"
@@ -27,13 +29,13 @@ _EDITION = "edition-"
 log = logging.getLogger(__name__)
 
 
-def sample_trips(raw: DataFrame, by: str, size: int, keep: tuple[str, ...] = ()) -> DataFrame:
+def sample_trips(raw: DataFrame, by: str, size: int, keep: Sequence[str] = ()) -> DataFrame:
     """Each group's `size` trips with the lowest ids: `by`, `trip_id`, the natural key and `keep`.
 
     Ids are hashes, so the sample is spread over the whole month, and is the same on every run.
     """
     keyed = with_trip_id(raw).select(by, "trip_id", *NATURAL_KEY, *keep)
-    return lowest_hashes(keyed, by, "trip_id", size, tie_break=NATURAL_KEY)
+    return lowest_hashes(keyed, by, "trip_id", size, tie_break=[*NATURAL_KEY, *keep])
 
 
 def write_samples(spark: SparkSession, source: str, folder: str, size: int = ROWS_PER_FILE) -> str:
@@ -42,8 +44,12 @@ def write_samples(spark: SparkSession, source: str, folder: str, size: int = ROW
     Each sample keeps its file's own columns and types, so that layout drift is rehearsed too. The
     samples appear together as the folder's next edition, which supersedes the earlier ones.
     """
+    layouts = monthly.find_layouts(spark, source)
+    names = [monthly.file_stem(file) for layout in layouts for file in layout.files]
+    if len(set(names)) < len(names):
+        raise ValueError(f"samples are named after their files, so names must differ in {source}")
     draft = f"{folder}/_draft-{uuid.uuid4().hex[:12]}"
-    for layout in monthly.find_layouts(spark, source):
+    for layout in layouts:
         _write_layout_samples(spark, layout, draft, size)
     FileSystem(spark).move(draft, _edition_path(folder, _latest_edition(spark, folder) + 1))
 
@@ -58,18 +64,24 @@ def current_samples(spark: SparkSession, folder: str) -> str:
     return f"{_edition_path(folder, _latest_edition(spark, folder))}/*{SUFFIX}{EXTENSION}"
 
 
+def sample_dirty_tail(
+    raw: DataFrame, size: int = ROWS_PER_TRAIT, after_coverage: date = AFTER_COVERAGE
+) -> DataFrame:
+    """For each kind of dirt, its `size` trips with the lowest ids.
+
+    An even sample is likely to miss the rare kinds. Adding these rows makes every check bite.
+    """
+    traits = _dirty_traits(after_coverage)
+    each_trait = F.explode(F.split(all_met(traits), ","))
+    dirty = raw.where(any_of(traits.values())).withColumn("trait", each_trait)
+    return sample_trips(dirty, "trait", size, keep=[FILE_MONTH])
+
+
 def sample_fidelity(
     raw: DataFrame, size: int = ROWS_PER_FILE, after_coverage: date = AFTER_COVERAGE
 ) -> DataFrame:
     """How often each kind of dirt is in each file and in its sample; `is_lost` if it vanishes."""
-    traits = {
-        "reversed_times": RAW.reversed_times(),
-        "negative_total": RAW.negative_total(),
-        "zero_distance": RAW.zero_distance(),
-        "before_2009": RAW.before_records(),
-        "post_coverage": ~RAW.picked_up_before(after_coverage),
-        "unlisted_vendor": ~F.col(RAW.vendor).isin(*VENDORS),
-    }
+    traits = _dirty_traits(after_coverage)
     hits = named({name: F.count_if(trait) for name, trait in traits.items()})
 
     def count_traits(rows: DataFrame, side: str) -> DataFrame:
@@ -89,6 +101,17 @@ def sample_fidelity(
     )
 
 
+def _dirty_traits(after_coverage: date) -> dict[str, Column]:
+    return {
+        "reversed_times": RAW.reversed_times(),
+        "negative_total": RAW.negative_total(),
+        "zero_distance": RAW.zero_distance(),
+        "before_2009": RAW.before_records(),
+        "post_coverage": ~RAW.picked_up_before(after_coverage),
+        "unlisted_vendor": ~F.col(RAW.vendor).isin(*VENDORS),
+    }
+
+
 def _write_layout_samples(
     spark: SparkSession, layout: monthly.Layout, folder: str, size: int
 ) -> None:
@@ -99,7 +122,7 @@ def _write_layout_samples(
     for file in layout.files:
         path = f"{folder}/{monthly.file_stem(file)}{SUFFIX}{EXTENSION}"
         if path not in written:
-            literal_frame(spark, [], layout.schema).write.parquet(path)
+            monthly.write_empty_file(spark, layout.schema, path)
 
 
 def _latest_edition(spark: SparkSession, folder: str) -> int:

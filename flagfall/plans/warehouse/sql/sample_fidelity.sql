@@ -1,19 +1,8 @@
-WITH traits AS (
-    SELECT file_month, ${is_in_sample} AS is_sampled,
-           tpep_dropoff_datetime <= tpep_pickup_datetime AS reversed_times,
-           total_amount < 0 AS negative_total,
-           trip_distance = 0 AS zero_distance,
-           year(tpep_pickup_datetime) < 2009 AS before_2009,
-           tpep_pickup_datetime >= TIMESTAMP '2026-06-01' AS post_coverage,
-           vendorid NOT IN (1, 2, 6, 7) AS unlisted_vendor
-    FROM yellow_trips
-)
 SELECT file_month, trait,
        count(*) FILTER (hit) AS source_hits,
        count(*) FILTER (hit AND is_sampled) AS sample_hits,
        100 * source_hits / count(*) AS source_pct,
        100 * sample_hits / count(*) FILTER (is_sampled) AS sample_pct,
        source_hits > 0 AND sample_hits = 0 AS is_lost
-FROM traits UNPIVOT INCLUDE NULLS (hit FOR trait IN (
-    reversed_times, negative_total, zero_distance, before_2009, post_coverage, unlisted_vendor))
+FROM (${dirty_traits})
 GROUP BY file_month, trait

@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task sees one month and a few strays, so it can write them all without sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # The JVM does not compile longer methods; past this size Spark should split the code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A build generates more classes than the default cache holds, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

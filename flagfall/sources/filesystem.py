@@ -36,16 +36,21 @@ class FileSystem:
         visible = (entry for entry in entries if not entry.name.startswith(("_", ".")))
         return sorted(visible, key=lambda entry: entry.path)
 
-    def size_and_age(self, path: str) -> tuple[int, int]:
-        """The bytes in a data file or in a folder's data files, and their latest change in ms."""
+    def last_match(self, pattern: str) -> str | None:
+        """The last path in sorted order that matches the pattern, if any does."""
+        store, location = self._open(pattern)
+        matches = store.globStatus(location)
+        return matches[-1].getPath().toString() if matches else None
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all the files of a folder."""
+        store, location = self._open(path)
+        return store.getContentSummary(location).getLength()
+
+    def modified_ms(self, path: str) -> int:
+        """When a file or folder last changed, in milliseconds since 1970."""
         store, location = self._open(path)
-        files = [
-            status
-            for status in store.listStatus(location)
-            if not status.getPath().getName().startswith(("_", "."))
-        ]
-        size = sum(status.getLen() for status in files)
-        return size, max((status.getModificationTime() for status in files), default=0)
+        return store.getFileStatus(location).getModificationTime()
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a new name, which must still be free."""

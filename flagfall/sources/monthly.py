@@ -24,7 +24,7 @@ from flagfall.sources.filesystem import Entry, FileSystem
 from flagfall.sources.literal import literal_frame
 
 FILE_MONTH = "file_month"
-FILE_NAME = "file_name"
+FILE_NAME = "_file_name"
 EXTENSION = ".parquet"
 
 _MONTH_IN_NAME = r"\d{4}-\d{2}"
@@ -52,7 +52,7 @@ class Layout:
     files: Sequence[Entry]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The files' own columns, then `file_name`, spelt as in a URL."""
+        """The files' own columns, then `_file_name`, spelt as in a URL."""
         part = F.col("_metadata.file_path")
         if self.files[0].is_folder:
             name = F.substring_index(F.substring_index(part, "/", -2), "/", 1)
@@ -84,16 +84,19 @@ def find_layouts(spark: SparkSession, pattern: str) -> list[Layout]:
     return [Layout(schema, members) for (schema, _), members in groups.items()]
 
 
-def read_monthly_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """All matching files as one table, with `file_month` taken from each file's name.
+def read_monthly_files(spark: SparkSession, pattern: str, with_name: bool = False) -> DataFrame:
+    """All matching files as one table, with `file_month` from each file's name or own column.
 
     Columns are matched by name, ignoring case, and come in the newest file's order. A column that
     a file lacks is null, and where types differ the wider wins. Spark's own schema merging rejects
-    such types, so each layout is scanned on its own.
+    such types, so each layout is scanned on its own. `with_name` keeps `_file_name` as well.
     """
     rows = union_by_name([layout.read(spark) for layout in find_layouts(spark, pattern)])
     month = F.regexp_extract(FILE_NAME, _MONTH_IN_NAME, 0).try_cast("date")
-    return rows.withColumn(FILE_MONTH, month).drop(FILE_NAME)
+    if FILE_MONTH in rows.columns:
+        month = F.coalesce(FILE_MONTH, month)
+    rows = rows.withColumn(FILE_MONTH, month)
+    return rows if with_name else rows.drop(FILE_NAME)
 
 
 def write_named_files(rows: DataFrame, name_column: str, folder: str) -> list[str]:
@@ -104,7 +107,8 @@ def write_named_files(rows: DataFrame, name_column: str, folder: str) -> list[st
     """
     files = FileSystem(rows.sparkSession)
     drafts = f"{folder}/_drafts-{uuid.uuid4().hex[:12]}"
-    rows.write.partitionBy(name_column).parquet(drafts)
+    named = rows.withColumnRenamed(name_column, "output_file")
+    named.write.partitionBy("output_file").parquet(drafts)
     paths = []
     for draft in files.glob(f"{drafts}/*"):
         paths.append(f"{folder}/{unquote(draft.name.partition('=')[2])}{EXTENSION}")
@@ -112,14 +116,26 @@ def write_named_files(rows: DataFrame, name_column: str, folder: str) -> list[st
     return paths
 
 
+def write_empty_file(spark: SparkSession, schema: StructType, path: str) -> str:
+    """Write a file that has a layout but no rows, and return its path."""
+    literal_frame(spark, [], schema).write.parquet(path)
+    return path
+
+
 def write_monthly_files(download: DataFrame, folder: str, prefix: str) -> list[str]:
-    """Split a download by `file_month` into `<prefix>_<yyyy-mm>.parquet`, oldest first."""
+    """Split a download by `file_month` into `<prefix>_<yyyy-mm>.parquet`, oldest first.
+
+    A download without rows leaves `<prefix>_empty.parquet`, so that its layout is still known.
+    """
     name = F.concat(F.lit(f"{prefix}_"), month_label(F.col(FILE_MONTH)))
-    return write_named_files(download.withColumn(FILE_MONTH, name), FILE_MONTH, folder)
+    if paths := write_named_files(download.withColumn(FILE_MONTH, name), FILE_MONTH, folder):
+        return paths
+    schema = download.drop(FILE_MONTH).schema
+    return [write_empty_file(download.sparkSession, schema, f"{folder}/{prefix}_empty{EXTENSION}")]
 
 
 def readable_stem(file_name: Column) -> Column:
-    """The `file_name` of `Layout.read` as `file_stem` spells it."""
+    """The `_file_name` of `Layout.read` as `file_stem` spells it."""
     name = F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(name, re.escape(EXTENSION) + "$", "")
 
@@ -131,18 +147,17 @@ def file_manifest(spark: SparkSession, pattern: str) -> DataFrame:
         union_by_name([layout.read(spark).select(FILE_NAME) for layout in layouts])
         .groupBy(FILE_NAME)
         .agg(F.count("*").alias("row_count"))
-        .withColumn(FILE_NAME, readable_stem(F.col(FILE_NAME)))
+        .withColumn("file_name", readable_stem(F.col(FILE_NAME)))
     )
     store = FileSystem(spark)
-    files = [file for layout in layouts for file in layout.files]
     sizes = literal_frame(
         spark,
-        [(file_stem(file), 0, store.size_and_age(file.path)[0]) for file in files],
-        f"{FILE_NAME} string, row_count bigint, size_bytes bigint",
+        [(file_stem(f), 0, store.size(f.path)) for layout in layouts for f in layout.files],
+        "file_name string, row_count bigint, size_bytes bigint",
     )
     return (
         union_by_name([sizes, counts])
-        .rollup(FILE_NAME)
+        .rollup("file_name")
         .agg(F.sum("row_count").alias("row_count"), F.sum("size_bytes").alias("size_bytes"))
-        .fillna({FILE_NAME: "total"})
+        .fillna({"file_name": "total"})
     )

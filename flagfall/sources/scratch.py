@@ -6,24 +6,29 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.sources.parquet import parquet_options
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which lies in the cluster's `spark.checkpoint.dir`.
+    """The folder that the cluster names in `spark.checkpoint.dir`.
 
-    Only a local session without that setting gets a temporary folder instead.
+    Only a local session that has no such folder gets a temporary one instead.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="flagfall-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="flagfall-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path in this application's part of the shared folder."""
+    application = f"flagfall-{spark.sparkContext.applicationId}"
+    return f"{shared_folder(spark)}/{application}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -36,5 +41,5 @@ def spool(df: DataFrame) -> DataFrame:
     """Like `cut_lineage`, but through Parquet: for many rows that are read by column or filter."""
     spark = df.sparkSession
     folder = new_folder(spark, "spool")
-    df.write.parquet(folder)
+    df.write.options(**parquet_options(df)).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from flagfall.functions.wallclock import month_start
 from flagfall.sources.filesystem import FileSystem
 from flagfall.sources.literal import collect_bounded, literal_frame
+from flagfall.sources.parquet import parquet_options
 
 # More than the months in ten thousand years.
 MAX_PARTITIONS = 200_000
@@ -117,10 +118,8 @@ class StoredTable:
         return [f"{self.path}/{path}" for name in sorted(names) for path in version.folders[name]]
 
     def _current(self) -> _Version:
-        versions = self._files.glob(f"{self.path}/versions/*.json")
-        if not versions:
-            return _Version()
-        return _Version(**json.loads(self._files.read_text(versions[-1].path)))
+        latest = self._files.last_match(f"{self.path}/versions/*.json")
+        return _Version(**json.loads(self._files.read_text(latest))) if latest else _Version()
 
     def _require_fit(self, version: _Version, rows: DataFrame) -> None:
         if version.partitioning != self._partitioning.name:
@@ -133,7 +132,8 @@ class StoredTable:
     def _write(self, rows: DataFrame, base: _Version, kept: dict[str, list[str]]) -> None:
         data = f"data/{uuid.uuid4().hex[:12]}"
         partitioned = rows.select("*", self.partition.alias(_PARTITION))
-        partitioned.write.partitionBy(_PARTITION).parquet(f"{self.path}/{data}")
+        writer = partitioned.write.options(**parquet_options(rows)).partitionBy(_PARTITION)
+        writer.parquet(f"{self.path}/{data}")
 
         folders = dict(kept)
         for entry in self._files.glob(f"{self.path}/{data}/*"):

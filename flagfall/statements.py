@@ -10,6 +10,11 @@ from string import Template
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL states this result. Estimates, fitted models and byte sizes have none."""
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """The statement in `<name>.sql`, ready to run."""
     return expand(_FILES[name].read_text(encoding="utf-8"))

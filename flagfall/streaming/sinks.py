@@ -9,12 +9,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flagfall.sources.parquet import parquet_options
 from flagfall.sources.stored import StoredTable
 
 
 def append_to_folder(stream: DataFrame, folder: str, every: str | None) -> StreamingQuery:
     """Add each batch to a Parquet folder, whose log shows Spark's readers only whole batches."""
-    return _start(stream.writeStream.format("parquet").option("path", folder), folder, every)
+    writer = stream.writeStream.format("parquet").options(path=folder, **parquet_options(stream))
+    return _start(writer, folder, every)
 
 
 def merge_into_table(
@@ -31,6 +33,16 @@ def merge_into_table(
     return _start(writer.foreachBatch(lambda batch, _: merge(table, batch)), table.path, every)
 
 
+def await_all(*jobs: StreamingQuery) -> None:
+    """Wait until every job has ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([job.awaitTermination(1) for job in jobs]):
+            continue
+    finally:
+        for job in jobs:
+            job.stop()
+
+
 def _start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
