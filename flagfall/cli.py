@@ -12,7 +12,7 @@ from flagfall import catalog
 from flagfall.operators.suite import ChecksFailed
 from flagfall.plans.loading import redeliveries, zone_editions
 from flagfall.plans.loading.monthly import MonthlyLoader
-from flagfall.plans.models.marts import Warehouse
+from flagfall.plans.models.marts import DIMENSION, FACT, Warehouse
 from flagfall.plans.models.staging import stage_trips, stage_zones
 from flagfall.plans.quality.trip_checks import trip_checks
 from flagfall.plans.warehouse.build import Outcome, run_all_checks, run_build
@@ -23,6 +23,7 @@ from flagfall.sources.csv import read_lines
 from flagfall.sources.layouts import MIXED_CASE_COLUMNS, RAW_COLUMNS
 from flagfall.sources.lookup import read_zone_lookup
 from flagfall.sources.monthly import FILE_MONTH, file_manifest, read_monthly_files
+from flagfall.sources.views import publish_in_catalog
 from flagfall.streaming import records, totals
 from flagfall.streaming.feeds import delivery_feed, trip_feed
 from flagfall.streaming.sinks import await_all
@@ -82,6 +83,19 @@ def merge_zones(spark: SparkSession, args: Namespace) -> None:
     _show(merged.where("merge_action <> 'unchanged'"))
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Point permanent views in a database of the catalog at the current marts."""
+    for name in (FACT, DIMENSION):
+        publish_in_catalog(Warehouse(spark, args.warehouse).table(name), f"{args.database}.{name}")
+
+
+def folders(spark: SparkSession, args: Namespace) -> None:
+    """Print the Parquet folders that hold a stored table, or those that it no longer needs."""
+    table = Warehouse(spark, args.warehouse).table(args.table)
+    for folder in table.superseded_folders() if args.superseded else table.folders():
+        print(folder)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the streamed fact, hourly demand, feed quality and busy spells current."""
     warehouse, zones = Warehouse(spark, args.warehouse), _zones(spark, args)
@@ -132,6 +146,9 @@ _OPTIONS = {
     "--rows": {"type": int, "default": ROWS_PER_FILE, "help": "rows to keep from each file"},
     "--mixed-case": {"action": "store_true", "help": "expect column names such as VendorID"},
     "--force": {"action": "store_true", "help": "load unchanged files again too"},
+    "--database": {"required": True, "help": "an existing database of the session's catalog"},
+    "--table": {"default": FACT, "help": f"the table's name; default: {FACT}"},
+    "--superseded": {"action": "store_true", "help": "list replaced and unfinished writes"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "the most files that one batch takes"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing it"},
@@ -146,6 +163,8 @@ _COMMANDS = {
     load: ("--source", "--zones", "--warehouse", "--force"),
     merge_deliveries: ("--source", "--deliveries", "--zones", "--warehouse"),
     merge_zones: ("--zones", "--warehouse"),
+    publish: ("--warehouse", "--database"),
+    folders: ("--warehouse", "--table", "--superseded"),
     stream: ("--source", "--zones", "--warehouse", "--every", "--files-per-batch"),
     stream_deliveries: ("--source", "--deliveries", "--warehouse", "--every", "--files-per-batch"),
 }

@@ -56,9 +56,9 @@ class Check(ABC):
     def violations(self, tables: Tables) -> DataFrame:
         """One row per violation."""
 
-    def count(self, tables: Tables) -> int:
-        """The number of violations."""
-        return self.violations(tables).count()
+    def tally(self, tables: Tables) -> DataFrame:
+        """One row with the number of violations as `failures`."""
+        return self.violations(tables).agg(F.count("*").alias("failures"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -171,9 +171,9 @@ class Relationship(ColumnCheck):
             orphans = rows.join(spool(self.orphan_keys(tables)), self.column, "left_semi")
         return orphans.select(*rows.columns)
 
-    def count(self, tables: Tables) -> int:
-        ((rows,),) = self.orphan_keys(tables).agg(F.sum("n_records")).collect()
-        return rows or 0
+    def tally(self, tables: Tables) -> DataFrame:
+        rows = F.coalesce(F.sum("n_records"), F.lit(0))
+        return self.orphan_keys(tables).agg(rows.alias("failures"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -200,8 +200,9 @@ class Columns(Check):
         schema = "missing_columns string, extra_columns string"
         return literal_frame(spark, self.differences(tables), schema)
 
-    def count(self, tables: Tables) -> int:
-        return len(self.differences(tables))
+    def tally(self, tables: Tables) -> DataFrame:
+        spark = tables[self.relation].sparkSession
+        return literal_frame(spark, [[len(self.differences(tables))]], "failures bigint")
 
 
 @dataclass(frozen=True, eq=False)

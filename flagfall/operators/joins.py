@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.logic import all_of
 from flagfall.sources.scratch import spool
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 _BYTES_PER_FIELD = 8
 

@@ -1,7 +1,7 @@
 """Running many checks with few scans.
 
 All of a table's row rules, value lists and foreign keys to small parents are counted in one pass.
-Only the checks that need their own shuffle, such as uniqueness, get their own job, which reads
+Only the checks that need their own shuffle, such as uniqueness, get their own scan, which reads
 nothing but the checked column.
 """
 
@@ -94,15 +94,14 @@ def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) ->
         else:
             alone.append(check)
 
-    own_jobs = [partial(check.count, tables) for check in alone]
     passes = [
         partial(_count_in_one_pass, tables[relation], members, small_parents)
         for relation, members in shared.items()
     ]
-    answers = run_together(spark, own_jobs + passes)
+    failures, *answers = run_together(spark, [partial(_tally_together, tables, alone), *passes])
 
-    failures, row_counts = dict(zip(alone, answers)), {}
-    for (relation, members), (rows, *counts) in zip(shared.items(), answers[len(alone) :]):
+    row_counts = {}
+    for (relation, members), (rows, *counts) in zip(shared.items(), answers):
         row_counts[relation] = rows
         failures.update(zip(members, counts))
     return SuiteResult([CheckResult(check, failures[check]) for check in checks], row_counts)
@@ -150,6 +149,13 @@ def _small_parents(tables: Tables, checks: Sequence[Check]) -> dict[Check, DataF
     return small
 
 
+def _tally_together(tables: Tables, checks: Sequence[Check]) -> dict[Check, int]:
+    """Each check's failures, from one query, in which Spark runs equal shuffles only once."""
+    tallies = [check.tally(tables).withColumn("number", F.lit(n)) for n, check in enumerate(checks)]
+    rows = union_by_name(tallies).collect() if tallies else []
+    return {checks[row.number]: row.failures for row in rows}
+
+
 def _row_conditions(
     table: DataFrame, checks: Sequence[Check], parents: Mapping[Check, DataFrame]
 ) -> tuple[DataFrame, dict[Check, Column]]:

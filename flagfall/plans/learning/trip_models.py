@@ -77,13 +77,13 @@ def estimate_tips(fact: DataFrame, holdout_start: date = HOLDOUT_START) -> DataF
 def impute_cash_payments(fact: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """The chance of cash for the trips sent without a payment type, and for the later known ones.
 
-    It uses only what those feeds do send: vendor, times, locations and distance.
+    It uses only what those feeds do send: where and when the trip began, and how far it went.
     """
     payment = F.col("payment_type_id")
     is_known, is_earlier = payment.isin(CARD, CASH), STAGED.picked_up_before(holdout_start)
     factors = {
-        "origin": F.concat_ws("/", "pickup_borough", "pickup_service_zone"),
-        "destination": F.concat_ws("/", "dropoff_borough", "dropoff_service_zone"),
+        "origin": _listed_location("pickup"),
+        "district": F.concat_ws("/", "pickup_borough", "pickup_service_zone"),
         "hour": F.hour("pickup_datetime"),
         "length": _distance_band(per_doubling=2),
     }

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.numbers import MONEY_TOTAL, money_total
+from flagfall.functions.numbers import money_total
 from flagfall.operators.reshape import union_by_name
 from flagfall.plans.models.marts import FACT, Warehouse, trip_fact
 from flagfall.plans.models.rules import STAGED
@@ -22,7 +22,7 @@ _LEDGER_SCHEMA = (
     "file_month date, path string, size_bytes bigint, modified_ms bigint, source_rows bigint"
 )
 _SUMMARY_SCHEMA = (
-    f"file_month date, source_rows bigint, fact_rows bigint, late_rows bigint, revenue {MONEY_TOTAL}"
+    "file_month date, source_rows bigint, fact_rows bigint, late_rows bigint, revenue decimal(20,2)"
 )
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,12 @@ class LoadedFile(NamedTuple):
     path: str
     size_bytes: int
     modified_ms: int
-    source_rows: int | None
+    source_rows: int | None = None
+
+    @property
+    def identity(self) -> tuple[str, int, int]:
+        """What stays the same for as long as the file is not changed."""
+        return self.path, self.size_bytes, self.modified_ms
 
 
 class MonthlyLoader:
@@ -61,7 +66,25 @@ class MonthlyLoader:
         months = [file_month(file) for file in files]
         if None in months or len(set(months)) < len(months):
             raise ValueError(f"each file matching {pattern} needs a month of its own in its name")
-        return [file.path for file in files if self._load_file(file, force)]
+        finished = {entry.identity for entry in self.finished_files().values()}
+        due = [file for file in files if force or self._describe(file).identity not in finished]
+        for file in due:
+            self.record(self.write_rows(file))
+        return [file.path for file in due]
+
+    def write_rows(self, file: Entry) -> LoadedFile:
+        """The first step of a load: replace the file's partition of the fact."""
+        entry = self._describe(file)
+        month = str(entry.file_month)
+        raw = self._spark.read.option("mergeSchema", True).parquet(file.path)
+        fact = self._warehouse.table(FACT, Partitioning("monthly file", F.lit(month)))
+        fact.replace_partitions([month], trip_fact(raw, self._zones))
+        return entry._replace(source_rows=raw.count())
+
+    def record(self, entry: LoadedFile) -> None:
+        """The second step: enter the file in the ledger."""
+        entries = {**self.finished_files(), entry.file_month: entry}
+        self._ledger.replace(literal_frame(self._spark, entries.values(), _LEDGER_SCHEMA))
 
     def finished_files(self) -> dict[date, LoadedFile]:
         """The ledger's entries by month."""
@@ -84,20 +107,6 @@ class MonthlyLoader:
         ]
         return union_by_name([literal_frame(self._spark, [], _SUMMARY_SCHEMA), *per_file])
 
-    def _load_file(self, file: Entry, force: bool) -> bool:
-        month, store = file_month(file), FileSystem(self._spark)
-        size, modified = store.size(file.path), store.modified_ms(file.path)
-        entry = LoadedFile(month, file.path, size, modified, source_rows=None)
-        finished = self.finished_files().get(month)
-        if finished and finished._replace(source_rows=None) == entry and not force:
-            log.info("%s is loaded already", file.path)
-            return False
-        raw = self._spark.read.option("mergeSchema", True).parquet(file.path)
-        fact = self._warehouse.table(FACT, Partitioning("monthly file", F.lit(str(month))))
-        fact.replace_partitions([str(month)], trip_fact(raw, self._zones))
-        self._record(entry._replace(source_rows=raw.count()))
-        return True
-
-    def _record(self, entry: LoadedFile) -> None:
-        entries = {**self.finished_files(), entry.file_month: entry}
-        self._ledger.replace(literal_frame(self._spark, entries.values(), _LEDGER_SCHEMA))
+    def _describe(self, file: Entry) -> LoadedFile:
+        store, path = FileSystem(self._spark), file.path
+        return LoadedFile(file_month(file), path, store.size(path), store.modified_ms(path))

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.plans.loading import redeliveries, zone_editions
 from flagfall.plans.loading.dedupe import surviving_trips
+from flagfall.plans.loading.monthly import MonthlyLoader
 from flagfall.plans.loading.refresh import backfill, refresh_fact
 from flagfall.plans.models import inputs
-from flagfall.sources.dataset import REDELIVERIES, ZONE_CSV_LINES, read_downloads, read_table
+from flagfall.sources.dataset import REDELIVERIES, TRIPS, ZONE_CSV_LINES, read_downloads, read_table
+from flagfall.sources.monthly import file_month, find_files, write_monthly_files
+from flagfall.sources.scratch import new_folder
 
 
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +23,25 @@ def backfill_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(inputs.new_warehouse(spark), downloads, zones)
 
 
+def load_month_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each monthly file in its own run, and return what the fact then holds for each.
+
+    Two mishaps are rehearsed on the way: the last month's first run ends before it records its
+    file, and the first month's file is offered a second time.
+    """
+    folder = new_folder(spark, "monthly-files")
+    write_monthly_files(inputs.raw_trips(spark, data_dir), folder, TRIPS)
+    files = [file for file in find_files(spark, f"{folder}/*") if file_month(file)]
+    loader = MonthlyLoader(inputs.new_warehouse(spark), inputs.zones(spark, data_dir))
+    for file in files:
+        if file is files[-1]:
+            loader.write_rows(file)
+        loader.load(file.path)
+    if files:
+        loader.load(files[0].path)
+    return loader.summary()
+
+
 def merge_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the deduplicated fact, merge the redeliveries into it, and return it as stored."""
     fact, zones = inputs.new_warehouse(spark).fact, inputs.zones(spark, data_dir)

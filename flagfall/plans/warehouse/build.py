@@ -50,7 +50,7 @@ def run_build(
     """Build and check every model, stopping downstream of each failed error check.
 
     `source` is a path pattern of monthly files, `zones` the lookup as CSV or Parquet, and `output`
-    the warehouse folder. Staging and intermediate models become views, and the marts replace their
+    the warehouse folder. Every model becomes a view of the session, and the marts replace their
     stored tables. A mart that is skipped keeps the rows of its last build. The report has a row
     for each model and each check, and is stored and returned whether or not the build failed.
     """
@@ -110,9 +110,7 @@ class _Build:
         for model in models:
             if self._is_blocked(model):
                 continue
-            rows = self._relations[model.name] = trial[model.name]
-            if model.name not in self._marts:
-                publish_view(rows, model.name)
+            rows = self._relations[model.name] = publish_view(trial[model.name], model.name)
             counted = suite.row_counts.get(model.name)
             self._row_counts[model.name] = rows.count() if counted is None else counted
             due = self._due(self._relations)

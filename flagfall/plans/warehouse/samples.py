@@ -4,10 +4,12 @@ import logging
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.concurrency import run_together
 from flagfall.functions.logic import all_met, any_of
 from flagfall.functions.numbers import percent_share
 from flagfall.operators.reshape import named
@@ -49,8 +51,7 @@ def write_samples(spark: SparkSession, source: str, folder: str, size: int = ROW
     if len(set(names)) < len(names):
         raise ValueError(f"samples are named after their files, so names must differ in {source}")
     draft = f"{folder}/_draft-{uuid.uuid4().hex[:12]}"
-    for layout in layouts:
-        _write_layout_samples(spark, layout, draft, size)
+    run_together(spark, [partial(_sample_layout, spark, layout, draft, size) for layout in layouts])
     FileSystem(spark).move(draft, _edition_path(folder, _latest_edition(spark, folder) + 1))
 
     pattern = current_samples(spark, folder)
@@ -112,9 +113,7 @@ def _dirty_traits(after_coverage: date) -> dict[str, Column]:
     }
 
 
-def _write_layout_samples(
-    spark: SparkSession, layout: monthly.Layout, folder: str, size: int
-) -> None:
+def _sample_layout(spark: SparkSession, layout: monthly.Layout, folder: str, size: int) -> None:
     rows = layout.read(spark).withColumn("_row", F.struct(*layout.schema.names))
     name = F.concat(monthly.readable_stem(F.col(FILE_NAME)), F.lit(SUFFIX)).alias(FILE_NAME)
     sample = sample_trips(rows, FILE_NAME, size, keep=("_row",)).select("_row.*", name)

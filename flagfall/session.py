@@ -39,5 +39,7 @@ def create_local_session(cores: int, settings: Mapping[str, str] | None = None)
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
+        # The local file system keeps checksums of its own.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
     return create_session({**local, **(settings or {})})

@@ -1,9 +1,26 @@
-"""Naming a DataFrame for SQL users."""
+"""Naming DataFrames and stored tables for SQL users."""
 
 from pyspark.sql import DataFrame
 
+from flagfall.sources.stored import StoredTable
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Make the rows queryable under `name` for the rest of the session, and return them."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def publish_in_catalog(table: StoredTable, name: str) -> None:
+    """Point the permanent view `name`, such as 'marts.trips', at the table's current version.
+
+    Other sessions and BI tools then switch to the new rows in one step.
+    """
+    columns = table.read().dtypes
+    if folders := [folder.removeprefix(f"{table.path}/") for folder in table.folders()]:
+        names = ", ".join(f"`{column}`" for column, _ in columns)
+        query = f"SELECT {names} FROM parquet.`{table.path}/{{{','.join(folders)}}}`"
+    else:
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in columns)
+        query = f"SELECT {nulls} WHERE false"
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

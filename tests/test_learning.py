@@ -89,7 +89,7 @@ def test_cash_probabilities_rank_trips_and_are_calibrated(spark, data_dir, fact)
     holdout = scored[scored.payment_type_id > 0]
     is_cash, ranks = holdout.payment_type_id == 2, holdout.cash_probability.rank()
     area_under_curve = (ranks[is_cash].mean() - (is_cash.sum() + 1) / 2) / (~is_cash).sum()
-    assert area_under_curve > 0.6
+    assert area_under_curve > 0.65
     assert holdout.cash_probability.mean() == pytest.approx(is_cash.mean(), abs=0.02)
 
 

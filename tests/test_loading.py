@@ -29,7 +29,7 @@ def test_monthly_loads_survive_stops_repeats_and_corrections(
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(MonthlyLoader, "_record", stop)
+        patch.setattr(MonthlyLoader, "record", stop)
         loader.load(second)
     assert list(loader.finished_files()) == [date(2026, 1, 1)]
 

@@ -12,6 +12,8 @@ from flagfall.plans.models.lineage import upstream
 from flagfall.plans.models.marts import DIMENSION, FACT_COLUMNS, FACT_ZONE_COLUMNS, trip_fact
 from flagfall.plans.models.staging import stage_trips, stage_zones
 from flagfall.sources.layouts import NATURAL_KEY
+from flagfall.statements import statement
+from tests.comparing import assert_same_rows, run_sql
 from tests.rows import column, lookup_frame, raw_frame, trip, tuples
 
 
@@ -89,7 +91,6 @@ def test_a_mart_with_other_columns_is_not_published(warehouse, zones):
 
 
 def test_models_can_be_queried_in_sql(spark, dataset):
-    enriched = queries.int_yellow_trips_zone_enriched(spark, dataset)
-    assert spark.table("int_yellow_trips_zone_enriched").columns == enriched.columns
-    assert spark.table("stg_yellow_trips").count() > enriched.count()
-    assert spark.table("int_yellow_trips").count() == enriched.count()
+    queries.int_yellow_trips_zone_enriched(spark, dataset)
+    for view in ("stg_yellow_trips", "int_yellow_trips", "int_yellow_trips_zone_enriched"):
+        assert_same_rows(spark.sql(f"SELECT * FROM {view}"), run_sql(dataset, statement(view)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flagfall.operators.merging import insert_new, upsert, upsert_latest
 from flagfall.sources.literal import literal_frame
 from flagfall.sources.stored import by_month_of
+from flagfall.sources.views import publish_in_catalog
 from tests.rows import tuples
 
 JANUARY, FEBRUARY, MARCH = (date(2026, month, 9) for month in (1, 2, 3))
@@ -45,7 +46,7 @@ def test_an_empty_table_keeps_its_columns(table, frame):
 
 def test_a_write_that_stops_halfway_changes_nothing(spark, table, frame):
     value = F.when(F.col("id") == 99, F.raise_error("made-up failure")).otherwise(0)
-    doomed = spark.range(100, numPartitions=10).select(F.lit(MARCH).alias("day"), value.alias("value"))
+    doomed = spark.range(100, numPartitions=10).select(F.lit(MARCH), value).toDF("day", "value")
     with pytest.raises(Exception, match="made-up failure"):
         table.replace(doomed)
     assert tuples(table.read()) == START
@@ -91,3 +92,14 @@ def test_inserting_adds_only_new_keys_and_rewrites_nothing(table, frame):
     insert_new(table, frame([(JANUARY, 2), (None, 2), (MARCH, 2)]), ["day"])
     assert tuples(table.read()) == [(JANUARY, 1), (FEBRUARY, 1), (MARCH, 2), (None, 1)]
     assert table.superseded_folders() == []
+
+
+def test_a_catalog_view_shows_the_version_that_was_last_published(spark, table, frame):
+    other_session = spark.newSession()
+    table.append(frame([(JANUARY, 1)]))
+    publish_in_catalog(table, "default.days")
+    table.replace(frame([]))
+    assert tuples(other_session.table("days")) == [(JANUARY, 1), *START]
+    publish_in_catalog(table, "default.days")
+    assert other_session.table("days").dtypes == frame([]).dtypes
+    assert other_session.table("days").isEmpty()
