@@ -8,6 +8,7 @@ every node's best move at once. Only the model, one label and one degree per nod
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,10 +17,38 @@ from flagfall.operators.reshape import stack_rows
 from flagfall.sources.literal import collect_bounded, literal_frame
 from flagfall.sources.scratch import cut_lineage
 
+# The bound on what is held locally and broadcast: 40 bytes per node.
 MAX_NODES = 1_000_000
 
 Labels = dict[int, int]
 
+# Later steps on the full graph only move small groups node by node, which merging does at once.
+_STEPS_BEFORE_FIRST_MERGE = 3
+
+# A move's gain is the weight that it brings inside, less what chance alone would have brought.
+_BEST_MOVES = """
+    WITH pulls AS (
+        SELECT /*+ BROADCAST(other) */
+               links.node, other.community, other.size, sum(weight) AS weight
+        FROM {links} links JOIN {state} other ON other.node = links.neighbour
+        GROUP BY ALL
+    ),
+    offers AS (
+        SELECT /*+ BROADCAST(own) */ own.node,
+               coalesce(sum(weight) FILTER (WHERE pulls.community = own.community), 0) AS at_home,
+               max(struct(
+                   weight - own.degree / :total * (pulls.size - own.size + own.degree) AS pull,
+                   pulls.community,
+                   weight
+               )) FILTER (WHERE pulls.community <> own.community) AS best
+        FROM pulls JOIN {state} own ON own.node = pulls.node
+        GROUP BY own.node
+    )
+    SELECT best.pull - at_home AS gain, node, best.community, best.weight - at_home AS extra_weight
+    FROM offers
+    WHERE best.pull > at_home
+"""
+
 
 def find_communities(edges: DataFrame, rival: DataFrame | None = None) -> DataFrame:
     """Each linked `node` with its `degree` and its `community`, named by its lowest node.
@@ -66,14 +95,12 @@ class _Graph:
 
     def optimise(self, labels: Labels) -> Labels:
         """Alternate between moving nodes and merging communities until neither helps."""
+        labels = self._merge(self._settle(labels, _STEPS_BEFORE_FIRST_MERGE))
         while True:
-            labels = self._settle(labels)
-            coarse = self._contract(labels)
-            apart = {community: community for community in coarse.degrees}
-            merged = coarse._settle(apart)
-            if merged == apart:
+            settled = self._settle(labels)
+            labels = self._merge(settled)
+            if labels == settled:
                 return labels
-            labels = {node: merged[community] for node, community in labels.items()}
 
     def modularity(self, labels: Labels) -> float:
         """The share of weight within communities, less the share expected by chance."""
@@ -83,15 +110,15 @@ class _Graph:
         expected = sum(size**2 for size in self._community_degrees(labels).values())
         return ((inside or 0) * total - expected) / total**2
 
-    def _settle(self, labels: Labels) -> Labels:
-        """Move nodes until no move helps.
+    def _settle(self, labels: Labels, steps: int | None = None) -> Labels:
+        """Move nodes until no move helps, or for a number of steps.
 
         Moves made together must not undo each other. So in one step a community either only gives
         or only takes, and each gain is checked against the degrees that earlier moves have left.
         """
         labels, total = dict(labels), sum(self.degrees.values())
         sizes = self._community_degrees(labels)
-        while True:
+        for _ in islice(count(), steps):
             givers, takers = set(), set()
             for move in self._best_moves(labels, sizes):
                 own, other, degree = labels[move.node], move.community, self.degrees[move.node]
@@ -102,42 +129,30 @@ class _Graph:
                     givers.add(own)
                     takers.add(other)
             if not givers:
-                return labels
+                break
+        return labels
 
     def _best_moves(self, labels: Labels, sizes: Mapping[int, int]) -> list[Row]:
         """Each node's most attractive other community, the most promising moves first."""
-        total = float(sum(self.degrees.values()) or 1)
-        state = self._broadcast(
-            [(node, label, sizes[label], self.degrees[node]) for node, label in labels.items()],
-            "node bigint, own bigint, own_size bigint, degree bigint",
+        spark = self.links.sparkSession
+        state = literal_frame(
+            spark,
+            [(node, self.degrees[node], label, sizes[label]) for node, label in labels.items()],
+            "node bigint, degree bigint, community bigint, size bigint",
         )
-        pulls = (
-            self.links.join(state.toDF("neighbour", "community", "size", "unused"), "neighbour")
-            .groupBy("node", "community", "size")
-            .agg(F.sum("weight").alias("weight"))
-            .join(state, "node")
-        )
-        is_own, share = F.col("community") == F.col("own"), F.col("degree") / total
-        crowding = share * (F.col("size") - F.col("own_size") + F.col("degree"))
-        offer = F.struct((F.col("weight") - crowding).alias("pull"), "community", "weight")
-        best = pulls.groupBy("node").agg(
-            F.max(F.when(~is_own, offer)).alias("best"),
-            F.sum(F.when(is_own, F.col("weight")).otherwise(0)).alias("own_weight"),
-        )
-        moves = best.where(F.col("best.pull") > F.col("own_weight")).select(
-            (F.col("own_weight") - F.col("best.pull")).alias("loss"),
-            "node",
-            "best.community",
-            (F.col("best.weight") - F.col("own_weight")).alias("extra_weight"),
-        )
-        return sorted(moves.collect())
+        total = {"total": sum(self.degrees.values())}
+        moves = spark.sql(_BEST_MOVES, total, links=self.links, state=state)
+        return sorted(moves.collect(), reverse=True)
 
-    def _contract(self, labels: Labels) -> "_Graph":
-        """The graph that has one node per community."""
-        return _Graph(_merge_links(self._relabelled(labels)), self._community_degrees(labels))
+    def _merge(self, labels: Labels) -> Labels:
+        """Merge communities, by settling the graph that has one node for each."""
+        coarse = _Graph(_merge_links(self._relabelled(labels)), self._community_degrees(labels))
+        merged = coarse._settle({community: community for community in coarse.degrees})
+        return {node: merged[community] for node, community in labels.items()}
 
     def _relabelled(self, labels: Labels) -> DataFrame:
-        names = self._broadcast(list(labels.items()), "node bigint, label bigint")
+        spark = self.links.sparkSession
+        names = F.broadcast(literal_frame(spark, labels.items(), "node bigint, label bigint"))
         return (
             self.links.join(names, "node")
             .join(names.toDF("neighbour", "other"), "neighbour")
@@ -150,9 +165,6 @@ class _Graph:
             sizes[label] += self.degrees[node]
         return sizes
 
-    def _broadcast(self, one_row_per_node: list[tuple], schema: str) -> DataFrame:
-        return F.broadcast(literal_frame(self.links.sparkSession, one_row_per_node, schema))
-
 
 def _merge_links(links: DataFrame) -> DataFrame:
     between = links.where(F.col("node") != F.col("neighbour"))

@@ -1,9 +1,11 @@
 """Walks and paths on a directed graph, given as `source`, `target` and a number per edge.
 
 Both algorithms are loops of joins and aggregations. They continue from reliable checkpoints, so a
-lost executor costs one step rather than the whole loop.
+lost executor costs a few steps rather than the whole loop.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.reshape import stack_rows, union_by_name
 from flagfall.sources.scratch import cut_lineage, spool
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 10
 
 
 def page_rank(
@@ -33,22 +35,21 @@ def page_rank(
     node_count = max(nodes.count(), 1)
     moves = broadcast_if_small(spool(_moves(nodes, edges, damping, node_count)))
 
-    contraction = damping**_STEPS_PER_CHECKPOINT
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    while True:
-        earlier = scores
+    at_source, arrival = F.col("node").eqNullSafe(F.col("source")), F.col("target").alias("node")
+    inflow = F.sum(F.col("score") * F.col("chance")).alias("score")
+    stays = F.col("source").eqNullSafe(F.col("target"))
+    before = F.max(F.when(stays, F.col("score"))).alias("before")
+
+    scores, error = nodes.select("node", F.lit(1 / node_count).alias("score")), math.inf
+    while error > tolerance:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = (
-                scores.join(moves, F.col("node").eqNullSafe(F.col("source")))
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
-            )
+            scores = scores.join(moves, at_source).groupBy(arrival).agg(inflow, before)
         scores = cut_lineage(scores)
-        if _distance(earlier, scores) * contraction / (1 - contraction) <= tolerance:
-            break
+        ((last_change,),) = scores.agg(F.sum(F.abs(F.col("score") - F.col("before")))).collect()
+        error = (last_change or 0.0) * damping / (1 - damping)
 
     on_nodes = scores.where(F.col("node").isNotNull()).agg(F.sum("score")).scalar()
-    return nodes.join(scores, "node").withColumn("score", F.col("score") / on_nodes)
+    return nodes.join(scores.select("node", (F.col("score") / on_nodes).alias("score")), "node")
 
 
 def _moves(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int) -> DataFrame:
@@ -56,7 +57,8 @@ def _moves(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int)
 
     Jumps pass through a hub, the null node, so they need two moves per node rather than one per
     pair. The walk may linger in the hub, which stops it from oscillating. Leaving out the time
-    spent there gives exactly the walk without a hub.
+    spent there gives exactly the walk without a hub. Each node also has an impossible move to
+    itself, which lets a step see the node's previous score.
     """
     node, hub = F.col("node"), F.lit(None).cast(nodes.schema["node"].dataType)
     along_edges = edges.join(broadcast_if_small(nodes), F.col("source") == node).select(
@@ -66,6 +68,7 @@ def _moves(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int)
     linger = min(1 - damping, 0.5)
     via_hub = stack_rows(
         nodes,
+        {"source": node, "target": node, "chance": F.lit(0.0)},
         {"source": node, "target": hub, "chance": jump},
         {"source": hub, "target": node, "chance": F.lit((1 - linger) / node_count)},
         {"source": hub, "target": hub, "chance": F.lit(linger / node_count)},
@@ -73,13 +76,6 @@ def _moves(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int)
     return along_edges.unionByName(via_hub)
 
 
-def _distance(first: DataFrame, second: DataFrame) -> float:
-    signed = first.unionByName(second.withColumn("score", -F.col("score")))
-    gaps = signed.groupBy("node").agg(F.abs(F.sum("score")).alias("gap"))
-    ((distance,),) = gaps.agg(F.sum("gap")).collect()
-    return distance or 0.0
-
-
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The `shortest` total `length` between every two different nodes that a path connects.
 

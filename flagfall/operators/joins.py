@@ -53,12 +53,12 @@ def join_roles(rows: DataFrame, dimension: DataFrame, key: str, roles: Sequence[
     The role `pickup` matches `pickup_<key>` and adds every attribute as `pickup_<attribute>`.
     """
     dimension = broadcast_if_small(dimension)
-    columns = list(rows.columns)
+    attributes = [name for name in dimension.columns if name != key]
     for role in roles:
-        in_role = dimension.toDF(*(f"{role}_{name}" for name in dimension.columns))
-        columns += [name for name in in_role.columns if name != f"{role}_{key}"]
-        rows = rows.join(in_role, f"{role}_{key}", "left")
-    return rows.select(*columns)
+        names = {key: "_key", **{name: f"{role}_{name}" for name in attributes}}
+        is_match = F.col(f"{role}_{key}") == F.col("_key")
+        rows = rows.join(dimension.withColumnsRenamed(names), is_match, "left").drop("_key")
+    return rows
 
 
 def key_set(keys: DataFrame) -> DataFrame:

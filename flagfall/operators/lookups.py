@@ -26,11 +26,11 @@ class MedianModel:
 
     @classmethod
     def fit(
-        cls, df: DataFrame, y: Column, groupings: Sequence[Sequence[Column]], min_rows: int
+        cls, df: DataFrame, y: Column, groupings: Sequence[Sequence[str]], min_rows: int
     ) -> "MedianModel":
         """Learn the groupings, given finest first. The last resort is the overall median."""
         cells = {
-            f"_median_{number}": fingerprint(F.lit(number), *grouping)
+            f"_median_{number}": _address(str(number), grouping)
             for number, grouping in enumerate([*groupings, ()])
         }
         needed = [*[min_rows] * len(groupings), 1]
@@ -52,10 +52,10 @@ class MedianModel:
 
 @dataclass(frozen=True)
 class Aspect:
-    """One way in which a row can be odd: by a `value` with few levels, given its `context`."""
+    """One way in which a row can be odd: by a column with few values, given `context` columns."""
 
-    value: Column
-    context: Sequence[Column] = ()
+    value: str
+    context: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ class RarityModel:
     def fit(cls, df: DataFrame, aspects: Mapping[str, Aspect]) -> "RarityModel":
         """Count every aspect's values in every context, in one scan."""
         shapes = [
-            {"context": fingerprint(F.lit(name), *aspects[name].context), "cell": cell}
+            {"context": _address(name, aspects[name].context), "cell": cell}
             for name, cell in _aspect_cells(aspects).items()
         ]
         counts = stack_rows(df, *shapes).groupBy("context", "cell").count()
@@ -86,11 +86,12 @@ class RarityModel:
         return _look_up(df, self.table, _aspect_cells(self.aspects))
 
 
+def _address(grouping: str, columns: Sequence[str]) -> Column:
+    return fingerprint(F.lit(grouping), *map(F.col, columns))
+
+
 def _aspect_cells(aspects: Mapping[str, Aspect]) -> dict[str, Column]:
-    return {
-        name: fingerprint(F.lit(name), *aspect.context, aspect.value)
-        for name, aspect in aspects.items()
-    }
+    return {name: _address(name, [*each.context, each.value]) for name, each in aspects.items()}
 
 
 def _look_up(df: DataFrame, table: DataFrame, cells: Mapping[str, Column]) -> DataFrame:

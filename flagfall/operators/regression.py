@@ -1,24 +1,22 @@
 """Regressions that read their training rows once, however many there are."""
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.operators.reshape import named
-from flagfall.sources.scratch import cut_lineage
+from flagfall.sources.scratch import spool
 
 # Two predictors count as collinear when 1 - r² is lost in rounding errors.
 _COLLINEAR = 1e-12
 
 # Every effect is pulled towards zero as strongly as by about this many rows.
-_PRIOR_ROWS = 5.0
+_PRIOR_ROWS = 20
 
 
 def fit_planes(df: DataFrame, by: Sequence[str], y: str, x1: str, x2: str) -> DataFrame:
@@ -55,72 +53,51 @@ def fit_planes(df: DataFrame, by: Sequence[str], y: str, x1: str, x2: str) -> Da
     )
 
 
-@dataclass(frozen=True)
-class FactorModel:
-    """A linear or logistic model with one additive effect for each level of each factor.
+def fit_mean(df: DataFrame, factors: Sequence[Column], y: Column) -> Column:
+    """Learn the mean of `y` as a sum of one effect per factor, and return it as an expression.
 
-    Rows with the same levels are merged into one weighted cell before MLlib sees them, so the
-    solver's work depends on the number of cells and not on the number of rows. Null is a level,
-    and a level that training never saw has no effect. Factors must have few levels.
+    Null is a level like any other, and a level that training never saw has no effect. Without
+    training rows the expression is null.
     """
+    return _fit_effects(df, factors, y, LinearRegression(standardization=False))
+
+
+def fit_chance(df: DataFrame, factors: Sequence[Column], condition: Column) -> Column:
+    """The same for the probability of a condition. MLlib allows 4,096 levels in all here."""
+    solver = GeneralizedLinearRegression(family="binomial", tol=1e-3)
+    return 1 / (1 + F.exp(-_fit_effects(df, factors, condition.cast("double"), solver)))
 
-    factors: Mapping[str, Column]
-    is_logistic: bool
-    fitted: PipelineModel | None
-
-    @classmethod
-    def fit_mean(cls, df: DataFrame, factors: Mapping[str, Column], y: Column) -> "FactorModel":
-        """Learn the mean of a number."""
-        cells = df.groupBy(*named(_levels(factors))).agg(
-            F.avg(y).alias("label"), F.count("*").alias("_weight")
-        )
-        return cls(factors, False, _fit(cells, factors, LinearRegression()))
-
-    @classmethod
-    def fit_chance(cls, df: DataFrame, factors: Mapping[str, Column], y: Column) -> "FactorModel":
-        """Learn the probability that a condition holds."""
-        cells = df.groupBy(*named(_levels(factors)), y.cast("double").alias("label")).agg(
-            F.count("*").alias("_weight")
-        )
-        return cls(factors, True, _fit(cells, factors, LogisticRegression(family="binomial")))
-
-    def predict(self, df: DataFrame, name: str) -> DataFrame:
-        """Add the prediction as a column. It is null if there was nothing to learn from."""
-        if self.fitted is None:
-            return df.withColumn(name, F.lit(None).cast("double"))
-        scored = self.fitted.transform(df.withColumns(_levels(self.factors)))
-        if self.is_logistic:
-            return scored.select(*df.columns, vector_to_array(F.col("probability"))[1].alias(name))
-        return scored.select(*df.columns, F.col("prediction").alias(name))
-
-
-def _levels(factors: Mapping[str, Column]) -> dict[str, Column]:
-    # MLlib rejects null and empty levels, so every level gets a prefix.
-    return {
-        f"_{name}": F.concat_ws("=", F.lit("level"), factor.cast("string"))
-        for name, factor in factors.items()
-    }
 
+def _fit_effects(df: DataFrame, factors: Sequence[Column], y: Column, solver: Estimator) -> Column:
+    """The intercept plus the effects of a row's levels.
 
-def _fit(
-    cells: DataFrame, factors: Mapping[str, Column], solver: LinearRegression | LogisticRegression
-) -> PipelineModel | None:
-    cells = cut_lineage(cells)
-    ((rows,),) = cells.agg(F.sum("_weight")).collect()
+    Rows with the same levels are merged into one weighted cell before MLlib sees them, so the
+    solver's work depends on the number of cells and not on the number of rows. The result is made
+    of built-in functions, so scoring stays in generated code and builds no vectors.
+    """
+    # MLlib rejects null and empty levels, so every level gets a prefix.
+    levels = {
+        f"_factor_{number}": F.concat_ws("=", F.lit("is"), factor.cast("string"))
+        for number, factor in enumerate(factors)
+    }
+    cells = df.groupBy(*named(levels)).agg(F.avg(y).alias("label"), F.count("*").alias("_rows"))
+    cells = spool(cells)
+    ((rows,),) = cells.agg(F.sum("_rows")).collect()
     if not rows:
-        return None
-    levels = [f"_{name}" for name in factors]
-    indexes = [f"{level}_index" for level in levels]
-    flags = [f"{level}_flags" for level in levels]
+        return F.lit(None).cast("double")
+
+    indexes, flags = ([f"{name}_{step}" for name in levels] for step in ("index", "flags"))
     stages = [
-        StringIndexer(
-            inputCols=levels,
-            outputCols=indexes,
-            handleInvalid="keep",
-            stringOrderType="alphabetAsc",
-        ),
+        StringIndexer(inputCols=list(levels), outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=flags),
         VectorAssembler(inputCols=flags, outputCol="features"),
-        solver.setWeightCol("_weight").setStandardization(False).setRegParam(_PRIOR_ROWS / rows),
+        solver.setWeightCol("_rows").setRegParam(_PRIOR_ROWS / rows),
     ]
-    return Pipeline(stages=stages).fit(cells)
+    indexer, *_, model = Pipeline(stages=stages).fit(cells).stages
+
+    total, coefficients = F.lit(model.intercept), iter(model.coefficients.toArray().tolist())
+    for level, names in zip(levels.values(), indexer.labelsArray, strict=True):
+        effects = json.dumps({name: next(coefficients) for name in names})
+        lookup = F.try_element_at(F.from_json(F.lit(effects), "map<string,double>"), level)
+        total += F.coalesce(lookup, F.lit(0.0))
+    return total

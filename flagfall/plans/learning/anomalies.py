@@ -6,9 +6,22 @@ from pyspark.sql import functions as F
 from flagfall.functions.numbers import log_band, round_to_hundredths
 from flagfall.operators.joins import join_lookup
 from flagfall.operators.lookups import Aspect, RarityModel
+from flagfall.operators.reshape import named
 from flagfall.plans.models.marts import ROUTE
 from flagfall.sources.scratch import cut_lineage, spool
 
+# Each way to be odd: the trait that is judged, and what the trips that it is compared with share.
+ASPECTS = {
+    "route": Aspect("dropoff_borough", ["pickup_location_id"]),
+    "time": Aspect("part_of_day", ["pickup_location_id"]),
+    "distance": Aspect("distance_band", ROUTE),
+    "speed": Aspect("speed_band", ["pickup_borough"]),
+    "fare": Aspect("fare_band", ["rate_code_id", "distance_band"]),
+    "tip": Aspect("tip_band", ["payment_type_id"]),
+    "surcharges": Aspect("surcharge_band", ["pickup_borough", "dropoff_borough"]),
+}
+
+_CODES = ("pickup_borough", "dropoff_borough", "rate_code_id", "payment_type_id")
 _SHOWN = (
     "trip_id",
     *ROUTE,
@@ -26,14 +39,13 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
     The score adds up how surprising each aspect is among comparable trips; 0 is as ordinary as a
     trip gets, and has no oddest aspect. Rank 1 is the oddest, and equal scores share a rank.
     """
-    aspects = _aspects()
-    surprises = RarityModel.fit(fact, aspects).surprises(fact)
-    place = F.array_position(F.array(*aspects), F.greatest(*aspects)).cast("int")
-    oddest = F.when(F.greatest(*aspects) > 0, F.element_at(F.lit(list(aspects)), place))
-    score = round_to_hundredths(sum(F.col(name) for name in aspects))
-    scored = spool(
-        surprises.select(*_SHOWN, score.alias("anomaly_score"), oddest.alias("oddest_aspect"))
-    )
+    trips = spool(fact.select(*_SHOWN, *_CODES, *named(_bands())))
+    surprises = RarityModel.fit(trips, ASPECTS).surprises(trips)
+
+    score, greatest = round_to_hundredths(sum(map(F.col, ASPECTS))), F.greatest(*ASPECTS)
+    place = F.array_position(F.array(*ASPECTS), greatest).cast("int")
+    oddest = F.when(greatest > 0, F.element_at(F.lit(list(ASPECTS)), place))
+    scored = surprises.select(*_SHOWN, score.alias("anomaly_score"), oddest.alias("oddest_aspect"))
 
     # Scores have two decimals and grow with the logarithm of the trips, so only a few thousand
     # different ones need sorting.
@@ -43,22 +55,19 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
     return join_lookup(scored, cut_lineage(ranks), ["anomaly_score"])
 
 
-def _aspects() -> dict[str, Aspect]:
-    origin, destination = map(F.col, ROUTE)
-    boroughs = [F.col("pickup_borough"), F.col("dropoff_borough")]
-    length = log_band(F.col("trip_distance_miles"), 1)
+def _bands() -> dict[str, Column]:
+    """The measures on coarse scales, most with one band per doubling."""
     fare, total = F.col("fare_amount").cast("double"), F.col("total_amount").cast("double")
     tip = F.coalesce(F.col("tip_amount").cast("double"), F.lit(0.0))
     return {
-        "route": Aspect(F.col("dropoff_borough"), [origin]),
-        "time": Aspect(F.floor(F.hour("pickup_datetime") / 3), [origin]),
-        "distance": Aspect(length, [origin, destination]),
-        "speed": Aspect(log_band(F.col("average_speed_mph"), 1), [boroughs[0]]),
-        "fare": Aspect(_dollar_band(fare), [F.col("rate_code_id"), F.least(length, F.lit(4))]),
-        "tip": Aspect(log_band(F.try_divide(tip, fare), 1), [F.col("payment_type_id")]),
-        "surcharges": Aspect(_dollar_band(total - fare - tip), boroughs),
+        "part_of_day": F.floor(F.hour("pickup_datetime") / 3),
+        "distance_band": log_band(F.col("trip_distance_miles"), 1),
+        "speed_band": log_band(F.col("average_speed_mph"), 1),
+        "fare_band": _dollar_band(fare),
+        "tip_band": log_band(F.col("tip_percentage"), 1),
+        "surcharge_band": _dollar_band(total - fare - tip),
     }
 
 
 def _dollar_band(dollars: Column) -> Column:
-    return F.signum(dollars) * log_band(F.abs(dollars) + 1, 1)
+    return F.signum(dollars) * F.floor(F.log2(F.abs(dollars) + 1))

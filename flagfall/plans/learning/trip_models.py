@@ -13,7 +13,7 @@ from flagfall.functions.logic import first_met
 from flagfall.functions.numbers import clamp, log_band
 from flagfall.functions.wallclock import hour_of_day_type
 from flagfall.operators.lookups import MedianModel
-from flagfall.operators.regression import FactorModel
+from flagfall.operators.regression import fit_chance, fit_mean
 from flagfall.plans.models.dictionary import CARD, CASH, MAX_ORDINARY_MINUTES, PAYMENT_NOT_SENT
 from flagfall.plans.models.rules import STAGED, is_ordinary_ride
 from flagfall.plans.models.staging import CHARGES
@@ -31,17 +31,18 @@ def predict_durations(fact: DataFrame, holdout_start: date = HOLDOUT_START) -> D
     """
     rides, is_earlier = fact.where(is_ordinary_ride()), STAGED.picked_up_before(holdout_start)
     miles, minutes = F.col("trip_distance_miles"), F.col("trip_duration_minutes")
-    factors = {
-        "origin": _listed_location("pickup"),
-        "destination": _listed_location("dropoff"),
-        "boroughs": F.concat_ws(">", "pickup_borough", "dropoff_borough"),
-        "hour": hour_of_day_type(F.col("pickup_datetime")),
-        "length": _distance_band(per_doubling=3),
-    }
-    model = FactorModel.fit_mean(rides.where(is_earlier), factors, F.log(minutes) - F.log(miles))
-    predicted = clamp(miles * F.exp("log_pace"), 1 / 60, MAX_ORDINARY_MINUTES)
-    return model.predict(rides.where(~is_earlier), "log_pace").select(
-        "trip_id", minutes, predicted.alias("predicted_minutes")
+    factors = [
+        _listed_origin(),
+        F.concat_ws(">", "pickup_borough", "dropoff_borough"),
+        hour_of_day_type(F.col("pickup_datetime")),
+        _distance_band(per_doubling=3),
+    ]
+    log_pace = fit_mean(rides.where(is_earlier), factors, F.log(minutes) - F.log(miles))
+    predicted = clamp(F.col("unbounded"), 1 / 60, MAX_ORDINARY_MINUTES)
+    return (
+        rides.where(~is_earlier)
+        .withColumn("unbounded", miles * F.exp(log_pace))
+        .select("trip_id", minutes, predicted.alias("predicted_minutes"))
     )
 
 
@@ -58,7 +59,7 @@ def estimate_tips(fact: DataFrame, holdout_start: date = HOLDOUT_START) -> DataF
     tip, payment = F.col("tip_amount"), F.col("payment_type_id")
     has_tip, is_earlier = (payment == CARD) & (tip >= 0), STAGED.picked_up_before(holdout_start)
 
-    details = [F.col(name) for name in ("rate_code_id", "vendor_id", "pickup_borough")]
+    details = ["rate_code_id", "vendor_id", "pickup_borough"]
     model = MedianModel.fit(
         trips.where(has_tip & is_earlier),
         y=F.rint(tip / F.col("bill") * 1000) / 1000,
@@ -81,20 +82,20 @@ def impute_cash_payments(fact: DataFrame, holdout_start: date = HOLDOUT_START) -
     """
     payment = F.col("payment_type_id")
     is_known, is_earlier = payment.isin(CARD, CASH), STAGED.picked_up_before(holdout_start)
-    factors = {
-        "origin": _listed_location("pickup"),
-        "district": F.concat_ws("/", "pickup_borough", "pickup_service_zone"),
-        "hour": F.hour("pickup_datetime"),
-        "length": _distance_band(per_doubling=2),
-    }
-    model = FactorModel.fit_chance(fact.where(is_known & is_earlier), factors, payment == CASH)
+    factors = [
+        _listed_origin(),
+        F.concat_ws("/", "pickup_borough", "pickup_service_zone"),
+        F.hour("pickup_datetime"),
+        _distance_band(per_doubling=2),
+    ]
+    chance = fit_chance(fact.where(is_known & is_earlier), factors, payment == CASH)
     scored = fact.where((is_known & ~is_earlier) | (payment == PAYMENT_NOT_SENT))
-    return model.predict(scored, "cash_probability").select("trip_id", payment, "cash_probability")
+    return scored.select("trip_id", payment, chance.alias("cash_probability"))
 
 
-def _listed_location(role: str) -> Column:
-    """The location, with all unlisted ones as null, so that junk ids cannot inflate a model."""
-    return F.when(F.isnotnull(f"{role}_is_known_zone"), F.col(f"{role}_location_id"))
+def _listed_origin() -> Column:
+    """The pickup location, null if unlisted, so that junk ids cannot inflate a model."""
+    return F.when(F.isnotnull("pickup_is_known_zone"), F.col("pickup_location_id"))
 
 
 def _distance_band(per_doubling: int) -> Column:

@@ -46,7 +46,8 @@ FACT_COLUMNS = (
 def fact_from_staged(staged: DataFrame, zones: DataFrame) -> DataFrame:
     """Fact rows for the plausible ones among staged trips. Further input columns come last."""
     rows = with_metrics(with_zones(plausible_trips(staged), zones))
-    return rows.select(*FACT_COLUMNS, *(name for name in rows.columns if name not in FACT_COLUMNS))
+    further = [name for name in rows.columns if name not in FACT_COLUMNS]
+    return rows.select(*FACT_COLUMNS, *further) if further else rows
 
 
 def trip_fact(raw: DataFrame, zones: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -55,18 +55,7 @@ def stage_keyed_trips(keyed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def stage_zones(lookup: DataFrame) -> DataFrame:
     """The zone lookup with one label for its placeholders and a flag for the real zones."""
-
-    def label(name: str) -> Column:
-        return merge_placeholders(F.col(name), ZONE_PLACEHOLDERS, UNKNOWN)
-
-    location_id = F.col("locationid").cast("bigint")
-    return lookup.select(
-        location_id.alias("location_id"),
-        label("borough").alias("borough"),
-        label("zonename").alias("zone_name"),
-        label("service_zone").alias("service_zone"),
-        (~location_id.isin(*NON_ZONE_IDS)).alias("is_known_zone"),
-    )
+    return lookup.select(*_staged_zone_columns())
 
 
 # Building these expressions takes hundreds of calls into the JVM, and nearly every job needs them.
@@ -93,3 +82,19 @@ def _staged_trip_columns() -> tuple[Column, ...]:
         "rate_code_desc": decode(F.col("ratecodeid"), RATE_CODES, UNKNOWN),
     }
     return tuple(named(columns))
+
+
+@cache
+def _staged_zone_columns() -> tuple[Column, ...]:
+    def label(name: str) -> Column:
+        return merge_placeholders(F.col(name), ZONE_PLACEHOLDERS, UNKNOWN)
+
+    location_id = F.col("locationid").cast("bigint")
+    columns = {
+        "location_id": location_id,
+        "borough": label("borough"),
+        "zone_name": label("zonename"),
+        "service_zone": label("service_zone"),
+        "is_known_zone": ~location_id.isin(*NON_ZONE_IDS),
+    }
+    return tuple(named(columns))

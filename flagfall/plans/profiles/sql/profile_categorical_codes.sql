@@ -6,7 +6,9 @@ WITH dictionary (column_name, label, documented) AS (VALUES
     ('passenger_count', 'passenger_count', generate_series(1, 9)::VARCHAR[]),
     ('store_and_fwd_flag', 'store_and_fwd', ['Y', 'N'])
 ),
-counts AS (SELECT column_name, code AS value, count(*) AS trips FROM (${stacked_codes}) GROUP BY ALL)
+counts AS (
+    SELECT column_name, code AS value, count(*) AS trips FROM (${stacked_codes}) GROUP BY ALL
+)
 SELECT label AS column_name, ifnull(value, '<null>') AS code, trips,
        round(100 * trips / (SELECT count(*) FROM yellow_trips) * 100) / 100 AS pct_of_column,
        ifnull(value IN documented, false) AS is_documented

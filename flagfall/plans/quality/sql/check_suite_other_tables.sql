@@ -1,7 +1,8 @@
 SELECT *, ${check_status} AS status
 FROM (VALUES
     ('orders', 'unique', 'o_orderkey', 'error',
-     (SELECT count(*) FROM (SELECT 1 FROM orders GROUP BY o_orderkey HAVING count(o_orderkey) > 1))),
+     (SELECT count(*)
+      FROM (SELECT 1 FROM orders GROUP BY o_orderkey HAVING count(o_orderkey) > 1))),
     ('orders', 'not_null', 'o_custkey', 'error', (SELECT count(*) - count(o_custkey) FROM orders)),
     ('orders', 'accepted_values', 'o_orderstatus', 'warn',
      (SELECT count(DISTINCT o_orderstatus) FROM orders WHERE o_orderstatus NOT IN ('F', 'O'))),

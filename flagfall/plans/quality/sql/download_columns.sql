@@ -2,7 +2,8 @@
 download_columns AS (
     SELECT source_table, table_position, column_name, column_position::INT AS column_position,
            coalesce(MAP {'INTEGER': 'int', 'VARCHAR': 'string',
-                         'TIMESTAMP': 'timestamp_ntz'}[column_type], lower(column_type)) AS data_type
+                         'TIMESTAMP': 'timestamp_ntz'}[column_type], lower(column_type))
+               AS data_type
     FROM (
         SELECT 'yellow_trips' AS source_table, 1 AS table_position,
                row_number() OVER () AS column_position, *

@@ -6,7 +6,8 @@ levels AS (
         FROM plausible
     )
 )
-SELECT instant::DATE AS pickup_date, count(*) AS trips_started, max(under_way)::BIGINT AS peak_trips,
+SELECT instant::DATE AS pickup_date, count(*) AS trips_started,
+       max(under_way)::BIGINT AS peak_trips,
        first(instant ORDER BY under_way DESC, instant) AS peak_at
 FROM levels
 WHERE change = 1

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from flagfall.concurrency import run_together
 from flagfall.functions.labels import decode
-from flagfall.operators.reshape import union_by_name
 from flagfall.plans.models import inputs
 from flagfall.plans.models.marts import DIMENSION, FACT
 from flagfall.plans.models.staging import with_trip_id

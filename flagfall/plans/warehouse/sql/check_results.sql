@@ -18,7 +18,8 @@ models (relation, required, row_count, filled) AS (
                                 'pickup_location_id', 'dropoff_location_id'], n, to_json(counts)
     FROM (SELECT count(*) AS n, count(COLUMNS(*)) FROM staged) counts
     UNION ALL
-    SELECT 'int_yellow_trips', ['trip_id', 'pickup_datetime', 'dropoff_datetime'], n, to_json(counts)
+    SELECT 'int_yellow_trips', ['trip_id', 'pickup_datetime', 'dropoff_datetime'],
+           n, to_json(counts)
     FROM (SELECT count(*) AS n, count(COLUMNS(*)) FROM plausible) counts
     UNION ALL
     SELECT unnest(['int_yellow_trips_zone_enriched', 'int_yellow_trips_derived_metrics',

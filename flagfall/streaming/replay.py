@@ -21,8 +21,8 @@ def replay(start_job: Callable[..., StreamingQuery], *downloads: DataFrame) -> N
     spark = downloads[0].sparkSession
     folder, store = new_folder(spark, "replay"), FileSystem(spark)
     waiting = {
-        f"{folder}/landing-{number}": write_monthly_files(rows, f"{folder}/held-{number}", "records")
-        for number, rows in enumerate(downloads)
+        f"{folder}/landing-{feed}": write_monthly_files(rows, f"{folder}/held-{feed}", "records")
+        for feed, rows in enumerate(downloads)
     }
     for wave in range(WAVES):
         for landing, paths in waiting.items():

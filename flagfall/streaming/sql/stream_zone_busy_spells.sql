@@ -11,7 +11,8 @@ spells AS (
         PARTITION BY pickup_location_id ORDER BY pickup_datetime) AS spell
     FROM pauses
 )
-SELECT pickup_location_id, min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup,
-       count(*) AS trips, sum(total_amount)::DECIMAL(20, 2) AS revenue
+SELECT pickup_location_id, min(pickup_datetime) AS first_pickup,
+       max(pickup_datetime) AS last_pickup, count(*) AS trips,
+       sum(total_amount)::DECIMAL(20, 2) AS revenue
 FROM spells
 GROUP BY pickup_location_id, spell

@@ -66,7 +66,7 @@ def trips(count: int, first_pickup: str = "2026-01-05 08:00:00", **changes) -> l
 
 def delivery(delivery_id: int, received_at: str, record: dict) -> dict:
     """The record as a redelivery."""
-    return {"delivery_id": delivery_id, "received_at": datetime.fromisoformat(received_at), **record}
+    return dict(record, delivery_id=delivery_id, received_at=datetime.fromisoformat(received_at))
 
 
 def raw_frame(spark: SparkSession, records: Sequence[dict]) -> DataFrame:

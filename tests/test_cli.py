@@ -21,8 +21,7 @@ def run(spark, tmp_path, warehouse):
     }
 
     def run_line(line):
-        words = [f"{word}={locations[word]}" if word in locations else word for word in line.split()]
-        return main(words, spark)
+        return main([f"{w}={locations[w]}" if w in locations else w for w in line.split()], spark)
 
     return run_line
 

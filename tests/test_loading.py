@@ -12,7 +12,7 @@ from flagfall.plans.loading.refresh import LAYOUT_REPORT, backfill, refresh_fact
 from flagfall.plans.models.marts import trip_fact
 from flagfall.sources.literal import literal_frame
 from tests.comparing import assert_same_rows
-from tests.rows import column, delivery, delivery_frame, raw_frame, trip, trips, tuples, write_file
+from tests.rows import column, delivery, delivery_frame, raw_frame, trip, tuples, write_file
 
 
 def test_monthly_loads_survive_stops_repeats_and_corrections(

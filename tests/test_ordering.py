@@ -68,9 +68,9 @@ def test_versions_match_a_walk_through_each_key(frame, records, limit):
     for key, time, number, *values in sorted(set(records), key=lambda row: row[:3]):
         changed = [n for n, old, new in zip("ab", latest.get(key, values), values) if old != new]
         if changed or key not in latest:
-            if versions[key]:
-                versions[key][-1][4] = time
-            versions[key].append([key, len(versions[key]) + 1, time, number, None, ",".join(changed)])
+            if so_far := versions[key]:
+                so_far[-1][4] = time
+            so_far.append([key, len(so_far) + 1, time, number, None, ",".join(changed)])
         latest[key] = values
     history = version_history(frame, "key", ["time", "number"], ["a", "b"], limit)
     assert tuples(history) == [tuple(version) for key in versions for version in versions[key]]
