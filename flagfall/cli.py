@@ -128,7 +128,8 @@ def profile(spark: SparkSession, args: Namespace) -> None:
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a report or a statistical model on the stored marts."""
     warehouse = Warehouse(spark, args.warehouse)
-    _run_job(args, {"fact": warehouse.fact.read, "zones": warehouse.dimension.read})
+    months = args.month and [f"{month}-01" for month in args.month]
+    _run_job(args, {"fact": lambda: warehouse.fact.read(months), "zones": warehouse.dimension.read})
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -151,6 +152,7 @@ _OPTIONS = {
     "--superseded": {"action": "store_true", "help": "list replaced and unfinished writes"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "the most files that one batch takes"},
+    "--month": {"action": "append", "help": "read only this month of the fact, such as 2026-01"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing it"},
 }
 
@@ -170,9 +172,9 @@ _COMMANDS = {
 }
 
 _JOB_COMMANDS = {
-    profile: (catalog.PROFILES, "--source"),
-    report: (catalog.REPORTS, "--warehouse"),
-    query: (catalog.QUERIES, "--data"),
+    profile: (catalog.PROFILES, ("--source", "--save")),
+    report: (catalog.REPORTS, ("--warehouse", "--month", "--save")),
+    query: (catalog.QUERIES, ("--data", "--save")),
 }
 
 
@@ -181,22 +183,12 @@ def create_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="flagfall", description="A taxi trip warehouse on Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(group, name: str, action: Callable, options: Sequence[str]) -> ArgumentParser:
-        added = group.add_parser(name, help=catalog.summary(action), description=action.__doc__)
-        for option in options:
-            added.add_argument(option, **_OPTIONS[option])
-        return added
-
-    for command in (*_COMMANDS, *_JOB_COMMANDS):
-        name = command.__name__.replace("_", "-")
-        command_parser = add(commands, name, command, _COMMANDS.get(command, ()))
-        command_parser.set_defaults(command=command)
-        if command in _JOB_COMMANDS:
-            jobs, input_option = _JOB_COMMANDS[command]
-            job_parsers = command_parser.add_subparsers(required=True, metavar="NAME")
-            for job_name, job in jobs.items():
-                _add_job_options(add(job_parsers, job_name, job, (input_option, "--save")), job)
+    for command, options in _COMMANDS.items():
+        _add_command(commands, command, options)
+    for command, (jobs, options) in _JOB_COMMANDS.items():
+        names = _add_command(commands, command).add_subparsers(required=True, metavar="NAME")
+        for name, job in jobs.items():
+            _add_job_options(_add_parser(names, name, job, options), job)
     return parser
 
 
@@ -214,6 +206,19 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _add_parser(group, name: str, action: Callable, options: Sequence[str]) -> ArgumentParser:
+    parser = group.add_parser(name, help=catalog.summary(action), description=action.__doc__)
+    for option in options:
+        parser.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
+def _add_command(commands, command: Callable, options: Sequence[str] = ()) -> ArgumentParser:
+    parser = _add_parser(commands, command.__name__.replace("_", "-"), command, options)
+    parser.set_defaults(command=command)
+    return parser
+
+
 def _add_job_options(parser: ArgumentParser, job: catalog.Job) -> None:
     parser.set_defaults(job=job)
     for name, parameter in inspect.signature(job).parameters.items():

@@ -77,7 +77,7 @@ class MonthlyLoader:
         entry = self._describe(file)
         month = str(entry.file_month)
         raw = self._spark.read.option("mergeSchema", True).parquet(file.path)
-        fact = self._warehouse.table(FACT, Partitioning("monthly file", F.lit(month)))
+        fact = self._warehouse.table(FACT, Partitioning("monthly file", month))
         fact.replace_partitions([month], trip_fact(raw, self._zones))
         return entry._replace(source_rows=raw.count())
 

@@ -1,7 +1,7 @@
 WITH raw_trips AS (
     SELECT * REPLACE (
-        round_even(nullif(passenger_count, 'NaN'::DOUBLE), 0) AS passenger_count,
-        round_even(nullif(ratecodeid, 'NaN'::DOUBLE), 0) AS ratecodeid)
+        if(isnan(passenger_count), NULL, round_even(passenger_count, 0)) AS passenger_count,
+        if(isnan(ratecodeid), NULL, round_even(ratecodeid, 0)) AS ratecodeid)
     FROM (${scan_union_by_name})
 ),
 ${trip_models}

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,9 +116,10 @@ def _dirty_traits(after_coverage: date) -> dict[str, Column]:
 
 def _sample_layout(spark: SparkSession, layout: monthly.Layout, folder: str, size: int) -> None:
     rows = layout.read(spark).withColumn("_row", F.struct(*layout.schema.names))
-    name = F.concat(monthly.readable_stem(F.col(FILE_NAME)), F.lit(SUFFIX)).alias(FILE_NAME)
-    sample = sample_trips(rows, FILE_NAME, size, keep=("_row",)).select("_row.*", name)
-    written = monthly.write_named_files(sample, FILE_NAME, folder)
+    sample = sample_trips(rows, FILE_NAME, size, keep=["_row"]).select("_row.*", FILE_NAME)
+    written = monthly.write_file_per_value(
+        sample, FILE_NAME, folder, lambda name: unquote(name).removesuffix(EXTENSION) + SUFFIX
+    )
     for file in layout.files:
         path = f"{folder}/{monthly.file_stem(file)}{SUFFIX}{EXTENSION}"
         if path not in written:

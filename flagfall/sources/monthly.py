@@ -7,7 +7,7 @@ in `yellow_trips_2026-01.parquet`.
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagfall.concurrency import run_together
-from flagfall.functions.wallclock import month_label
 from flagfall.operators.reshape import union_by_name
 from flagfall.sources.filesystem import Entry, FileSystem
 from flagfall.sources.literal import literal_frame
@@ -99,19 +98,21 @@ def read_monthly_files(spark: SparkSession, pattern: str, with_name: bool = Fals
     return rows if with_name else rows.drop(FILE_NAME)
 
 
-def write_named_files(rows: DataFrame, name_column: str, folder: str) -> list[str]:
-    """Write one Parquet folder `<name>.parquet` for each value of a column, in a single job.
+def write_file_per_value(
+    rows: DataFrame, column: str, folder: str, stem_for: Callable[[str], str]
+) -> list[str]:
+    """Write one Parquet folder for each value of a column, in a single job; return their paths.
 
-    The name column is not stored. Each output appears only when it is complete, and none may
-    exist yet. Returns their paths.
+    `stem_for` names an output from its value as text, and the column itself is not stored. Each
+    output appears only when it is complete, and none may exist yet.
     """
     files = FileSystem(rows.sparkSession)
     drafts = f"{folder}/_drafts-{uuid.uuid4().hex[:12]}"
-    named = rows.withColumnRenamed(name_column, "output_file")
-    named.write.partitionBy("output_file").parquet(drafts)
+    rows.withColumnRenamed(column, "output_file").write.partitionBy("output_file").parquet(drafts)
     paths = []
     for draft in files.glob(f"{drafts}/*"):
-        paths.append(f"{folder}/{unquote(draft.name.partition('=')[2])}{EXTENSION}")
+        value = unquote(draft.name.partition("=")[2])
+        paths.append(f"{folder}/{stem_for(value)}{EXTENSION}")
         files.move(draft.path, paths[-1])
     return paths
 
@@ -127,14 +128,14 @@ def write_monthly_files(download: DataFrame, folder: str, prefix: str) -> list[s
 
     A download without rows leaves `<prefix>_empty.parquet`, so that its layout is still known.
     """
-    name = F.concat(F.lit(f"{prefix}_"), month_label(F.col(FILE_MONTH)))
-    if paths := write_named_files(download.withColumn(FILE_MONTH, name), FILE_MONTH, folder):
+    paths = write_file_per_value(download, FILE_MONTH, folder, lambda day: f"{prefix}_{day[:-3]}")
+    if paths:
         return paths
     schema = download.drop(FILE_MONTH).schema
     return [write_empty_file(download.sparkSession, schema, f"{folder}/{prefix}_empty{EXTENSION}")]
 
 
-def readable_stem(file_name: Column) -> Column:
+def _readable_stem(file_name: Column) -> Column:
     """The `_file_name` of `Layout.read` as `file_stem` spells it."""
     name = F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(name, re.escape(EXTENSION) + "$", "")
@@ -147,7 +148,7 @@ def file_manifest(spark: SparkSession, pattern: str) -> DataFrame:
         union_by_name([layout.read(spark).select(FILE_NAME) for layout in layouts])
         .groupBy(FILE_NAME)
         .agg(F.count("*").alias("row_count"))
-        .withColumn("file_name", readable_stem(F.col(FILE_NAME)))
+        .withColumn("file_name", _readable_stem(F.col(FILE_NAME)))
     )
     store = FileSystem(spark)
     sizes = literal_frame(

@@ -25,18 +25,24 @@ from flagfall.sources.parquet import parquet_options
 MAX_PARTITIONS = 200_000
 
 _PARTITION = "partition"
-_NO_PARTITION = "none"
+
+# What Spark's writer calls the partition of null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True, eq=False)
 class Partitioning:
     """How a table is split: a name for the scheme, and the expression that places a row.
 
-    The value need not be a column of the table. Partitions are named by their value as text.
+    The value need not be a column of the table. Partitions are named by their value as text; a
+    plain string names the one partition to which all rows are written.
     """
 
     name: str
-    value: Column
+    value: Column | str
+
+
+_UNSPLIT = Partitioning("nothing", "all")
 
 
 def by_month_of(column: str) -> Partitioning:
@@ -59,12 +65,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self._files = FileSystem(spark)
-        self._partitioning = partitioning or Partitioning("nothing", F.lit(None))
-
-    @property
-    def partition(self) -> Column:
-        """The name of the partition in which a row belongs."""
-        return F.coalesce(self._partitioning.value.cast("string"), F.lit(_NO_PARTITION))
+        self._partitioning = partitioning or _UNSPLIT
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -83,7 +84,8 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which the given rows belong."""
-        names = rows.select(self.partition).distinct()
+        values = rows.select(F.lit(self._partitioning.value).alias(_PARTITION)).distinct()
+        names = values.select(F.coalesce(F.col(_PARTITION).cast("string"), F.lit(_NULL_PARTITION)))
         return [name for (name,) in collect_bounded(names, MAX_PARTITIONS, "partitions")]
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -131,9 +133,12 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, base: _Version, kept: dict[str, list[str]]) -> None:
         data = f"data/{uuid.uuid4().hex[:12]}"
-        partitioned = rows.select("*", self.partition.alias(_PARTITION))
-        writer = partitioned.write.options(**parquet_options(rows)).partitionBy(_PARTITION)
-        writer.parquet(f"{self.path}/{data}")
+        value, options = self._partitioning.value, parquet_options(rows)
+        if isinstance(value, str):
+            rows.write.options(**options).parquet(f"{self.path}/{data}/{_PARTITION}={value}")
+        else:
+            writer = rows.select("*", value.alias(_PARTITION)).write.options(**options)
+            writer.partitionBy(_PARTITION).parquet(f"{self.path}/{data}")
 
         folders = dict(kept)
         for entry in self._files.glob(f"{self.path}/{data}/*"):

@@ -44,7 +44,7 @@ def test_the_fact_is_one_filtered_scan_without_a_shuffle(spark, dataset, plan_of
 
 def test_the_facts_generated_code_is_short_enough_to_be_compiled(spark, dataset, plan_of):
     fact = inputs.fact(spark, dataset)
-    written = fact.select("*", inputs.new_warehouse(spark).fact.partition)
+    written = fact.select("*", by_month_of("pickup_datetime").value)
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(written, "codegen"))
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 

@@ -36,7 +36,7 @@ def test_each_group_keeps_exactly_its_lowest_digests(spark, partitions):
 def test_samples_keep_their_files_layouts_and_supersede_earlier_ones(spark, tmp_path):
     old_layout = {"note": "string", "tpep_pickup_datetime": "timestamp_ntz", "VendorID": "bigint"}
     files = {
-        "t_2020-11": write_file(tmp_path / "raw/t_2020-11.parquet", trips(30), old_layout),
+        "a b+é_2020-11": write_file(tmp_path / "raw/a b+é_2020-11.parquet", trips(30), old_layout),
         "t_2026-01": write_file(tmp_path / "raw/t_2026-01.parquet", trips(30), RAW_TRIP_TYPES),
         "t_2026-02": write_file(tmp_path / "raw/t_2026-02.parquet", [], RAW_TRIP_TYPES),
     }
