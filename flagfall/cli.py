@@ -14,6 +14,7 @@ from flagfall.plans.loading import redeliveries, zone_editions
 from flagfall.plans.loading.monthly import MonthlyLoader
 from flagfall.plans.models.marts import DIMENSION, FACT, Warehouse
 from flagfall.plans.models.staging import stage_trips, stage_zones
+from flagfall.plans.quality.layouts import file_layouts
 from flagfall.plans.quality.trip_checks import trip_checks
 from flagfall.plans.warehouse.build import Outcome, run_all_checks, run_build
 from flagfall.plans.warehouse.quarantine import publish_with_quarantine
@@ -60,6 +61,11 @@ def manifest(spark: SparkSession, args: Namespace) -> None:
     _show(file_manifest(spark, args.source).orderBy("file_name"))
 
 
+def drift(spark: SparkSession, args: Namespace) -> None:
+    """Show the columns that each monthly file lacks, adds or types differently."""
+    _show(file_layouts(spark, args.source).where("drift <> 'same'"))
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Add the new and changed monthly files to the fact."""
     loader = MonthlyLoader(Warehouse(spark, args.warehouse), _zones(spark, args))
@@ -162,6 +168,7 @@ _COMMANDS = {
     quarantine: ("--source", "--zones", "--warehouse"),
     sample: ("--source", "--folder", "--rows"),
     manifest: ("--source",),
+    drift: ("--source",),
     load: ("--source", "--zones", "--warehouse", "--force"),
     merge_deliveries: ("--source", "--deliveries", "--zones", "--warehouse"),
     merge_zones: ("--zones", "--warehouse"),

@@ -91,5 +91,9 @@ class Warehouse:
         self._verify_columns(DIMENSION, rows, DIMENSION_COLUMNS)
         return self.dimension.replace(rows)
 
+    def publish_report(self, name: str, report: DataFrame) -> DataFrame:
+        """Store a run's few report rows as one file, in their order; return them as stored."""
+        return self.table(name).replace(report.coalesce(1))
+
     def _verify_columns(self, name: str, rows: DataFrame, expected: Sequence[str]) -> None:
         run_checks(self.spark, {name: rows}, [Columns(name, expected)]).raise_if_failed()

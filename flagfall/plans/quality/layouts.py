@@ -1,11 +1,12 @@
 """Catching the column changes that reading files by name would let pass in silence."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators.checks import Columns, Tables
-from flagfall.sources.layouts import RAW_COLUMNS
+from flagfall.operators.profiling import compare_layouts
+from flagfall.sources.layouts import RAW_COLUMNS, RAW_TRIP_TYPES, as_ddl
 from flagfall.sources.literal import literal_frame
-from flagfall.sources.monthly import FILE_MONTH
+from flagfall.sources.monthly import FILE_MONTH, file_stem, find_layouts
 
 
 def layout_differences(sources: Tables) -> DataFrame:
@@ -18,3 +19,17 @@ def layout_differences(sources: Tables) -> DataFrame:
     ]
     schema = "relation string, missing_columns string, extra_columns string"
     return literal_frame(next(iter(files.values())).sparkSession, rows, schema)
+
+
+def file_layouts(spark: SparkSession, pattern: str) -> DataFrame:
+    """Every monthly file's columns and types, and how they drift from the declared layout.
+
+    A build checks all files as one source, in which a column that only some files lack is still
+    present. This looks at each file, and reads only footers.
+    """
+    files = {
+        file_stem(file): literal_frame(spark, [], layout.schema)
+        for layout in find_layouts(spark, pattern)
+        for file in layout.files
+    }
+    return compare_layouts(files, literal_frame(spark, [], as_ddl(RAW_TRIP_TYPES)))

@@ -74,7 +74,7 @@ def run_all_checks(
     relations[FACT] = warehouse.fact.replace(relations[FACT])
     relations[DIMENSION] = warehouse.dimension.replace(relations[DIMENSION])
     suite = run_checks(warehouse.spark, relations, trip_checks() if checks is None else checks)
-    report = warehouse.table(CHECK_REPORT).replace(suite.report(warehouse.spark))
+    report = warehouse.publish_report(CHECK_REPORT, suite.report(warehouse.spark))
     return Outcome(report, suite.failed)
 
 
@@ -127,7 +127,7 @@ class _Build:
             rows.append((*check.identity, *finding))
         report = literal_frame(self._warehouse.spark, rows, _RUN_REPORT_SCHEMA)
         failed = any(result.failed for result in self._results.values())
-        return Outcome(self._warehouse.table(RUN_REPORT).replace(report), failed)
+        return Outcome(self._warehouse.publish_report(RUN_REPORT, report), failed)
 
     def _due(self, relations: Tables) -> list[Check]:
         """The checks that have not run yet and whose relations all exist."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from flagfall.sources.filesystem import FileSystem
 from flagfall.sources.stored import StoredTable
 
 
@@ -19,7 +20,8 @@ def publish_in_catalog(table: StoredTable, name: str) -> None:
     columns = table.read().dtypes
     if folders := [folder.removeprefix(f"{table.path}/") for folder in table.folders()]:
         names = ", ".join(f"`{column}`" for column, _ in columns)
-        query = f"SELECT {names} FROM parquet.`{table.path}/{{{','.join(folders)}}}`"
+        (root,) = FileSystem(table.spark).glob(table.path)
+        query = f"SELECT {names} FROM parquet.`{root.path}/{{{','.join(folders)}}}`"
     else:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in columns)
         query = f"SELECT {nulls} WHERE false"

@@ -30,7 +30,6 @@ def spark():
     settings = {
         # A zone with daylight saving time, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "4g",
         # Tests are too short to repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

@@ -102,14 +102,16 @@ def test_cash_probabilities_rank_trips_and_are_calibrated(spark, data_dir, fact)
     ],
 )
 def test_models_neither_peek_nor_fail_on_odd_trips(spark, zones, model, prediction, secret):
-    later = [trip(MAY), trip(MAY, **secret)]
-    odd = trip(MAY, pulocationid=None, dolocationid=999, vendorid=None, trip_distance=0.001)
+    def predictions(records):
+        fact = trip_fact(raw_frame(spark, records), zones)
+        scored = model(fact.withColumn("trip_id", F.col("passenger_count")))
+        return column(scored.orderBy("trip_id"), prediction)
 
-    untrained = model(trip_fact(raw_frame(spark, later), zones))
-    assert column(untrained, prediction) == [None, None]
+    later = [trip(MAY, passenger_count=1), trip(MAY, passenger_count=2, **secret)]
+    odd = trip(MAY, passenger_count=3, pulocationid=None, dolocationid=999, trip_distance=0.001)
+    assert predictions(later) == [None, None]
 
-    trained = model(trip_fact(raw_frame(spark, [*later, odd, *trips(5)]), zones))
-    plain, changed, unseen = column(trained, prediction)
+    plain, changed, unseen = predictions([*later, {**odd, "vendorid": None}, *trips(5)])
     assert plain == changed
     assert math.isfinite(unseen) and unseen >= 0
 

@@ -7,10 +7,11 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from flagfall.plans.quality.layouts import file_layouts
 from flagfall.plans.warehouse import queries
 from flagfall.sources import monthly
 from flagfall.sources.csv import parse_csv_lines, read_lines
-from flagfall.sources.layouts import ZONE_LOOKUP_TYPES
+from flagfall.sources.layouts import RAW_TRIP_TYPES, ZONE_LOOKUP_TYPES
 from flagfall.sources.literal import collect_bounded, literal_frame
 from flagfall.sources.lookup import read_zone_lookup
 from flagfall.sources.scratch import shared_folder
@@ -121,3 +122,11 @@ def test_the_shared_folder_is_the_one_that_the_cluster_names():
 def test_too_many_rows_are_refused_rather_than_cut(spark):
     with pytest.raises(ValueError, match="at most 3 things"):
         collect_bounded(spark.range(4), 3, "things")
+
+
+def test_a_column_that_only_the_newest_file_lacks_is_noticed(spark, tmp_path):
+    write_file(tmp_path / "t_2026-01.parquet", [trip()])
+    shorter = {name: kind for name, kind in RAW_TRIP_TYPES.items() if name != "extra"}
+    write_file(tmp_path / "t_2026-02.parquet", [trip()], shorter)
+    drifted = file_layouts(spark, f"{tmp_path}/*").where("drift <> 'same'")
+    assert tuples(drifted) == [("t_2026-02", "extra", None, None, "missing")]
