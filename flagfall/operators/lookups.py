@@ -38,8 +38,9 @@ class MedianModel:
             {"cell": cell, "needed": F.lit(rows), "y": y}
             for cell, rows in zip(cells.values(), needed)
         ]
+        middle = {"value": lambda n: F.floor(n / 2)}
         medians = values_at_positions(
-            stack_rows(df, *shapes), ["cell", "needed"], "y", {"value": lambda n: F.floor(n / 2)}
+            stack_rows(df, *shapes), ["cell", "needed"], "y", middle, repetitive=True
         )
         table = medians.where(F.col("n_values") >= F.col("needed")).select("cell", "value")
         return cls(cells, spool(table))

@@ -1,8 +1,12 @@
 """Exact order statistics that never bring a group's values together.
 
-Spark's `median` and `percentile` merge all of a group's values in one task's memory. Here equal
-values are counted first. The counts are summed in narrow buckets that keep the order, which shows
-the bucket that holds each wanted position. Only the different values in that bucket get sorted.
+Spark's `median` and `percentile` merge all of a group's values in one task's memory. Here values
+are counted in narrow buckets that keep their order, which shows the bucket that holds each wanted
+position. Only that bucket's different values are sorted, and if even they are too many for one
+task, the bucket is divided again.
+
+In between, a group is a set of *stretches* of its sorted values. A row stands for `_n` equal values
+and carries its stretch's `_start` position and, once it is known, the group's `n_values`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,55 +15,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.logic import any_of
-from flagfall.operators.joins import join_null_safe
+from flagfall.operators.joins import broadcast_if_small, join_null_safe
 from flagfall.operators.reshape import named, stack_rows, union_by_name
+from flagfall.sources.scratch import cut_lineage
 
 Position = Callable[[Column], Column]
 
-# A bucket spans 1% of its values' size, and all doubles together fill 270,000 buckets.
-_BUCKETS_PER_DOUBLING = 64
+MAX_SORTED_VALUES = 100_000
+
+# Buckets per doubling of a value. At the first resolution, all doubles fill 270,000 buckets. Each
+# further one divides a bucket into 65,536, and the last leaves about 16,000 doubles in each.
+_RESOLUTIONS = (2**6, 2**22, 2**38)
 _BELOW_LEAST_EXPONENT = -1100
 
 
 def values_at_positions(
-    df: DataFrame, by: Sequence[str], value: str, positions: Mapping[str, Position]
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    positions: Mapping[str, Position],
+    repetitive: bool = False,
 ) -> DataFrame:
     """Each group's values at the given positions of its non-null values in ascending order.
 
     A position is counted from 0 and is a function of the group's number of values. Returns `by`,
-    which must not be empty, that number as `n_values`, and one column per position.
+    that number as `n_values`, and one column per position.
+
+    The rows are scanned twice so that few need shuffling. If the values are `repetitive`, as
+    prices are, counting them in a single scan is cheaper. The result is the same either way.
     """
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count("*").alias("_n"))
-        .withColumn("_bucket", _bucket(F.col(value).cast("double")))
-    )
     holds = {
         name: position(F.col("n_values")).between(F.col("_end") - F.col("_n"), F.col("_end") - 1)
         for name, position in positions.items()
     }
+    one_stretch = {"_n": F.lit(1), "_start": F.lit(0), "n_values": F.lit(None).cast("bigint")}
+    rows = df.where(F.col(value).isNotNull()).select(*by, value, *named(one_stretch))
 
-    group = Window.partitionBy(*by)
-    wanted_buckets = (
-        counts.groupBy(*by, "_bucket")
-        .agg(F.sum("_n").alias("_n"))
-        .select(
-            "*",
-            F.sum("_n").over(group.orderBy("_bucket")).alias("_end"),
-            F.sum("_n").over(group).alias("n_values"),
-        )
-        .where(any_of(holds.values()))
-        .select(*by, "_bucket", "n_values", (F.col("_end") - F.col("_n")).alias("_start"))
-    )
+    for resolution in (None, *_RESOLUTIONS) if repetitive else _RESOLUTIONS:
+        if resolution:
+            bucket = _bucket(F.col(value).cast("double"), resolution)
+            rows = _in_wanted_buckets(rows, by, bucket, any_of(holds.values()))
+        rows = cut_lineage(_counted(rows, by, value))
+        if rows.groupBy(*by, "_start").count().where(F.col("count") > MAX_SORTED_VALUES).isEmpty():
+            break
 
-    in_bucket = Window.partitionBy(*by, "_bucket").orderBy(value)
-    return (
-        join_null_safe(counts, wanted_buckets, [*by, "_bucket"], "inner")
-        .withColumn("_end", F.col("_start") + F.sum("_n").over(in_bucket))
-        .groupBy(*by, "n_values")
-        .agg(*(F.max(F.when(hit, F.col(value))).alias(name) for name, hit in holds.items()))
-    )
+    found = [F.max(F.when(hit, F.col(value))).alias(name) for name, hit in holds.items()]
+    return _placed(rows, by, value).groupBy(*by, "n_values").agg(*found)
 
 
 def exact_quantiles(
@@ -67,6 +68,7 @@ def exact_quantiles(
     by: Sequence[str],
     quantiles: Mapping[str, tuple[str, float]],
     aggregates: Mapping[str, Column] | None = None,
+    repetitive: bool = False,
 ) -> DataFrame:
     """One row per group, with ordinary aggregates followed by exact quantiles.
 
@@ -87,7 +89,7 @@ def exact_quantiles(
         positions[f"_below_{number}"] = lambda n, q=fraction: F.floor((n - 1) * q)
         positions[f"_above_{number}"] = lambda n, q=fraction: F.ceil((n - 1) * q)
     neighbours = values_at_positions(
-        stack_rows(df, *shapes, keep=by), [*by, "_measure"], "_value", positions
+        stack_rows(df, *shapes, keep=by), [*by, "_measure"], "_value", positions, repetitive
     )
 
     def quantile(column: str, fraction: float) -> Column:
@@ -106,7 +108,37 @@ def exact_quantiles(
     return union_by_name(parts).groupBy(*by).agg(*outputs)
 
 
-def _bucket(value: Column) -> Column:
+def _bucket(value: Column, resolution: int) -> Column:
     """A coarse stand-in for the value that never reverses the order of two values."""
-    size = F.rint((F.log2(F.abs(value)) - _BELOW_LEAST_EXPONENT) * _BUCKETS_PER_DOUBLING)
+    size = F.rint((F.log2(F.abs(value)) - _BELOW_LEAST_EXPONENT) * resolution)
     return F.coalesce(F.signum(value) * size, F.lit(0.0))
+
+
+def _counted(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+    return rows.groupBy(*by, "_start", "n_values", column).agg(F.sum("_n").alias("_n"))
+
+
+def _placed(counts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Add `_end`, the position after each row's last value."""
+    stretch = Window.partitionBy(*by, "_start")
+    return counts.withColumns(
+        {
+            "_end": F.col("_start") + F.sum("_n").over(stretch.orderBy(order)),
+            "n_values": F.coalesce("n_values", F.sum("_n").over(stretch)),
+        }
+    )
+
+
+def _in_wanted_buckets(
+    rows: DataFrame, by: Sequence[str], bucket: Column, is_wanted: Column
+) -> DataFrame:
+    """The rows of the buckets that hold a wanted position, each bucket as a stretch of its own."""
+    rows, key = rows.withColumn("_bucket", bucket), [*by, "_start", "_bucket"]
+    wanted = (
+        _placed(_counted(rows, by, "_bucket"), by, "_bucket")
+        .where(is_wanted)
+        .select(*key, "n_values", (F.col("_end") - F.col("_n")).alias("_new_start"))
+    )
+    wanted = broadcast_if_small(cut_lineage(wanted))
+    kept = join_null_safe(rows.drop("n_values"), wanted, key, "inner")
+    return kept.drop("_start", "_bucket").withColumnRenamed("_new_start", "_start")

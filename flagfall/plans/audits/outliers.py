@@ -19,8 +19,9 @@ def fare_limits(fact: DataFrame, min_fares: int = MIN_ROUTE_FARES) -> DataFrame:
     """Each well-used route's `fare_limit`: three interquartile ranges above its upper quartile."""
     quartiles = {"q1": lambda n: F.ceil(n / 4) - 1, "q3": lambda n: F.ceil(3 * n / 4) - 1}
     limit = F.col("q3") + 3 * (F.col("q3") - F.col("q1"))
+    on_routes = fact.dropna(subset=ROUTE)
     return (
-        values_at_positions(fact.dropna(subset=ROUTE), ROUTE, "fare_amount", quartiles)
+        values_at_positions(on_routes, ROUTE, "fare_amount", quartiles, repetitive=True)
         .where(F.col("n_values") >= min_fares)
         .select(*ROUTE, limit.cast(MONEY_TOTAL).alias("fare_limit"))
     )

@@ -122,6 +122,7 @@ def ranges_and_anomalies(raw: DataFrame, after_coverage: date = AFTER_COVERAGE)
         aggregates |= {f"min_{name}": F.min(column), f"max_{name}": F.max(column)}
     medians = {f"median_{name}": (column, 0.5) for name, column in measures.items()}
 
-    profile = exact_quantiles(raw.withColumn("minutes", raw_minutes()), [], medians, aggregates)
+    trips = raw.withColumn("minutes", raw_minutes())
+    profile = exact_quantiles(trips, [], medians, aggregates, repetitive=True)
     ranges = [f"{statistic}_{name}" for name in measures for statistic in ("min", "max", "median")]
     return profile.select(*ranges, *anomalies)

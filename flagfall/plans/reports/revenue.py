@@ -52,6 +52,7 @@ def tipping_profile(fact: DataFrame) -> DataFrame:
             "fares": money_total("fare_amount"),
             "mean_tip_percentage": F.avg("tip_percentage"),
         },
+        repetitive=True,
     )
 
 

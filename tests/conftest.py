@@ -90,3 +90,17 @@ def nothing_is_small(configure, monkeypatch):
     """Makes every join take the path for a side that is too large to broadcast."""
     monkeypatch.setattr("flagfall.operators.joins.MAX_BROADCAST_BYTES", -1)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def checkpoints(spark, monkeypatch):
+    """The frames that are checkpointed during a test: the work that a final plan does not show."""
+    frame_class, frames = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def record(df):
+        frames.append(df)
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame_class, "checkpoint", record)
+    return frames

@@ -21,12 +21,17 @@ def grouped_frame(spark, groups):
     return literal_frame(spark, rows, "name string, value double")
 
 
-def test_quantiles_match_numpy(spark, many_partitions):
+@pytest.mark.parametrize(
+    ("repetitive", "most_sorted"), [(False, 100_000), (True, 100_000), (True, 10)]
+)
+def test_quantiles_match_numpy(spark, many_partitions, monkeypatch, repetitive, most_sorted):
+    monkeypatch.setattr("flagfall.operators.quantiles.MAX_SORTED_VALUES", most_sorted)
     random = np.random.default_rng(2)
     groups = {
         "wide": (random.normal(size=1000) * 10.0 ** random.integers(-300, 300, 1000)).tolist(),
         "narrow": (1000 + random.random(1001) / 1000).tolist(),
         "ties": [0.0] * 500 + [-0.0, -1.0, 5e-324] + random.integers(-3, 4, 500).tolist(),
+        "neighbours": [1 + step * math.ulp(1) for step in range(101)],
         "single": [4.5],
         None: [1.0, None, 2.0],
         "no values": [None],
@@ -34,7 +39,7 @@ def test_quantiles_match_numpy(spark, many_partitions):
     fractions = [0, 0.25, 0.5, 0.9, 1]
     quantiles = {f"q{number}": ("value", q) for number, q in enumerate(fractions)}
     df = grouped_frame(spark, groups)
-    result = exact_quantiles(df, ["name"], quantiles, {"rows": F.count("*")}).collect()
+    result = exact_quantiles(df, ["name"], quantiles, {"rows": F.count("*")}, repetitive).collect()
 
     assert len(result) == len(groups)
     for name, rows, *found in result:
@@ -46,6 +51,15 @@ def test_quantiles_match_numpy(spark, many_partitions):
             assert found == [None] * len(fractions)
 
 
+def test_a_crowded_bucket_is_divided_before_it_is_sorted(spark, monkeypatch, checkpoints):
+    monkeypatch.setattr("flagfall.operators.quantiles.MAX_SORTED_VALUES", 50)
+    values = [1000 + step / 10**6 for step in range(2001)]
+    middle = {"middle": lambda n: F.floor(n / 2)}
+    found = values_at_positions(grouped_frame(spark, {"dense": values}), ["name"], "value", middle)
+    assert tuples(found) == [("dense", 2001, values[1000])]
+    assert checkpoints[-1].count() <= 50
+
+
 def test_nan_ranks_above_infinity(spark):
     df = grouped_frame(spark, {"odd": [math.nan, math.inf, -math.inf, 1.0]})
     positions = {f"at{place}": lambda n, place=place: F.lit(place) for place in range(4)}

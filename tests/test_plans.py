@@ -69,14 +69,19 @@ def test_a_lookup_past_the_size_limit_is_shuffled(spark, dataset, plan_of, nothi
         ("zone_scorecard", 1),
         ("zone_daily_trend", 1),
         ("zone_hourly_net_flow", 1),
-        ("zone_pair_matrix", 2),
-        ("hour_of_week_profile", 2),
+        ("zone_pair_matrix", 3),
+        ("hour_of_week_profile", 3),
+        ("trip_outliers", 2),
+        ("code_drift", 1),
+        ("approx_heavy_routes", 1),
+        ("zone_demand_clusters", 1),
         ("trips_in_progress", 1),
         ("zone_demand_forecast", 1),
     ],
 )
-def test_queries_scan_sparingly_and_stay_in_the_jvm(spark, dataset, plan_of, name, scans):
-    plan = plan_of(QUERIES[name](spark, dataset))
+def test_queries_scan_sparingly_in_the_jvm(spark, dataset, plan_of, checkpoints, name, scans):
+    result = QUERIES[name](spark, dataset)
+    plan = "".join(map(plan_of, [*checkpoints, result]))
     assert len(trip_scans(plan)) == scans
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|percentile", plan)
 
