@@ -102,6 +102,11 @@ def folders(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that appends have left in a table. Stop its stream first."""
+    Warehouse(spark, args.warehouse).table(args.table).compact()
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the streamed fact, hourly demand, feed quality and busy spells current."""
     warehouse, zones = Warehouse(spark, args.warehouse), _zones(spark, args)
@@ -174,6 +179,7 @@ _COMMANDS = {
     merge_zones: ("--zones", "--warehouse"),
     publish: ("--warehouse", "--database"),
     folders: ("--warehouse", "--table", "--superseded"),
+    compact: ("--warehouse", "--table"),
     stream: ("--source", "--zones", "--warehouse", "--every", "--files-per-batch"),
     stream_deliveries: ("--source", "--deliveries", "--warehouse", "--every", "--files-per-batch"),
 }

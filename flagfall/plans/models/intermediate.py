@@ -1,6 +1,8 @@
 """The business logic between staging and the fact: exclusions, zones and metrics."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.logic import any_of
@@ -14,7 +16,7 @@ ZONE_ROLES = ("pickup", "dropoff")
 
 def plausible_trips(staged: DataFrame) -> DataFrame:
     """The staged trips that are known to break no rule."""
-    return staged.where(~STAGED.implausible())
+    return staged.where(_is_plausible())
 
 
 def with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -31,11 +33,19 @@ def with_unlisted_flag(trips: DataFrame, zones: DataFrame, names: TripRules) ->
 
 def with_metrics(trips: DataFrame) -> DataFrame:
     """Add duration, speed and tip percentage to plausible trips. Speed is not capped."""
+    return trips.select("*", *_metrics())
+
+
+@cache
+def _is_plausible() -> Column:
+    return ~STAGED.implausible()
+
+
+@cache
+def _metrics() -> tuple[Column, ...]:
     seconds = seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
-    return trips.withColumns(
-        {
-            "trip_duration_minutes": seconds / 60,
-            "average_speed_mph": per_hour(F.col("trip_distance_miles"), seconds),
-            "tip_percentage": percent_of(F.col("tip_amount"), F.col("fare_amount")),
-        }
+    return (
+        (seconds / 60).alias("trip_duration_minutes"),
+        per_hour(F.col("trip_distance_miles"), seconds).alias("average_speed_mph"),
+        percent_of(F.col("tip_amount"), F.col("fare_amount")).alias("tip_percentage"),
     )

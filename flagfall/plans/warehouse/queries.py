@@ -1,6 +1,6 @@
 """The builds and the file-level jobs, run on a dataset folder.
 
-These jobs work on monthly files, so each query first unpacks the downloads that it needs.
+A query that is about monthly files as such first unpacks the downloads into them.
 """
 
 from functools import partial
@@ -55,9 +55,9 @@ def rebuild_with_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the second report. `stored_rows` shows what each mart then holds, which for a mart
     that the new months blocked is still the first build's rows.
     """
-    folder, warehouse = new_folder(spark, "monthly-files"), inputs.new_warehouse(spark)
-    for download in (PRIOR_TRIPS, TRIPS):
-        source = _unpack(spark, data_dir, download, folder=folder)
+    warehouse = inputs.new_warehouse(spark)
+    for downloads in (PRIOR_TRIPS, f"{{{PRIOR_TRIPS},{TRIPS}}}"):
+        source = table_path(data_dir, downloads)
         outcome = run_build(spark, source, table_path(data_dir, ZONES), warehouse.folder)
 
     marts = {FACT: warehouse.fact, DIMENSION: warehouse.dimension}
@@ -68,8 +68,7 @@ def rebuild_with_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of the same build on a sample of each file, as run before merging a change."""
-    source = _unpack(spark, data_dir, PRIOR_TRIPS)
-    sampled = samples.write_samples(spark, source, new_folder(spark, "samples"))
+    sampled = _write_samples(spark, data_dir, PRIOR_TRIPS)
     output = inputs.new_warehouse(spark).folder
     return run_build(spark, sampled, table_path(data_dir, ZONES), output).report
 
@@ -88,8 +87,7 @@ def build_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a sample of every current and legacy file, and return the sampled trips' keys."""
-    source = _unpack(spark, data_dir, TRIPS, LEGACY_TRIPS)
-    written = samples.write_samples(spark, source, new_folder(spark, "samples"))
+    written = _write_samples(spark, data_dir, TRIPS, LEGACY_TRIPS)
     rows = with_trip_id(monthly.read_monthly_files(spark, written, with_name=True))
     source_table = F.regexp_extract(FILE_NAME, r"^(.*?)_\d", 1).alias("source_table")
     keys = rows.select(source_table, FILE_MONTH, "trip_id", *NATURAL_KEY)
@@ -106,9 +104,14 @@ def sample_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.sample_fidelity(inputs.raw_trips(spark, data_dir))
 
 
-def _unpack(spark: SparkSession, data_dir: str, *tables: str, folder: str | None = None) -> str:
+def _write_samples(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    downloads = {table: read_table(spark, data_dir, table) for table in tables}
+    return samples.write_download_samples(spark, downloads, new_folder(spark, "samples"))
+
+
+def _unpack(spark: SparkSession, data_dir: str, *tables: str) -> str:
     """Lay downloads out as monthly files in one folder, and return that folder's path pattern."""
-    folder = folder or new_folder(spark, "monthly-files")
+    folder = new_folder(spark, "monthly-files")
 
     def unpack(table: str) -> None:
         monthly.write_monthly_files(read_table(spark, data_dir, table), folder, table)

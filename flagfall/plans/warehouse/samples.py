@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 from urllib.parse import unquote
@@ -51,14 +51,16 @@ def write_samples(spark: SparkSession, source: str, folder: str, size: int = ROW
     names = [monthly.file_stem(file) for layout in layouts for file in layout.files]
     if len(set(names)) < len(names):
         raise ValueError(f"samples are named after their files, so names must differ in {source}")
-    draft = f"{folder}/_draft-{uuid.uuid4().hex[:12]}"
-    run_together(spark, [partial(_sample_layout, spark, layout, draft, size) for layout in layouts])
-    FileSystem(spark).move(draft, _edition_path(folder, _latest_edition(spark, folder) + 1))
+    writers = [partial(_sample_layout, spark, layout, size) for layout in layouts]
+    return _write_edition(spark, folder, writers)
 
-    pattern = current_samples(spark, folder)
-    for name, rows, size_bytes in sorted(monthly.file_manifest(spark, pattern).collect()):
-        log.info("%s: %d rows, %d bytes", name, rows, size_bytes)
-    return pattern
+
+def write_download_samples(
+    spark: SparkSession, downloads: Mapping[str, DataFrame], folder: str, size: int = ROWS_PER_FILE
+) -> str:
+    """`write_samples` for the monthly files within named downloads, without unpacking them."""
+    writers = [partial(_sample_download, name, rows, size) for name, rows in downloads.items()]
+    return _write_edition(spark, folder, writers)
 
 
 def current_samples(spark: SparkSession, folder: str) -> str:
@@ -114,9 +116,30 @@ def _dirty_traits(after_coverage: date) -> dict[str, Column]:
     }
 
 
-def _sample_layout(spark: SparkSession, layout: monthly.Layout, folder: str, size: int) -> None:
-    rows = layout.read(spark).withColumn("_row", F.struct(*layout.schema.names))
-    sample = sample_trips(rows, FILE_NAME, size, keep=["_row"]).select("_row.*", FILE_NAME)
+def _write_edition(spark: SparkSession, folder: str, writers: Sequence[Callable]) -> str:
+    """Let each writer fill a draft folder, publish that, and log what it holds."""
+    draft = f"{folder}/_draft-{uuid.uuid4().hex[:12]}"
+    run_together(spark, [partial(writer, draft) for writer in writers])
+    FileSystem(spark).move(draft, _edition_path(folder, _latest_edition(spark, folder) + 1))
+
+    pattern = current_samples(spark, folder)
+    for name, rows, size_bytes in sorted(monthly.file_manifest(spark, pattern).collect()):
+        log.info("%s: %d rows, %d bytes", name, rows, size_bytes)
+    return pattern
+
+
+def _sample_unchanged(rows: DataFrame, by: str, size: int) -> DataFrame:
+    """`sample_trips` with the rows' own columns and types."""
+    packed = rows.withColumn("_row", F.struct(*rows.drop(by).columns))
+    return sample_trips(packed, by, size, keep=["_row"]).select("_row.*", by)
+
+
+def _sample_download(name: str, rows: DataFrame, size: int, folder: str) -> None:
+    monthly.write_monthly_files(_sample_unchanged(rows, FILE_MONTH, size), folder, name, SUFFIX)
+
+
+def _sample_layout(spark: SparkSession, layout: monthly.Layout, size: int, folder: str) -> None:
+    sample = _sample_unchanged(layout.read(spark), FILE_NAME, size)
     written = monthly.write_file_per_value(
         sample, FILE_NAME, folder, lambda name: unquote(name).removesuffix(EXTENSION) + SUFFIX
     )

@@ -123,16 +123,21 @@ def write_empty_file(spark: SparkSession, schema: StructType, path: str) -> str:
     return path
 
 
-def write_monthly_files(download: DataFrame, folder: str, prefix: str) -> list[str]:
-    """Split a download by `file_month` into `<prefix>_<yyyy-mm>.parquet`, oldest first.
+def write_monthly_files(
+    download: DataFrame, folder: str, prefix: str, suffix: str = ""
+) -> list[str]:
+    """Split a download by `file_month` into `<prefix>_<yyyy-mm><suffix>.parquet`, oldest first.
 
-    A download without rows leaves `<prefix>_empty.parquet`, so that its layout is still known.
+    A download without rows leaves one file with 'empty' for its month, which keeps its layout.
     """
-    paths = write_file_per_value(download, FILE_MONTH, folder, lambda day: f"{prefix}_{day[:-3]}")
-    if paths:
+
+    def stem_for(first_day: str) -> str:
+        return f"{prefix}_{first_day.removesuffix('-01')}{suffix}"
+
+    if paths := write_file_per_value(download, FILE_MONTH, folder, stem_for):
         return paths
-    schema = download.drop(FILE_MONTH).schema
-    return [write_empty_file(download.sparkSession, schema, f"{folder}/{prefix}_empty{EXTENSION}")]
+    path = f"{folder}/{stem_for('empty')}{EXTENSION}"
+    return [write_empty_file(download.sparkSession, download.drop(FILE_MONTH).schema, path)]
 
 
 def _readable_stem(file_name: Column) -> Column:

@@ -105,15 +105,26 @@ class StoredTable:
         """Add the rows, all or none."""
         self.replace_partitions((), rows)
 
+    def compact(self) -> None:
+        """Rewrite each partition that appends have spread over several folders into one."""
+        version = self._current()
+        for name, folders in version.folders.items():
+            if len(folders) > 1:
+                only = StoredTable(self.spark, self.path, Partitioning(version.partitioning, name))
+                only.replace_partitions([name], self.read([name]))
+
     def folders(self) -> list[str]:
         """The plain Parquet folders that hold the table now, for other tools to read."""
         return self._folders(self._current())
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for a retention job to expire."""
-        written = self._files.glob(f"{self.path}/data/*/*")
-        paths = {"/".join([self.path, *entry.path.split("/")[-3:]]) for entry in written}
-        return sorted(paths - set(self.folders()))
+        current, superseded = set(self.folders()), []
+        for write in self._files.glob(f"{self.path}/data/*"):
+            folder = f"{self.path}/data/{write.name}"
+            parts = {f"{folder}/{part.name}" for part in self._files.glob(f"{folder}/*")}
+            superseded += sorted(parts - current) if parts & current else [folder]
+        return superseded
 
     def _folders(self, version: _Version, partitions: Collection[str] | None = None) -> list[str]:
         names = version.folders if partitions is None else set(partitions) & set(version.folders)

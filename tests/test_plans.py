@@ -55,6 +55,11 @@ def test_a_lookup_past_the_size_limit_is_shuffled(spark, dataset, plan_of, nothi
     assert_same_rows(fact, run_sql(dataset, statement("fct_yellow_trips")))
 
 
+@pytest.mark.parametrize("name", ["refund_matching", "trip_outliers", "hour_of_week_profile"])
+def test_results_are_the_same_without_any_broadcast(spark, dataset, nothing_is_small, name):
+    assert_same_rows(QUERIES[name](spark, dataset), run_sql(dataset, statement(name)))
+
+
 @pytest.mark.parametrize(
     ("name", "scans"),
     [

@@ -1,16 +1,18 @@
 """Repeatable samples."""
 
 import hashlib
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from flagfall.operators.sampling import lowest_hashes
-from flagfall.plans.warehouse.samples import current_samples, write_samples
+from flagfall.plans.warehouse.samples import current_samples, write_download_samples, write_samples
 from flagfall.sources.layouts import RAW_TRIP_TYPES
 from flagfall.sources.literal import literal_frame
-from flagfall.sources.monthly import read_monthly_files
-from tests.rows import trips, tuples, write_file
+from flagfall.sources.monthly import read_monthly_files, write_monthly_files
+from tests.comparing import assert_same_rows
+from tests.rows import raw_frame, trips, tuples, write_file
 
 
 def digests(count):
@@ -54,3 +56,11 @@ def test_samples_keep_their_files_layouts_and_supersede_earlier_ones(spark, tmp_
         assert set(sample.collect()) <= set(source.collect())
     together = read_monthly_files(spark, pattern).where("file_month = '2026-01-01'")
     assert tuples(together.select(*alone.columns)) == tuples(alone)
+
+
+def test_a_download_is_sampled_as_its_unpacked_files_would_be(spark, tmp_path):
+    download = raw_frame(spark, [*trips(30), *trips(3, file_month=date(2026, 2, 1))])
+    write_monthly_files(download, f"{tmp_path}/raw", "t")
+    unpacked = write_samples(spark, f"{tmp_path}/raw/*", f"{tmp_path}/a", size=5)
+    direct = write_download_samples(spark, {"t": download}, f"{tmp_path}/b", size=5)
+    assert_same_rows(*(read_monthly_files(spark, at, with_name=True) for at in (direct, unpacked)))

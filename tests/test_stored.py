@@ -36,7 +36,7 @@ def test_replacing_leaves_nothing_behind_and_disturbs_no_reader(table, frame):
     reader, old_folders = table.read(), table.folders()
     assert tuples(table.replace(frame([(MARCH, 2)]))) == [(MARCH, 2)]
     assert tuples(reader) == START
-    assert table.superseded_folders() == sorted(old_folders)
+    assert table.superseded_folders() == [old_folders[0].rpartition("/")[0]]
 
 
 def test_an_empty_table_keeps_its_columns(table, frame):
@@ -50,6 +50,7 @@ def test_a_write_that_stops_halfway_changes_nothing(spark, table, frame):
     with pytest.raises(Exception, match="made-up failure"):
         table.replace(doomed)
     assert tuples(table.read()) == START
+    assert len(table.superseded_folders()) == 1
     assert tuples(table.replace(frame([(MARCH, 2)]))) == [(MARCH, 2)]
 
 
@@ -63,6 +64,17 @@ def test_a_stop_between_writing_and_publishing_changes_nothing(table, frame, mon
     assert tuples(table.read()) == START
 
 
+def test_compacting_merges_appended_folders_and_changes_no_row(warehouse, table, frame):
+    table.append(frame([(JANUARY, 2), (None, 2)]))
+    rows, before = tuples(table.read()), set(table.folders())
+    warehouse.table("days").compact()
+    assert tuples(table.read()) == rows and len(table.folders()) == 3
+    (untouched,) = before & set(table.folders())
+    superseded = tuple(table.superseded_folders())
+    assert all(folder.startswith(superseded) for folder in before - {untouched})
+    assert not any(folder.startswith(superseded) for folder in table.folders())
+
+
 def test_rows_that_do_not_fit_the_table_are_refused(warehouse, table, frame):
     with pytest.raises(ValueError, match="columns and types"):
         table.append(frame(START).withColumn("value", F.lit("text")))
