@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-No job needs these settings for a right result, and no job changes the session that it is given.
+No job needs these settings for a right result, and none leaves a setting changed.
 """
 
 from collections.abc import Mapping

@@ -4,14 +4,22 @@ With `every`, such as '1 minute', a job runs until it is stopped. Without it, th
 landed and then ends, which suits a scheduled run.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flagfall.operators.merging import upsert
 from flagfall.sources.parquet import parquet_options
 from flagfall.sources.stored import StoredTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_PARTITIONS = 8
+_STARTING = threading.Lock()
+
 
 def append_to_folder(stream: DataFrame, folder: str, every: str | None) -> StreamingQuery:
     """Add each batch to a Parquet folder, whose log shows Spark's readers only whole batches."""
@@ -33,6 +41,14 @@ def merge_into_table(
     return _start(writer.foreachBatch(lambda batch, _: merge(table, batch)), table.path, every)
 
 
+def store_aggregate(
+    totals: DataFrame, table: StoredTable, key: Sequence[str], every: str | None
+) -> StreamingQuery:
+    """Keep a streaming aggregate in a table, by storing the totals that each batch changes."""
+    with _one_partition_per_core(totals.sparkSession):
+        return merge_into_table(totals, table, partial(upsert, key=key), every)
+
+
 def await_all(*jobs: StreamingQuery) -> None:
     """Wait until every job has ended. If one fails, stop the others and raise its error."""
     try:
@@ -46,3 +62,20 @@ def await_all(*jobs: StreamingQuery) -> None:
 def _start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
+
+
+@contextmanager
+def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Lower the shuffle partitions for the moment in which a starting job copies the settings.
+
+    State partitions are never merged, and each writes files in every batch. The high number that
+    suits batch jobs would make that the larger part of a batch's time.
+    """
+    with _STARTING:
+        usual = spark.conf.get(_PARTITIONS)
+        cores = max(spark.sparkContext.defaultParallelism, _MIN_PARTITIONS)
+        spark.conf.set(_PARTITIONS, min(int(usual), cores))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, usual)

@@ -1,8 +1,6 @@
 """Streaming aggregates. After each batch, the totals that it changed are stored again."""
 
-from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.functions.wallclock import hour_start
 from flagfall.operators.joins import join_roles
-from flagfall.operators.merging import upsert
 from flagfall.operators.reshape import named
 from flagfall.operators.timelines import spell_slots, spells_from_slots
 from flagfall.plans.models.intermediate import plausible_trips, with_unlisted_flag
 from flagfall.plans.models.marts import Warehouse, trips_and_revenue
 from flagfall.plans.models.rules import STAGED
 from flagfall.plans.models.staging import stage_trips
-from flagfall.sources.stored import StoredTable, by_month_of
-from flagfall.streaming.sinks import merge_into_table
+from flagfall.sources.stored import by_month_of
+from flagfall.streaming.sinks import store_aggregate
 
 HOURLY_DEMAND = "hourly_zone_demand"
 FEED_QUALITY = "feed_quality"
@@ -44,7 +41,8 @@ def count_hourly_demand(
     )
     placed = join_roles(totals, zones.select("location_id", "borough"), "location_id", ["pickup"])
     demand = placed.select(*key, "pickup_borough", "trips", "revenue")
-    return _store(demand, warehouse.table(HOURLY_DEMAND, by_month_of("hour_start")), key, every)
+    table = warehouse.table(HOURLY_DEMAND, by_month_of("hour_start"))
+    return store_aggregate(demand, table, key, every)
 
 
 def monitor_quality(
@@ -69,7 +67,7 @@ def monitor_quality(
         )
         .withColumn("is_warning", F.col("impossible") / F.col("records") > warning_share)
     )
-    return _store(counts, warehouse.table(FEED_QUALITY), key, every)
+    return store_aggregate(counts, warehouse.table(FEED_QUALITY), key, every)
 
 
 def track_busy_spells(
@@ -85,7 +83,7 @@ def track_busy_spells(
         pickups, "pickup_location_id", "pickup_datetime", IDLE_AFTER, trips_and_revenue()
     )
     table = warehouse.table(PICKUP_SLOTS, by_month_of("first"))
-    return _store(slots, table, ["pickup_location_id", "slot"], every)
+    return store_aggregate(slots, table, ["pickup_location_id", "slot"], every)
 
 
 def read_busy_spells(warehouse: Warehouse) -> DataFrame:
@@ -93,9 +91,3 @@ def read_busy_spells(warehouse: Warehouse) -> DataFrame:
     slots = warehouse.table(PICKUP_SLOTS).read()
     spells = spells_from_slots(slots, "pickup_location_id", IDLE_AFTER)
     return spells.withColumnsRenamed({"first": "first_pickup", "last": "last_pickup"})
-
-
-def _store(
-    totals: DataFrame, table: StoredTable, key: Sequence[str], every: str | None
-) -> StreamingQuery:
-    return merge_into_table(totals, table, partial(upsert, key=key), every)

@@ -119,3 +119,14 @@ def test_a_warning_clears_once_the_share_is_no_longer_exceeded(spark, warehouse,
 
     assert warnings_after(trip(seconds=0), *trips(8)) == [True]
     assert warnings_after(trip()) == [False]
+
+
+def test_state_is_not_spread_over_a_batch_sessions_many_partitions(
+    spark, configure, warehouse, trip_files
+):
+    configure("spark.sql.shuffle.partitions", "2000")
+    trip_files.add(trip())
+    job = totals.track_busy_spells(trip_feed(spark, trip_files.pattern), warehouse)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    job.awaitTermination()
+    assert job.lastProgress.stateOperators[0].numShufflePartitions == 8
