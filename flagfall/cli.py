@@ -103,7 +103,7 @@ def folders(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that appends have left in a table. Stop its stream first."""
+    """Merge a stored table's small files. No other job may be writing to it."""
     Warehouse(spark, args.warehouse).table(args.table).compact()
 
 

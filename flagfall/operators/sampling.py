@@ -31,7 +31,7 @@ def lowest_hashes(
     group_rows = _rows_per_group(df, by)
     wanted = _FIRST_MARGIN * size
     while True:
-        candidates = cut_lineage(_below_cut(df, by, digest, group_rows, wanted))
+        candidates = cut_lineage(_below_cut(df, by, digest, group_rows, wanted).hint("rebalance"))
         found = _rows_per_group(candidates, by)
         if all(found.get(group, 0) >= size or wanted >= n for group, n in group_rows.items()):
             break

@@ -1,4 +1,4 @@
-"""Profiles whose shuffle does not grow with the trips, for when the exact ones cost too much."""
+"""Profiles that shuffle only small summaries, for when the exact ones cost too much."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

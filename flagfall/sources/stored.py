@@ -24,6 +24,9 @@ from flagfall.sources.parquet import parquet_options
 # More than the months in ten thousand years.
 MAX_PARTITIONS = 200_000
 
+_SMALL_FILE_BYTES = 16 * 2**20
+_FULL_FILE_BYTES = 128 * 2**20
+
 _PARTITION = "partition"
 
 # What Spark's writer calls the partition of null.
@@ -106,12 +109,15 @@ class StoredTable:
         self.replace_partitions((), rows)
 
     def compact(self) -> None:
-        """Rewrite each partition that appends have spread over several folders into one."""
+        """Rewrite the partitions that consist of small files, as appends and stray dates leave."""
         version = self._current()
-        for name, folders in version.folders.items():
-            if len(folders) > 1:
+        for name in version.folders:
+            rows = self.read([name])
+            files = len(rows.inputFiles())
+            size = sum(map(self._files.size, self._folders(version, [name])))
+            if files > 1 and size / files < _SMALL_FILE_BYTES:
                 only = StoredTable(self.spark, self.path, Partitioning(version.partitioning, name))
-                only.replace_partitions([name], self.read([name]))
+                only.replace_partitions([name], rows.repartition(1 + size // _FULL_FILE_BYTES))
 
     def folders(self) -> list[str]:
         """The plain Parquet folders that hold the table now, for other tools to read."""

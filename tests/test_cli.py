@@ -1,7 +1,11 @@
 """The command line, from monthly files to reports."""
 
+import inspect
+
+import pyarrow.parquet as pq
 import pytest
 
+from flagfall.catalog import PROFILES, REPORTS
 from flagfall.cli import main
 from flagfall.sources.layouts import DELIVERY_TYPES, MIXED_CASE_COLUMNS, RAW_TRIP_TYPES
 from flagfall.streaming import records, totals
@@ -60,3 +64,22 @@ def test_redeliveries_are_merged_and_streamed(run, tmp_path, warehouse):
     assert warehouse.table(records.DISTINCT_TRIPS).read().count() == 1
     assert run("stream --source --zones --warehouse") == 0
     assert column(totals.read_busy_spells(warehouse), "trips") == [2]
+
+
+@pytest.mark.parametrize(
+    ("jobs", "inputs"), [(PROFILES, {"raw", "staged"}), (REPORTS, {"fact", "zones"})]
+)
+def test_every_named_job_needs_only_what_its_command_supplies(jobs, inputs):
+    for job in jobs.values():
+        parameters = inspect.signature(job).parameters.values()
+        assert {each.name for each in parameters if each.default is each.empty} <= inputs
+
+
+def test_dirty_files_fail_the_checks_but_publish_with_a_quarantine(run, tmp_path, capsys):
+    write_file(tmp_path / "raw/t_2026-01.parquet", [trip(), trip()])
+    assert run("check --source --zones --warehouse") == 1
+    assert run("quarantine --source --zones --warehouse") == 0
+    assert run("drift --source") == run("compact --warehouse") == 0
+    assert "duplicate" in capsys.readouterr().out
+    assert run("folders --warehouse") == 0
+    assert pq.read_table(capsys.readouterr().out.strip()).num_rows == 1

@@ -180,3 +180,19 @@ def test_the_oddest_trips_rank_first_and_say_why(spark, zones):
     scored = score_anomalies(trip_fact(raw_frame(spark, [*trips(50), *odd]), zones))
     ranked = tuples(scored.select("anomaly_rank", "oddest_aspect"))
     assert ranked == [(1, "fare"), (2, "speed"), (2, "speed"), *[(4, None)] * 50]
+
+
+def test_every_trip_is_ranked_by_its_score(spark, dataset):
+    scored = queries.trip_anomaly_scores(spark, dataset).toPandas()
+    ids = run_sql(dataset, "${int_yellow_trips}")["trip_id"].to_pylist()
+    assert sorted(scored.trip_id) == sorted(ids)
+    ranks = scored.anomaly_score.rank(method="min", ascending=False)
+    assert list(scored.anomaly_rank) == list(ranks)
+
+
+@pytest.mark.parametrize(
+    "query", [queries.trip_duration_model, queries.tip_model, queries.payment_type_imputation]
+)
+def test_predictions_are_finite_however_odd_the_trips(spark, dataset, query):
+    scored = query(spark, dataset)
+    assert all(0 <= value < math.inf for value in column(scored, scored.columns[-1]))

@@ -101,3 +101,11 @@ def test_zone_communities_beat_boroughs_and_no_move_improves_them(spark, dataset
         for community in lowest.index:
             moved = np.where(np.arange(len(labels)) == zone, community, labels)
             assert modularity(weights, moved) <= score + 1e-12
+
+
+def test_a_better_rival_grouping_is_taken_as_the_starting_point(spark, monkeypatch):
+    monkeypatch.setattr("flagfall.operators.communities._Graph.optimise", lambda _, labels: labels)
+    edges = literal_frame(spark, [(1, 2, 5), (3, 4, 5), (2, 3, 1)], EDGES)
+    groups = [(1, "east"), (2, "east"), (3, None), (4, None)]
+    found = find_communities(edges, literal_frame(spark, groups, "node bigint, `group` string"))
+    assert tuples(found) == [(1, 5, 1), (2, 6, 1), (3, 6, 3), (4, 5, 3)]
