@@ -1,6 +1,6 @@
 """The taxi warehouse's jobs, composed from the generic operators.
 
 Each subpackage has modules that turn DataFrames into DataFrames or maintain stored tables, a
-`queries` module that runs them on a dataset folder as `query(spark, data_dir)`, and a `sql` folder
-that states the same results in SQL for the tests.
+`queries` module that runs them on a dataset folder as `query(spark, data_dir)` and, where SQL can
+state the results, a `sql` folder that does so for the tests.
 """

@@ -1,6 +1,5 @@
 """Adding monthly files to the fact one at a time."""
 
-import logging
 from datetime import date
 from typing import NamedTuple
 
@@ -25,8 +24,6 @@ _SUMMARY_SCHEMA = (
     "file_month date, source_rows bigint, fact_rows bigint, late_rows bigint, revenue decimal(20,2)"
 )
 
-log = logging.getLogger(__name__)
-
 
 class LoadedFile(NamedTuple):
     """An entry of the ledger."""

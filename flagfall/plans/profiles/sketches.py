@@ -15,7 +15,7 @@ from flagfall.sources.monthly import FILE_MONTH
 from flagfall.sources.scratch import cut_lineage
 from flagfall.sources.stored import StoredTable
 
-ROUTE = (RAW.origin, RAW.destination)
+_RAW_ROUTE = (RAW.origin, RAW.destination)
 PERCENTILES = (1, 25, 50, 75, 99)
 HEAVY_ROUTE_SHARE = 0.002
 
@@ -33,7 +33,7 @@ def add_grain_summaries(summaries: StoredTable, raw: DataFrame) -> None:
     """
     sketches = {
         name: F.hll_sketch_agg(fingerprint(*map(F.col, columns)), _SKETCH_BITS)
-        for name, columns in {"natural_keys": NATURAL_KEY, "routes": ROUTE}.items()
+        for name, columns in {"natural_keys": NATURAL_KEY, "routes": _RAW_ROUTE}.items()
     }
     per_file = conform(raw, RAW_TRIP_TYPES).groupBy(FILE_MONTH)
     upsert(summaries, per_file.agg(F.count("*").alias("rows"), *named(sketches)), [FILE_MONTH])
@@ -79,7 +79,7 @@ def heavy_routes(raw: DataFrame, share: float = HEAVY_ROUTE_SHARE) -> DataFrame:
     There are far fewer routes than trips, so counting them within each task is as cheap as a
     sketch would be, and leaves no error.
     """
-    routes = raw.dropna(subset=ROUTE).groupBy(*ROUTE).agg(F.count("*").alias("approx_trips"))
-    routes = cut_lineage(routes)
+    placed = raw.dropna(subset=_RAW_ROUTE)
+    routes = cut_lineage(placed.groupBy(*_RAW_ROUTE).agg(F.count("*").alias("approx_trips")))
     with_total = routes.withColumn("total_trips", routes.agg(F.sum("approx_trips")).scalar())
     return with_total.where(F.col("approx_trips") / F.col("total_trips") >= share)
