@@ -36,13 +36,13 @@ log = logging.getLogger(__name__)
 
 def build(spark: SparkSession, args: Namespace) -> None:
     """Build and check all models, stopping downstream of any error."""
-    _conclude(run_build(spark, args.source, args.zones, args.warehouse, _checks(args)))
+    _conclude(run_build(spark, args.source, args.zones, args.warehouse, _suite(args)))
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Store both marts in a trial warehouse and run every check, whatever fails."""
     raw, lookup = read_monthly_files(spark, args.source), read_zone_lookup(spark, args.zones)
-    _conclude(run_all_checks(Warehouse(spark, args.warehouse), raw, lookup, _checks(args)))
+    _conclude(run_all_checks(Warehouse(spark, args.warehouse), raw, lookup, _suite(args)))
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -250,7 +250,7 @@ def _run_job(args: Namespace, inputs: Mapping[str, Callable[[], object]]) -> Non
         _show(result)
 
 
-def _checks(args: Namespace) -> list:
+def _suite(args: Namespace) -> list:
     return trip_checks(MIXED_CASE_COLUMNS if args.mixed_case else RAW_COLUMNS)
 
 

@@ -34,7 +34,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged trips that lack a required value, once for each value that they lack."""
     tables = {STAGED_TRIPS: inputs.staged_trips(spark, data_dir)}
-    rows = violating_rows(tables, _checks_on(tables, NotNull))
+    rows = violating_rows(tables, _runnable(tables, NotNull))
     return rows.select("column_name", "trip_id", "vendor_id", *TIMES, *ROUTE)
 
 
@@ -48,7 +48,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col(check.column).cast("string").alias("bad_value"),
             "n_records",
         )
-        for check in _checks_on(tables, AcceptedValues)
+        for check in _runnable(tables, AcceptedValues)
     ]
     return union_by_name(listings)
 
@@ -57,7 +57,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged and the fact trips with a location that the zone lookup does not list."""
     tables = _all_models(spark, data_dir)
     unlisted = F.coalesce(*(F.when(F.col("column_name") == name, F.col(name)) for name in ROUTE))
-    rows = violating_rows(tables, _checks_on(tables, Relationship))
+    rows = violating_rows(tables, _runnable(tables, Relationship))
     return rows.select("relation", "column_name", "trip_id", unlisted.alias("location_id"))
 
 
@@ -65,7 +65,7 @@ def check_plausible(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impossible trips before the plausibility filter and, should it ever break, after it."""
     staged = inputs.staged_trips(spark, data_dir)
     tables = {STAGED_TRIPS: staged, PLAUSIBLE_TRIPS: plausible_trips(staged)}
-    rows = violating_rows(tables, _checks_on(tables, Rule))
+    rows = violating_rows(tables, _runnable(tables, Rule))
     return rows.select("relation", "trip_id", *TIMES, "trip_distance_miles", "total_amount")
 
 
@@ -75,7 +75,7 @@ def check_failures_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
         STAGED_TRIPS: inputs.staged_trips(spark, data_dir),
         STAGED_ZONES: inputs.zones(spark, data_dir),
     }
-    checks = [c for c in _checks_on(tables, RowCheck, Relationship) if c.relation == STAGED_TRIPS]
+    checks = [c for c in _runnable(tables, RowCheck, Relationship) if c.relation == STAGED_TRIPS]
     return (
         violating_rows(tables, checks)
         .groupBy(FILE_MONTH, "vendor_id", "check_name", "column_name")
@@ -99,6 +99,6 @@ def _all_models(spark: SparkSession, data_dir: str) -> Tables:
     return derive_models(inputs.raw_trips(spark, data_dir), read_table(spark, data_dir, ZONES))
 
 
-def _checks_on(tables: Tables, *kinds: type) -> list:
+def _runnable(tables: Tables, *kinds: type) -> list:
     """The trip checks of the given kinds that need no other tables."""
     return [c for c in trip_checks() if isinstance(c, kinds) and c.reads <= tables.keys()]

@@ -90,13 +90,13 @@ class _Build:
         self._warehouse = warehouse
         self._marts = {FACT: warehouse.fact, DIMENSION: warehouse.dimension}
         self._relations = dict(sources)
-        self._checks = checks
+        self._suite = checks
         self._results: dict[Check, CheckResult] = {}
         self._row_counts: dict[str, int] = {}
 
     def check_sources(self) -> None:
-        suite = run_checks(self._warehouse.spark, self._relations, self._due(self._relations))
-        self._record(suite.results)
+        found = run_checks(self._warehouse.spark, self._relations, self._due(self._relations))
+        self._record(found.results)
 
     def run_layer(self, layer: Sequence[Model]) -> None:
         """Check a whole layer at once, then accept its models in order, as far as checks allow."""
@@ -105,23 +105,23 @@ class _Build:
         for model in models:
             rows, mart = model.derive(trial), self._marts.get(model.name)
             trial[model.name] = mart.replace(rows) if mart else rows
-        suite = run_checks(self._warehouse.spark, trial, self._due(trial))
+        found = run_checks(self._warehouse.spark, trial, self._due(trial))
 
         for model in models:
             if self._is_blocked(model):
                 continue
             rows = self._relations[model.name] = publish_view(trial[model.name], model.name)
-            counted = suite.row_counts.get(model.name)
+            counted = found.row_counts.get(model.name)
             self._row_counts[model.name] = rows.count() if counted is None else counted
             due = self._due(self._relations)
-            self._record([result for result in suite.results if result.check in due])
+            self._record([result for result in found.results if result.check in due])
 
     def finish(self) -> Outcome:
         rows = []
         for name in MODELS:
             status = "built" if name in self._row_counts else "skipped"
             rows.append((name, "build", "", status, self._row_counts.get(name)))
-        for check in self._checks:
+        for check in self._suite:
             result = self._results.get(check)
             finding = (result.status, result.failures) if result else ("skipped", None)
             rows.append((*check.identity, *finding))
@@ -131,7 +131,7 @@ class _Build:
 
     def _due(self, relations: Tables) -> list[Check]:
         """The checks that have not run yet and whose relations all exist."""
-        waiting = (check for check in self._checks if check not in self._results)
+        waiting = (check for check in self._suite if check not in self._results)
         return [check for check in waiting if check.reads <= relations.keys()]
 
     def _is_blocked(self, model: Model) -> bool:
