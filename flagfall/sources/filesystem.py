@@ -73,9 +73,13 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file, which must not exist yet."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
         store, location = self._open(path)
         stream = store.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
