@@ -4,8 +4,9 @@ import json
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,28 +60,34 @@ def fit_mean(df: DataFrame, factors: Sequence[Column], y: Column) -> Column:
     Null is a level like any other, and a level that training never saw has no effect. Without
     training rows the expression is null.
     """
-    return _fit_effects(df, factors, y, LinearRegression(standardization=False))
+    levels = _levels(factors)
+    cells = df.groupBy(*named(levels)).agg(F.avg(y).alias("label"), F.count("*").alias("_rows"))
+    return _fit_effects(cells, levels, LinearRegression(solver="l-bfgs"))
 
 
 def fit_chance(df: DataFrame, factors: Sequence[Column], condition: Column) -> Column:
-    """The same for the probability of a condition. MLlib allows 4,096 levels in all here."""
-    solver = GeneralizedLinearRegression(family="binomial", tol=1e-3)
-    return 1 / (1 + F.exp(-_fit_effects(df, factors, condition.cast("double"), solver)))
+    """The same for the probability of a condition, learnt from the rows where it is not null."""
+    levels = _levels(factors)
+    outcomes = df.groupBy(*named(levels), condition.cast("double").alias("label"))
+    cells = outcomes.agg(F.count("*").alias("_rows")).where("label IS NOT NULL")
+    return 1 / (1 + F.exp(-_fit_effects(cells, levels, LogisticRegression(family="binomial"))))
+
+
+def _levels(factors: Sequence[Column]) -> dict[str, Column]:
+    """MLlib rejects null and empty levels, so every level gets a prefix."""
+    return {
+        f"_factor_{number}": F.concat_ws("=", F.lit("is"), factor.cast("string"))
+        for number, factor in enumerate(factors)
+    }
 
 
-def _fit_effects(df: DataFrame, factors: Sequence[Column], y: Column, solver: Estimator) -> Column:
+def _fit_effects(cells: DataFrame, levels: dict[str, Column], solver: Estimator) -> Column:
     """The intercept plus the effects of a row's levels.
 
     Rows with the same levels are merged into one weighted cell before MLlib sees them, so the
-    solver's work depends on the number of cells and not on the number of rows. The result is made
-    of built-in functions, so scoring stays in generated code and builds no vectors.
+    solver's work depends on the number of cells and not on the number of rows. It is L-BFGS for any
+    number of levels. The result is made of built-in functions, so scoring builds no vectors.
     """
-    # MLlib rejects null and empty levels, so every level gets a prefix.
-    levels = {
-        f"_factor_{number}": F.concat_ws("=", F.lit("is"), factor.cast("string"))
-        for number, factor in enumerate(factors)
-    }
-    cells = df.groupBy(*named(levels)).agg(F.avg(y).alias("label"), F.count("*").alias("_rows"))
     cells = spool(cells)
     ((rows,),) = cells.agg(F.sum("_rows")).collect()
     if not rows:
@@ -91,7 +98,7 @@ def _fit_effects(df: DataFrame, factors: Sequence[Column], y: Column, solver: Es
         StringIndexer(inputCols=list(levels), outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=flags),
         VectorAssembler(inputCols=flags, outputCol="features"),
-        solver.setWeightCol("_rows").setRegParam(_PRIOR_ROWS / rows),
+        solver.setParams(weightCol="_rows", regParam=_PRIOR_ROWS / rows, standardization=False),
     ]
     indexer, *_, model = Pipeline(stages=stages).fit(cells).stages
 

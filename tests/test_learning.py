@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.operators.clustering import k_means
-from flagfall.operators.regression import fit_planes
+from flagfall.operators.regression import fit_chance, fit_planes
 from flagfall.plans.learning import queries, trip_models
 from flagfall.plans.learning.anomalies import score_anomalies
 from flagfall.plans.learning.demand import forecast_week
@@ -196,3 +196,9 @@ def test_every_trip_is_ranked_by_its_score(spark, dataset):
 def test_predictions_are_finite_however_odd_the_trips(spark, dataset, query):
     scored = query(spark, dataset)
     assert all(0 <= value < math.inf for value in column(scored, scored.columns[-1]))
+
+
+def test_a_chance_is_fitted_for_thousands_of_levels(spark):
+    rows, level = spark.range(500_000), F.col("id") % 5000
+    chance = fit_chance(rows, [level], level % 2 == 0)
+    assert spark.range(5000).where((chance > 0.5) != (level % 2 == 0)).isEmpty()
