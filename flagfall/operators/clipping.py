@@ -1,86 +1,96 @@
 """Sigma clipping: trimming a group's outliers again and again until none is left."""
 
-import math
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.numbers import is_finite
-from flagfall.operators.joins import join_null_safe
-from flagfall.sources.literal import collect_bounded, literal_frame
-from flagfall.sources.scratch import spool
+from flagfall.operators.joins import fits_broadcast, join_null_safe
+from flagfall.sources.scratch import cut_lineage, spool
 
-MAX_GROUPS = 100_000
+# With this many buckets to a doubling, all doubles together fill fewer than 70,000.
+_BUCKETS_PER_DOUBLING = 16
+_SMALLEST_EXPONENT = -1074
 
 # Keeps a value that lies exactly on the limit from being removed by a rounding error.
 _SLACK = 1 + 1e-12
 
 
-class _Range(NamedTuple):
-    """The values that a group has left, and a point near their mean to measure them from."""
-
-    low: float
-    high: float
-    origin: float
-
-
 def sigma_clip(df: DataFrame, by: str, value: str, deviations: float = 3.0) -> DataFrame:
     """Per group: its number of finite `values`, and the `kept`, `mean`, `min` and `max` left over.
 
     Each pass removes the values that lie more than `deviations` population standard deviations
-    from the mean of those that remain. The rows are read once; the passes then work on counts of
-    equal values, and carry over nothing but one range per unfinished group.
+    from the mean of those that remain. The values are summed up once, in ordered buckets. A pass
+    then drops whole buckets, and reads values again only for the two that a group's limits cut.
     """
-    spark = df.sparkSession
-    key = f"`{by}` {dict(df.dtypes)[by]}"
-    finite = df.where(is_finite(F.col(value)))
-    counts = spool(finite.groupBy(by, F.col(value).alias("_value")).count())
-
-    groups = _measure(counts.withColumn("origin", F.lit(0.0)), by)
-    sizes = {group[by]: group.n for group in groups}
-    finished = []
-    while groups:
-        unfinished = []
-        for group in groups:
-            if narrower := _next_range(group, deviations):
-                unfinished.append((group[by], *narrower))
-            else:
-                mean = min(max(group.origin + group.offset, group.least), group.greatest)
-                described = (group.n, mean, group.least, group.greatest)
-                finished.append((group[by], sizes[group[by]], *described))
-        if not unfinished:
-            break
-        ranges = literal_frame(spark, unfinished, f"{key}, low double, high double, origin double")
-        remaining = join_null_safe(counts, F.broadcast(ranges), [by], "inner")
-        groups = _measure(remaining.where(F.col("_value").between(F.col("low"), F.col("high"))), by)
-
-    schema = f"{key}, `values` bigint, kept bigint, mean double, min double, max double"
-    return literal_frame(spark, finished, schema)
-
-
-def _measure(counts: DataFrame, by: str) -> list[Row]:
-    offset, n = F.col("_value") - F.col("origin"), F.col("count")
-    moments = counts.groupBy(by, "origin").agg(
-        F.sum(n).alias("n"),
-        (F.sum(n * offset) / F.sum(n)).alias("offset"),
-        (F.sum(n * offset * offset) / F.sum(n)).alias("square"),
-        F.min("_value").alias("least"),
-        F.max("_value").alias("greatest"),
+    values = df.where(is_finite(F.col(value))).select(F.col(by), F.col(value).cast("double"))
+    values = values.toDF("group", "value").withColumn("bucket", _bucket(F.col("value")))
+    values = spool(values.sortWithinPartitions("bucket"), page_rows=1000)
+    buckets = cut_lineage(_summarise(values))
+    limits = first_limits = cut_lineage(_limits(buckets, deviations))
+    as_lookup = F.broadcast if fits_broadcast(limits) else lambda frame: frame
+
+    low, high, least, greatest = map(F.col, ("low", "high", "least", "greatest"))
+    is_cut = (low > least) | (high < greatest)
+    while not limits.where(is_cut).isEmpty():
+        ranges = as_lookup(limits.select("group", "low", "high"))
+        reached = join_null_safe(buckets, ranges, ["group"], "inner")
+        reached = reached.where((greatest >= low) & (least <= high))
+        narrowed = F.greatest(low, least).alias("low"), F.least(high, greatest).alias("high")
+        edges = reached.where(is_cut).select("group", "bucket", *narrowed)
+        ((edge_buckets,),) = edges.agg(F.collect_set("bucket")).collect()
+        near = values.where(F.col("bucket").isin(edge_buckets))
+        inside = join_null_safe(near, as_lookup(edges), ["group", "bucket"], "inner")
+        trimmed = _summarise(inside.where(F.col("value").between(low, high)))
+        buckets = trimmed.unionByName(reached.where(~is_cut).drop("low", "high"))
+        buckets = spool(buckets.hint("rebalance"))
+        limits = cut_lineage(_limits(buckets, deviations))
+
+    sizes = first_limits.select("group", F.col("n").alias("values"))
+    described = join_null_safe(sizes, limits.drop("low", "high"), ["group"], "inner")
+    return described.toDF(by, "values", "kept", "mean", "min", "max")
+
+
+def _bucket(value: Column) -> Column:
+    magnitude = F.floor((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _BUCKETS_PER_DOUBLING)
+    return F.coalesce(F.signum(value) * magnitude, F.lit(0)).cast("int")
+
+
+def _summarise(values: DataFrame) -> DataFrame:
+    """Moments by bucket. Values are scaled by a power of two, so that no square can overflow."""
+    exponent = F.floor(F.abs("bucket") / _BUCKETS_PER_DOUBLING) + _SMALLEST_EXPONENT
+    scale = F.pow(F.lit(2.0), F.least(exponent, F.lit(1023)))
+    scaled = F.col("value") / scale
+    return values.groupBy("group", "bucket").agg(
+        F.count("*").alias("n"),
+        F.least(F.greatest(F.avg(scaled) * scale, F.min("value")), F.max("value")).alias("mean"),
+        (F.stddev_pop(scaled) * scale).alias("deviation"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
     )
-    return collect_bounded(moments, MAX_GROUPS, "groups to clip")
-
-
-def _next_range(group: Row, deviations: float) -> _Range | None:
-    """The range to measure next, or None if the group has no outliers."""
-    if group.least == group.greatest:
-        return None
-    mean = group.origin + group.offset
-    variance = group.square - group.offset**2
-    if variance < group.square / 100 and abs(group.offset) > 4 * math.ulp(mean):
-        # Measured from so far away, the variance has lost digits. Measure again from the mean.
-        return _Range(group.least, group.greatest, mean)
-    reach = deviations * math.sqrt(max(variance, 0.0)) * _SLACK + math.ulp(mean)
-    if mean - reach > group.least or mean + reach < group.greatest:
-        return _Range(max(group.least, mean - reach), min(group.greatest, mean + reach), mean)
-    return None
+
+
+def _limits(buckets: DataFrame, deviations: float) -> DataFrame:
+    """Each group's moments, taken in units of half its range, and the `low` and `high` limits."""
+    group, n = Window.partitionBy("group"), F.col("n")
+    start, end = F.min("least").over(group), F.max("greatest").over(group)
+    frame = {"middle": start / 2 + end / 2, "unit": F.nullifzero(end / 2 - start / 2)}
+    middle, unit, offset, centre = map(F.col, ("middle", "unit", "offset", "centre"))
+    squares = (offset - centre) ** 2 + (F.col("deviation") / unit) ** 2
+    moments = (
+        buckets.withColumns(frame)
+        .withColumn("offset", (F.col("mean") - middle) / unit)
+        .withColumn("centre", F.sum(n * offset).over(group) / F.sum(n).over(group))
+        .groupBy("group", "middle", "unit", "centre")
+        .agg(
+            F.sum(n).alias("n"),
+            (F.sqrt(F.sum(n * squares) / F.sum(n)) * deviations * _SLACK).alias("reach"),
+            F.min("least").alias("least"),
+            F.max("greatest").alias("greatest"),
+        )
+    )
+
+    def at(position: Column, name: str) -> Column:
+        return F.coalesce(middle + position * unit, "least").alias(name)
+
+    low, high = at(centre - F.col("reach"), "low"), at(centre + F.col("reach"), "high")
+    return moments.select("group", "n", at(centre, "mean"), "least", "greatest", low, high)

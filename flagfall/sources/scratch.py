@@ -37,9 +37,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spool(df: DataFrame) -> DataFrame:
-    """Like `cut_lineage`, but through Parquet: for many rows that are read by column or filter."""
-    spark = df.sparkSession
+def spool(df: DataFrame, page_rows: int | None = None) -> DataFrame:
+    """Like `cut_lineage`, but through Parquet: for many rows that are read by column or filter.
+
+    Short pages let a filter on sorted rows skip more of them.
+    """
+    spark, options = df.sparkSession, parquet_options(df)
+    if page_rows:
+        options["parquet.page.row.count.limit"] = str(page_rows)
     folder = new_folder(spark, "spool")
-    df.write.options(**parquet_options(df)).parquet(folder)
+    df.write.options(**options).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

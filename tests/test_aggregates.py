@@ -103,6 +103,7 @@ def test_clipping_matches_exact_arithmetic(spark):
         "far from zero": [*(1e9 + random.normal(size=300)).tolist(), 1e9 + 8, 1e9 - 50],
         "on the limit": [0.1] * 9 + [0.7],
         "past the limit": [0.1] * 10 + [0.7],
+        "huge": [*random.normal(size=99).tolist(), 0.0, 1e160, -1.7e308, 1.7e308, 5e-324],
         None: [0.3] * 7,
     }
     result = sigma_clip(grouped_frame(spark, {**groups, "none": [math.inf]}), "name", "value")
@@ -110,6 +111,13 @@ def test_clipping_matches_exact_arithmetic(spark):
     assert found == {name: clipped_exactly(values) for name, values in groups.items()}
 
 
+def test_clipping_takes_any_number_of_groups(spark):
+    value = F.when(F.col("id") < 110_000, 100.0).otherwise(1.0).alias("value")
+    values = spark.range(110_000 * 11).select((F.col("id") % 110_000).alias("name"), value)
+    clipped = sigma_clip(values, "name", "value")
+    assert clipped.where("values = 11 AND kept = 10 AND mean = 1").count() == 110_000
+
+
 def test_borough_speed_bounds_match_exact_arithmetic(spark, dataset):
     speeds = run_sql(
         dataset,
