@@ -1,54 +1,23 @@
 """Communities of an undirected weighted graph, by raising its modularity.
 
 The method is that of Blondel et al., "Fast unfolding of communities in large networks" (2008):
-nodes move to better communities, then whole communities merge. The links stay in Spark, which finds
-every node's best move at once. Only the model, one label and one degree per node, is held locally.
+nodes move to better communities, then whole communities merge. Links and labels are DataFrames
+throughout, and many nodes move in each step.
 """
 
-from collections import Counter
-from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count, islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.operators.joins import fits_broadcast, join_null_safe
 from flagfall.operators.reshape import stack_rows
-from flagfall.sources.literal import collect_bounded, literal_frame
-from flagfall.sources.scratch import cut_lineage
-
-# The bound on what is held locally and broadcast: 40 bytes per node.
-MAX_NODES = 1_000_000
-
-Labels = dict[int, int]
+from flagfall.sources.scratch import cut_lineage, spool
 
 # Later steps on the full graph only move small groups node by node, which merging does at once.
 _STEPS_BEFORE_FIRST_MERGE = 3
 
-# A move's gain is the weight that it brings inside, less what chance alone would have brought.
-_BEST_MOVES = """
-    WITH pulls AS (
-        SELECT /*+ BROADCAST(other) */
-               links.node, other.community, other.size, sum(weight) AS weight
-        FROM {links} links JOIN {state} other ON other.node = links.neighbour
-        GROUP BY ALL
-    ),
-    offers AS (
-        SELECT /*+ BROADCAST(own) */ own.node,
-               coalesce(sum(weight) FILTER (WHERE pulls.community = own.community), 0) AS at_home,
-               max(struct(
-                   weight - own.degree / :total * (pulls.size - own.size + own.degree) AS pull,
-                   pulls.community,
-                   weight
-               )) FILTER (WHERE pulls.community <> own.community) AS best
-        FROM pulls JOIN {state} own ON own.node = pulls.node
-        GROUP BY own.node
-    )
-    SELECT best.pull - at_home AS gain, node, best.community, best.weight - at_home AS extra_weight
-    FROM offers
-    WHERE best.pull > at_home
-"""
-
 
 def find_communities(edges: DataFrame, rival: DataFrame | None = None) -> DataFrame:
     """Each linked `node` with its `degree` and its `community`, named by its lowest node.
@@ -57,113 +26,146 @@ def find_communities(edges: DataFrame, rival: DataFrame | None = None) -> DataFr
     ignored. No single move can raise the result's modularity, and every run gives the same result.
     If a `rival` grouping (`node`, `group`) is given, the result is at least as good.
     """
-    graph = _Graph.from_edges(edges)
-    labels = graph.optimise({node: node for node in graph.degrees})
-    if rival is not None and labels:
-        groups = dict(collect_bounded(rival.select("node", "group"), MAX_NODES, "nodes"))
-        rival_labels = _named_by_lowest({node: groups.get(node) for node in labels})
+    source, target = F.col("source"), F.col("target")
+    ways = {"node": source, "neighbour": target}, {"node": target, "neighbour": source}
+    links = _merge_links(stack_rows(edges, *ways, keep=["weight"]))
+    alone = cut_lineage(_each_alone(links.groupBy("node").agg(F.sum("weight"))))
+    ((total,),) = alone.agg(F.sum("degree")).collect()
+    if not total:
+        return alone.drop("size")
+
+    graph = _Graph(links, total, fits_broadcast(alone))
+    labels = graph.optimise(alone)
+    if rival is not None:
+        groups = rival.groupBy("node").agg(F.min("group").alias("community"))
+        grouped = alone.select("node", "degree").join(groups, "node", "left")
+        rival_labels = _with_sizes(_named_by_lowest(grouped))
         if graph.modularity(rival_labels) > graph.modularity(labels):
             labels = graph.optimise(rival_labels)
-    rows = [(node, graph.degrees[node], label) for node, label in _named_by_lowest(labels).items()]
-    return literal_frame(edges.sparkSession, rows, "node bigint, degree bigint, community bigint")
-
-
-def _named_by_lowest(groups: Mapping[int, object]) -> Labels:
-    lowest = {}
-    return {node: lowest.setdefault(groups[node], node) for node in sorted(groups)}
+    return _named_by_lowest(labels)
 
 
 @dataclass(frozen=True)
 class _Graph:
-    """Every link as `node`, `neighbour` and `weight` from both of its ends, and the degrees."""
+    """Every link as `node`, `neighbour` and `weight` from both of its ends, and their `total`.
+
+    Labels are rows of `node`, `degree`, `community` and `size`, the community's sum of degrees.
+    """
 
     links: DataFrame
-    degrees: Mapping[int, int]
-
-    @classmethod
-    def from_edges(cls, edges: DataFrame) -> "_Graph":
-        source, target = F.col("source"), F.col("target")
-        both_ways = stack_rows(
-            edges,
-            {"node": source, "neighbour": target},
-            {"node": target, "neighbour": source},
-            keep=["weight"],
-        )
-        links = _merge_links(both_ways)
-        degrees = links.groupBy("node").agg(F.sum("weight"))
-        return cls(links, dict(collect_bounded(degrees, MAX_NODES, "nodes")))
+    total: int
+    has_few_nodes: bool
 
-    def optimise(self, labels: Labels) -> Labels:
+    def optimise(self, labels: DataFrame) -> DataFrame:
         """Alternate between moving nodes and merging communities until neither helps."""
         labels = self._merge(self._settle(labels, _STEPS_BEFORE_FIRST_MERGE))
         while True:
             settled = self._settle(labels)
-            labels = self._merge(settled)
-            if labels == settled:
+            if (labels := self._merge(settled)) is settled:
                 return labels
 
-    def modularity(self, labels: Labels) -> float:
+    def modularity(self, labels: DataFrame) -> float:
         """The share of weight within communities, less the share expected by chance."""
-        total = sum(self.degrees.values())
-        within = self._relabelled(labels).where(F.col("node") == F.col("neighbour"))
-        ((inside,),) = within.agg(F.sum("weight")).collect()
-        expected = sum(size**2 for size in self._community_degrees(labels).values())
-        return ((inside or 0) * total - expected) / total**2
+        within = self._between_communities(labels).where("node = neighbour")
+        expected = F.col("degree") / self.total * F.col("size")
+        shares = within.select("weight").union(labels.select(-expected))
+        return shares.agg(F.sum("weight")).first()[0] / self.total
 
-    def _settle(self, labels: Labels, steps: int | None = None) -> Labels:
-        """Move nodes until no move helps, or for a number of steps.
-
-        Moves made together must not undo each other. So in one step a community either only gives
-        or only takes, and each gain is checked against the degrees that earlier moves have left.
-        """
-        labels, total = dict(labels), sum(self.degrees.values())
-        sizes = self._community_degrees(labels)
+    def _settle(self, labels: DataFrame, steps: int | None = None) -> DataFrame:
+        """Move nodes until no move helps, or for some steps. Without moves, returns its input."""
         for _ in islice(count(), steps):
-            givers, takers = set(), set()
-            for move in self._best_moves(labels, sizes):
-                own, other, degree = labels[move.node], move.community, self.degrees[move.node]
-                gain = total * move.extra_weight - degree * (sizes[other] - sizes[own] + degree)
-                if gain > 0 and own not in takers and other not in givers:
-                    labels[move.node] = other
-                    sizes.update({own: -degree, other: degree})
-                    givers.add(own)
-                    takers.add(other)
-            if not givers:
+            moves = cut_lineage(self._compatible(self._best_moves(labels)))
+            if moves.isEmpty():
                 break
+            moved = labels.join(self._as_lookup(moves), "node", "left")
+            labels = _with_sizes(moved.withColumn("community", F.coalesce("target", "community")))
         return labels
 
-    def _best_moves(self, labels: Labels, sizes: Mapping[int, int]) -> list[Row]:
-        """Each node's most attractive other community, the most promising moves first."""
-        spark = self.links.sparkSession
-        state = literal_frame(
-            spark,
-            [(node, self.degrees[node], label, sizes[label]) for node, label in labels.items()],
-            "node bigint, degree bigint, community bigint, size bigint",
+    def _best_moves(self, labels: DataFrame) -> DataFrame:
+        """Each node's best `target`, if moving there alone has a positive `gain`.
+
+        The gain is the weight that the move brings inside, less what chance would have brought,
+        times the total, so that it is a whole number.
+        """
+        others = self._as_lookup(labels).toDF("neighbour", "_degree", "target", "target_size")
+        pulls = (
+            self.links.join(others, "neighbour")
+            .groupBy("node", "target", "target_size")
+            .agg(F.sum("weight").alias("weight"))
+            .join(self._as_lookup(labels), "node")
+        )
+        is_home, weight = F.col("target") == F.col("community"), _exact("weight") * self.total
+        growth = F.col("target_size") - F.col("size") + F.col("degree")
+        offer = F.struct((weight - _exact("degree") * growth).alias("pull"), "target")
+        best = pulls.groupBy("node", "degree", "community").agg(
+            F.max(F.when(~is_home, offer)).alias("offer"),
+            F.max(F.when(is_home, weight).otherwise(0)).alias("at_home"),
+        )
+        gain = (F.col("offer.pull") - F.col("at_home")).alias("gain")
+        return best.select("node", "degree", "community", "offer.target", gain).where("gain > 0")
+
+    def _compatible(self, moves: DataFrame) -> DataFrame:
+        """The `node` and `target` of moves that cannot undo each other, the best among them.
+
+        In one step a community only gives or only takes, as its best move does. A move must still
+        gain if all the better ones at both of its ends are made as well.
+        """
+        ends = stack_rows(
+            moves,
+            {"end": F.col("community"), "takes": F.lit(False)},
+            {"end": F.col("target"), "takes": F.lit(True)},
+            keep=["node", "degree", "target", "gain"],
         )
-        total = {"total": sum(self.degrees.values())}
-        moves = spark.sql(_BEST_MOVES, total, links=self.links, state=state)
-        return sorted(moves.collect(), reverse=True)
-
-    def _merge(self, labels: Labels) -> Labels:
-        """Merge communities, by settling the graph that has one node for each."""
-        coarse = _Graph(_merge_links(self._relabelled(labels)), self._community_degrees(labels))
-        merged = coarse._settle({community: community for community in coarse.degrees})
-        return {node: merged[community] for node, community in labels.items()}
-
-    def _relabelled(self, labels: Labels) -> DataFrame:
-        spark = self.links.sparkSession
-        names = F.broadcast(literal_frame(spark, labels.items(), "node bigint, label bigint"))
-        return (
-            self.links.join(names, "node")
-            .join(names.toDF("neighbour", "other"), "neighbour")
-            .select(F.col("label").alias("node"), F.col("other").alias("neighbour"), "weight")
+        best_first = Window.partitionBy("end").orderBy(F.desc("gain"), "node")
+        ahead = best_first.rowsBetween(Window.unboundedPreceding, -1)
+        ends = ends.withColumn("fits", F.col("takes") == F.first("takes").over(best_first))
+        moved_ahead = F.sum(F.when(F.col("fits"), F.col("degree"))).over(ahead)
+        checked = (
+            ends.withColumn("moved_ahead", F.zeroifnull(moved_ahead))
+            .groupBy("node", "degree", "target", "gain")
+            .agg(F.bool_and("fits").alias("fits"), F.sum("moved_ahead").alias("moved_ahead"))
         )
+        still_gains = F.col("gain") > _exact("degree") * F.col("moved_ahead")
+        return checked.where(F.col("fits") & still_gains).select("node", "target")
+
+    def _merge(self, labels: DataFrame) -> DataFrame:
+        """Settle the graph with a node for each community. Without merges, returns its input."""
+        coarse = replace(self, links=_merge_links(self._between_communities(labels)))
+        apart = _each_alone(labels.select("community", "size").distinct())
+        if (merged := coarse._settle(apart)) is apart:
+            return labels
+        merged = merged.select(F.col("node").alias("part"), "community", "size")
+        parts = labels.select("node", "degree", F.col("community").alias("part"))
+        return spool(parts.join(self._as_lookup(merged), "part").drop("part"))
+
+    def _between_communities(self, labels: DataFrame) -> DataFrame:
+        names = self._as_lookup(labels.select("node", "community"))
+        named = self.links.join(names, "node").join(names.toDF("neighbour", "other"), "neighbour")
+        return named.select("community", "other", "weight").toDF("node", "neighbour", "weight")
+
+    def _as_lookup(self, per_node: DataFrame) -> DataFrame:
+        return F.broadcast(per_node) if self.has_few_nodes else per_node
+
+
+def _exact(name: str) -> Column:
+    """A whole number whose products with others cannot overflow."""
+    return F.col(name).cast("decimal(16,0)")
+
+
+def _each_alone(degrees: DataFrame) -> DataFrame:
+    return degrees.select(*degrees.columns * 2).toDF("node", "degree", "community", "size")
+
+
+def _with_sizes(labels: DataFrame) -> DataFrame:
+    """Written as a table: checkpoints keep size estimates, which each step would multiply."""
+    size = F.sum("degree").over(Window.partitionBy("community"))
+    return spool(labels.select("node", "degree", "community", size.alias("size")))
+
 
-    def _community_degrees(self, labels: Labels) -> Counter:
-        sizes = Counter()
-        for node, label in labels.items():
-            sizes[label] += self.degrees[node]
-        return sizes
+def _named_by_lowest(labels: DataFrame) -> DataFrame:
+    names = labels.groupBy("community").agg(F.min("node").alias("lowest"))
+    named = join_null_safe(labels, names, ["community"], "inner")
+    return named.select("node", "degree", F.col("lowest").alias("community"))
 
 
 def _merge_links(links: DataFrame) -> DataFrame:
