@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.logic import any_null
 from flagfall.functions.numbers import MONEY_TOTAL
-from flagfall.operators.joins import fits_broadcast
+from flagfall.operators.bloom import flag_possible_members
 from flagfall.plans.models.staging import CHARGES
 
 # A refund repeats these columns of the charge that it reverses.
@@ -37,14 +37,13 @@ def match_refunds(staged: DataFrame) -> DataFrame:
     """Each ride and amount that has refunds, and how many of them a charge accounts for.
 
     Refunds and charges are counted per ride rather than joined, so a record that was sent a
-    thousand times does not make a million pairs. While the refunds' hashes are few enough to
-    broadcast, charges that match none of them are not even shuffled.
+    thousand times does not make a million pairs. A Bloom filter of the refunds keeps most other
+    charges out of the shuffle.
     """
     total, refunds = F.col("total_amount"), F.col("refunds")
     ride = F.xxhash64(*_RIDE, F.abs(total))
-    refunded = staged.where(total < 0).select(ride.alias("_refunded"))
-    if fits_broadcast(refunded):
-        staged = staged.join(F.broadcast(refunded), ride == F.col("_refunded"), "left_semi")
+    refunded = staged.where(total < 0).select(ride.alias("ride"))
+    staged = flag_possible_members(staged, ride, refunded, "_may_match").where("_may_match")
 
     unmatched = F.col("amount") * (refunds - F.col("matched_refunds"))
     return (

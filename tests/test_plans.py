@@ -70,6 +70,7 @@ def test_results_are_the_same_without_any_broadcast(spark, dataset, nothing_is_s
         ("check_not_null", 1),
         ("check_relationships", 2),
         ("dedupe_trips", 1),
+        ("refund_matching", 2),
         ("airport_traffic", 1),
         ("zone_scorecard", 1),
         ("zone_daily_trend", 1),
