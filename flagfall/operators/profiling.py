@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from flagfall.functions.keys import fingerprint
 from flagfall.functions.logic import all_met, any_of, is_met
 from flagfall.functions.numbers import is_finite, percent_share, round_to_hundredths
-from flagfall.operators.reshape import named, stack_columns, union_by_name
+from flagfall.operators.reshape import named, stack_columns, stack_rows, union_by_name
+from flagfall.operators.skew import split_off_hot_keys
 from flagfall.sources.literal import literal_frame
 from flagfall.sources.scratch import cut_lineage
 
@@ -63,20 +65,36 @@ def profile_key(df: DataFrame, key: Sequence[str], extremes: Mapping[str, Column
     )
 
 
-def compare_keys(df: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One row per candidate key, with its distinct values, duplicate rows and largest group."""
-    summaries = [
-        df.groupBy(*key)
-        .agg(F.count("*").alias("_rows"))
-        .agg(
-            F.lit(name).alias("candidate"),
-            F.count("*").alias("distinct_keys"),
-            F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("duplicate_rows"),
-            F.coalesce(F.max("_rows"), F.lit(0)).alias("largest_group"),
-        )
-        for name, key in candidates.items()
-    ]
-    return union_by_name(summaries).withColumn("is_unique", F.col("duplicate_rows") == 0)
+def compare_keys(counts: DataFrame, *families: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One row per candidate key, with its distinct values, duplicate rows and largest group.
+
+    `counts` holds combinations of the candidates' columns with their number of `rows`. A family of
+    candidates takes one shuffle, on the columns that they all have. Only rows with a hot value of
+    those columns are shuffled once for each candidate instead.
+    """
+    groups = []
+    for family in families:
+        columns = list(dict.fromkeys(name for key in family.values() for name in key))
+        common = [name for name in columns if all(name in key for key in family.values())]
+        shapes = [
+            {"candidate": F.lit(name), **{c: F.when(F.lit(c in key), F.col(c)) for c in columns}}
+            for name, key in family.items()
+        ]
+        keyed = counts.select(*columns, "rows", fingerprint(*map(F.col, common)).alias("_common"))
+        ordinary, hot = split_off_hot_keys(keyed, "_common")
+        for part in [ordinary.repartition("_common")] + ([] if hot is None else [hot]):
+            stacked = stack_rows(part, *shapes, keep=["_common", "rows"])
+            sizes = stacked.groupBy("_common", "candidate", *columns).agg(F.sum("rows").alias("n"))
+            groups.append(sizes.select("candidate", "n"))
+
+    names = [(name, None) for family in families for name in family]
+    unseen = literal_frame(counts.sparkSession, names, "candidate string, n bigint")
+    summaries = union_by_name([unseen, *groups]).groupBy("candidate").agg(
+        F.count("n").alias("distinct_keys"),
+        F.zeroifnull(F.sum(F.col("n") - 1)).alias("duplicate_rows"),
+        F.zeroifnull(F.max("n")).alias("largest_group"),
+    )
+    return summaries.withColumn("is_unique", F.col("duplicate_rows") == 0)
 
 
 def profile_codes(df: DataFrame, columns: Mapping[str, CodedColumn]) -> DataFrame:
