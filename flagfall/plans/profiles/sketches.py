@@ -41,16 +41,11 @@ def add_grain_summaries(summaries: StoredTable, raw: DataFrame) -> None:
 
 def estimate_grain(summaries: DataFrame) -> DataFrame:
     """Rows and estimated distinct keys and routes per month and for 'all', from summaries alone."""
-    return (
-        summaries.withColumn("scope", month_label(F.col(FILE_MONTH)))
-        .rollup("scope")
-        .agg(
-            F.sum("rows").alias("total_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("natural_keys")).alias("approx_natural_keys"),
-            F.hll_sketch_estimate(F.hll_union_agg("routes")).alias("approx_routes"),
-        )
-        .fillna({"scope": "all"})
-    )
+    totals = [F.zeroifnull(F.sum("rows")).alias("total_rows")]
+    for name in ("natural_keys", "routes"):
+        totals.append(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}"))
+    months = summaries.groupBy(month_label(F.col(FILE_MONTH)).alias("scope")).agg(*totals)
+    return months.union(summaries.agg(F.lit("all"), *totals))
 
 
 def estimate_quantiles(raw: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def test_distinct_counts_are_close_to_the_exact_ones(spark, dataset):
         f"""SELECT coalesce(strftime(file_month, '%Y-%m'), 'all'), count(*) AS n,
                    count(DISTINCT ({", ".join(NATURAL_KEY)})),
                    count(DISTINCT (pulocationid, dolocationid))
-            FROM yellow_trips GROUP BY ROLLUP (file_month) HAVING n > 0 ORDER BY 1""",
+            FROM yellow_trips GROUP BY ROLLUP (file_month) ORDER BY 1""",
     )
     estimates = tuples(queries.approx_profile_grain(spark, dataset))
     for estimate, truth in zip(estimates, zip(*exact.to_pydict().values()), strict=True):
@@ -26,6 +26,12 @@ def test_distinct_counts_are_close_to_the_exact_ones(spark, dataset):
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.03, abs=1)
 
 
+def test_an_empty_table_still_has_its_overall_row(spark, warehouse):
+    summaries = warehouse.table("summaries")
+    add_grain_summaries(summaries, raw_frame(spark, []))
+    assert tuples(estimate_grain(summaries.read())) == [("all", 0, 0, 0)]
+
+
 def test_a_later_month_extends_the_stored_summaries(spark, warehouse):
     summaries = warehouse.table("summaries")
     half_known = [trip(pulocationid=None, dolocationid=7), trip(pulocationid=7, dolocationid=None)]
