@@ -1,20 +1,16 @@
 """Repeatable samples that don't depend on row order or on how the input is split."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from flagfall.operators.joins import join_null_safe
-from flagfall.sources.literal import collect_bounded, literal_frame
+from flagfall.operators.joins import broadcast_if_small, join_null_safe
 from flagfall.sources.scratch import cut_lineage
 
-MAX_GROUPS = 200_000
-
 _FIRST_MARGIN = 2
 _WIDENING = 8
-_HEATS = 32
+_HEATS_PER_FINAL = 32
 
 
 def lowest_hashes(
@@ -23,17 +19,21 @@ def lowest_hashes(
     """From each group, the `size` rows with the lowest hex `digest`, or all if it has fewer.
 
     Digests are spread evenly, so a group's row count tells how low a digest must be to stand a
-    chance. Only those candidates are shuffled, about twice the sample however large the group.
+    chance. Only those candidates, about twice the sample however large the group, are shuffled.
     If a group's candidates fall short, the cut is raised until they suffice: the result is exact.
     """
     if size < 1:
         raise ValueError("a sample needs at least one row")
-    group_rows = _rows_per_group(df, by)
-    wanted = _FIRST_MARGIN * size
+    sizes = cut_lineage(df.groupBy(by).agg(F.count("*").alias("_group_rows")))
+    lookup, wanted = broadcast_if_small(sizes), _FIRST_MARGIN * size
     while True:
-        candidates = cut_lineage(_below_cut(df, by, digest, group_rows, wanted).hint("rebalance"))
-        found = _rows_per_group(candidates, by)
-        if all(found.get(group, 0) >= size or wanted >= n for group, n in group_rows.items()):
+        share = wanted / F.col("_group_rows")
+        cut = F.when(share < 1, F.lower(F.lpad(F.hex((share * 16**15).cast("bigint")), 15, "0")))
+        rows = join_null_safe(df, lookup.select(by, cut.alias("_cut")), [by], "left")
+        candidates = cut_lineage(rows.where(F.isnull("_cut") | (F.col(digest) < F.col("_cut"))))
+        needed = sizes.where(share < 1).select(by, F.lit(size).alias("_lacking"))
+        balance = needed.union(candidates.select(by, F.lit(-1))).groupBy(by)
+        if balance.agg(F.sum("_lacking").alias("_lacking")).where("_lacking > 0").isEmpty():
             break
         wanted *= _WIDENING
 
@@ -43,22 +43,9 @@ def lowest_hashes(
         return rows.withColumn("_position", position).where(F.col("_position") <= size)
 
     # Countless copies of one row may lie below the cut, so the candidates first run in heats.
-    heats = candidates.withColumn("_heat", F.spark_partition_id() % _HEATS)
-    return lowest(lowest(heats, by, "_heat"), by).drop("_heat", "_position")
-
-
-def _rows_per_group(df: DataFrame, by: str) -> dict[object, int]:
-    return dict(collect_bounded(df.groupBy(by).count(), MAX_GROUPS, "groups to sample"))
-
-
-def _below_cut(
-    df: DataFrame, by: str, digest: str, group_rows: Mapping[object, int], wanted: int
-) -> DataFrame:
-    """About `wanted` rows with the lowest digests from each group."""
-    cuts = literal_frame(
-        df.sparkSession,
-        [(group, f"{wanted * 16**16 // n:016x}") for group, n in group_rows.items() if n > wanted],
-        StructType([df.schema[by]]).add("_cut", "string"),
-    )
-    rows = join_null_safe(df, F.broadcast(cuts), [by], "left")
-    return rows.where(F.col("_cut").isNull() | (F.col(digest) < F.col("_cut"))).drop("_cut")
+    runners = candidates.drop("_cut").withColumn("_heat", F.spark_partition_id())
+    n_heats = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while n_heats > 1:
+        runners = lowest(runners.withColumn("_heat", F.col("_heat") % n_heats), by, "_heat")
+        n_heats //= _HEATS_PER_FINAL
+    return lowest(runners, by).drop("_heat", "_position")

@@ -27,7 +27,7 @@ ROWS_PER_FILE = 10_000
 ROWS_PER_TRAIT = 100
 SUFFIX = "_ci"
 
-_EDITION = "edition-"
+_CURRENT = "current"
 
 log = logging.getLogger(__name__)
 
@@ -45,14 +45,14 @@ def write_samples(spark: SparkSession, source: str, folder: str, size: int = ROW
     """Sample every monthly file into `<name>_ci.parquet`, and return the samples' path pattern.
 
     Each sample keeps its file's own columns and types, so that layout drift is rehearsed too. The
-    samples appear together as the folder's next edition, which supersedes the earlier ones.
+    pattern is the same on every run, and matches the samples of the last finished run only.
     """
     layouts = monthly.find_layouts(spark, source)
     names = [monthly.file_stem(file) for layout in layouts for file in layout.files]
     if len(set(names)) < len(names):
         raise ValueError(f"samples are named after their files, so names must differ in {source}")
     writers = [partial(_sample_layout, spark, layout, size) for layout in layouts]
-    return _write_edition(spark, folder, writers)
+    return _replace_samples(spark, folder, writers)
 
 
 def write_download_samples(
@@ -60,12 +60,12 @@ def write_download_samples(
 ) -> str:
     """`write_samples` for the monthly files within named downloads, without unpacking them."""
     writers = [partial(_sample_download, name, rows, size) for name, rows in downloads.items()]
-    return _write_edition(spark, folder, writers)
+    return _replace_samples(spark, folder, writers)
 
 
-def current_samples(spark: SparkSession, folder: str) -> str:
-    """The path pattern of the samples that were last written to the folder."""
-    return f"{_edition_path(folder, _latest_edition(spark, folder))}/*{SUFFIX}{EXTENSION}"
+def current_samples(folder: str) -> str:
+    """The path pattern of whichever samples were last written to the folder."""
+    return f"{folder}/{_CURRENT}/*{SUFFIX}{EXTENSION}"
 
 
 def sample_dirty_tail(
@@ -116,14 +116,20 @@ def _dirty_traits(after_coverage: date) -> dict[str, Column]:
     }
 
 
-def _write_edition(spark: SparkSession, folder: str, writers: Sequence[Callable]) -> str:
-    """Let each writer fill a draft folder, publish that, and log what it holds."""
-    draft = f"{folder}/_draft-{uuid.uuid4().hex[:12]}"
+def _replace_samples(spark: SparkSession, folder: str, writers: Sequence[Callable]) -> str:
+    """Let each writer fill a draft, put that in place of the last samples, and log what it holds.
+
+    The last samples are set aside under `superseded`, outside the pattern.
+    """
+    store, run = FileSystem(spark), uuid.uuid4().hex[:12]
+    draft, current = f"{folder}/_draft-{run}", f"{folder}/{_CURRENT}"
     run_together(spark, [partial(writer, draft) for writer in writers])
-    FileSystem(spark).move(draft, _edition_path(folder, _latest_edition(spark, folder) + 1))
+    if store.glob(current):
+        store.move(current, f"{folder}/superseded/{run}")
+    store.move(draft, current)
 
-    pattern = current_samples(spark, folder)
-    for name, rows, size_bytes in sorted(monthly.file_manifest(spark, pattern).collect()):
+    pattern = current_samples(folder)
+    for name, rows, size_bytes in monthly.file_manifest(spark, pattern).toLocalIterator():
         log.info("%s: %d rows, %d bytes", name, rows, size_bytes)
     return pattern
 
@@ -147,12 +153,3 @@ def _sample_layout(spark: SparkSession, layout: monthly.Layout, size: int, folde
         path = f"{folder}/{monthly.file_stem(file)}{SUFFIX}{EXTENSION}"
         if path not in written:
             monthly.write_empty_file(spark, layout.schema, path)
-
-
-def _latest_edition(spark: SparkSession, folder: str) -> int:
-    editions = FileSystem(spark).glob(f"{folder}/{_EDITION}*")
-    return max((int(entry.name.removeprefix(_EDITION)) for entry in editions), default=0)
-
-
-def _edition_path(folder: str, number: int) -> str:
-    return f"{folder}/{_EDITION}{number:04d}"

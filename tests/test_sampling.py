@@ -35,7 +35,12 @@ def test_each_group_keeps_exactly_its_lowest_digests(spark, partitions):
         assert sorted(row.digest for row in sample if row.name == group) == sorted(values)[:20]
 
 
-def test_samples_keep_their_files_layouts_and_supersede_earlier_ones(spark, tmp_path):
+def test_any_number_of_groups_is_sampled(spark, nothing_is_small):
+    rows = spark.range(630_000).selectExpr("id % 210000 AS name", "md5(string(id)) AS digest")
+    assert lowest_hashes(rows, "name", "digest", 1).count() == 210_000
+
+
+def test_samples_keep_their_files_layouts_and_replace_earlier_ones(spark, tmp_path):
     old_layout = {"note": "string", "tpep_pickup_datetime": "timestamp_ntz", "VendorID": "bigint"}
     files = {
         "a b+é_2020-11": write_file(tmp_path / "raw/a b+é_2020-11.parquet", trips(30), old_layout),
@@ -43,11 +48,12 @@ def test_samples_keep_their_files_layouts_and_supersede_earlier_ones(spark, tmp_
         "t_2026-02": write_file(tmp_path / "raw/t_2026-02.parquet", [], RAW_TRIP_TYPES),
     }
     folder = str(tmp_path / "samples")
-    alone = read_monthly_files(spark, write_samples(spark, files["t_2026-01"], folder, size=5))
+    first_pattern = write_samples(spark, files["t_2026-01"], folder, size=5)
+    alone = tuples(read_monthly_files(spark, first_pattern))
 
     pattern = write_samples(spark, f"{tmp_path}/raw/*.parquet", folder, size=5)
 
-    assert current_samples(spark, folder) == pattern
+    assert current_samples(folder) == first_pattern == pattern
     for name, path in files.items():
         sample = spark.read.parquet(f"{Path(pattern).parent}/{name}_ci.parquet")
         source = spark.read.parquet(path)
@@ -55,7 +61,10 @@ def test_samples_keep_their_files_layouts_and_supersede_earlier_ones(spark, tmp_
         assert sample.count() == min(5, source.count())
         assert set(sample.collect()) <= set(source.collect())
     together = read_monthly_files(spark, pattern).where("file_month = '2026-01-01'")
-    assert tuples(together.select(*alone.columns)) == tuples(alone)
+    assert tuples(together.select(*RAW_TRIP_TYPES, "file_month")) == alone
+
+    write_samples(spark, files["t_2026-01"], folder, size=2)
+    assert read_monthly_files(spark, first_pattern).count() == 2
 
 
 def test_a_download_is_sampled_as_its_unpacked_files_would_be(spark, tmp_path):
