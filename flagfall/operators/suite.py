@@ -2,10 +2,10 @@
 
 All of a table's row rules, value lists and foreign keys to small parents are counted in one pass.
 Only the checks that need their own shuffle, such as uniqueness, get their own scan, which reads
-nothing but the checked column.
+nothing but the checked column. Views of the same files can share even those; see `SharedScan`.
 """
 
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -22,9 +22,10 @@ from flagfall.operators.checks import (
     RowCheck,
     Severity,
     Tables,
+    Unique,
 )
 from flagfall.operators.joins import fits_broadcast, flag_orphans, key_set
-from flagfall.operators.reshape import stack_rows, union_by_name
+from flagfall.operators.reshape import named, stack_rows, union_by_name
 from flagfall.sources.literal import literal_frame
 
 _IDENTITY = ("relation", "check_name", "column_name")
@@ -84,27 +85,44 @@ class SuiteResult:
         return literal_frame(spark, rows, _REPORT_SCHEMA)
 
 
-def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> SuiteResult:
+@dataclass(frozen=True)
+class Outcome:
+    """A run's report, and whether any check of error severity failed."""
+
+    report: DataFrame
+    failed: bool
+
+
+@dataclass(frozen=True, eq=False)
+class SharedScan:
+    """One table that stands for several relations: each is the `rows` that meet its condition."""
+
+    rows: DataFrame
+    conditions: Mapping[str, Column]
+
+
+def run_checks(
+    spark: SparkSession, tables: Tables, checks: Sequence[Check], shared: Sequence[SharedScan] = ()
+) -> SuiteResult:
     """Count the violations of every check."""
+    scans = {name: SharedScan(rows, {name: F.lit(True)}) for name, rows in tables.items()}
+    sharing = {name: scan for scan in shared for name in scan.conditions}
     small_parents = _small_parents(tables, checks)
-    shared, alone = defaultdict(list), []
+    by_scan, by_key, alone = defaultdict(list), defaultdict(list), []
     for check in checks:
+        scan = sharing.get(check.relation, scans[check.relation])
         if isinstance(check, (RowCheck, AcceptedValues)) or check in small_parents:
-            shared[check.relation].append(check)
+            by_scan[scan].append(check)
+        elif isinstance(check, Unique) and check.relation in sharing:
+            by_key[scan, check.column].append(check)
         else:
             alone.append(check)
 
-    passes = [
-        partial(_count_in_one_pass, tables[relation], members, small_parents)
-        for relation, members in shared.items()
-    ]
-    failures, *answers = run_together(spark, [partial(_tally_together, tables, alone), *passes])
-
-    row_counts = {}
-    for (relation, members), (rows, *counts) in zip(shared.items(), answers):
-        row_counts[relation] = rows
-        failures.update(zip(members, counts))
-    return SuiteResult([CheckResult(check, failures[check]) for check in checks], row_counts)
+    jobs = [partial(_count_repeats, *key, members) for key, members in by_key.items()]
+    jobs += [partial(_count_in_one_pass, *each, small_parents) for each in by_scan.items()]
+    counts = ChainMap(*run_together(spark, [*jobs, partial(_tally_together, tables, alone)]))
+    row_counts = {name: counts[name] for name in tables if name in counts}
+    return SuiteResult([CheckResult(check, counts[check]) for check in checks], row_counts)
 
 
 def violating_rows(tables: Tables, checks: Sequence[RowCheck | Relationship]) -> DataFrame:
@@ -171,23 +189,32 @@ def _row_conditions(
     return table, conditions
 
 
+def _count_repeats(scan: SharedScan, column: str, checks: Sequence[Check]) -> dict[Check, int]:
+    """Each relation's repeated values of a column, from one shuffle with a count for each."""
+    counts = {f"_in_{n}": F.count_if(scan.conditions[c.relation]) for n, c in enumerate(checks)}
+    values = scan.rows.where(F.isnotnull(column)).groupBy(column).agg(*named(counts))
+    (row,) = values.agg(*(F.count_if(F.col(name) > 1) for name in counts)).collect()
+    return dict(zip(checks, row))
+
+
 def _count_in_one_pass(
-    table: DataFrame, checks: Sequence[Check], parents: Mapping[Check, DataFrame]
-) -> list[int]:
-    """The table's rows, followed by each check's failures.
+    scan: SharedScan, checks: Sequence[Check], parents: Mapping[Check, DataFrame]
+) -> dict[str | Check, int]:
+    """Each relation's rows, by its name, and each check's failures.
 
     Rows are grouped by their unlisted values, so that all good rows collapse into one before the
     shuffle and different bad values can be counted after it.
     """
-    table, conditions = _row_conditions(table, checks, parents)
-    unlisted_values, counts, totals = [], [F.count("*").alias("_rows")], [F.sum("_rows")]
-    for position, check in enumerate(checks):
-        name = f"_check_{position}"
-        if check in conditions:
-            counts.append(F.count_if(conditions[check]).alias(name))
-            totals.append(F.sum(name))
+    table, is_broken = _row_conditions(scan.rows, checks, parents)
+    counted, unlisted = dict(scan.conditions), {}
+    for check in checks:
+        applies = scan.conditions[check.relation]
+        if check in is_broken:
+            counted[check] = applies & is_broken[check]
         else:
-            unlisted_values.append(F.when(check.is_unlisted(), F.col(check.column)).alias(name))
-            totals.append(F.count_distinct(name))
-    (row,) = table.groupBy(*unlisted_values).agg(*counts).agg(*totals).collect()
-    return [value or 0 for value in row]
+            unlisted[check] = F.when(applies & check.is_unlisted(), F.col(check.column))
+    counts = {f"_count_{n}": F.count_if(condition) for n, condition in enumerate(counted.values())}
+    values = {f"_value_{n}": value for n, value in enumerate(unlisted.values())}
+    groups = table.groupBy(*named(values)).agg(*named(counts))
+    (row,) = groups.agg(*map(F.sum, counts), *map(F.count_distinct, values)).collect()
+    return {subject: total or 0 for subject, total in zip([*counted, *unlisted], row)}
