@@ -5,7 +5,6 @@ were given. The dataset folder supplies `documents`, `labels` and `benchmark`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flagfall.llm.decontamination import decontaminate
 from flagfall.llm.mixing import cycling_weights, plan_mix
