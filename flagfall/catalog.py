@@ -76,6 +76,7 @@ PROFILES = _by_name(
 # These take the marts, as `fact` and sometimes `zones`.
 REPORTS = _by_name(
     revenue.daily_revenue,
+    revenue.monthly_borough_totals,
     revenue.revenue_subtotals,
     revenue.tipping_profile,
     revenue.airport_traffic,

@@ -1,7 +1,9 @@
 """The command line. It exits with status 1 if data fails a check of error severity."""
 
+import csv
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
@@ -9,61 +11,78 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall import catalog
-from flagfall.operators.suite import ChecksFailed
+from flagfall.operators.diffing import diff_by_key
+from flagfall.operators.reshape import union_by_name
+from flagfall.operators.suite import ChecksFailed, Outcome
 from flagfall.plans.loading import redeliveries, zone_editions
 from flagfall.plans.loading.monthly import MonthlyLoader
-from flagfall.plans.models.marts import DIMENSION, FACT, Warehouse
+from flagfall.plans.loading.settling import settle_rides
+from flagfall.plans.models.marts import FACT, Warehouse
 from flagfall.plans.models.staging import stage_trips, stage_zones
-from flagfall.plans.quality.layouts import file_layouts
+from flagfall.plans.quality import casts, layouts
 from flagfall.plans.quality.trip_checks import trip_checks
-from flagfall.plans.warehouse.build import Outcome, run_all_checks, run_build
+from flagfall.plans.warehouse import layers
+from flagfall.plans.warehouse.build import run_all_checks, run_build
 from flagfall.plans.warehouse.quarantine import publish_with_quarantine
 from flagfall.plans.warehouse.samples import ROWS_PER_FILE, write_samples
 from flagfall.session import create_local_session, create_session
 from flagfall.sources.csv import read_lines
 from flagfall.sources.layouts import MIXED_CASE_COLUMNS, RAW_COLUMNS
 from flagfall.sources.lookup import read_zone_lookup
-from flagfall.sources.monthly import FILE_MONTH, file_manifest, read_monthly_files
-from flagfall.sources.views import publish_in_catalog
+from flagfall.sources.monthly import FILE_MONTH, file_manifest, find_files, read_monthly_files
 from flagfall.streaming import records, totals
 from flagfall.streaming.feeds import delivery_feed, trip_feed
 from flagfall.streaming.sinks import await_all
 
-SHOWN_ROWS = 100
-
 log = logging.getLogger(__name__)
 
 
 def build(spark: SparkSession, args: Namespace) -> None:
     """Build and check all models, stopping downstream of any error."""
-    _conclude(run_build(spark, args.source, args.zones, args.warehouse, _suite(args)))
+    warehouse, files = Warehouse(spark, args.warehouse), find_files(spark, args.source)
+    checks = trip_checks(_spelling(args))
+    _conclude(args, run_build(spark, args.source, args.zones, args.warehouse, checks))
+    MonthlyLoader(warehouse, warehouse.dimension.read()).adopt(files)
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Store both marts in a trial warehouse and run every check, whatever fails."""
-    raw, lookup = read_monthly_files(spark, args.source), read_zone_lookup(spark, args.zones)
-    _conclude(run_all_checks(Warehouse(spark, args.warehouse), raw, lookup, _suite(args)))
+    warehouse, lookup = Warehouse(spark, args.warehouse), read_zone_lookup(spark, args.zones)
+    checks = trip_checks(_spelling(args))
+    _conclude(args, run_all_checks(warehouse, _source(spark, args), lookup, checks))
+
+
+def check_files(spark: SparkSession, args: Namespace) -> None:
+    """Check the column names of each monthly file by itself."""
+    _conclude(args, layouts.check_each_file(spark, args.source, _spelling(args)))
+
+
+def check_casts(spark: SparkSession, args: Namespace) -> None:
+    """Find the raw numbers that a build would reject, blank or round."""
+    sources = {"monthly_files": read_monthly_files(spark, args.source)}
+    _conclude(args, casts.check_casts(Warehouse(spark, args.warehouse), sources))
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Publish the marts from dirty files, setting the bad rows aside."""
-    raw, warehouse = read_monthly_files(spark, args.source), Warehouse(spark, args.warehouse)
-    _show(publish_with_quarantine(warehouse, raw, _zones(spark, args)))
+    raw, warehouse = _source(spark, args), Warehouse(spark, args.warehouse)
+    _deliver(args, publish_with_quarantine(warehouse, raw, _zones(spark, args)))
 
 
 def sample(spark: SparkSession, args: Namespace) -> None:
-    """Write a repeatable sample of every monthly file, and print its path pattern."""
+    """Replace the sample of every monthly file, and print the samples' fixed path pattern."""
     print(write_samples(spark, args.source, args.folder, args.rows))
 
 
 def manifest(spark: SparkSession, args: Namespace) -> None:
     """Show the rows and bytes of every monthly file."""
-    _show(file_manifest(spark, args.source).orderBy("file_name"))
+    _deliver(args, file_manifest(spark, args.source))
 
 
 def drift(spark: SparkSession, args: Namespace) -> None:
     """Show the columns that each monthly file lacks, adds or types differently."""
-    _show(file_layouts(spark, args.source).where("drift <> 'same'"))
+    columns = layouts.file_layouts(spark, args.source, _spelling(args))
+    _deliver(args, columns.where("drift <> 'same'"))
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -74,25 +93,41 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge_deliveries(spark: SparkSession, args: Namespace) -> None:
-    """Merge redelivered records into the fact, which the first run builds from the source."""
-    fact, zones = Warehouse(spark, args.warehouse).fact, _zones(spark, args)
-    if not fact.exists():
-        redeliveries.start_mergeable_fact(fact, read_monthly_files(spark, args.source), zones)
-    redeliveries.merge_deliveries(fact, spark.read.parquet(args.deliveries), zones)
+    """Merge redelivered records into the fact, which is built from the source if there is none."""
+    warehouse = Warehouse(spark, args.warehouse)
+    zones = warehouse.current_zones(_zones(spark, args))
+    if not warehouse.fact.exists():
+        redeliveries.store_deduplicated_fact(warehouse, _source(spark, args), zones)
+    redeliveries.merge_deliveries(warehouse, spark.read.parquet(args.deliveries), zones, args.feed)
+
+
+def settle(spark: SparkSession, args: Namespace) -> None:
+    """Leave each ride of the fact its last delivered total, and show the retired trip ids."""
+    _deliver(args, settle_rides(Warehouse(spark, args.warehouse)))
 
 
 def merge_zones(spark: SparkSession, args: Namespace) -> None:
     """Merge a new edition of the zone CSV into the dimension, and restate the fact."""
-    warehouse = Warehouse(spark, args.warehouse)
-    merged = zone_editions.merge_edition(warehouse, read_lines(spark, args.zones))
-    zone_editions.restate_zones(warehouse.fact, warehouse.dimension.read())
-    _show(merged.where("merge_action <> 'unchanged'"))
+    warehouse, lines = Warehouse(spark, args.warehouse), read_lines(spark, args.zones)
+    merged = zone_editions.update_zones(warehouse, lines)
+    _deliver(args, merged.where("merge_action <> 'unchanged'"))
+
+
+def diff(spark: SparkSession, args: Namespace) -> None:
+    """Show how the fact differs from that of an older warehouse, by trip id and column."""
+    old, new = (Warehouse(spark, folder).fact.read() for folder in (args.older, args.warehouse))
+    _deliver(args, diff_by_key(old, new, "trip_id"))
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Point permanent views in a database of the catalog at the current marts."""
-    for name in (FACT, DIMENSION):
-        publish_in_catalog(Warehouse(spark, args.warehouse).table(name), f"{args.database}.{name}")
+    """Name both marts in a database of the catalog. Every later write keeps the names current."""
+    Warehouse(spark, args.warehouse).publish_in(args.database)
+
+
+def publish_layers(spark: SparkSession, args: Namespace) -> None:
+    """Name all seven models in the catalog's databases staging, intermediate and marts."""
+    warehouse, lookup = Warehouse(spark, args.warehouse), read_zone_lookup(spark, args.zones)
+    layers.publish_layers(warehouse, args.source, lookup, args.prefix)
 
 
 def folders(spark: SparkSession, args: Namespace) -> None:
@@ -108,8 +143,9 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep the streamed fact, hourly demand, feed quality and busy spells current."""
-    warehouse, zones = Warehouse(spark, args.warehouse), _zones(spark, args)
+    """Keep the fact, hourly demand, feed quality and busy spells current."""
+    warehouse = Warehouse(spark, args.warehouse)
+    zones = warehouse.current_zones(_zones(spark, args))
     trips = trip_feed(spark, args.source, args.files_per_batch)
     await_all(
         records.ingest_fact(trips, zones, warehouse, args.every),
@@ -139,8 +175,9 @@ def profile(spark: SparkSession, args: Namespace) -> None:
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a report or a statistical model on the stored marts."""
     warehouse = Warehouse(spark, args.warehouse)
-    months = args.month and [f"{month}-01" for month in args.month]
-    _run_job(args, {"fact": lambda: warehouse.fact.read(months), "zones": warehouse.dimension.read})
+    months = {date.fromisoformat(f"{month}-01") for month in args.month or ()}
+    fact = union_by_name([*map(warehouse.trips_of_month, months)] or [warehouse.fact.read()])
+    _run_job(args, {"fact": lambda: fact, "zones": warehouse.dimension.read})
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -158,26 +195,34 @@ _OPTIONS = {
     "--rows": {"type": int, "default": ROWS_PER_FILE, "help": "rows to keep from each file"},
     "--mixed-case": {"action": "store_true", "help": "expect column names such as VendorID"},
     "--force": {"action": "store_true", "help": "load unchanged files again too"},
-    "--database": {"required": True, "help": "an existing database of the session's catalog"},
+    "--database": {"required": True, "help": "a database of the session's catalog"},
+    "--prefix": {"default": "", "help": "what the names of the layers' databases start with"},
+    "--feed": {"type": int, "default": 0, "help": "of tied deliveries, the higher feed's wins"},
+    "--older": {"required": True, "help": "the folder of the warehouse to compare with"},
     "--table": {"default": FACT, "help": f"the table's name; default: {FACT}"},
     "--superseded": {"action": "store_true", "help": "list replaced and unfinished writes"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "the most files that one batch takes"},
-    "--month": {"action": "append", "help": "read only this month of the fact, such as 2026-01"},
-    "--save": {"help": "write the whole result to this new Parquet folder instead of showing it"},
+    "--month": {"action": "append", "help": "only trips picked up in this month, such as 2026-01"},
+    "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 
 _COMMANDS = {
-    build: ("--source", "--zones", "--warehouse", "--mixed-case"),
-    check: ("--source", "--zones", "--warehouse", "--mixed-case"),
-    quarantine: ("--source", "--zones", "--warehouse"),
+    build: ("--source", "--zones", "--warehouse", "--mixed-case", "--save"),
+    check: ("--source", "--zones", "--warehouse", "--mixed-case", "--save"),
+    check_files: ("--source", "--mixed-case", "--save"),
+    check_casts: ("--source", "--warehouse", "--save"),
+    quarantine: ("--source", "--zones", "--warehouse", "--save"),
     sample: ("--source", "--folder", "--rows"),
-    manifest: ("--source",),
-    drift: ("--source",),
+    manifest: ("--source", "--save"),
+    drift: ("--source", "--mixed-case", "--save"),
     load: ("--source", "--zones", "--warehouse", "--force"),
-    merge_deliveries: ("--source", "--deliveries", "--zones", "--warehouse"),
-    merge_zones: ("--zones", "--warehouse"),
+    merge_deliveries: ("--source", "--deliveries", "--zones", "--warehouse", "--feed"),
+    settle: ("--warehouse", "--save"),
+    merge_zones: ("--zones", "--warehouse", "--save"),
+    diff: ("--older", "--warehouse", "--save"),
     publish: ("--warehouse", "--database"),
+    publish_layers: ("--source", "--zones", "--warehouse", "--prefix"),
     folders: ("--warehouse", "--table", "--superseded"),
     compact: ("--warehouse", "--table"),
     stream: ("--source", "--zones", "--warehouse", "--every", "--files-per-batch"),
@@ -243,26 +288,32 @@ def _add_job_options(parser: ArgumentParser, job: catalog.Job) -> None:
 
 def _run_job(args: Namespace, inputs: Mapping[str, Callable[[], object]]) -> None:
     names = inspect.signature(args.job).parameters
-    result = args.job(*(inputs[n]() if n in inputs else getattr(args, n) for n in names))
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result)
+    _deliver(args, args.job(*(inputs[n]() if n in inputs else getattr(args, n) for n in names)))
 
 
-def _suite(args: Namespace) -> list:
-    return trip_checks(MIXED_CASE_COLUMNS if args.mixed_case else RAW_COLUMNS)
+def _spelling(args: Namespace) -> Sequence[str]:
+    return MIXED_CASE_COLUMNS if args.mixed_case else RAW_COLUMNS
+
+
+def _source(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_monthly_files(spark, args.source, with_name=True)
 
 
 def _zones(spark: SparkSession, args: Namespace) -> DataFrame:
     return stage_zones(read_zone_lookup(spark, args.zones))
 
 
-def _show(result: DataFrame) -> None:
-    result.show(SHOWN_ROWS, truncate=40)
+def _deliver(args: Namespace, result: DataFrame) -> None:
+    """Save the result, or print all of it with tabs between the columns, a partition at a time."""
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+        writer.writerow(result.columns)
+        writer.writerows(result.toLocalIterator())
 
 
-def _conclude(outcome: Outcome) -> None:
-    _show(outcome.report)
+def _conclude(args: Namespace, outcome: Outcome) -> None:
+    _deliver(args, outcome.report)
     if outcome.failed:
         raise ChecksFailed("see the report")

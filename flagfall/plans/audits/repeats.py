@@ -9,7 +9,7 @@ from flagfall.functions.numbers import money_total
 from flagfall.functions.wallclock import month_start
 from flagfall.operators.reshape import union_by_name
 from flagfall.plans.models.intermediate import plausible_trips
-from flagfall.plans.models.marts import ROUTE
+from flagfall.plans.models.marts import RIDE
 from flagfall.plans.models.staging import stage_trips, with_trip_id
 from flagfall.sources.layouts import NATURAL_KEY, RAW_COLUMNS
 from flagfall.sources.monthly import FILE_MONTH
@@ -58,9 +58,8 @@ def double_counted_rides(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     records are one ride if the rest of their natural key is equal, and its highest total is taken
     as the true one.
     """
-    ride = ["vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE, "trip_distance_miles"]
     records = union_by_name([plausible_trips(stage_trips(rows)) for rows in (raw, deliveries)])
-    rides = records.groupBy(*ride).agg(
+    rides = records.groupBy(*RIDE).agg(
         F.count_distinct("total_amount").alias("totals"),
         (F.sum_distinct("total_amount") - F.max("total_amount")).alias("excess"),
     )

@@ -1,5 +1,6 @@
 """Adding monthly files to the fact one at a time."""
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -7,22 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.numbers import money_total
-from flagfall.operators.reshape import union_by_name
-from flagfall.plans.models.marts import FACT, Warehouse, trip_fact
-from flagfall.plans.models.rules import STAGED
+from flagfall.functions.wallclock import month_start
+from flagfall.operators.reshape import named, union_by_name
+from flagfall.plans.loading.settling import without_superseded
+from flagfall.plans.models.marts import Warehouse, trip_fact, trips_and_revenue
 from flagfall.sources.filesystem import Entry, FileSystem
 from flagfall.sources.literal import collect_bounded, literal_frame
-from flagfall.sources.monthly import FILE_MONTH, file_month, find_files
-from flagfall.sources.stored import MAX_PARTITIONS, Partitioning
+from flagfall.sources.monthly import FILE_MONTH, FILE_NAME, Layout, file_month, find_files
+from flagfall.sources.stored import MAX_PARTITIONS
 
 LEDGER = "loaded_files"
 
 _LEDGER_SCHEMA = (
-    "file_month date, path string, size_bytes bigint, modified_ms bigint, source_rows bigint"
-)
-_SUMMARY_SCHEMA = (
-    "file_month date, source_rows bigint, fact_rows bigint, late_rows bigint, revenue decimal(20,2)"
+    "file_month date, path string, size_bytes bigint, modified_ms bigint, "
+    "fact_generation bigint, source_rows bigint"
 )
+_FILES_SCHEMA = f"file_month date, source_rows bigint, {FILE_NAME} string"
+_SUMMED_COLUMNS = f"{FILE_NAME} string, pickup_datetime timestamp_ntz, total_amount decimal(10,2)"
 
 
 class LoadedFile(NamedTuple):
@@ -32,26 +34,27 @@ class LoadedFile(NamedTuple):
     path: str
     size_bytes: int
     modified_ms: int
+    fact_generation: int
     source_rows: int | None = None
 
     @property
-    def identity(self) -> tuple[str, int, int]:
-        """What stays the same for as long as the file is not changed."""
-        return self.path, self.size_bytes, self.modified_ms
+    def identity(self) -> tuple[str, int, int, int]:
+        """What stays the same until the file is changed or the fact is rebuilt."""
+        return self.path, self.size_bytes, self.modified_ms, self.fact_generation
 
 
 class MonthlyLoader:
-    """Keeps a fact with one partition per monthly file, and a ledger of the finished files.
+    """Adds monthly files to a warehouse's fact, and keeps a ledger of the finished files.
 
-    Rows are filed under the month of their file rather than of their pickup, so a late trip never
-    touches an earlier file's rows. A load replaces its file's partition and then enters the file in
-    the ledger. Stopped anywhere, it can be repeated without losing or doubling a row.
+    A load replaces the rows that name its file, so a late trip never displaces an earlier file's
+    rows, and then enters the file in the ledger. A new file rewrites nothing. Stopped anywhere, a
+    load can be repeated without losing or doubling a row.
     """
 
     def __init__(self, warehouse: Warehouse, zones: DataFrame):
         self._warehouse = warehouse
         self._spark = warehouse.spark
-        self._zones = zones
+        self._zones = warehouse.current_zones(zones)
         self._ledger = warehouse.table(LEDGER)
 
     def load(self, pattern: str, force: bool = False) -> list[str]:
@@ -70,18 +73,28 @@ class MonthlyLoader:
         return [file.path for file in due]
 
     def write_rows(self, file: Entry) -> LoadedFile:
-        """The first step of a load: replace the file's partition of the fact."""
-        entry = self._describe(file)
-        month = str(entry.file_month)
-        raw = self._spark.read.option("mergeSchema", True).parquet(file.path)
-        fact = self._warehouse.table(FACT, Partitioning("monthly file", month))
-        fact.replace_partitions([month], trip_fact(raw, self._zones))
+        """The first step of a load: replace the file's rows in the fact."""
+        entry, fact = self._describe(file), self._warehouse.fact
+        schema = self._spark.read.option("mergeSchema", True).parquet(file.path).schema
+        raw = Layout(schema, [file]).read(self._spark)
+        rows, partitions = trip_fact(raw, self._zones, keep=[FILE_NAME]), []
+        if fact.exists():
+            is_own = F.col(FILE_NAME).eqNullSafe(FileSystem(self._spark).name_in_url(file.path))
+            partitions = fact.partitions_of(fact.read(hidden=True).where(is_own))
+            nearby = fact.read(fact.partitions_of(rows), hidden=True)
+            rows = without_superseded(self._warehouse, rows, nearby)
+            rows = union_by_name([fact.read(partitions, hidden=True).where(~is_own), rows])
+        fact.replace_partitions(partitions, rows)
         return entry._replace(source_rows=raw.count())
 
-    def record(self, entry: LoadedFile) -> None:
+    def record(self, *entries: LoadedFile) -> None:
         """The second step: enter the file in the ledger."""
-        entries = {**self.finished_files(), entry.file_month: entry}
-        self._ledger.replace(literal_frame(self._spark, entries.values(), _LEDGER_SCHEMA))
+        ledger = self.finished_files() | {entry.file_month: entry for entry in entries}
+        self._ledger.replace(literal_frame(self._spark, ledger.values(), _LEDGER_SCHEMA))
+
+    def adopt(self, files: Sequence[Entry]) -> None:
+        """Enter the files that the fact has just been built from, so that loads skip them."""
+        self.record(*(self._describe(file) for file in files if file_month(file)))
 
     def finished_files(self) -> dict[date, LoadedFile]:
         """The ledger's entries by month."""
@@ -92,18 +105,25 @@ class MonthlyLoader:
 
     def summary(self) -> DataFrame:
         """For each finished file: its source rows, and its stored trips, late trips and revenue."""
-        per_file = [
-            self._warehouse.fact.read([str(month)]).agg(
-                F.lit(str(month)).cast("date").alias(FILE_MONTH),
-                F.lit(entry.source_rows).alias("source_rows"),
-                F.count("*").alias("fact_rows"),
-                F.count_if(STAGED.picked_up_before(month)).alias("late_rows"),
-                money_total("total_amount").alias("revenue"),
-            )
-            for month, entry in self.finished_files().items()
-        ]
-        return union_by_name([literal_frame(self._spark, [], _SUMMARY_SCHEMA), *per_file])
+        store, fact = FileSystem(self._spark), self._warehouse.fact
+        entries = self.finished_files().values()
+        files = [(e.file_month, e.source_rows, store.name_in_url(e.path)) for e in entries]
+        files = literal_frame(self._spark, files, _FILES_SCHEMA)
+        if fact.exists():
+            stored = fact.read(hidden=True)
+        else:
+            stored = literal_frame(self._spark, [], _SUMMED_COLUMNS)
+        pickup_month = month_start(F.col("pickup_datetime")).alias("pickup_month")
+        months = stored.groupBy(FILE_NAME, pickup_month).agg(*named(trips_and_revenue()))
+        late_trips = F.when(F.col("pickup_month") < F.col(FILE_MONTH), F.col("trips"))
+        per_file = files.join(months, FILE_NAME, "left").groupBy(FILE_MONTH, "source_rows")
+        return per_file.agg(
+            F.zeroifnull(F.sum("trips")).alias("fact_rows"),
+            F.zeroifnull(F.sum(late_trips)).alias("late_rows"),
+            money_total("revenue").alias("revenue"),
+        )
 
     def _describe(self, file: Entry) -> LoadedFile:
         store, path = FileSystem(self._spark), file.path
-        return LoadedFile(file_month(file), path, store.size(path), store.modified_ms(path))
+        state = store.size(path), store.modified_ms(path), self._warehouse.fact.generation()
+        return LoadedFile(file_month(file), path, *state)

@@ -1,15 +1,33 @@
 """The loads and merges, run on a dataset folder. Each starts from an empty warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flagfall.operators.diffing import diff_by_key
+from flagfall.operators.reshape import union_by_name
 from flagfall.plans.loading import redeliveries, zone_editions
 from flagfall.plans.loading.dedupe import surviving_trips
 from flagfall.plans.loading.monthly import MonthlyLoader
-from flagfall.plans.loading.refresh import backfill, refresh_fact
+from flagfall.plans.loading.refresh import backfill, refresh_fact, refresh_marts
+from flagfall.plans.loading.settling import settle_rides
 from flagfall.plans.models import inputs
-from flagfall.sources.dataset import REDELIVERIES, TRIPS, ZONE_CSV_LINES, read_downloads, read_table
-from flagfall.sources.monthly import file_month, find_files, write_monthly_files
+from flagfall.plans.models.marts import FACT, RIDE, Warehouse
+from flagfall.plans.reports.revenue import monthly_borough_totals
+from flagfall.sources.dataset import (
+    CORRECTIONS,
+    LEGACY_TRIPS,
+    PRIOR_TRIPS,
+    REDELIVERIES,
+    TRIPS,
+    ZONE_CSV_LINES,
+    read_downloads,
+    read_table,
+)
+from flagfall.sources.filesystem import FileSystem
+from flagfall.sources.monthly import EXTENSION, file_month, find_files, write_monthly_files
 from flagfall.sources.scratch import new_folder
+from flagfall.streaming.feeds import trip_feed
+from flagfall.streaming.records import ingest_fact
 
 
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +62,64 @@ def load_month_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the deduplicated fact, merge the redeliveries into it, and return it as stored."""
-    fact, zones = inputs.new_warehouse(spark).fact, inputs.zones(spark, data_dir)
-    redeliveries.start_mergeable_fact(fact, inputs.raw_trips(spark, data_dir), zones)
-    redeliveries.merge_deliveries(fact, read_table(spark, data_dir, REDELIVERIES), zones)
-    return fact.read().drop("received_at")
+    return redeliveries.read_with_merge_actions(_merged_warehouse(spark, data_dir, REDELIVERIES))
+
+
+def settle_double_counted_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge both delivery feeds, leave each ride its last total, and return the retired ids."""
+    return settle_rides(_merged_warehouse(spark, data_dir, REDELIVERIES, CORRECTIONS)).drop(*RIDE)
+
+
+def fact_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a fact of the last two downloads differs from a merged one with the later zones."""
+    old, new = inputs.new_warehouse(spark), _merged_warehouse(spark, data_dir, REDELIVERIES)
+    raw = union_by_name([read_table(spark, data_dir, table) for table in (PRIOR_TRIPS, TRIPS)])
+    refresh_fact(old, raw, inputs.zones(spark, data_dir))
+    zone_editions.update_zones(new, read_table(spark, data_dir, ZONE_CSV_LINES))
+    return diff_by_key(old.fact.read(), new.fact.read(), "trip_id")
+
+
+def maintain_one_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals from one published fact after a build, loads, a stream, a merge and new zones.
+
+    The prior download is built, and the current one is loaded but for its newest file. That is
+    streamed, together with the files in the old layout.
+    """
+    warehouse, database = inputs.new_warehouse(spark), inputs.new_database_prefix() + "marts"
+    folder, zones, reports = new_folder(spark, "monthly-files"), inputs.zones(spark, data_dir), []
+
+    def unpack(table: str, place: str, **options) -> list[str]:
+        rows = read_table(spark, data_dir, table)
+        return write_monthly_files(rows, f"{folder}/{place}", table, **options)
+
+    def report(phase: str) -> None:
+        totals = monthly_borough_totals(spark.table(f"{database}.{FACT}"))
+        reports.append(totals.select(F.lit(phase).alias("phase"), "*"))
+
+    warehouse.publish_in(database)
+    unpack(PRIOR_TRIPS, "built")
+    refresh_marts(warehouse, f"{folder}/built/*{EXTENSION}", zones)
+    report("build")
+
+    current = unpack(TRIPS, "loaded", keep_layout=False)
+    for path in current[:-1]:
+        MonthlyLoader(warehouse, zones).load(path)
+    report("load")
+
+    unpack(LEGACY_TRIPS, "streamed")
+    for path in current[-1:]:
+        FileSystem(spark).move(path, f"{folder}/streamed/{path.rpartition('/')[2]}")
+    feed = trip_feed(spark, f"{folder}/streamed/*{EXTENSION}")
+    ingest_fact(feed, zones, warehouse).awaitTermination()
+    report("stream")
+
+    deliveries = read_table(spark, data_dir, REDELIVERIES)
+    redeliveries.merge_deliveries(warehouse, deliveries, warehouse.dimension.read())
+    report("merge")
+
+    zone_editions.update_zones(warehouse, read_table(spark, data_dir, ZONE_CSV_LINES))
+    report("zones")
+    return union_by_name(reports)
 
 
 def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +148,12 @@ def restate_fact_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_fact(warehouse, inputs.raw_trips(spark, data_dir), zones)
     zone_editions.merge_edition(warehouse, read_table(spark, data_dir, ZONE_CSV_LINES))
     return zone_editions.restate_zones(warehouse.fact, warehouse.dimension.read())
+
+
+def _merged_warehouse(spark: SparkSession, data_dir: str, *feeds: str) -> Warehouse:
+    warehouse = inputs.new_warehouse(spark)
+    zones = warehouse.publish_dimension(inputs.zones(spark, data_dir))
+    redeliveries.store_deduplicated_fact(warehouse, inputs.raw_trips(spark, data_dir), zones)
+    for number, feed in enumerate(feeds):
+        redeliveries.merge_deliveries(warehouse, read_table(spark, data_dir, feed), zones, number)
+    return warehouse

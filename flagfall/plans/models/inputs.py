@@ -3,6 +3,8 @@
 Nothing is stored on the way, so a query's scan reads only the raw columns that it really uses.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.plans.models.intermediate import plausible_trips, with_metrics
@@ -41,3 +43,8 @@ def fact_without_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the cluster's shared folder, for a query that stores tables."""
     return Warehouse(spark, new_folder(spark, "warehouse"))
+
+
+def new_database_prefix() -> str:
+    """A beginning for the names of databases that no other query uses."""
+    return f"flagfall_{uuid.uuid4().hex[:12]}_"

@@ -19,6 +19,11 @@ def plausible_trips(staged: DataFrame) -> DataFrame:
     return staged.where(_is_plausible())
 
 
+def with_plausible_flag(staged: DataFrame) -> DataFrame:
+    """Add `is_plausible`, which is true for the rows that `plausible_trips` keeps."""
+    return staged.withColumn("is_plausible", _is_plausible())
+
+
 def with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the attributes of the pickup and the dropoff zone; null for an unlisted location."""
     return join_roles(trips, zones, "location_id", ZONE_ROLES)

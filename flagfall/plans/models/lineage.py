@@ -3,11 +3,21 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from flagfall.plans.models.intermediate import plausible_trips, with_metrics, with_zones
+from flagfall.functions.logic import all_of
+from flagfall.operators.suite import SharedScan
+from flagfall.plans.models.intermediate import (
+    ZONE_ROLES,
+    plausible_trips,
+    with_metrics,
+    with_plausible_flag,
+    with_zones,
+)
 from flagfall.plans.models.marts import DIMENSION, FACT
 from flagfall.plans.models.staging import stage_trips, stage_zones
+from flagfall.sources.stored import hidden_columns
 
 RAW_TRIPS = "raw_trips"
 ZONE_LOOKUP = "zone_lookup"
@@ -33,7 +43,7 @@ class Model:
 
 
 STAGING = (
-    Model(STAGED_TRIPS, (RAW_TRIPS,), stage_trips),
+    Model(STAGED_TRIPS, (RAW_TRIPS,), lambda raw: stage_trips(raw, keep=hidden_columns(raw))),
     Model(STAGED_ZONES, (ZONE_LOOKUP,), stage_zones),
 )
 INTERMEDIATE = (
@@ -60,3 +70,29 @@ def derive_models(raw: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
     for name, model in MODELS.items():
         relations[name] = model.derive(relations)
     return relations
+
+
+def shared_scans(relations: Mapping[str, DataFrame]) -> list[SharedScan]:
+    """The four trip views as one table, so that checking them all costs what checking one does.
+
+    The filter becomes a flag. A zone that is listed twice doubles its trips in the joins, as in the
+    enriched views, so the earlier views count only the rows that met each zone's first listing.
+    """
+    if MEASURED_TRIPS not in relations:
+        return []
+    listing = F.row_number().over(Window.partitionBy("location_id").orderBy("location_id")) - 1
+    stand_ins = {
+        PLAUSIBLE_TRIPS: with_plausible_flag(relations[STAGED_TRIPS]),
+        STAGED_ZONES: relations[STAGED_ZONES].withColumn("listing", listing),
+    }
+    for name in (ENRICHED_TRIPS, MEASURED_TRIPS):
+        stand_ins[name] = MODELS[name].derive(stand_ins)
+    is_first = all_of(F.zeroifnull(f"{role}_listing") == 0 for role in ZONE_ROLES)
+    is_kept = F.col("is_plausible")
+    conditions = {
+        STAGED_TRIPS: is_first,
+        PLAUSIBLE_TRIPS: is_first & is_kept,
+        ENRICHED_TRIPS: is_kept,
+        MEASURED_TRIPS: is_kept,
+    }
+    return [SharedScan(stand_ins[MEASURED_TRIPS], conditions)]

@@ -1,22 +1,29 @@
 """The two tables that consumers read, and the folder that keeps them."""
 
+from calendar import monthrange
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.numbers import money_total
+from flagfall.functions.wallclock import within_dates
 from flagfall.operators.checks import Columns
 from flagfall.operators.suite import run_checks
 from flagfall.plans.models.intermediate import ZONE_ROLES, plausible_trips, with_metrics, with_zones
 from flagfall.plans.models.staging import AMOUNTS, stage_trips
-from flagfall.sources.stored import Partitioning, StoredTable, by_month_of
+from flagfall.sources.monthly import FILE_NAME
+from flagfall.sources.stored import Partitioning, StoredTable, by_day_of, visible
 
 FACT = "fct_yellow_trips"
 DIMENSION = "dim_taxi_zones"
 
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 
+# Records that agree in these columns describe one ride, whatever their totals.
+RIDE = ("vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE, "trip_distance_miles")
+
 # The columns that consumers can rely on.
 ZONE_ATTRIBUTES = ("borough", "zone_name", "service_zone", "is_known_zone")
 DIMENSION_COLUMNS = ("location_id", *ZONE_ATTRIBUTES)
@@ -42,6 +49,18 @@ FACT_COLUMNS = (
     "tip_percentage",
 )
 
+# Where each stored fact row came from, so that loads, streams and merges can share the table.
+_PROVENANCE = {
+    FILE_NAME: "string",
+    "_file_month": "date",
+    "_is_streamed": "boolean",
+    "_received_at": "timestamp_ntz",
+    "_delivery_id": "bigint",
+    "_feed": "int",
+    "_merge_action": "string",
+}
+DELIVERY_RANK = ("_received_at", "_delivery_id", "_feed")
+
 
 def fact_from_staged(staged: DataFrame, zones: DataFrame) -> DataFrame:
     """Fact rows for the plausible ones among staged trips. Further input columns come last."""
@@ -73,14 +92,34 @@ class Warehouse:
 
     @property
     def fact(self) -> StoredTable:
-        """The trip fact, split by pickup month."""
-        return self.table(FACT, by_month_of("pickup_datetime"))
+        """The trip fact, split by pickup time."""
+        path = f"{self.folder}/{FACT}"
+        return StoredTable(self.spark, path, by_day_of("pickup_datetime"), _PROVENANCE)
 
     @property
     def dimension(self) -> StoredTable:
         """The zone dimension."""
         return self.table(DIMENSION)
 
+    def trips_between(self, first: date, last: date) -> DataFrame:
+        """The fact's trips picked up on these days. Files of other times are not even listed."""
+        rows = self.fact.read(self.fact.partitions_between(first, last))
+        return rows.where(within_dates(F.col("pickup_datetime"), first, last))
+
+    def trips_of_month(self, month: date) -> DataFrame:
+        """The fact's trips picked up in the month of this day, whichever file brought them."""
+        _, days = monthrange(month.year, month.month)
+        return self.trips_between(month.replace(day=1), month.replace(day=days))
+
+    def current_zones(self, initial: DataFrame) -> DataFrame:
+        """The stored dimension. A warehouse that has none yet first stores the initial zones."""
+        return self.dimension.read() if self.dimension.exists() else self.publish_dimension(initial)
+
+    def publish_in(self, database: str) -> None:
+        """Give both marts a name in a database of the catalog, which every later write keeps up."""
+        for name in (FACT, DIMENSION):
+            self.table(name).publish_as(f"{database}.{name}")
+
     def publish_fact(self, rows: DataFrame) -> DataFrame:
         """Replace the fact in full, if the rows have exactly its columns; return it as stored."""
         self._verify_columns(FACT, rows, FACT_COLUMNS)
@@ -96,4 +135,4 @@ class Warehouse:
         return self.table(name).replace(report.coalesce(1))
 
     def _verify_columns(self, name: str, rows: DataFrame, expected: Sequence[str]) -> None:
-        run_checks(self.spark, {name: rows}, [Columns(name, expected)]).raise_if_failed()
+        run_checks(self.spark, {name: visible(rows)}, [Columns(name, expected)]).raise_if_failed()

@@ -1,27 +1,32 @@
 """Catching the column changes that reading files by name would let pass in silence."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators.checks import Columns, Tables
 from flagfall.operators.profiling import compare_layouts
+from flagfall.operators.suite import Outcome
 from flagfall.sources.layouts import RAW_COLUMNS, RAW_TRIP_TYPES, as_ddl
 from flagfall.sources.literal import literal_frame
-from flagfall.sources.monthly import FILE_MONTH, file_stem, find_layouts
+from flagfall.sources.monthly import FILE_MONTH, file_month, file_series, file_stem, find_layouts
 
 
-def layout_differences(sources: Tables) -> DataFrame:
+def layout_differences(sources: Tables, expected: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """The missing and extra columns of each named source that is not in the current layout."""
     files = {name: source.drop(FILE_MONTH) for name, source in sources.items()}
     rows = [
         (name, *difference)
         for name in files
-        for difference in Columns(name, RAW_COLUMNS).differences(files)
+        for difference in Columns(name, expected).differences(files)
     ]
     schema = "relation string, missing_columns string, extra_columns string"
     return literal_frame(next(iter(files.values())).sparkSession, rows, schema)
 
 
-def file_layouts(spark: SparkSession, pattern: str) -> DataFrame:
+def file_layouts(
+    spark: SparkSession, pattern: str, spelling: Sequence[str] = RAW_COLUMNS
+) -> DataFrame:
     """Every monthly file's columns and types, and how they drift from the declared layout.
 
     A build checks all files as one source, in which a column that only some files lack is still
@@ -32,4 +37,25 @@ def file_layouts(spark: SparkSession, pattern: str) -> DataFrame:
         for layout in find_layouts(spark, pattern)
         for file in layout.files
     }
-    return compare_layouts(files, literal_frame(spark, [], as_ddl(RAW_TRIP_TYPES)))
+    declared = dict(zip(spelling, RAW_TRIP_TYPES.values(), strict=True))
+    return compare_layouts(files, literal_frame(spark, [], as_ddl(declared)))
+
+
+def check_each_file(spark: SparkSession, pattern: str, expected: Sequence[str]) -> Outcome:
+    """Apply the exact check of column names to every monthly file, by its footer alone.
+
+    `hidden_columns` are the missing ones that another file has, so a build would not notice them.
+    """
+    layouts, rows = find_layouts(spark, pattern), []
+    anywhere = {name for layout in layouts for name in layout.schema.names}
+    for layout in layouts:
+        missing = [name for name in expected if name not in layout.schema.names]
+        extra = [name for name in layout.schema.names if name not in expected]
+        lists = missing, extra, [name for name in missing if name in anywhere]
+        findings = *map(", ".join, lists), "fail" if missing or extra else "pass"
+        rows += [(file_series(file), file_month(file), *findings) for file in layout.files]
+    schema = (
+        "source_table string, file_month date, missing_columns string, extra_columns string, "
+        "hidden_columns string, status string"
+    )
+    return Outcome(literal_frame(spark, rows, schema), any(row[-1] == "fail" for row in rows))

@@ -18,11 +18,22 @@ from flagfall.plans.models import inputs
 from flagfall.plans.models.intermediate import plausible_trips
 from flagfall.plans.models.lineage import PLAUSIBLE_TRIPS, STAGED_TRIPS, STAGED_ZONES, derive_models
 from flagfall.plans.models.marts import ROUTE
-from flagfall.plans.quality.layouts import layout_differences
+from flagfall.plans.quality.casts import check_casts
+from flagfall.plans.quality.layouts import check_each_file, layout_differences
 from flagfall.plans.quality.order_checks import ORDER_CHECKS, ORDER_TABLES
 from flagfall.plans.quality.trip_checks import TIMES, trip_checks
-from flagfall.sources.dataset import ZONES, read_downloads, read_table
-from flagfall.sources.monthly import FILE_MONTH
+from flagfall.sources.dataset import (
+    DOWNLOADS,
+    LEGACY_TRIPS,
+    NEXT_MONTH_TRIPS,
+    TRIPS,
+    ZONES,
+    read_downloads,
+    read_table,
+)
+from flagfall.sources.layouts import MIXED_CASE_COLUMNS, RAW_COLUMNS
+from flagfall.sources.monthly import EXTENSION, FILE_MONTH, write_monthly_files
+from flagfall.sources.scratch import new_folder
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +100,24 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout_differences({**downloads, "all_files": union_by_name(list(downloads.values()))})
 
 
+def check_columns_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column check on each monthly file, with all names spelt as the city spells them."""
+    folder = new_folder(spark, "monthly-files")
+    spelling = dict(zip(RAW_COLUMNS, MIXED_CASE_COLUMNS))
+    for table in (*DOWNLOADS, NEXT_MONTH_TRIPS):
+        rows = read_table(spark, data_dir, table).withColumnsRenamed(spelling)
+        write_monthly_files(rows, folder, table)
+    report = check_each_file(spark, f"{folder}/*{EXTENSION}", MIXED_CASE_COLUMNS).report
+    return report.where(F.isnotnull(FILE_MONTH))
+
+
+def check_staging_casts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw numbers that staging would reject, blank or round, by file and column."""
+    tables = (TRIPS, LEGACY_TRIPS, NEXT_MONTH_TRIPS)
+    sources = {table: read_table(spark, data_dir, table) for table in tables}
+    return check_casts(inputs.new_warehouse(spark), sources).report
+
+
 def check_suite_other_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of the same kinds of check on orders, their lines and their customers."""
     tables = {name: read_table(spark, data_dir, name) for name in ORDER_TABLES}

@@ -82,3 +82,13 @@ def airport_traffic(fact: DataFrame) -> DataFrame:
             money_total("airport_fee_amount").alias("airport_fees"),
         )
     )
+
+
+def monthly_borough_totals(fact: DataFrame) -> DataFrame:
+    """Trips, passengers and revenue by pickup month and borough."""
+    month = month_start(F.col("pickup_datetime")).alias("pickup_month")
+    return fact.groupBy(month, "pickup_borough").agg(
+        F.count("*").alias("trips"),
+        F.zeroifnull(F.sum("passenger_count")).alias("passengers"),
+        money_total("total_amount").alias("revenue"),
+    )

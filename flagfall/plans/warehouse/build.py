@@ -2,21 +2,22 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators.checks import Check, Tables
-from flagfall.operators.suite import CheckResult, run_checks
+from flagfall.operators.suite import CheckResult, Outcome, SuiteResult, run_checks
 from flagfall.plans.models.lineage import (
     INTERMEDIATE,
     MARTS,
     MODELS,
     RAW_TRIPS,
+    STAGED_TRIPS,
     STAGING,
     ZONE_LOOKUP,
     Model,
     derive_models,
+    shared_scans,
     upstream,
 )
 from flagfall.plans.models.marts import DIMENSION, FACT, Warehouse
@@ -24,6 +25,7 @@ from flagfall.plans.quality.trip_checks import trip_checks
 from flagfall.sources.literal import literal_frame
 from flagfall.sources.lookup import read_zone_lookup
 from flagfall.sources.monthly import FILE_MONTH, read_monthly_files
+from flagfall.sources.stored import visible
 from flagfall.sources.views import publish_view
 
 RUN_REPORT = "run_report"
@@ -36,14 +38,6 @@ _RUN_REPORT_SCHEMA = (
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Outcome:
-    """A run's stored report, and whether any check of error severity failed."""
-
-    report: DataFrame
-    failed: bool
-
-
 def run_build(
     spark: SparkSession, source: str, zones: str, output: str, checks: Sequence[Check] | None = None
 ) -> Outcome:
@@ -57,8 +51,8 @@ def run_build(
     checks = trip_checks() if checks is None else checks
     build = _Build(Warehouse(spark, output), _read_sources(spark, source, zones), checks)
     build.check_sources()
-    for layer in (STAGING, INTERMEDIATE, MARTS):
-        build.run_layer(layer)
+    build.run_layer([*STAGING, *INTERMEDIATE])
+    build.run_layer(MARTS)
     return build.finish()
 
 
@@ -73,13 +67,20 @@ def run_all_checks(
     relations = derive_models(raw.drop(FILE_MONTH), lookup)
     relations[FACT] = warehouse.fact.replace(relations[FACT])
     relations[DIMENSION] = warehouse.dimension.replace(relations[DIMENSION])
-    suite = run_checks(warehouse.spark, relations, trip_checks() if checks is None else checks)
+    suite = _check(warehouse, relations, trip_checks() if checks is None else checks)
     report = warehouse.publish_report(CHECK_REPORT, suite.report(warehouse.spark))
     return Outcome(report, suite.failed)
 
 
+def _check(warehouse: Warehouse, relations: Tables, checks: Sequence[Check]) -> SuiteResult:
+    relations = {name: visible(rows) for name, rows in relations.items()}
+    checks_views = any(check.relation == STAGED_TRIPS for check in checks)
+    shared = shared_scans(relations) if checks_views else []
+    return run_checks(warehouse.spark, relations, checks, shared)
+
+
 def _read_sources(spark: SparkSession, source: str, zones: str) -> Tables:
-    raw = read_monthly_files(spark, source).drop(FILE_MONTH)
+    raw = read_monthly_files(spark, source, with_name=True).drop(FILE_MONTH)
     return {RAW_TRIPS: raw, ZONE_LOOKUP: read_zone_lookup(spark, zones)}
 
 
@@ -95,7 +96,7 @@ class _Build:
         self._row_counts: dict[str, int] = {}
 
     def check_sources(self) -> None:
-        found = run_checks(self._warehouse.spark, self._relations, self._due(self._relations))
+        found = _check(self._warehouse, self._relations, self._due(self._relations))
         self._record(found.results)
 
     def run_layer(self, layer: Sequence[Model]) -> None:
@@ -105,12 +106,13 @@ class _Build:
         for model in models:
             rows, mart = model.derive(trial), self._marts.get(model.name)
             trial[model.name] = mart.replace(rows) if mart else rows
-        found = run_checks(self._warehouse.spark, trial, self._due(trial))
+        found = _check(self._warehouse, trial, self._due(trial))
 
         for model in models:
             if self._is_blocked(model):
                 continue
-            rows = self._relations[model.name] = publish_view(trial[model.name], model.name)
+            self._relations[model.name] = trial[model.name]
+            rows = publish_view(visible(trial[model.name]), model.name)
             counted = found.row_counts.get(model.name)
             self._row_counts[model.name] = rows.count() if counted is None else counted
             due = self._due(self._relations)

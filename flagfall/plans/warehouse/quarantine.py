@@ -18,6 +18,7 @@ from flagfall.plans.quality.trip_checks import trip_checks
 from flagfall.sources.layouts import RAW_COLUMNS
 from flagfall.sources.monthly import FILE_MONTH
 from flagfall.sources.scratch import spool
+from flagfall.sources.stored import hidden_columns
 
 QUARANTINE = "quarantined_trips"
 PUBLISHED = "published"
@@ -29,9 +30,10 @@ def triage(raw: DataFrame, zones: DataFrame) -> DataFrame:
     The outcomes are 'null_key', 'unlisted_location', 'duplicate' (not the first of its id among
     the remaining rows), 'implausible' and 'published'.
     """
+    columns = ["trip_id", *RAW_COLUMNS, FILE_MONTH, *hidden_columns(raw)]
     faults = {"null_key": RAW.null_key(), "unlisted_location": F.col("has_unlisted_location")}
     rows = with_unlisted_flag(with_trip_id(raw), zones, RAW).select(
-        "trip_id", *RAW_COLUMNS, FILE_MONTH, first_met(faults).alias("_fault")
+        *columns, first_met(faults).alias("_fault")
     )
 
     # Faulty rows rank last, so that they never displace a sound row with the same id.
@@ -42,7 +44,7 @@ def triage(raw: DataFrame, zones: DataFrame) -> DataFrame:
     others = {"duplicate": ~F.col("is_first"), "implausible": ~is_met(~in_cents.implausible())}
     outcome = F.coalesce("_fault", first_met(others, default=PUBLISHED))
     return ranked.withColumn(in_cents.total, to_money(F.col(RAW.total))).select(
-        "trip_id", *RAW_COLUMNS, FILE_MONTH, outcome.alias("outcome")
+        *columns, outcome.alias("outcome")
     )
 
 
@@ -55,7 +57,8 @@ def publish_with_quarantine(warehouse: Warehouse, raw: DataFrame, zones: DataFra
     rows = spool(triage(raw, zones))
     is_published = F.col("outcome") == PUBLISHED
     warehouse.table(QUARANTINE).replace(rows.where(~is_published))
-    fact = fact_from_staged(stage_keyed_trips(rows.where(is_published)), zones)
+    staged = stage_keyed_trips(rows.where(is_published), keep=hidden_columns(raw))
+    fact = fact_from_staged(staged, zones)
     marts = {DIMENSION: warehouse.publish_dimension(zones), FACT: warehouse.publish_fact(fact)}
 
     fact_checks = [check for check in trip_checks() if check.relation == FACT]

@@ -5,28 +5,34 @@ A query that is about monthly files as such first unpacks the downloads into the
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.concurrency import run_together
 from flagfall.functions.labels import decode
+from flagfall.functions.numbers import MONEY_TOTAL, money_total
+from flagfall.operators.reshape import named, union_by_name
+from flagfall.plans.loading.refresh import refresh_marts
 from flagfall.plans.models import inputs
-from flagfall.plans.models.marts import DIMENSION, FACT
+from flagfall.plans.models.marts import DIMENSION, FACT, trips_and_revenue
 from flagfall.plans.models.staging import with_trip_id
 from flagfall.plans.warehouse import samples
 from flagfall.plans.warehouse.build import run_all_checks, run_build
+from flagfall.plans.warehouse.layers import LAYERS, publish_layers
 from flagfall.plans.warehouse.quarantine import publish_with_quarantine
 from flagfall.sources import monthly
 from flagfall.sources.dataset import (
     DOWNLOADS,
     LEGACY_TRIPS,
     PRIOR_TRIPS,
+    REDELIVERIES,
     TRIPS,
     ZONES,
     read_table,
     table_path,
 )
 from flagfall.sources.layouts import NATURAL_KEY, RAW_COLUMNS
+from flagfall.sources.literal import literal_frame
 from flagfall.sources.monthly import EXTENSION, FILE_MONTH, FILE_NAME
 from flagfall.sources.scratch import new_folder
 
@@ -39,7 +45,7 @@ def scan_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and bytes in every monthly file, and their totals."""
-    return monthly.file_manifest(spark, _unpack(spark, data_dir, *DOWNLOADS))
+    return monthly.file_manifest(spark, _unpack(spark, data_dir, *DOWNLOADS, keep_layout=False))
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +95,67 @@ def sample_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a sample of every current and legacy file, and return the sampled trips' keys."""
     written = _write_samples(spark, data_dir, TRIPS, LEGACY_TRIPS)
     rows = with_trip_id(monthly.read_monthly_files(spark, written, with_name=True))
-    source_table = F.regexp_extract(FILE_NAME, r"^(.*?)_\d", 1).alias("source_table")
-    keys = rows.select(source_table, FILE_MONTH, "trip_id", *NATURAL_KEY)
+    keys = rows.select(_source_table(), FILE_MONTH, "trip_id", *NATURAL_KEY)
     return keys.withColumn("vendorid", F.col("vendorid").cast("bigint"))
 
 
+def refresh_sample_fixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample and build twice through one fixed location, and return what each run found there.
+
+    Before the second run the source is reissued, with its redeliveries and the legacy files.
+    """
+    folder, warehouse = new_folder(spark, "samples"), inputs.new_warehouse(spark)
+    pattern, current = samples.current_samples(folder), inputs.raw_trips(spark, data_dir)
+    reissued = {
+        TRIPS: current.union(read_table(spark, data_dir, REDELIVERIES).select(*current.columns)),
+        LEGACY_TRIPS: read_table(spark, data_dir, LEGACY_TRIPS),
+    }
+    runs = []
+    for run_no, downloads in enumerate([{TRIPS: current}, reissued], start=1):
+        samples.write_download_samples(spark, downloads, folder)
+        refresh_marts(warehouse, pattern, inputs.zones(spark, data_dir))
+        sampled = (
+            with_trip_id(monthly.read_monthly_files(spark, pattern, with_name=True))
+            .groupBy(FILE_NAME, FILE_MONTH)
+            .agg(F.count("*").alias("sample_rows"), F.max("trip_id").alias("last_trip_id"))
+        )
+        built = warehouse.fact.read(hidden=True).groupBy(FILE_NAME).agg(*named(trips_and_revenue()))
+        found = sampled.join(built, FILE_NAME, "left").select(
+            F.lit(run_no).alias("run_no"),
+            _source_table(),
+            *sampled.drop(FILE_NAME).columns,
+            F.zeroifnull("trips").alias("fact_rows"),
+            F.zeroifnull("revenue").cast(MONEY_TOTAL).alias("revenue"),
+        )
+        runs.append(warehouse.publish_report(f"sample_report_{run_no}", found))
+    return union_by_name(runs)
+
+
+def publish_model_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new session sees of each model: once built, once more files land, and once rebuilt."""
+    warehouse, prefix = inputs.new_warehouse(spark), inputs.new_database_prefix()
+    source, zones = _unpack(spark, data_dir, PRIOR_TRIPS), inputs.zones(spark, data_dir)
+
+    def seen_by_a_new_session(phase: str) -> list[tuple]:
+        def measure(layer: str, name: str) -> tuple:
+            rows = spark.newSession().table(f"{prefix}{layer}.{name}")
+            revenue = money_total("total_amount") if "total_amount" in rows.columns else F.lit(None)
+            return phase, layer, name, *rows.agg(F.count("*"), revenue).first()
+
+        models = [(layer, model.name) for layer, members in LAYERS.items() for model in members]
+        return run_together(spark, [partial(measure, *model) for model in models])
+
+    publish_layers(warehouse, source, read_table(spark, data_dir, ZONES), prefix)
+    refresh_marts(warehouse, source, zones)
+    seen = seen_by_a_new_session("built")
+    monthly.write_monthly_files(inputs.raw_trips(spark, data_dir), source.rpartition("/")[0], TRIPS)
+    seen += seen_by_a_new_session("landed")
+    refresh_marts(warehouse, source, zones)
+    seen += seen_by_a_new_session("rebuilt")
+    schema = f"phase string, layer string, relation string, row_count bigint, revenue {MONEY_TOTAL}"
+    return literal_frame(spark, seen, schema)
+
+
 def sample_dirty_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of each kind of dirty record, to go with the even samples."""
     return samples.sample_dirty_tail(inputs.raw_trips(spark, data_dir))
@@ -109,12 +171,16 @@ def _write_samples(spark: SparkSession, data_dir: str, *tables: str) -> str:
     return samples.write_download_samples(spark, downloads, new_folder(spark, "samples"))
 
 
-def _unpack(spark: SparkSession, data_dir: str, *tables: str) -> str:
+def _source_table() -> Column:
+    return F.regexp_extract(FILE_NAME, r"^(.*?)_\d", 1).alias("source_table")
+
+
+def _unpack(spark: SparkSession, data_dir: str, *tables: str, **options) -> str:
     """Lay downloads out as monthly files in one folder, and return that folder's path pattern."""
     folder = new_folder(spark, "monthly-files")
 
     def unpack(table: str) -> None:
-        monthly.write_monthly_files(read_table(spark, data_dir, table), folder, table)
+        monthly.write_monthly_files(read_table(spark, data_dir, table), folder, table, **options)
 
     run_together(spark, [partial(unpack, table) for table in tables])
     return f"{folder}/*{EXTENSION}"

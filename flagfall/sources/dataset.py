@@ -11,7 +11,9 @@ PRIOR_TRIPS = "yellow_trips_prior"
 LEGACY_TRIPS = "yellow_trips_legacy"
 DOWNLOADS = (TRIPS, PRIOR_TRIPS, LEGACY_TRIPS)
 
+NEXT_MONTH_TRIPS = "next_month_trips"
 REDELIVERIES = "trip_redeliveries"
+CORRECTIONS = "trip_corrections"
 ZONES = "taxi_zones"
 ZONE_CSV_LINES = "zone_csv_lines"
 

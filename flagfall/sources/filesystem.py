@@ -42,6 +42,15 @@ class FileSystem:
         matches = store.globStatus(location)
         return matches[-1].getPath().toString() if matches else None
 
+    def absolute(self, path: str) -> str:
+        """The path with its file system and all its folders, so that it means the same anywhere."""
+        store, location = self._open(path)
+        return store.makeQualified(location).toString()
+
+    def name_in_url(self, path: str) -> str:
+        """The last part of the path, spelt as in the file metadata of Spark's readers."""
+        return self._make_path(path).toUri().getRawPath().rsplit("/", 1)[-1]
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all the files of a folder."""
         store, location = self._open(path)

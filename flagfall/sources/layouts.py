@@ -27,6 +27,9 @@ RAW_TRIP_TYPES = {
 }
 RAW_COLUMNS = tuple(RAW_TRIP_TYPES)
 
+# The columns whose type in old files is wider than today.
+LEGACY_TYPES = {"vendorid": "bigint", "passenger_count": "double", "ratecodeid": "double"}
+
 # The city's own downloads spell these five names in mixed case.
 _MIXED_CASE = {
     name.lower(): name

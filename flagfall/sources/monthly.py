@@ -34,6 +34,11 @@ def file_stem(file: Entry) -> str:
     return file.name.removesuffix(EXTENSION)
 
 
+def file_series(file: Entry) -> str:
+    """What the file's name has in front of its month."""
+    return re.split(f"_?{_MONTH_IN_NAME}", file_stem(file))[0]
+
+
 def file_month(file: Entry) -> date | None:
     """The first day of the month in the file's name, if there is one."""
     found = re.search(_MONTH_IN_NAME, file.name)
@@ -124,17 +129,18 @@ def write_empty_file(spark: SparkSession, schema: StructType, path: str) -> str:
 
 
 def write_monthly_files(
-    download: DataFrame, folder: str, prefix: str, suffix: str = ""
+    download: DataFrame, folder: str, prefix: str, suffix: str = "", keep_layout: bool = True
 ) -> list[str]:
     """Split a download by `file_month` into `<prefix>_<yyyy-mm><suffix>.parquet`, oldest first.
 
-    A download without rows leaves one file with 'empty' for its month, which keeps its layout.
+    With `keep_layout`, a download without rows leaves one file, with 'empty' for its month.
     """
 
     def stem_for(first_day: str) -> str:
         return f"{prefix}_{first_day.removesuffix('-01')}{suffix}"
 
-    if paths := write_file_per_value(download, FILE_MONTH, folder, stem_for):
+    paths = write_file_per_value(download, FILE_MONTH, folder, stem_for)
+    if paths or not keep_layout:
         return paths
     path = f"{folder}/{stem_for('empty')}{EXTENSION}"
     return [write_empty_file(download.sparkSession, download.drop(FILE_MONTH).schema, path)]
@@ -147,23 +153,24 @@ def _readable_stem(file_name: Column) -> Column:
 
 
 def file_manifest(spark: SparkSession, pattern: str) -> DataFrame:
-    """The rows and bytes in each matching file, and a row 'total' with the sums of both."""
-    layouts = find_layouts(spark, pattern)
+    """The rows and bytes in each matching file, and last a row 'total' with the sums of both."""
+    store = FileSystem(spark)
+    layouts = find_layouts(spark, pattern) if store.glob(pattern) else []
+    schema = "file_name string, row_count bigint, size_bytes bigint"
+    if not layouts:
+        return literal_frame(spark, [("total", 0, 0)], schema)
     counts = (
         union_by_name([layout.read(spark).select(FILE_NAME) for layout in layouts])
         .groupBy(FILE_NAME)
         .agg(F.count("*").alias("row_count"))
         .withColumn("file_name", _readable_stem(F.col(FILE_NAME)))
     )
-    store = FileSystem(spark)
-    sizes = literal_frame(
-        spark,
-        [(file_stem(f), 0, store.size(f.path)) for layout in layouts for f in layout.files],
-        "file_name string, row_count bigint, size_bytes bigint",
-    )
+    sizes = [(file_stem(f), 0, store.size(f.path)) for layout in layouts for f in layout.files]
     return (
-        union_by_name([sizes, counts])
+        union_by_name([literal_frame(spark, sizes, schema), counts])
         .rollup("file_name")
         .agg(F.sum("row_count").alias("row_count"), F.sum("size_bytes").alias("size_bytes"))
+        .coalesce(1)
+        .sortWithinPartitions(F.asc_nulls_last("file_name"))
         .fillna({"file_name": "total"})
     )

@@ -4,12 +4,15 @@ Overwriting a folder in place destroys the old rows before the new ones are safe
 goes to a new folder under `data/`. Only when Spark has finished it does a small file under
 `versions/` name the folders that now make up the table. A write that stops changes nothing, and
 can simply be run again. A table has one writer at a time.
+
+Columns whose names start with an underscore are the writers' bookkeeping, hidden from readers.
 """
 
 import json
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,17 +20,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagfall.functions.wallclock import month_start
+from flagfall.operators.reshape import conform
 from flagfall.sources.filesystem import FileSystem
 from flagfall.sources.literal import collect_bounded, literal_frame
 from flagfall.sources.parquet import parquet_options
+from flagfall.sources.views import create_view, folders_query
 
-# More than the months in ten thousand years.
-MAX_PARTITIONS = 200_000
+# More than the days in ten thousand years.
+MAX_PARTITIONS = 4_000_000
 
 _SMALL_FILE_BYTES = 16 * 2**20
 _FULL_FILE_BYTES = 128 * 2**20
 
 _PARTITION = "partition"
+_MONTH = "month"
 
 # What Spark's writer calls the partition of null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -39,10 +45,14 @@ class Partitioning:
 
     The value need not be a column of the table. Partitions are named by their value as text; a
     plain string names the one partition to which all rows are written.
+
+    With `loads_by_month`, the value is a day, but loads write whole months, which takes no shuffle.
+    The first merge into a month splits it into its days, and later ones cost only the days touched.
     """
 
     name: str
     value: Column | str
+    loads_by_month: bool = False
 
 
 _UNSPLIT = Partitioning("nothing", "all")
@@ -53,66 +63,130 @@ def by_month_of(column: str) -> Partitioning:
     return Partitioning(f"month of {column}", month_start(F.col(column)))
 
 
+def by_day_of(*columns: str) -> Partitioning:
+    """One partition per day of the first of these time columns that is set."""
+    day = F.coalesce(*columns).cast("date")
+    return Partitioning(f"day of {' or '.join(columns)}", day, loads_by_month=True)
+
+
+def hidden_columns(rows: DataFrame) -> list[str]:
+    """The bookkeeping columns."""
+    return [name for name in rows.columns if name.startswith("_")]
+
+
+def visible(rows: DataFrame) -> DataFrame:
+    """The rows without their bookkeeping columns."""
+    return rows.drop(*names) if (names := hidden_columns(rows)) else rows
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     partitioning: str = ""
     schema: dict = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
+    generation: int = 0
+    last_batch: int | None = None
 
 
 class StoredTable:
-    """A table at `path`. If it is partitioned, its partitions can be read and replaced singly."""
+    """A table at `path`. If it is partitioned, its partitions can be read and replaced singly.
+
+    The `bookkeeping` columns, given with their types, are null where a write does not supply them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partitioning: Partitioning | None = None,
+        bookkeeping: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self._files = FileSystem(spark)
         self._partitioning = partitioning or _UNSPLIT
+        self._bookkeeping = bookkeeping or {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self._current().number > 0
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def generation(self) -> int:
+        """How often the table has been replaced in full."""
+        return self._current().generation
+
+    def read(self, partitions: Collection[str] | None = None, hidden: bool = False) -> DataFrame:
         """The table, or some of its partitions, as it is now. Later writes don't affect it."""
         version = self._current()
         if not version.number:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         schema = StructType.fromJson(version.schema)
-        folders = self._folders(version, partitions)
-        if not folders:
-            return literal_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        if folders := self._folders(version, partitions):
+            rows = self.spark.read.schema(schema).parquet(*folders)
+        else:
+            rows = literal_frame(self.spark, [], schema)
+        return rows if hidden else visible(rows)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which the given rows belong."""
+        """The stored partitions that may hold rows like the given ones."""
         values = rows.select(F.lit(self._partitioning.value).alias(_PARTITION)).distinct()
-        names = values.select(F.coalesce(F.col(_PARTITION).cast("string"), F.lit(_NULL_PARTITION)))
-        return [name for (name,) in collect_bounded(names, MAX_PARTITIONS, "partitions")]
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole table, and return them as stored."""
-        self._write(rows, self._current(), kept={})
+        values = values.select(F.coalesce(F.col(_PARTITION).cast("string"), F.lit(_NULL_PARTITION)))
+        names = {name for (name,) in collect_bounded(values, MAX_PARTITIONS, "partitions")}
+        if self._partitioning.loads_by_month:
+            names |= set(map(_month_partition, names))
+        return sorted(names & self._current().folders.keys())
+
+    def partitions_between(self, first: date, last: date) -> list[str]:
+        """The stored partitions that may hold these days, if the table is split by day."""
+        days = first.isoformat(), last.isoformat()
+        ranges = days, tuple(map(_month_partition, days))
+        stored = sorted(self._current().folders)
+        return [name for name in stored if any(low <= name <= high for low, high in ranges)]
+
+    def replace(self, rows: DataFrame, split: bool = False) -> DataFrame:
+        """Make the rows the whole table, and return them as stored. `split` writes days at once."""
+        version = self._current()
+        self._write(rows, _Version(version.number, generation=version.generation + 1), split)
         return self.read()
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Empty the partitions and add the rows, in one step. No other partition is rewritten."""
-        version = self._current()
-        if version.number:
-            self._require_fit(version, rows)
+    def replace_partitions(
+        self, partitions: Collection[str], rows: DataFrame, split: bool = False
+    ) -> None:
+        """Empty the partitions and add the rows, in one step. No other partition is rewritten.
+
+        The rows are split into days if that is asked for, or if they replace days.
+        """
+        version, partitions = self._current(), set(partitions)
         kept = {name: paths for name, paths in version.folders.items() if name not in partitions}
-        self._write(rows, version, kept)
+        split = split or not all(name.startswith(f"{_MONTH}=") for name in partitions)
+        self._write(rows, replace(version, folders=kept), split)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, split: bool = False) -> None:
         """Add the rows, all or none."""
-        self.replace_partitions((), rows)
+        self._write(rows, self._current(), split)
+
+    def append_batch(self, rows: DataFrame, batch: int) -> None:
+        """Add a numbered batch of the table's one stream, unless it is the last one once more."""
+        version = self._current()
+        if batch != version.last_batch:
+            self._write(rows, replace(version, last_batch=batch), split=False)
+
+    def publish_as(self, name: str) -> None:
+        """Give the table a view in the catalog, such as 'marts.trips', that follows every write.
+
+        Other sessions and BI tools then switch to the new rows in one step.
+        """
+        if not self._files.glob(f"{self.path}/views/{name}"):
+            self._files.write_text(f"{self.path}/views/{name}", "")
+        if self.exists():
+            self._point_views(self._current())
 
     def compact(self) -> None:
         """Rewrite the partitions that consist of small files, as appends and stray dates leave."""
         version = self._current()
         for name in version.folders:
-            rows = self.read([name])
+            rows = self.read([name], hidden=True)
             files = len(rows.inputFiles())
             size = sum(map(self._files.size, self._folders(version, [name])))
             if files > 1 and size / files < _SMALL_FILE_BYTES:
@@ -148,25 +222,52 @@ class StoredTable:
         if _types(StructType.fromJson(version.schema)) != _types(rows.schema):
             raise ValueError(f"the rows do not have the columns and types of {self.path}")
 
-    def _write(self, rows: DataFrame, base: _Version, kept: dict[str, list[str]]) -> None:
+    def _write(self, rows: DataFrame, base: _Version, split: bool) -> None:
+        """Publish the version after `base`, with the folders of `base` and those of the rows."""
+        rows = conform(rows, self._bookkeeping)
+        if base.schema:
+            self._require_fit(base, rows)
         data = f"data/{uuid.uuid4().hex[:12]}"
-        value, options = self._partitioning.value, parquet_options(rows)
-        if isinstance(value, str):
-            rows.write.options(**options).parquet(f"{self.path}/{data}/{_PARTITION}={value}")
-        else:
-            writer = rows.select("*", value.alias(_PARTITION)).write.options(**options)
-            writer.partitionBy(_PARTITION).parquet(f"{self.path}/{data}")
+        self._write_folders(rows, f"{self.path}/{data}", split)
 
-        folders = dict(kept)
+        folders = dict(base.folders)
         for entry in self._files.glob(f"{self.path}/{data}/*"):
             name = unquote(entry.name.removeprefix(f"{_PARTITION}="))
             folders[name] = [*folders.get(name, []), f"{data}/{entry.name}"]
-
-        schema = rows.schema.toNullable().jsonValue()
-        version = _Version(base.number + 1, self._partitioning.name, schema, folders)
+        version = replace(
+            base,
+            number=base.number + 1,
+            partitioning=self._partitioning.name,
+            schema=base.schema or rows.schema.toNullable().jsonValue(),
+            folders=folders,
+        )
         draft = f"{self.path}/{data}/_version.json"
         self._files.write_text(draft, json.dumps(asdict(version)))
         self._files.move(draft, f"{self.path}/versions/{version.number:010d}.json")
+        self._point_views(version)
+
+    def _write_folders(self, rows: DataFrame, folder: str, split: bool) -> None:
+        value, options, name = self._partitioning.value, parquet_options(rows), _PARTITION
+        if isinstance(value, str):
+            rows.write.options(**options).parquet(f"{folder}/{name}={value}")
+            return
+        if self._partitioning.loads_by_month and not split:
+            value, name = month_start(value), _MONTH
+        rows = rows.select("*", value.alias(name))
+        if split:
+            # Otherwise every task would write a file for every partition.
+            rows = rows.hint("rebalance", name)
+        rows.write.options(**options).partitionBy(name).parquet(folder)
+
+    def _point_views(self, version: _Version) -> None:
+        for view in self._files.glob(f"{self.path}/views/*"):
+            folders = [path for paths in version.folders.values() for path in paths]
+            query = folders_query(self._files.absolute(self.path), folders, self.read([]).dtypes)
+            create_view(self.spark, view.name, query)
+
+
+def _month_partition(day: str) -> str:
+    return f"{_MONTH}={day if day == _NULL_PARTITION else day[:-2] + '01'}"
 
 
 def _types(schema: StructType) -> dict:

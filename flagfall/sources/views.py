@@ -1,9 +1,10 @@
-"""Naming DataFrames and stored tables for SQL users."""
+"""Naming DataFrames, stored folders and transformations for SQL users."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
 
-from flagfall.sources.filesystem import FileSystem
-from flagfall.sources.stored import StoredTable
+from pyspark.sql import DataFrame, SparkSession
+
+from flagfall.sources.literal import literal_frame
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -12,17 +13,46 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_in_catalog(table: StoredTable, name: str) -> None:
-    """Point the permanent view `name`, such as 'marts.trips', at the table's current version.
+def create_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or replace a catalog view, such as 'marts.trips', and its database if need be."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def folders_query(root: str, folders: Sequence[str], dtypes: Sequence[tuple[str, str]]) -> str:
+    """A query for some columns of the Parquet folders below a root, of which there may be none."""
+    if not folders:
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in dtypes)
+        return f"SELECT {nulls} WHERE false"
+    names = ", ".join(f"`{column}`" for column, _ in dtypes)
+    return f"SELECT {names} FROM parquet.`{root}/{{{','.join(folders)}}}`"
+
 
-    Other sessions and BI tools then switch to the new rows in one step.
+def transform_query(spark: SparkSession, transform: Callable[..., DataFrame], *tables: str) -> str:
+    """The SQL text of a transformation that selects, filters and joins differently shaped tables.
+
+    The catalog keeps views only as text. Having Spark spell out the expressions saves maintaining
+    each model a second time in SQL.
     """
-    columns = table.read().dtypes
-    if folders := [folder.removeprefix(f"{table.path}/") for folder in table.folders()]:
-        names = ", ".join(f"`{column}`" for column, _ in columns)
-        (root,) = FileSystem(table.spark).glob(table.path)
-        query = f"SELECT {names} FROM parquet.`{root.path}/{{{','.join(folders)}}}`"
-    else:
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in columns)
-        query = f"SELECT {nulls} WHERE false"
-    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    schemas = {table: spark.sql(f"SELECT * FROM {table}").schema for table in tables}
+    by_columns = {tuple(schema.names): table for table, schema in schemas.items()}
+
+    def text(step) -> str:
+        match step.nodeName():
+            case "LocalRelation":
+                return by_columns[tuple(step.schema().fieldNames())]
+            case "ResolvedHint":
+                return text(step.child())
+            case "Project":
+                columns = step.projectList()
+                listed = ", ".join(columns.apply(n).sql() for n in range(columns.size()))
+                return f"(SELECT {listed} FROM {text(step.child())})"
+            case "Filter":
+                return f"(SELECT * FROM {text(step.child())} WHERE {step.condition().sql()})"
+            case "Join":
+                sides = f"{text(step.left())} {step.joinType().sql()} JOIN {text(step.right())}"
+                return f"(SELECT * FROM {sides} ON {step.condition().get().sql()})"
+        raise ValueError(f"a view cannot hold the step {step.nodeName()}")
+
+    result = transform(*(literal_frame(spark, [], schema) for schema in schemas.values()))
+    return text(result._jdf.queryExecution().analyzed())

@@ -2,20 +2,39 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flagfall.sources.layouts import DELIVERY_TYPES, RAW_TRIP_TYPES, as_ddl
+from flagfall.operators.reshape import conform
+from flagfall.sources.filesystem import FileSystem
+from flagfall.sources.layouts import DELIVERY_TYPES, LEGACY_TYPES, RAW_TRIP_TYPES, as_ddl
+from flagfall.sources.monthly import EXTENSION, FILE_NAME, find_layouts
 
 
 def trip_feed(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-    """The trip files that match a path pattern, now or later, in the declared raw schema."""
-    return _feed(spark, pattern, RAW_TRIP_TYPES, files_per_batch)
+    """The trip files that match a path pattern, now or later, in the declared raw schema.
+
+    Each row has its monthly file's `_file_name`. Files with the old, wider column types have a
+    reader of their own. They are recognised when the feed is opened, so one that lands while a job
+    is running stops that job, and is taken when it is started again.
+    """
+    path = F.col("_metadata.file_path")
+    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    name = F.when(parent.endswith(EXTENSION), parent).otherwise(F.substring_index(path, "/", -1))
+    # An empty list would fold into a constant, by which Spark skips rows but not files.
+    is_legacy = name.isin("", *_legacy_files(spark, pattern))
+
+    def read(types: Mapping[str, str], is_wanted: Column) -> DataFrame:
+        files = _feed(spark, pattern, types, files_per_batch).where(is_wanted)
+        return conform(files.withColumn(FILE_NAME, name), RAW_TRIP_TYPES)
+
+    return read(RAW_TRIP_TYPES, ~is_legacy).union(read(RAW_TRIP_TYPES | LEGACY_TYPES, is_legacy))
 
 
 def delivery_feed(
     spark: SparkSession, pattern: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same for files of redelivered records."""
+    """The files of redelivered records that match a path pattern, now or later."""
     return _feed(spark, pattern, DELIVERY_TYPES, files_per_batch)
 
 
@@ -26,3 +45,13 @@ def _feed(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern)
+
+
+def _legacy_files(spark: SparkSession, pattern: str) -> list[str]:
+    store = FileSystem(spark)
+    return [
+        store.name_in_url(file.path)
+        for layout in (find_layouts(spark, pattern) if store.glob(pattern) else [])
+        if any(LEGACY_TYPES.get(c.name.lower()) == c.dataType.simpleString() for c in layout.schema)
+        for file in layout.files
+    ]

@@ -19,7 +19,7 @@ def stream_fact_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda trips: records.ingest_fact(trip_feed(spark, trips), zones, warehouse),
         inputs.raw_trips(spark, data_dir),
     )
-    return records.read_streamed_fact(warehouse)
+    return warehouse.fact.read()
 
 
 def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:

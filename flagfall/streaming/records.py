@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flagfall.functions.wallclock import month_start
+from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.merging import insert_new, upsert_latest
 from flagfall.operators.reshape import union_by_name
+from flagfall.plans.loading.settling import without_superseded
 from flagfall.plans.models.marts import Warehouse, trip_fact
 from flagfall.plans.models.rules import RAW
 from flagfall.plans.models.staging import stage_trips, with_trip_id
 from flagfall.sources.layouts import DELIVERY_ORDER, NATURAL_KEY
-from flagfall.sources.stored import Partitioning, StoredTable, by_month_of
-from flagfall.streaming.sinks import append_to_folder, merge_into_table
+from flagfall.sources.monthly import FILE_NAME
+from flagfall.sources.scratch import cut_lineage
+from flagfall.sources.stored import StoredTable, by_day_of
+from flagfall.streaming.sinks import append_to_table, merge_into_table
 
-STREAMED_FACT = "streamed_fact"
 DISTINCT_TRIPS = "distinct_trips"
 LATEST_RECORDS = "latest_records"
 
@@ -24,13 +26,24 @@ LATEST_RECORDS = "latest_records"
 def ingest_fact(
     trips: DataFrame, zones: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Add the fact rows of each arriving file exactly once. It needs no state and no shuffle."""
-    return append_to_folder(trip_fact(trips, zones), f"{warehouse.folder}/{STREAMED_FACT}", every)
+    """Add each arriving file to the warehouse's fact exactly once, without state or a shuffle.
 
+    Files that a build or a load has taken already are passed over. Each batch gets its zones from
+    the stored dimension, which `zones` fills if there is none yet.
+    """
+    fact = warehouse.fact
+    warehouse.current_zones(zones)
+
+    def new_rows(batch: DataFrame) -> DataFrame:
+        rows = trip_fact(batch, warehouse.dimension.read(), keep=[FILE_NAME])
+        if fact.exists():
+            nearby = fact.read(fact.partitions_of(rows), hidden=True)
+            taken = nearby.where(F.isnull("_is_streamed")).select(FILE_NAME).distinct()
+            rows = without_superseded(warehouse, rows, nearby)
+            rows = rows.join(broadcast_if_small(cut_lineage(taken)), FILE_NAME, "left_anti")
+        return rows.withColumn("_is_streamed", F.lit(True))
 
-def read_streamed_fact(warehouse: Warehouse) -> DataFrame:
-    """The rows that `ingest_fact` has stored so far."""
-    return warehouse.spark.read.parquet(f"{warehouse.folder}/{STREAMED_FACT}")
+    return append_to_table(trips, fact, new_rows, every)
 
 
 def keep_distinct_trips(
@@ -40,7 +53,7 @@ def keep_distinct_trips(
 
     A repeat may come at any time, so `dropDuplicates` would hold every key ever seen in its state
     store, and would send all copies of a key to one task. Instead, each batch is reduced to its
-    different keys and compared with the stored keys of the same pickup months.
+    different keys and compared with the stored keys of the same pickup days.
     """
 
     def merge(table: StoredTable, batch: DataFrame) -> None:
@@ -48,7 +61,7 @@ def keep_distinct_trips(
         insert_new(table, keys, NATURAL_KEY)
 
     both = union_by_name([feed.select(*NATURAL_KEY) for feed in (trips, deliveries)])
-    table = warehouse.table(DISTINCT_TRIPS, by_month_of(RAW.pickup))
+    table = warehouse.table(DISTINCT_TRIPS, by_day_of(RAW.pickup))
     return merge_into_table(both, table, merge, every)
 
 
@@ -57,8 +70,7 @@ def keep_latest_records(
 ) -> StreamingQuery:
     """Keep each redelivered trip's latest record, staged, in whatever order deliveries come."""
     # With one time null, an id does not say which of the two it has, but it does fix that time.
-    first_time = F.coalesce("pickup_datetime", "dropoff_datetime")
-    table = warehouse.table(LATEST_RECORDS, Partitioning("trip month", month_start(first_time)))
+    table = warehouse.table(LATEST_RECORDS, by_day_of("pickup_datetime", "dropoff_datetime"))
     records = stage_trips(deliveries, keep=["delivery_id", "received_at"])
     merge = partial(upsert_latest, key=["trip_id"], version=DELIVERY_ORDER)
     return merge_into_table(records, table, merge, every)

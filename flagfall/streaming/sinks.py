@@ -4,27 +4,32 @@ With `every`, such as '1 minute', a job runs until it is stopped. Without it, th
 landed and then ends, which suits a scheduled run.
 """
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flagfall.operators.merging import upsert
-from flagfall.sources.parquet import parquet_options
 from flagfall.sources.stored import StoredTable
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_PARTITIONS = 8
-_STARTING = threading.Lock()
 
 
-def append_to_folder(stream: DataFrame, folder: str, every: str | None) -> StreamingQuery:
-    """Add each batch to a Parquet folder, whose log shows Spark's readers only whole batches."""
-    writer = stream.writeStream.format("parquet").options(path=folder, **parquet_options(stream))
-    return _start(writer, folder, every)
+def append_to_table(
+    stream: DataFrame,
+    table: StoredTable,
+    transform: Callable[[DataFrame], DataFrame],
+    every: str | None,
+) -> StreamingQuery:
+    """Add what `transform` makes of each batch to a table, which recognises a repeated batch."""
+
+    def append(batch: DataFrame, number: int) -> None:
+        table.append_batch(transform(batch), number)
+
+    return _start(stream.writeStream.foreachBatch(append), table.path, every)
 
 
 def merge_into_table(
@@ -45,8 +50,7 @@ def store_aggregate(
     totals: DataFrame, table: StoredTable, key: Sequence[str], every: str | None
 ) -> StreamingQuery:
     """Keep a streaming aggregate in a table, by storing the totals that each batch changes."""
-    with _one_partition_per_core(totals.sparkSession):
-        return merge_into_table(totals, table, partial(upsert, key=key), every)
+    return merge_into_table(_in_own_session(totals), table, partial(upsert, key=key), every)
 
 
 def await_all(*jobs: StreamingQuery) -> None:
@@ -64,18 +68,22 @@ def _start(writer: DataStreamWriter, folder: str, every: str | None) -> Streamin
     return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
 
 
-@contextmanager
-def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Lower the shuffle partitions for the moment in which a starting job copies the settings.
+def _in_own_session(stream: DataFrame) -> DataFrame:
+    """The stream in a session with the same settings, but at most a shuffle partition per core.
 
     State partitions are never merged, and each writes files in every batch. The high number that
     suits batch jobs would make that the larger part of a batch's time.
     """
-    with _STARTING:
-        usual = spark.conf.get(_PARTITIONS)
-        cores = max(spark.sparkContext.defaultParallelism, _MIN_PARTITIONS)
-        spark.conf.set(_PARTITIONS, min(int(usual), cores))
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, usual)
+    spark, own = stream.sparkSession, stream.sparkSession.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(setting):
+            own.conf.set(setting, value)
+    cores = max(spark.sparkContext.defaultParallelism, _MIN_PARTITIONS)
+    own.conf.set(_PARTITIONS, min(int(spark.conf.get(_PARTITIONS)), cores))
+
+    name = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(name)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)

@@ -12,7 +12,8 @@ from flagfall.sources import dataset
 from flagfall.sources.layouts import NATURAL_KEY, RAW_COLUMNS
 from tests.rows import delivery, trip, trips
 
-_GROWING = (*dataset.DOWNLOADS, dataset.REDELIVERIES, *ORDER_TABLES)
+_FEEDS = (dataset.NEXT_MONTH_TRIPS, dataset.REDELIVERIES, dataset.CORRECTIONS)
+_GROWING = (*dataset.DOWNLOADS, *_FEEDS, *ORDER_TABLES)
 _FIXED = (dataset.ZONES, dataset.ZONE_CSV_LINES)
 
 
@@ -32,6 +33,7 @@ def write_awkward(source: Path, target: Path) -> None:
             for n in (0.5, 1.5, 2.5, 1.7, math.nan)
         ],
         dataset.REDELIVERIES: _awkward_deliveries(),
+        dataset.CORRECTIONS: [row | {"total_amount": 0.0} for row in _awkward_deliveries()],
         dataset.ZONES: [
             {"locationid": 300},
             {"locationid": 2**40, "borough": "queens", "zonename": "n/a", "service_zone": ""},

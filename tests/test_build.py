@@ -1,13 +1,26 @@
 """What a failed check does and does not stop."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from flagfall.operators.suite import run_checks
 from flagfall.plans.models import lineage
 from flagfall.plans.models.marts import DIMENSION, FACT
-from flagfall.plans.warehouse.build import RUN_REPORT, run_build
+from flagfall.plans.quality.trip_checks import trip_checks
+from flagfall.plans.warehouse.build import RUN_REPORT, run_all_checks, run_build
 from flagfall.plans.warehouse.quarantine import QUARANTINE, publish_with_quarantine
 from flagfall.sources.layouts import RAW_TRIP_TYPES
-from tests.rows import ZONE_ROWS, column, raw_frame, trip, trips, tuples, write_file, write_zone_csv
+from tests.rows import (
+    ZONE_ROWS,
+    column,
+    lookup_frame,
+    raw_frame,
+    trip,
+    trips,
+    tuples,
+    write_file,
+    write_zone_csv,
+)
 
 FROM_ENRICHMENT = {lineage.ENRICHED_TRIPS, lineage.MEASURED_TRIPS, FACT}
 FROM_FILTER = {lineage.PLAUSIBLE_TRIPS, *FROM_ENRICHMENT}
@@ -58,6 +71,25 @@ def test_a_source_with_other_columns_is_not_even_staged(build):
     assert outcome.report.count() == 54
 
 
+def test_a_repeated_zone_shows_as_fan_out_in_the_enriched_models_only(spark, warehouse):
+    raw = raw_frame(spark, [*trips(2), trip(seconds=0), trip(vendorid=None, dolocationid=1)])
+    lookup = lookup_frame(spark, [*ZONE_ROWS, (1, "Atlantis", None, "EWR")])
+    report = run_all_checks(warehouse, raw, lookup).report
+    repeats = report.where("check_name = 'unique' AND column_name = 'trip_id' AND failures > 0")
+    assert dict(tuples(repeats.select("relation", "failures"))) == dict.fromkeys(FROM_ENRICHMENT, 3)
+    models = lineage.derive_models(raw.drop("file_month"), lookup)
+    assert tuples(report) == tuples(run_checks(spark, models, trip_checks()).report(spark))
+
+
+def test_a_broken_filter_is_caught(build, monkeypatch):
+    too_lax = F.col("trip_distance_miles") > 0
+    monkeypatch.setattr("flagfall.plans.models.intermediate._is_plausible", lambda: too_lax)
+    outcome = build("2026-01", [trip(), trip(seconds=-1), trip(trip_distance=0.0)])
+    failures = outcome.report.where("status = 'fail'").select("relation", "item", "row_count")
+    assert tuples(failures) == [(lineage.PLAUSIBLE_TRIPS, "plausible", 1)]
+    assert skipped_models(outcome) == FROM_ENRICHMENT
+
+
 def test_the_quarantine_and_the_fact_share_out_every_row(spark, warehouse, zones):
     records = [
         trip(passenger_count=1),

@@ -1,15 +1,24 @@
 """The command line, from monthly files to reports."""
 
 import inspect
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
 from flagfall.catalog import PROFILES, REPORTS
 from flagfall.cli import main
-from flagfall.sources.layouts import DELIVERY_TYPES, MIXED_CASE_COLUMNS, RAW_TRIP_TYPES
+from flagfall.plans.models.lineage import derive_models
+from flagfall.plans.warehouse.layers import LAYERS
+from flagfall.sources.layouts import (
+    DELIVERY_TYPES,
+    LEGACY_TYPES,
+    MIXED_CASE_COLUMNS,
+    RAW_TRIP_TYPES,
+)
 from flagfall.streaming import records, totals
-from tests.rows import column, delivery, trip, trips, write_file, write_zone_csv
+from tests.comparing import assert_same_rows
+from tests.rows import column, delivery, trip, trips, tuples, write_file, write_zone_csv
 
 
 @pytest.fixture
@@ -83,3 +92,76 @@ def test_dirty_files_fail_the_checks_but_publish_with_a_quarantine(run, tmp_path
     assert "duplicate" in capsys.readouterr().out
     assert run("folders --warehouse") == 0
     assert pq.read_table(capsys.readouterr().out.strip()).num_rows == 1
+
+
+def test_every_command_keeps_the_same_published_fact(spark, run, tmp_path, warehouse, capsys):
+    def published():
+        fact = spark.newSession().table("cab_marts.fct_yellow_trips")
+        assert fact.dtypes == warehouse.fact.read().dtypes
+        return sorted(column(fact, "passenger_count"))
+
+    write_file(tmp_path / "raw/t 1_2026-01.parquet", [trip()])
+    assert run("publish --warehouse --database cab_marts") == 0
+    assert run("build --source --zones --warehouse") == 0
+    assert published() == [1]
+
+    late = trip("2026-01-31 10:00", passenger_count=2)
+    write_file(tmp_path / "raw/t_2026-02.parquet", [late, trip("2026-02-02", passenger_count=3)])
+    capsys.readouterr()
+    assert run("load --source --zones --warehouse") == 0
+    assert capsys.readouterr().out.count(".parquet") == 1 and published() == [1, 2, 3]
+
+    old = [trip("2020-11-02 10:00", passenger_count=4.0)]
+    write_file(tmp_path / "raw/t_2020-11.parquet", old, RAW_TRIP_TYPES | LEGACY_TYPES)
+    assert run("stream --source --zones --warehouse") == 0
+    assert published() == [1, 2, 3, 4]
+
+    corrected = [delivery(1, "2026-03-01 00:00", late | {"passenger_count": 5})]
+    write_file(tmp_path / "late/1.parquet", corrected, DELIVERY_TYPES)
+    assert run("merge-deliveries --source --deliveries --zones --warehouse") == 0
+    assert published() == [1, 3, 4, 5]
+
+    write_zone_csv(tmp_path / "zones.csv", [(1, "Queens", "Harbour", "Boro Zone")])
+    assert run("merge-zones --zones --warehouse") == 0
+    assert run("load --source --zones --warehouse --force") == run("settle --warehouse") == 0
+    assert published() == [1, 3, 4, 5]
+    assert run("report monthly_borough_totals --warehouse --month 2026-01 --save") == 0
+    report = spark.read.parquet(f"{tmp_path}/saved").drop("pickup_month")
+    assert tuples(report) == [("Queens", 2, 6, 25)]
+
+
+def test_a_long_manifest_is_printed_whole(run, tmp_path, capsys):
+    for number in range(110):
+        write_file(tmp_path / f"raw/t_{2010 + number // 12}-{number % 12 + 1:02}.parquet", [trip()])
+    assert run("manifest --source") == 0
+    _, *lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == 111 and lines[-1].startswith("total\t110\t")
+
+
+def test_each_file_is_checked_in_the_citys_spelling(spark, run, tmp_path, capsys):
+    types = dict(zip(MIXED_CASE_COLUMNS, RAW_TRIP_TYPES.values()))
+    write_file(tmp_path / "raw/t_2026-01.parquet", [trip()], types)
+    assert run("drift --source --mixed-case") == 0
+    assert len(capsys.readouterr().out.splitlines()) == 1
+    assert run("check-files --source --mixed-case") == run("check-casts --source --warehouse") == 0
+
+    types["airport_fee"] = types.pop("Airport_fee")
+    write_file(tmp_path / "raw/t_2026-02.parquet", [trip(extra=1e8)], types)
+    assert run("check-casts --source --warehouse") == 1
+    assert run("check-files --source --mixed-case --save") == 1
+    assert tuples(spark.read.parquet(f"{tmp_path}/saved").drop("file_month")) == [
+        ("t", "", "", "", "pass"),
+        ("t", "Airport_fee", "airport_fee", "Airport_fee", "fail"),
+    ]
+
+
+def test_the_layers_views_are_the_models(spark, run, tmp_path, dataset):
+    (tmp_path / "raw").mkdir()
+    source = shutil.copy(f"{dataset}/yellow_trips.parquet", tmp_path / "raw/t_2026-01.parquet")
+    zones = f"{dataset}/taxi_zones.parquet"
+    assert run(f"publish-layers --source --zones={zones} --warehouse --prefix cab_") == 0
+    models = derive_models(spark.read.parquet(str(source)), spark.read.parquet(zones))
+    for layer in ("staging", "intermediate"):
+        for model in LAYERS[layer]:
+            view = spark.newSession().table(f"cab_{layer}.{model.name}")
+            assert_same_rows(view, models[model.name])

@@ -7,9 +7,15 @@ import pytest
 
 from flagfall.plans.loading import zone_editions
 from flagfall.plans.loading.monthly import MonthlyLoader
-from flagfall.plans.loading.redeliveries import merge_deliveries, start_mergeable_fact
+from flagfall.plans.loading.redeliveries import (
+    merge_deliveries,
+    read_with_merge_actions,
+    store_deduplicated_fact,
+)
 from flagfall.plans.loading.refresh import LAYOUT_REPORT, backfill, refresh_fact
+from flagfall.plans.loading.settling import settle_rides
 from flagfall.plans.models.marts import trip_fact
+from flagfall.sources.layouts import MIXED_CASE_COLUMNS
 from flagfall.sources.literal import literal_frame
 from tests.comparing import assert_same_rows
 from tests.rows import column, delivery, delivery_frame, raw_frame, trip, tuples, write_file
@@ -63,17 +69,38 @@ def test_deliveries_can_be_merged_in_any_order(spark, warehouse, zones, order):
             delivery(4, "2026-03-05 00:00", trip(seconds=0)),
         ],
     ]
-    fact = warehouse.fact
-    start_mergeable_fact(fact, raw_frame(spark, [trip(), trip(), trip("2026-02-01 10:00")]), zones)
-    february = fact.read(["2026-02-01"]).inputFiles()
+    raw = raw_frame(spark, [trip(), trip(), trip("2026-01-06 10:00")])
+    store_deduplicated_fact(warehouse, raw, zones)
+    other_day = warehouse.trips_between(date(2026, 1, 6), date(2026, 1, 6)).inputFiles()
     for number in order:
-        merge_deliveries(fact, delivery_frame(spark, batches[number]), zones)
-    assert tuples(fact.read().select("merge_action", "delivery_id", "passenger_count")) == [
+        merge_deliveries(warehouse, delivery_frame(spark, batches[number]), zones)
+    merged = read_with_merge_actions(warehouse)
+    assert tuples(merged.select("merge_action", "delivery_id", "passenger_count")) == [
         ("inserted", 2, 4),
         ("replaced", 3, None),
         ("untouched", None, 1),
     ]
-    assert fact.read(["2026-02-01"]).inputFiles() == february
+    assert len(other_day) == 1 and set(other_day) < set(warehouse.fact.read().inputFiles())
+
+
+def test_a_retired_total_comes_back_only_with_a_newer_delivery(spark, warehouse, zones):
+    def totals_after(*deliveries):
+        records = [delivery(n, f"2026-03-0{n} 00:00", trip(total_amount=x)) for n, x in deliveries]
+        merge_deliveries(warehouse, delivery_frame(spark, records), zones)
+        return sorted(column(warehouse.fact.read(), "total_amount"))
+
+    def settled():
+        retired = settle_rides(warehouse)
+        return tuples(retired.select("total_amount", "kept_total", "kept_delivery_id"))
+
+    undelivered = [trip(vendorid=None, total_amount=total) for total in (30.0, 40.0)]
+    refresh_fact(warehouse, raw_frame(spark, [trip(), *undelivered]), zones)
+    assert totals_after((1, 20.0), (2, 0.0), (3, -12.5)) == [0, 12.5, 20, 30, 40]
+    assert settled() == [(12.5, 0, 2), (20, 0, 2), (30, 40, None)]
+    assert totals_after((1, 20.0)) == [0, 40]
+    assert totals_after((4, 20.0)) == [0, 20, 40]
+    assert settled() == [(0, 20, 4), (12.5, 20, 4), (30, 40, None)]
+    assert sorted(column(warehouse.fact.read(), "total_amount")) == [20, 40]
 
 
 def test_a_backfill_reports_layouts_and_leaves_unknown_fees_null(spark, warehouse, zones):
@@ -81,6 +108,10 @@ def test_a_backfill_reports_layouts_and_leaves_unknown_fees_null(spark, warehous
     assert column(backfill(warehouse, {"old": old}, zones), "airport_fee_amount") == [None]
     assert tuples(warehouse.table(LAYOUT_REPORT).read()) == [("old", "airport_fee", "note")]
 
+    spelt = raw_frame(spark, [trip()]).toDF(*MIXED_CASE_COLUMNS, "file_month")
+    backfill(warehouse, {"new": spelt}, zones, MIXED_CASE_COLUMNS)
+    assert warehouse.table(LAYOUT_REPORT).read().isEmpty()
+
 
 def test_a_new_zone_edition_reaches_the_fact(spark, warehouse, zones):
     records = [trip(), trip("2026-02-01 10:00", pulocationid=9), trip("2026-02-01", dolocationid=4)]

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.operators.merging import insert_new, upsert, upsert_latest
 from flagfall.sources.literal import literal_frame
-from flagfall.sources.stored import by_month_of
-from flagfall.sources.views import publish_in_catalog
+from flagfall.sources.stored import by_day_of, by_month_of
 from tests.rows import tuples
 
 JANUARY, FEBRUARY, MARCH = (date(2026, month, 9) for month in (1, 2, 3))
@@ -106,12 +105,27 @@ def test_inserting_adds_only_new_keys_and_rewrites_nothing(table, frame):
     assert table.superseded_folders() == []
 
 
-def test_a_catalog_view_shows_the_version_that_was_last_published(spark, table, frame):
+def test_a_catalog_view_follows_every_write(spark, warehouse, table, frame):
     other_session = spark.newSession()
+    warehouse.table("days").publish_as("default.days")
     table.append(frame([(JANUARY, 1)]))
-    publish_in_catalog(table, "default.days")
-    table.replace(frame([]))
     assert tuples(other_session.table("days")) == [(JANUARY, 1), *START]
-    publish_in_catalog(table, "default.days")
+    table.replace(frame([]).withColumn("_note", F.lit("hidden")))
     assert other_session.table("days").dtypes == frame([]).dtypes
     assert other_session.table("days").isEmpty()
+
+
+def test_a_merge_splits_a_month_once_and_then_costs_a_day(warehouse, frame, many_partitions):
+    table, days = warehouse.table("days", by_day_of("day")), [date(2026, 1, n) for n in (8, 9, 10)]
+    rows = [(day, value) for day in (*days, FEBRUARY, None) for value in range(9)]
+    table.replace(frame(rows).repartition(4))
+    upsert(table, frame([(JANUARY, 9), (None, 0)]), ["day", "value"])
+    before = set(table.read().inputFiles())
+    upsert(table, frame([(JANUARY, 10)]), ["day", "value"])
+
+    assert table.read().count() == len(rows) + 2
+    (new_file,) = set(table.read().inputFiles()) - before
+    assert table.read(table.partitions_between(JANUARY, JANUARY)).inputFiles() == [new_file]
+    assert table.partitions_between(days[2], FEBRUARY) == ["2026-01-10", "month=2026-02-01"]
+    table.compact()
+    assert table.read(table.partitions_of(frame([(FEBRUARY, 0)]))).count() == 9

@@ -50,7 +50,7 @@ def test_each_file_reaches_the_fact_once(spark, warehouse, zones, trip_files):
     trip_files.add(trip("2020-01-01 10:00"))
     feed = trip_feed(spark, trip_files.pattern, files_per_batch=1)
     run_with_crash(lambda: records.ingest_fact(feed, zones, warehouse), warehouse)
-    assert records.read_streamed_fact(warehouse).count() == 3
+    assert warehouse.fact.read().count() == 3
 
 
 def test_a_trip_is_stored_once_whichever_feed_repeats_it(
@@ -122,11 +122,13 @@ def test_a_warning_clears_once_the_share_is_no_longer_exceeded(spark, warehouse,
 
 
 def test_state_is_not_spread_over_a_batch_sessions_many_partitions(
-    spark, configure, warehouse, trip_files
+    spark, configure, warehouse, trip_files, monkeypatch
 ):
     configure("spark.sql.shuffle.partitions", "2000")
     trip_files.add(trip())
-    job = totals.track_busy_spells(trip_feed(spark, trip_files.pattern), warehouse)
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.conf, "set", lambda *_: pytest.fail("the shared session was changed"))
+        job = totals.track_busy_spells(trip_feed(spark, trip_files.pattern), warehouse)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
     job.awaitTermination()
     assert job.lastProgress.stateOperators[0].numShufflePartitions == 8
