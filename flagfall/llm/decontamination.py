@@ -9,18 +9,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.arrays import list_array, offsets_of, owners, runs, struct_array, unpack_lists
 from flagfall.llm.rows import column, unpack, utf8, with_totals_ahead
-from flagfall.llm.spans import SPANS, span_lists, without_spans
+from flagfall.llm.spans import SPANS, span_lists
 from flagfall.llm.suffix_automaton import ItemAutomaton
 from flagfall.llm.tasks import column_function
 from flagfall.llm.texts import AT_PUNCTUATION, Texts, Words, text_slices
 from flagfall.sources.scratch import spool
 
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -80,15 +81,11 @@ def decontaminate(
     rows, those with null texts included, stay as they are.
     """
     scanned = _scan(docs, benchmark, rule, text_column).where(~_is_contaminated(rule))
-    span_words = F.col("found.span_words")
-    long_spans = F.filter("found.spans", lambda _, i: span_words[i] >= rule.window_words)
-    row = F.col("row")
-    rest = without_spans(docs.sparkSession, row[text_column], long_spans).cast("string")
-    results = {text_column: F.col("rest")}
+    row, rest = F.col("row"), F.col("found.rest").cast("string")
+    results = {text_column: F.coalesce(rest, row[text_column])}
     if length_column:
-        new_length = F.when(F.size(long_spans) > 0, F.length("rest"))
-        results[length_column] = new_length.otherwise(row[length_column])
-    return unpack(scanned.withColumn("rest", rest), results).select(*map(column, docs.columns))
+        results[length_column] = F.coalesce(F.length(rest), row[length_column])
+    return unpack(scanned, results).select(*map(column, docs.columns))
 
 
 def _is_contaminated(rule: ContaminationRule) -> Column:
@@ -141,7 +138,7 @@ def _searcher(docs: DataFrame, items: pa.Table, window_words: int):
             yield _search(*shared.value, texts, span_first[rows], span_words[rows])
 
     found = (
-        "struct<n_words: bigint, n_hit: bigint, item_ids: array<string>,"
+        "struct<n_words: bigint, n_hit: bigint, item_ids: array<string>, rest: binary,"
         f" spans: {SPANS}, span_first: array<bigint>, span_words: array<bigint>>"
     )
     return column_function(docs.sparkSession, search, found)
@@ -154,6 +151,7 @@ def _search(
     span_first: pa.ListArray,
     span_words: pa.ListArray,
 ) -> pa.StructArray:
+    """`rest` is the text without its hit runs of a full window, or null if it has none."""
     words = Words(texts, AT_PUNCTUATION)
     text_of, first_words = owners(words.per_text), offsets_of(words.per_text)
     last, widths, windows = automaton.occurrences(words)
@@ -170,6 +168,10 @@ def _search(
     byte_ends = words.starts[final] + words.lengths[final]
     n_spans = np.bincount(text_of[first], minlength=len(texts))
 
+    is_long = length >= automaton.window
+    rest = texts.without(words.starts[first[is_long]], byte_ends[is_long]).to_arrow()
+    is_cut = np.bincount(text_of[first[is_long]], minlength=len(texts)) > 0
+
     holder, windows = np.divmod(np.unique(text_of[last] << 32 | windows), 1 << 32)
     items, n_items = automaton.items_of(windows)
     holder, items = np.divmod(np.unique(np.repeat(holder, n_items) << 32 | items), 1 << 32)
@@ -177,6 +179,7 @@ def _search(
         n_words=words.per_text,
         n_hit=np.bincount(text_of[is_hit], minlength=len(texts)),
         item_ids=list_array(item_ids.take(items), np.bincount(holder, minlength=len(texts))),
+        rest=pc.if_else(is_cut, rest, None),
         spans=span_lists(words.starts[first] - text_start, byte_ends - text_start, n_spans),
         span_first=list_array(first - first_words[text_of[first]], n_spans),
         span_words=list_array(length, n_spans),

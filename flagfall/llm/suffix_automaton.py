@@ -21,7 +21,7 @@ class ItemAutomaton:
 
     def __init__(self, items: Words, window: int):
         encoded = items.to_arrow().dictionary_encode()
-        self._window, self._vocabulary = window, encoded.dictionary
+        self.window, self._vocabulary = window, encoded.dictionary
         tokens = encoded.indices.to_numpy()
         widths = np.minimum(items.per_text, window)
         self._shortest = int(widths[widths > 0].min(initial=window))
@@ -51,7 +51,7 @@ class ItemAutomaton:
         window, found = self._window_above[states[last]], [np.empty((3, 0), np.int64)]
         while len(last):
             last, window = last[window != _ROOT], window[window != _ROOT]
-            width = np.minimum(self._lengths[window], self._window)
+            width = np.minimum(self._lengths[window], self.window)
             found.append(np.array([last, width, window])[:, width <= matched[last]])
             window = self._window_above[self._links[window]]
         return tuple(np.hstack(found))
@@ -77,7 +77,7 @@ class ItemAutomaton:
         end = np.minimum(first + _LANE_WORDS, (starts + lengths)[run])
 
         states, matched = np.zeros((2, len(tokens)), np.int64)
-        at = np.maximum(first - self._window + 1, starts[run])
+        at = np.maximum(first - self.window + 1, starts[run])
         state, length = np.zeros((2, len(at)), np.int64)
         while len(at):
             self._read(state, length, tokens[at])
