@@ -1,17 +1,17 @@
 """Connected components without listing pairs: within groups, and then across them."""
 
 from collections.abc import Callable, Iterator
-from itertools import count
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.arrays import runs, unpack_lists
+from flagfall.llm.arrays import runs, scramble, unpack_lists
+from flagfall.llm.rows import lookup_table
 from flagfall.llm.tasks import Batches, map_batches
-from flagfall.operators.joins import broadcast_if_small
-from flagfall.sources.scratch import cut_lineage, spool
+from flagfall.sources.scratch import spool
 
 # Says which of some members are linked to one member.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
@@ -19,7 +19,10 @@ LinkTest = Callable[[int, np.ndarray], np.ndarray]
 # Prepares that test from the members' payloads, given as flat values and offsets.
 Linker = Callable[[np.ndarray, np.ndarray], LinkTest]
 
+LINKS_PER_TASK = 500_000
+
 _PIVOTS = 8
+_MEMBER = ["group", "node"]
 
 
 def link_within_groups(members: DataFrame, linker: Linker, block_weight: int) -> DataFrame:
@@ -34,46 +37,44 @@ def link_within_groups(members: DataFrame, linker: Linker, block_weight: int) ->
     size = F.count("*")
     n_blocks = F.least(F.ceil(F.sum("weight") / block_weight), F.ceil(size / _PIVOTS))
     large = members.groupBy("group").agg(n_blocks.alias("n_blocks"), size.alias("size"))
-    large = cut_lineage(large.where("n_blocks > 1"))
-    if large.isEmpty():
-        return _link_tiles(members, F.array(F.lit(0)), linker).drop("group")
+    large = lookup_table(large.where("n_blocks > 1"))
+    members = members.join(large, "group", "left").fillna({"n_blocks": 1})
 
-    members = members.join(broadcast_if_small(large), "group", "left").fillna({"n_blocks": 1})
     is_pivot = _dealt("pivot", F.col("size")) < _PIVOTS
     every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     own_block = _dealt("block", F.col("n_blocks"))
     tiles = F.when(is_pivot, every_block).otherwise(F.array(own_block))
-    links = spool(_link_tiles(members, tiles, linker))
-
-    crowd = _with_strays(members.where("n_blocks > 1"), links)
+    roots = spool(_link_tiles(members, tiles, linker))
+    links = roots.select("node", "root")
+
+    at_home = roots.join(large, "group").where(F.col("tile") == own_block)
+    divided = lookup_table(_divided_groups(at_home))
+    if divided.isEmpty():
+        return links
+    crowd = members.join(divided, "group").join(at_home.select("group", "node", "root"), _MEMBER)
     n_stray_blocks = F.col("n_stray_blocks")
-    first_tile = own_block * n_stray_blocks
-    as_member = F.sequence(first_tile, first_tile + n_stray_blocks - 1)
+    as_member = F.sequence(own_block * n_stray_blocks, (own_block + 1) * n_stray_blocks - 1)
     own_stray_block = _dealt("stray", n_stray_blocks)
     as_stray = F.transform(every_block, lambda block: block * n_stray_blocks + own_stray_block)
-    tiles = F.when(F.col("is_stray"), F.array_union(as_member, as_stray)).otherwise(as_member)
-    return links.union(_link_tiles(crowd, tiles, linker)).drop("group")
+    is_stray = F.col("root") != F.col("leader")
+    tiles = F.when(is_stray, F.array_union(as_member, as_stray)).otherwise(as_member)
+    return links.union(_link_tiles(crowd, tiles, linker).select("node", "root"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """`node` and `component`, one of its nodes, for each node of a two-column frame of links.
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """`node` and `component`, one of its nodes, for each linked node of a two-column frame.
 
-    In each round every node merges into its least neighbour. Going by number collapses a star at
-    once; every third round goes by a hash instead, which shrinks long paths by a constant factor.
+    Each task contracts its share of the links to stars. A node that ends in several stars links
+    their roots, and the next round works on those links alone. Roots are drawn by a hash, so even a
+    long path shrinks by a constant factor in every round.
     """
-    edges, merges = links.toDF("node", "other"), []
-    for round_number in count(1):
-        edges = spool(edges.where("node != other").distinct())
-        if merges and edges.isEmpty():
-            break
-        node, other = F.col("node"), F.col("other")
-        ends = edges.select(F.explode(F.array(node, other)).alias("end"), node, other)
-        near = ends.select(F.col("end").alias("node"), F.explode(F.array(node, other)).alias("to"))
-        priority = F.col("to") if round_number % 3 else F.xxhash64("to", F.lit(round_number))
-        merge = spool(near.groupBy("node").agg(F.min_by("to", priority).alias("component")))
-        merges.append(merge)
-        for _ in range(2):
-            edges = edges.join(merge, "node").select("other", "component").toDF("node", "other")
+    links, merges = spool(links.toDF("node", "other").where("node != other")), []
+    while (n_links := links.count()) or not merges:
+        shares = links.repartition(n_links // links_per_task + 1)
+        stars = spool(map_batches(shares, partial(_stars, len(merges)), "node bigint, root bigint"))
+        merges.append(stars.groupBy("node").agg(F.min("root").alias("component")))
+        rivals = stars.join(merges[-1], "node").where("root != component")
+        links = spool(rivals.select("root", "component").toDF("node", "other"))
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -101,20 +102,35 @@ def _dealt(purpose: str, n_parts: Column) -> Column:
     return F.pmod(F.xxhash64("node", F.lit(purpose)), n_parts)
 
 
-def _with_strays(crowd: DataFrame, links: DataFrame) -> DataFrame:
-    """Flag the members outside their group's largest component; drop groups that have none."""
-    followers = links.groupBy("group", "root").count()
-    leaders = followers.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-    settled = links.join(leaders, ["group", "root"]).select("group", "node").union(leaders)
-    keys = ["group", "node"]
-    strays = spool(crowd.select(*keys, "n_blocks", "size").join(settled, keys, "left_anti"))
-    n_stray_blocks = F.ceil(F.sum("n_blocks") / F.max("size")).alias("n_stray_blocks")
-    flags = strays.select(*keys, F.lit(True).alias("is_stray"))
-    return crowd.join(strays.groupBy("group").agg(n_stray_blocks), "group").join(flags, keys, "left")
+def _divided_groups(roots: DataFrame) -> DataFrame:
+    """The groups with several roots: the most common one, and the blocks that the others fill."""
+    followers = roots.groupBy("group", "n_blocks", "root").count()
+    stray_share = 1 - F.max("count") / F.sum("count")
+    groups = followers.groupBy("group").agg(
+        F.max(F.struct("count", "root"))["root"].alias("leader"),
+        F.ceil(stray_share * F.max("n_blocks")).alias("n_stray_blocks"),
+    )
+    return groups.where("n_stray_blocks > 0")
+
+
+def _stars(seed: int, batches: Batches) -> Batches:
+    """Each node of a task's links with the root of its component among them."""
+    if not (ends := [np.array(batch.columns) for batch in batches]):
+        return
+    nodes, numbers = np.unique(np.hstack(ends), return_inverse=True)
+    order = np.argsort(scramble(nodes.view(np.uint64) + np.uint64(seed << 32)))
+    nodes, numbers, parents = nodes[order], np.argsort(order)[numbers], np.arange(len(nodes))
+    while numbers.size:
+        np.minimum.at(parents, numbers.max(axis=0), numbers.min(axis=0))
+        while (parents != parents[parents]).any():
+            parents = parents[parents]
+        numbers = parents[numbers]
+        numbers = numbers[:, numbers[0] != numbers[1]]
+    yield pa.record_batch({"node": nodes, "root": nodes[parents]})
 
 
 def _link_tiles(members: DataFrame, tiles: Column, linker: Linker) -> DataFrame:
-    """Send each member to its tiles, and link it to the least node that it reaches in each."""
+    """Send each member to its tiles, and find the least node that it reaches in each."""
 
     def link(batches: Batches) -> Batches:
         for batch in _whole_tiles(batches):
@@ -125,11 +141,11 @@ def _link_tiles(members: DataFrame, tiles: Column, linker: Linker) -> DataFrame:
                 bounds = offsets[start : start + size + 1]
                 is_linked = linker(values[bounds[0] : bounds[-1]], bounds - bounds[0])
                 root[start : start + size] = node[start + first_reachable(size, is_linked)]
-            yield pa.record_batch({"group": group, "node": node, "root": root}).filter(root != node)
+            yield pa.record_batch({"group": group, "tile": tile, "node": node, "root": root})
 
     dealt = members.select("group", F.explode(tiles).alias("tile"), "node", "payload")
     ordered = dealt.repartition("group", "tile").sortWithinPartitions("group", "tile", "node")
-    return map_batches(ordered, link, "group bigint, node bigint, root bigint")
+    return map_batches(ordered, link, "group bigint, tile bigint, node bigint, root bigint")
 
 
 def _whole_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:

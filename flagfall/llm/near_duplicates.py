@@ -24,6 +24,7 @@ from flagfall.llm.minhash import Banding, ShingleSets, most_differing_bits, odd_
 from flagfall.llm.rows import document_key, lookup_table, unpack, utf8
 from flagfall.llm.tasks import column_function
 from flagfall.llm.texts import text_slices
+from flagfall.operators.joins import broadcast_if_small
 from flagfall.sources.scratch import spool
 
 _SIGNATURE = (
@@ -91,10 +92,10 @@ def drop_near_duplicates(
     surplus = spool(grouped.where("doc != keeper OR count > 1"))
 
     rows = docs.select(F.struct("*").alias("row"), document_key(id_column, text_column).alias("doc"))
-    kept = rows.join(lookup_table(surplus.select("doc")), "doc", "left_anti")
+    kept = rows.join(broadcast_if_small(surplus.select("doc")), "doc", "left_anti")
     repeated_keepers = surplus.where("doc = keeper").select("doc")
     if not repeated_keepers.isEmpty():
-        repeated = rows.join(lookup_table(repeated_keepers), "doc", "left_semi")
+        repeated = rows.join(broadcast_if_small(repeated_keepers), "doc", "left_semi")
         kept = kept.union(repeated.dropDuplicates(["doc"]))
     return unpack(kept)
 
@@ -178,6 +179,8 @@ def _exact_links(texts: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = column_function(texts.sparkSession, shingle, "array<bigint>")
     least_weight = similarity.block_shingles // similarity.block_documents
     members = texts.select("group", "node", shingles("text").alias("payload"))
+    # Every copy of a repeated row has matched its node.
+    members = members.dropDuplicates(["node"])
     members = members.withColumn("weight", F.greatest(F.size("payload"), F.lit(least_weight)))
     threshold = Fraction(similarity.threshold).limit_denominator(10**6)
     return link_within_groups(members, partial(_jaccard_test, threshold), similarity.block_shingles)

@@ -94,5 +94,5 @@ def test_an_empty_table(spark):
 
 def test_a_long_path_is_one_component(spark):
     links = frame(spark, [*((i, i + 1) for i in range(60)), (70, 71)], "a bigint, b bigint")
-    sizes = connected_components(links).groupBy("component").count()
+    sizes = connected_components(links, links_per_task=8).groupBy("component").count()
     assert sorted(row["count"] for row in sizes.collect()) == [2, 61]
