@@ -54,6 +54,11 @@ def column_function(
     return F.arrow_udf(evaluate, data_type).asNondeterministic()
 
 
+def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition small rows that each stand for much work, which Spark would merge by their size."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def keyed_pieces(batches: Batches, *keys: str) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Cut batches that are sorted by the keys into pieces of one key each."""
     for batch in batches:

@@ -19,7 +19,7 @@ from flagfall.llm import warc_records
 from flagfall.llm.capture_index import search_index, write_index
 from flagfall.llm.gzip_members import MemberReader, MemberWriter
 from flagfall.llm.rows import lookup_table, utf8
-from flagfall.llm.tasks import Batches, map_batches
+from flagfall.llm.tasks import Batches, map_batches, spread
 from flagfall.llm.texts import text_slices
 from flagfall.llm.urls import url_key
 from flagfall.llm.warc_records import RESPONSE, Record
@@ -77,7 +77,7 @@ class Archive:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
         places = captures.select("url", "file", "offset", "length")
-        places = places.repartition("file", F.floor(F.col("offset") / _READ_SPAN_BYTES))
+        places = spread(places, "file", F.floor(F.col("offset") / _READ_SPAN_BYTES))
         return map_batches(places.sortWithinPartitions("file", "offset"), read, _RECORDS)
 
     @property
