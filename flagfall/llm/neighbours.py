@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flagfall.llm.arrays import list_array, offsets_of, ranges, runs
 from flagfall.llm.multi_index import Codebooks, distances
 from flagfall.llm.rows import column
-from flagfall.llm.tasks import Batches, keyed_pieces, map_batches
+from flagfall.llm.tasks import Batches, keyed_pieces, map_batches, spread
 from flagfall.sources.scratch import spool
 
 # The most vector components in a shard, which a task holds in memory.
@@ -131,7 +131,7 @@ class VectorIndex:
             return (probes_of(batch[i : i + 1]) for batch in batches for i in range(len(batch)))
 
         schema = "id bigint, vector array<double>, hash bigint, shard bigint, cells array<bigint>"
-        return map_batches(queries, route, schema)
+        return map_batches(spread(queries, "id", "hash"), route, schema)
 
 
 def build_index(
