@@ -6,6 +6,7 @@ Folders are paths or URIs of any file system that PyArrow can open.
 import uuid
 import zlib
 from contextlib import AbstractContextManager
+from urllib.parse import quote, urlsplit
 
 from pyarrow import fs
 
@@ -20,7 +21,7 @@ class MemberWriter(AbstractContextManager):
     """
 
     def __init__(self, folder: str, suffix: str, file_bytes: int = 10**9, level: int = 3):
-        self._store, self._folder = fs.FileSystem.from_uri(folder)
+        self._store, self._folder = _open_store(folder)
         self._suffix, self._file_bytes, self._level = suffix, file_bytes, level
         self._name, self._file, self._size = None, None, 0
 
@@ -50,7 +51,7 @@ class MemberReader(AbstractContextManager):
     """Reads single members, and keeps the last file open."""
 
     def __init__(self, folder: str):
-        self._store, self._folder = fs.FileSystem.from_uri(folder)
+        self._store, self._folder = _open_store(folder)
         self._name, self._file = None, None
 
     def read(self, name: str, offset: int, length: int) -> bytes:
@@ -63,3 +64,8 @@ class MemberReader(AbstractContextManager):
     def __exit__(self, *_):
         if self._file is not None:
             self._file.close()
+
+
+def _open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """Spark leaves spaces and the like unescaped in a URI, which PyArrow would refuse."""
+    return fs.FileSystem.from_uri(quote(folder, safe=":/@") if urlsplit(folder).scheme else folder)

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,14 +39,15 @@ _OUTPUT_BYTES = 2**22
 
 @dataclass(frozen=True)
 class Archive:
-    """An archive at an absolute path or URI that both Spark and PyArrow can open."""
+    """An archive on a file system that both Spark and PyArrow can open."""
 
     folder: str
 
     def find(self, urls: DataFrame) -> DataFrame:
         """Each capture whose URL has the same `url_key` as a `url`, once, with its place."""
         key = url_key(F.col("url"))
-        return search_index(urls.select(key.alias("low"), key.alias("high")), self._index)
+        key_ranges = urls.select(key.alias("low"), key.alias("high"))
+        return search_index(key_ranges, self.part(urls.sparkSession, "index"))
 
     def find_domains(self, domains: DataFrame) -> DataFrame:
         """The captures of each `domain` and its subdomains; twice if two domains cover them."""
@@ -54,7 +55,7 @@ class Archive:
         prefixes = F.array(F.concat(host, F.lit(")")), F.concat(host, F.lit(",")))
         lows = domains.where("domain IS NOT NULL").select(F.explode(prefixes).alias("low"))
         high = F.concat("low", F.lit(chr(sys.maxunicode)))
-        return search_index(lows.withColumn("high", high), self._index)
+        return search_index(lows.withColumn("high", high), self.part(domains.sparkSession, "index"))
 
     def read(self, captures: DataFrame) -> DataFrame:
         """The record of each capture, by a range read. A damaged record fails the job.
@@ -62,7 +63,8 @@ class Archive:
         `payload_bytes` and `payload_digest` describe the full payload. A revisit has no `payload`,
         and names its response by `refers_to` and `refers_to_url`.
         """
-        folder, schema = self._records, to_arrow_schema(StructType.fromDDL(_RECORDS))
+        folder = self.part(captures.sparkSession, "records")
+        schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
         def read(batches: Batches) -> Batches:
             rows, n_bytes = [], 0
@@ -80,13 +82,9 @@ class Archive:
         places = spread(places, "file", F.floor(F.col("offset") / _READ_SPAN_BYTES))
         return map_batches(places.sortWithinPartitions("file", "offset"), read, _RECORDS)
 
-    @property
-    def _records(self) -> str:
-        return f"{self.folder}/records"
-
-    @property
-    def _index(self) -> str:
-        return f"{self.folder}/index"
+    def part(self, spark: SparkSession, name: str) -> str:
+        """A subfolder's full URI. Tasks would take a bare path for one of their own machine."""
+        return FileSystem(spark).absolute(f"{self.folder}/{name}")
 
 
 def write_archive(
@@ -104,8 +102,10 @@ def write_archive(
     Other columns are ignored. Pages are written by the tasks that scan them; only digests are
     grouped.
     """
-    if FileSystem(pages.sparkSession).glob(f"{folder}/*"):
+    spark, archive = pages.sparkSession, Archive(folder)
+    if FileSystem(spark).glob(f"{folder}/*"):
         raise FileExistsError(folder)
+    records, index = archive.part(spark, "records"), archive.part(spark, "index")
     date = (captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     schema = to_arrow_schema(StructType.fromDDL(_CAPTURES))
 
@@ -115,15 +115,15 @@ def write_archive(
         return page["page_id"], page["url"], *place
 
     def write(batches: Batches) -> Batches:
-        with MemberWriter(f"{folder}/records", ".warc.gz") as writer:
+        with MemberWriter(records, ".warc.gz") as writer:
             for batch in batches:
                 for rows, _ in text_slices(batch["payload"], _OUTPUT_BYTES):
                     captures = [write_page(writer, page) for page in batch[rows].to_pylist()]
                     yield pa.record_batch(list(zip(*captures)), schema=schema)
 
     captures = spool(map_batches(_with_originals(pages, min_revisit_bytes), write, _CAPTURES))
-    write_index(captures.withColumn("key", url_key(F.col("url"))), f"{folder}/index", **index_options)
-    return Archive(folder)
+    write_index(captures.withColumn("key", url_key(F.col("url"))), index, **index_options)
+    return archive
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:

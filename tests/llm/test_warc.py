@@ -60,7 +60,8 @@ def test_files_are_plain_sequences_of_records(archive):
 
 def test_a_domain_is_one_range_of_keys(spark, archive, monkeypatch):
     monkeypatch.setattr(capture_index, "PAGES_AT_ONCE", 4)
-    found = archive.find_domains(frame(spark, zip(["Example.org", "no.net", None]), "domain string"))
+    domains = frame(spark, zip(["Example.org", "no.net", None]), "domain string")
+    found = archive.find_domains(domains)
     assert sorted(row.page_id for row in found.collect()) == [*range(100), 203]
 
 
@@ -68,7 +69,8 @@ def test_a_lookup_reads_one_block(spark, archive):
     key, reads = "org,example,s3)/52", []
     directory = spark.read.parquet(f"{archive.folder}/index/directory")
     (page,) = directory.where(f"'{key}' BETWEEN first_key AND last_key").toArrow().to_pylist()
-    work = pa.record_batch({"blocks": [page["blocks"], None], "low": [None, key], "high": [None, key]})
+    bounds = {"low": [None, key], "high": [None, key]}
+    work = pa.record_batch({"blocks": [page["blocks"], None], **bounds})
 
     class CountingReader(MemberReader):
         def read(self, *place):
@@ -91,11 +93,12 @@ def test_url_keys(spark):
 
 
 def test_members_roll_over_to_new_files(tmp_path):
-    with MemberWriter(str(tmp_path), ".gz", file_bytes=50) as writer:
+    folder = tmp_path / "with a space"
+    with MemberWriter(str(folder), ".gz", file_bytes=50) as writer:
         places = [writer.append(b"%d" % i) for i in range(9)]
-    with MemberReader(f"file:{tmp_path}") as reader:
+    with MemberReader(f"file:{folder}") as reader:
         assert [reader.read(*place) for place in places] == [b"%d" % i for i in range(9)]
-    assert len(list(tmp_path.iterdir())) == 3
+    assert len(list(folder.iterdir())) == 3
 
 
 def test_a_record_that_is_cut_short_is_refused():
