@@ -115,7 +115,7 @@ def _matching_lines(batches: Batches, reader: MemberReader) -> Iterator[tuple[st
     for row in (row for batch in batches for row in batch.to_pylist()):
         if row["blocks"]:
             blocks = row["blocks"]
-            first_keys, last_keys = ([b[name] for b in blocks] for name in ("first_key", "last_key"))
+            first_keys, last_keys = zip(*((b["first_key"], b["last_key"]) for b in blocks))
             continue
         for block in blocks[_overlap(first_keys, last_keys, row["low"], row["high"])]:
             keys, fields = read_block(block["file"], block["offset"], block["length"])

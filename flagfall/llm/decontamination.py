@@ -115,7 +115,7 @@ def _scan(
 
 
 def _volumes(benchmark: DataFrame, volume_bytes: int) -> Iterator[pa.Table]:
-    items = benchmark.select(F.col("item_id").cast("string").alias("id"), utf8("text").alias("text"))
+    items = benchmark.select(F.col("item_id").cast("string"), utf8("text")).toDF("id", "text")
     size = F.length("text") + F.zeroifnull(F.octet_length("id")) + 1
     if (items.agg(F.sum(size)).first()[0] or 0) <= volume_bytes:
         yield items.toArrow()

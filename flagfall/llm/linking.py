@@ -84,7 +84,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 
 def first_reachable(n_members: int, is_linked: LinkTest) -> np.ndarray:
-    """For each member, the first one of its component. A member once reached is not sought again."""
+    """For each member, the first one of its component. Each is sought only until it is reached."""
     roots = np.arange(n_members)
     unseen = roots.copy()
     while len(unseen) > 1:

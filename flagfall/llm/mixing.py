@@ -56,7 +56,7 @@ class Mix:
     queue: DataFrame
 
     def documents(self, numbered: bool = True) -> DataFrame:
-        """The taken documents, once per use; if numbered, with `epoch` and `position` in the mix."""
+        """The taken documents, once per use; if numbered, with `epoch` and `position`."""
         numbers = ["epoch", "position"] if numbered else []
         return attach_rows(self.queue.select("key", *numbers), self.docs, numbers)
 

@@ -91,7 +91,7 @@ def drop_near_duplicates(
     grouped = signatures.join(classes, ["high", "low"]).groupBy("doc", "keeper").count()
     surplus = spool(grouped.where("doc != keeper OR count > 1"))
 
-    rows = docs.select(F.struct("*").alias("row"), document_key(id_column, text_column).alias("doc"))
+    rows = docs.select(F.struct("*"), document_key(id_column, text_column)).toDF("row", "doc")
     kept = rows.join(broadcast_if_small(surplus.select("doc")), "doc", "left_anti")
     repeated_keepers = surplus.where("doc = keeper").select("doc")
     if not repeated_keepers.isEmpty():

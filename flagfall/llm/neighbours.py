@@ -78,6 +78,7 @@ class VectorIndex:
                 if cell in cells:
                     needed += [n_ahead + 1] * cells.count(cell)
                     cells = [other for other in cells if other != cell]
+        # The rows of a query's own id take up places among its candidates.
         most_per_id = self.entries.groupBy("id").count().agg(F.max("count")).first()[0] or 0
         return max(int(np.quantile(needed, recall, method="higher")), k + most_per_id)
 
@@ -122,7 +123,8 @@ class VectorIndex:
         shared, dimension = queries.sparkSession.sparkContext.broadcast(self.layout), self.dimension
 
         def probes_of(query: pa.RecordBatch) -> pa.RecordBatch:
-            shards, cells = shared.value.visits(_matrix(query["vector"], dimension)[0], n_candidates)
+            (vector,) = _matrix(query["vector"], dimension)
+            shards, cells = shared.value.visits(vector, n_candidates)
             starts, n_cells = runs(shards)
             probes = query.take(np.zeros_like(starts)).append_column("shard", shards[starts])
             return probes.append_column("cells", list_array(cells, n_cells))
@@ -165,7 +167,8 @@ def build_index(
 
     entries = map_batches(rows, quantise, "id bigint, vector array<double>, cell bigint")
     entries = spool(entries.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())))
-    counted, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(codebooks.n_cells, np.int64)
+    counted = entries.groupBy("cell").count().toArrow()
+    sizes = np.zeros(codebooks.n_cells, np.int64)
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
     shard_rows = min(SHARD_VALUES // dimension, n_rows // spark.sparkContext.defaultParallelism) + 1
     layout = Layout(codebooks, offsets_of(sizes), shard_rows)

@@ -79,7 +79,7 @@ def remove_repeats(
 
 
 def _shared_stretches(texts: DataFrame, window: int, n_grams: int) -> DataFrame:
-    """The stretches that share a bucket or are periodic. The texts are cut twice, not stored cut."""
+    """The stretches that share a bucket or are periodic. Only those are ever stored."""
 
     def list_buckets(values):
         for _, some_texts in text_slices(values):

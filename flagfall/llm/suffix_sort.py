@@ -60,7 +60,7 @@ class SuffixSorter:
                 yield self._sort_bucket(bucket)
 
     def _rank_sample(self, n_periods: int) -> np.ndarray:
-        """Ranks by the first `n_periods` periods. The sample repeats each period, so they double."""
+        """Ranks by so many periods, by prefix doubling: a period on is in the sample again."""
         cover = COVERS[self._period]
         sample = (np.arange(0, len(self._text), self._period)[:, None] + cover).ravel()
         ranks, ranked = _dense_ranks(self._heads[sample[sample < len(self._text)]]), 1

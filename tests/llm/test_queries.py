@@ -36,7 +36,8 @@ def test_a_query_agrees_with_its_statement(spark, larger, query):
 
 
 def test_near_duplicate_groups(spark, small):
-    expected = brute_force.near_duplicates(texts_of(read_table(spark, small, "documents")), 3, "0.85")
+    docs = texts_of(read_table(spark, small, "documents"))
+    expected = brute_force.near_duplicates(docs, 3, "0.85")
     assert bag(queries.near_duplicate_groups(spark, small)) == bag(expected)
 
 
@@ -79,7 +80,9 @@ def test_nearest_embeddings_reach_their_recall(spark, data_root):
     assert len(found) == len(truth) and len(truth.intersection(found)) >= 0.9 * len(truth)
 
 
-@pytest.mark.parametrize("query", [queries.source_mix, queries.document_shards, queries.token_counts])
+@pytest.mark.parametrize(
+    "query", [queries.source_mix, queries.document_shards, queries.token_counts]
+)
 def test_a_query_answers_for_every_document(spark, small, query):
     ids = read_table(spark, small, "documents").select("doc_id")
     assert bag(query(spark, small).select("doc_id")) == bag(ids)

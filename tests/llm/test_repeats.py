@@ -42,7 +42,8 @@ def test_equal_windows_get_one_minimizer(texts, shape):
     window, n_grams = shape
     cut, data = Stretches.of(Texts.of(pa.array(texts)), window, n_grams), b"".join(texts)
     minimizers, seen = {}, []
-    for first, n, minimizer, periodic in zip(cut.first, cut.n_windows, cut.minimizer, cut.is_periodic):
+    stretches = zip(cut.first, cut.n_windows, cut.minimizer, cut.is_periodic)
+    for first, n, minimizer, periodic in stretches:
         windows = [data[i : i + window] for i in range(first, first + n)]
         assert all(minimizers.setdefault(content, minimizer) == minimizer for content in windows)
         assert periodic or len(set(windows)) == n
@@ -51,7 +52,8 @@ def test_equal_windows_get_one_minimizer(texts, shape):
 
 
 def test_passages_of_200_bytes_go_and_those_of_199_stay(spark):
-    exact, short, inner, long = prose(1, 99)[:200], prose(2, 99)[:199], prose(3, 60), prose(4, 10**5)
+    exact, short = prose(1, 99)[:200], prose(2, 99)[:199]
+    inner, long = prose(3, 60), prose(4, 100_000)
     texts = [f"<{exact}>", f"({exact})", f"<{short}>", f"({short})", f"{inner}|{inner}", "y" * 201]
     texts += ["z" * 200, long, long[-300:], inner[:150], inner[150:300], f"é{exact}è", f"ũ{exact}é"]
     rows = [*enumerate(texts), *((None, text) for text in ODD_TEXTS), *[(1, prose(5, 50))] * 2]

@@ -30,7 +30,8 @@ def test_rows_pass_only_full_shards_on_their_way_clockwise(spark, many_partition
 
 
 def test_one_more_shard_moves_few_rows_and_groups_stay_together(spark):
-    rows, key = spark.range(4000), F.when(F.col("id") < 500, F.col("id") % 100).otherwise(F.col("id"))
+    rows = spark.range(4000)
+    key = F.when(F.col("id") < 500, F.col("id") % 100).otherwise(F.col("id"))
     before, after = (assign_shards(rows, key, n).orderBy("id").collect() for n in (4, 5))
     assert_even_and_gapless(before, 4)
     assert sum(a.shard != b.shard for a, b in zip(before, after)) < 0.3 * 4000

@@ -37,7 +37,8 @@ def test_ranges_are_cut_out_of_neighbouring_texts():
 
 def test_totals_ahead_carry_across_ranges(spark, many_partitions):
     rows = [(None if i < 70 else f"g{i % 3}", i) for i in range(100)]
-    totals = with_totals_ahead(frame(spark, rows, "g string, i int"), ["i"], {"t": F.col("i")}, ["g"])
+    numbers = frame(spark, rows, "g string, i int")
+    totals = with_totals_ahead(numbers, ["i"], {"t": F.col("i")}, ["g"])
     assert bag(totals) == bag((g, i, sum(j for h, j in rows[:i] if h == g)) for g, i in rows)
 
 

@@ -6,7 +6,14 @@ import pytest
 from flagfall.llm.arrays import offsets_of
 from flagfall.llm.block_max import BlockMaxIndex, SparseVectors
 from flagfall.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.corpora import ODD_TEXTS, assert_clashes_carried, frame, prose, reworded, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashes_carried,
+    frame,
+    prose,
+    reworded,
+    with_clashes,
+)
 
 LABELS = "doc_id bigint, toxic int"
 

@@ -40,7 +40,8 @@ def test_the_index_misses_no_rule(spark, many_partitions, nothing_is_small):
 def test_odd_urls(spark):
     rules = [("org/", "allow"), ("example.org/en/1", "block"), ("tie.net", "allow")]
     rules += [("tie.net", "block"), ("org/", "allow")]
-    urls = [None, None, "", "example.org/en/1", "://", "http://example.org", "x://Example.ORG/en/19"]
+    urls = [None, None, "", "example.org/en/1", "://"]
+    urls += ["http://example.org", "x://Example.ORG/en/19"]
     urls += ["http://notexample.org/en/1", "http://example.org:80/en/1", "http://a.org/EN/1\n"]
     urls += ["http://a.net/?u=http://a.org/", "http://É.tie.net", "http://a.org/" + "b/" * 100_000]
     pages = with_clashes(frame(spark, zip(urls), "url string"), "target", "rule")
