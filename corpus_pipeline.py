@@ -2,8 +2,12 @@
 
 Each stage takes all that the one before it kept, and all but the last return the columns that they
 were given. The dataset folder supplies `documents`, `labels` and `benchmark`.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATASET OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.llm.decontamination import decontaminate
@@ -11,8 +15,9 @@ from flagfall.llm.mixing import cycling_weights, plan_mix
 from flagfall.llm.near_duplicates import drop_near_duplicates
 from flagfall.llm.queries import N_SHARDS, SOURCE_WEIGHTS, TOXIC_FROM_SCORE, toxicity_model
 from flagfall.llm.rows import utf8
-from flagfall.llm.sharding import shard_documents
+from flagfall.llm.sharding import shard_documents, write_shards
 from flagfall.llm.toxicity import drop_toxic
+from flagfall.session import create_session
 from flagfall.sources.dataset import read_table
 from flagfall.sources.scratch import spool
 
@@ -62,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = spool(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a dataset folder and write its shards."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("dataset", help="a folder with one <table>.parquet per table")
+    parser.add_argument("output", help="a new folder, which gets a subfolder per shard")
+    args = parser.parse_args()
+    write_shards(run(create_session(), args.dataset), args.output)
+
+
+if __name__ == "__main__":
+    main()
