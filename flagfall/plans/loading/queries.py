@@ -85,7 +85,8 @@ def maintain_one_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     The prior download is built, and the current one is loaded but for its newest file. That is
     streamed, together with the files in the old layout.
     """
-    warehouse, database = inputs.new_warehouse(spark), inputs.new_database_prefix() + "marts"
+    warehouse = inputs.new_warehouse(spark)
+    database = inputs.new_databases(spark, "marts") + "marts"
     folder, zones, reports = new_folder(spark, "monthly-files"), inputs.zones(spark, data_dir), []
 
     def unpack(table: str, place: str, **options) -> list[str]:

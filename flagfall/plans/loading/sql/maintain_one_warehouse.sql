@@ -3,8 +3,9 @@ WITH raw_trips AS (
     UNION ALL BY NAME
     SELECT *, if(file_month = max(file_month) OVER (), 3, 2) AS step FROM yellow_trips
     UNION ALL BY NAME
-    SELECT * REPLACE (round_even(nullif(passenger_count, 'NaN'::DOUBLE), 0) AS passenger_count,
-                      nullif(ratecodeid, 'NaN'::DOUBLE) AS ratecodeid), 3 AS step
+    SELECT 3 AS step, * REPLACE (
+        if(isnan(passenger_count), NULL, round_even(passenger_count, 0)) AS passenger_count,
+        if(isnan(ratecodeid), NULL, round_even(ratecodeid, 0)) AS ratecodeid)
     FROM yellow_trips_legacy
     UNION ALL BY NAME SELECT *, 4 AS step FROM (${latest_deliveries})
 ),

@@ -45,6 +45,9 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
 
-def new_database_prefix() -> str:
-    """A beginning for the names of databases that no other query uses."""
-    return f"flagfall_{uuid.uuid4().hex[:12]}_"
+def new_databases(spark: SparkSession, *names: str) -> str:
+    """Create empty databases in the shared folder for one query, and return their names' prefix."""
+    prefix = f"flagfall_{uuid.uuid4().hex[:12]}_"
+    for name in names:
+        spark.sql(f"CREATE DATABASE {prefix}{name} LOCATION '{new_folder(spark, 'database')}'")
+    return prefix

@@ -133,7 +133,7 @@ def refresh_sample_fixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_model_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a new session sees of each model: once built, once more files land, and once rebuilt."""
-    warehouse, prefix = inputs.new_warehouse(spark), inputs.new_database_prefix()
+    warehouse, prefix = inputs.new_warehouse(spark), inputs.new_databases(spark, *LAYERS)
     source, zones = _unpack(spark, data_dir, PRIOR_TRIPS), inputs.zones(spark, data_dir)
 
     def seen_by_a_new_session(phase: str) -> list[tuple]:

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +17,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    is_local = re.fullmatch(r"local(\[.*\])?", context.master)
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="flagfall-")
+    elif folder.startswith("file:") and not is_local:
+        warnings.warn(f"{folder} must be mounted on every machine of the cluster", stacklevel=1)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -249,6 +249,7 @@ class StoredTable:
     def _write_folders(self, rows: DataFrame, folder: str, split: bool) -> None:
         value, options, name = self._partitioning.value, parquet_options(rows), _PARTITION
         if isinstance(value, str):
+            rows = rows.hint("rebalance") if split else rows
             rows.write.options(**options).parquet(f"{folder}/{name}={value}")
             return
         if self._partitioning.loads_by_month and not split:

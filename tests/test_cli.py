@@ -112,7 +112,8 @@ def test_every_command_keeps_the_same_published_fact(spark, run, tmp_path, wareh
     assert capsys.readouterr().out.count(".parquet") == 1 and published() == [1, 2, 3]
 
     old = [trip("2020-11-02 10:00", passenger_count=4.0)]
-    write_file(tmp_path / "raw/t_2020-11.parquet", old, RAW_TRIP_TYPES | LEGACY_TYPES)
+    old_layout = dict(zip(MIXED_CASE_COLUMNS[:-2], (RAW_TRIP_TYPES | LEGACY_TYPES).values()))
+    write_file(tmp_path / "raw/t_2020-11.parquet", old, old_layout)
     assert run("stream --source --zones --warehouse") == 0
     assert published() == [1, 2, 3, 4]
 
