@@ -82,6 +82,24 @@ def test_an_older_delivery_that_comes_later_changes_nothing(spark, warehouse, de
     assert tuples(stored.select("delivery_id", "passenger_count")) == [(1, None)]
 
 
+@pytest.mark.parametrize("name", [records.DISTINCT_TRIPS, records.LATEST_RECORDS])
+def test_one_delivery_touches_only_its_own_day(spark, warehouse, trip_files, delivery_files, name):
+    def files_after(*sent):
+        delivery_files.add(*(delivery(n, "2026-02-01", record) for n, record in enumerate(sent)))
+        deliveries = delivery_feed(spark, delivery_files.pattern)
+        if name == records.LATEST_RECORDS:
+            records.keep_latest_records(deliveries, warehouse).awaitTermination()
+        else:
+            feed = trip_feed(spark, trip_files.pattern)
+            records.keep_distinct_trips(feed, deliveries, warehouse).awaitTermination()
+        return set(warehouse.table(name).read().inputFiles())
+
+    (other_day,) = (file for file in files_after(trip(), trip("2026-01-06")) if "-01-06/" in file)
+    # Corrupted on purpose: a batch that read this day would fail.
+    Path(other_day.removeprefix("file://")).write_bytes(b"not Parquet")
+    assert other_day in files_after(trip(vendorid=1))
+
+
 def test_a_clock_years_ahead_does_not_make_later_records_too_late(
     spark, warehouse, zones, trip_files
 ):
