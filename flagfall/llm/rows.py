@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from flagfall.operators.joins import broadcast_if_small, join_null_safe
 from flagfall.sources.scratch import spool
 
+_HALVES = ["high", "low"]
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
@@ -30,7 +32,7 @@ def row_key(df: DataFrame) -> Column:
     for name, data_type in df.dtypes:
         is_nested = data_type.startswith(("array", "map", "struct", "variant"))
         values += [F.to_json(column(name)) if is_nested else column(name), column(name).isNull()]
-    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")))
+    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in _HALVES))
 
 
 def unpack(packed: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
@@ -51,8 +53,9 @@ def attach_rows(decisions: DataFrame, df: DataFrame, results: Sequence[str]) ->
 
     The rows are shuffled once, and repeated rows are combined before that.
     """
-    distinct = df.select(row_key(df).alias("key"), F.struct("*").alias("row"))
-    joined = decisions.join(distinct.dropDuplicates(["key"]), "key")
+    # On plain columns, unlike on a struct, the join reuses the shuffle that combined the rows.
+    keyed = df.select(row_key(df), F.struct("*")).toDF("key", "row").select("key.*", "row")
+    joined = decisions.select("key.*", *results).join(keyed.dropDuplicates(_HALVES), _HALVES)
     return unpack(joined, {name: F.col(name) for name in results})
 
 

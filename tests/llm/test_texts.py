@@ -4,8 +4,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from flagfall.llm.rows import row_key, with_totals_ahead
+from flagfall.llm.rows import attach_rows, row_key, with_totals_ahead
 from flagfall.llm.texts import AT_WHITE_SPACE, Texts, Words, text_slices
+from flagfall.sources.scratch import spool
 from tests.llm.brute_force import encoded
 from tests.llm.corpora import bag, frame
 
@@ -45,3 +46,11 @@ def test_totals_ahead_carry_across_ranges(spark, many_partitions):
 def test_a_row_key_tells_in_which_column_a_null_is(spark):
     rows = frame(spark, [("x", None), (None, "x")], "a string, b string")
     assert rows.select(row_key(rows)).distinct().count() == 2
+
+
+def test_rows_are_attached_with_one_shuffle_of_each_side(spark, nothing_is_small, capsys):
+    docs = spool(frame(spark, [(1, "a"), (1, "a"), (2, "b")]))
+    attached = attach_rows(spool(docs.select(row_key(docs).alias("key"))), docs, [])
+    attached.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert bag(attached) == bag(docs)
