@@ -117,7 +117,7 @@ def test_a_new_zone_edition_reaches_the_fact(spark, warehouse, zones):
     records = [trip(), trip("2026-02-01 10:00", pulocationid=9), trip("2026-02-01", dolocationid=4)]
     raw = raw_frame(spark, records)
     refresh_fact(warehouse, raw, warehouse.publish_dimension(zones))
-    january = warehouse.fact.read(["2026-01-01"]).inputFiles()
+    january = warehouse.trips_of_month(date(2026, 1, 1)).inputFiles()
     # A made-up edition with one deliberately broken line.
     texts = ["header", "4,Bronx,Hill,x", "9,N/A,Pier,Boro Zone", "broken", "4,Bronx,,Boro Zone"]
     lines = literal_frame(spark, enumerate(texts, 1), "line_no bigint, line_text string")
@@ -130,4 +130,4 @@ def test_a_new_zone_edition_reaches_the_fact(spark, warehouse, zones):
 
     assert tuples(warehouse.table(zone_editions.MALFORMED_LINES).read()) == [(4, "broken")]
     assert_same_rows(warehouse.fact.read(), trip_fact(raw, warehouse.dimension.read()))
-    assert warehouse.fact.read(["2026-01-01"]).inputFiles() == january
+    assert january and warehouse.trips_of_month(date(2026, 1, 1)).inputFiles() == january

@@ -12,13 +12,23 @@ from flagfall.plans.models.marts import trip_fact
 from flagfall.plans.models.staging import stage_trips
 from flagfall.plans.profiles import source
 from flagfall.plans.quality.casts import FATAL_ROWS, check_casts
+from flagfall.plans.quality.queries import check_failures_by_file
 from flagfall.plans.reports.revenue import airport_traffic
 from flagfall.plans.reports.zone_activity import zone_scorecard
 from flagfall.plans.warehouse.queries import file_manifest
 from flagfall.plans.warehouse.samples import sample_dirty_tail
 from flagfall.sources.literal import literal_frame
 from tests.datasets import write_empty
-from tests.rows import column, delivery, delivery_frame, raw_frame, trip, trips, tuples
+from tests.rows import (
+    column,
+    delivery,
+    delivery_frame,
+    lookup_frame,
+    raw_frame,
+    trip,
+    trips,
+    tuples,
+)
 
 JANUARY, FEBRUARY, APRIL = (date(2026, month, 1) for month in (1, 2, 4))
 
@@ -108,6 +118,18 @@ def test_the_dirty_tail_has_a_row_for_each_trait_of_a_trip(spark):
     assert traits == ["negative_total", "unlisted_vendor", "zero_distance", "zero_distance"]
 
 
+def test_failures_are_traced_to_their_file_and_vendor(spark, tmp_path):
+    broken = trip(vendorid=1, file_month=FEBRUARY, pulocationid=None, seconds=0)
+    raw = raw_frame(spark, [trip(), *trips(2, dolocationid=999), broken])
+    raw.write.parquet(f"{tmp_path}/yellow_trips.parquet")
+    lookup_frame(spark).write.parquet(f"{tmp_path}/taxi_zones.parquet")
+    assert tuples(check_failures_by_file(spark, str(tmp_path)).drop("example_trip_id")) == [
+        (JANUARY, 2, "relationships", "dropoff_location_id", 2),
+        (FEBRUARY, 1, "not_null", "pickup_location_id", 1),
+        (FEBRUARY, 1, "plausible", "", 1),
+    ]
+
+
 def test_both_profile_reports_come_in_order(spark, many_partitions):
     records = [trip(vendorid=1), *trips(3, airport_fee=None)]
     records += trips(2, vendorid=7, ratecodeid=None)
