@@ -30,7 +30,7 @@ from flagfall.llm.arrays import (
     unpack_lists,
 )
 from flagfall.llm.minimizers import Stretches
-from flagfall.llm.rows import document_key, lookup_table, unpack, utf8
+from flagfall.llm.rows import document_key, join_decisions, lookup_table, unpack, utf8
 from flagfall.llm.spans import SPANS, merge_spans, without_spans
 from flagfall.llm.suffix_sort import SuffixSorter
 from flagfall.llm.tasks import Batches, column_function, map_batches
@@ -62,19 +62,17 @@ def remove_repeats(
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        document_key(id_column, text_column).alias("doc"),
-        utf8(text_column).alias("text"),
-    )
+    doc = document_key(id_column, text_column)
+    texts = docs.select(doc, utf8(text_column)).toDF("doc", "text")
     # Grams take a third of a window at least, so that few are equal by chance.
     n_grams = 1 << (2 * min_bytes // 3).bit_length() - 1
-    stretches = _shared_stretches(rows.drop("row"), min_bytes, n_grams)
+    stretches = _shared_stretches(texts, min_bytes, n_grams)
     repeated = _repeated_ranges(stretches, min_bytes, n_grams, max_bucket_stretches)
 
-    marked = rows.join(lookup_table(merge_spans(repeated, "doc")), "doc", "left")
+    rows = docs.select(doc, F.struct("*")).toDF("doc", "row")
+    marked = join_decisions(rows, merge_spans(repeated, "doc"), "doc", "left")
     spans = F.coalesce("spans", F.array().cast(SPANS))
-    kept = without_spans(docs.sparkSession, F.col("text"), spans)
+    kept = without_spans(docs.sparkSession, utf8(F.col("row").getField(text_column)), spans)
     return unpack(marked, {"removed_spans": spans, "kept_bytes": kept})
 
 
@@ -102,7 +100,7 @@ def _shared_stretches(texts: DataFrame, window: int, n_grams: int) -> DataFrame:
         .agg(F.collect_set("pos").alias("wanted"))
     )
     origin = {"start": F.lit(0).cast("bigint"), "bucket": F.lit(0).cast("bigint")}
-    return _cut(texts.join(lookup_table(wanted), "doc").withColumns(origin), window, n_grams)
+    return _cut(join_decisions(texts, wanted, "doc", "inner").withColumns(origin), window, n_grams)
 
 
 def _cut(texts: DataFrame, window: int, n_grams: int) -> DataFrame:

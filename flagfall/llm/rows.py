@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.operators.joins import broadcast_if_small, join_null_safe
+from flagfall.operators.bloom import flag_possible_members
+from flagfall.operators.joins import broadcast_if_small, fits_broadcast, join_null_safe
 from flagfall.sources.scratch import spool
 
 _HALVES = ["high", "low"]
@@ -16,9 +17,10 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def utf8(name: str) -> Column:
+def utf8(text: Column | str) -> Column:
     """The bytes of a text column; null is empty."""
-    return F.coalesce(column(name).cast("binary"), F.lit(b""))
+    text = column(text) if isinstance(text, str) else text
+    return F.coalesce(text.cast("binary"), F.lit(b""))
 
 
 def document_key(id_column: str, text_column: str) -> Column:
@@ -64,6 +66,25 @@ def lookup_table(df: DataFrame) -> DataFrame:
     return broadcast_if_small(spool(df))
 
 
+def join_decisions(rows: DataFrame, decisions: DataFrame, key: str, how: str) -> DataFrame:
+    """Join wide rows to decisions about some of them, and leave the other rows where they are.
+
+    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. Decisions that measure small are
+    broadcast. Otherwise a Bloom filter of their keys picks the rows that go through the shuffle.
+    Its size is fixed, so it picks more rows in vain as keys grow, and all past about 100 million.
+    """
+    decisions = spool(decisions)
+    if fits_broadcast(decisions):
+        return rows.join(F.broadcast(decisions), key, how)
+    key_hash, may_match = F.xxhash64(key), F.col("_may_match")
+    hashes = decisions.select(key_hash.alias("hash"))
+    flagged = flag_possible_members(rows, key_hash, hashes, "_may_match")
+    joined = flagged.where(may_match).drop(may_match).join(decisions, key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(flagged.where(~may_match).drop(may_match), allowMissingColumns=True)
+
+
 def with_totals_ahead(
     df: DataFrame, order: Sequence[str], totals: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
