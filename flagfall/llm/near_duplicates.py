@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from flagfall.llm.arrays import list_array, offsets_of, owners, ranges, struct_array
 from flagfall.llm.linking import LinkTest, connected_components, link_within_groups
 from flagfall.llm.minhash import Banding, ShingleSets, most_differing_bits, odd_sketches
-from flagfall.llm.rows import document_key, lookup_table, unpack, utf8
+from flagfall.llm.rows import document_key, join_decisions, lookup_table, unpack, utf8
 from flagfall.llm.tasks import column_function
 from flagfall.llm.texts import text_slices
-from flagfall.operators.joins import broadcast_if_small
 from flagfall.sources.scratch import spool
 
 _SIGNATURE = (
@@ -92,10 +91,10 @@ def drop_near_duplicates(
     surplus = spool(grouped.where("doc != keeper OR count > 1"))
 
     rows = docs.select(F.struct("*"), document_key(id_column, text_column)).toDF("row", "doc")
-    kept = rows.join(broadcast_if_small(surplus.select("doc")), "doc", "left_anti")
+    kept = join_decisions(rows, surplus.select("doc"), "doc", "left_anti")
     repeated_keepers = surplus.where("doc = keeper").select("doc")
     if not repeated_keepers.isEmpty():
-        repeated = rows.join(broadcast_if_small(repeated_keepers), "doc", "left_semi")
+        repeated = join_decisions(rows, repeated_keepers, "doc", "left_semi")
         kept = kept.union(repeated.dropDuplicates(["doc"]))
     return unpack(kept)
 
@@ -145,7 +144,7 @@ def _classes(
     texts = docs.select(
         document_key(id_column, text_column).alias("doc"), utf8(text_column).alias("text")
     )
-    exact_links = _exact_links(texts.join(lookup_table(wanted), "doc"), similarity)
+    exact_links = _exact_links(join_decisions(texts, wanted, "doc", "inner"), similarity)
 
     classes = spool(
         nodes.join(connected_components(exact_links), "node", "left")
