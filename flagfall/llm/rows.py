@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.operators.bloom import flag_possible_members
 from flagfall.operators.joins import broadcast_if_small, fits_broadcast, join_null_safe
+from flagfall.operators.skew import HOT_KEY_ROWS, split_off_hot_keys
 from flagfall.sources.scratch import spool
 
 _HALVES = ["high", "low"]
@@ -50,14 +51,25 @@ def unpack(packed: DataFrame, results: Mapping[str, Column] | None = None) -> Da
     return packed.select("row", added.alias("added")).select(*fields, "added.*")
 
 
-def attach_rows(decisions: DataFrame, df: DataFrame, results: Sequence[str]) -> DataFrame:
+def attach_rows(
+    decisions: DataFrame, df: DataFrame, results: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """For each decision, the row of `df` whose `row_key` is its `key`, and its results.
 
-    The rows are shuffled once, and repeated rows are combined before that.
+    The rows are shuffled once, and repeated rows are combined before that. A row with about
+    `hot_key_rows` decisions or more is sent to them instead, so no one task writes all its copies.
     """
+    keyed = df.select(row_key(df), F.struct("*")).toDF("key", "row")
+    decisions = spool(decisions.select("key", *results))
+    ordinary, hot = split_off_hot_keys(decisions, "key", hot_key_rows)
     # On plain columns, unlike on a struct, the join reuses the shuffle that combined the rows.
-    keyed = df.select(row_key(df), F.struct("*")).toDF("key", "row").select("key.*", "row")
-    joined = decisions.select("key.*", *results).join(keyed.dropDuplicates(_HALVES), _HALVES)
+    distinct = keyed.select("key.*", "row").dropDuplicates(_HALVES)
+    joined = ordinary.select("key.*", *results).join(distinct, _HALVES).drop(*_HALVES)
+    if hot is not None:
+        copies = join_decisions(keyed, hot.select("key").distinct(), "key", "left_semi")
+        originals = lookup_table(copies.dropDuplicates(["key"]))
+        dealt = hot.repartition(hot.count() // hot_key_rows + 1)
+        joined = joined.unionByName(dealt.join(originals, "key").drop("key"))
     return unpack(joined, {name: F.col(name) for name in results})
 
 

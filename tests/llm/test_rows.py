@@ -1,10 +1,12 @@
 """Bringing decisions back to wide rows."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.llm.rows import join_decisions
-from tests.llm.corpora import bag, frame, prose
+from flagfall.llm.rows import attach_rows, join_decisions, row_key
+from tests.llm.corpora import assert_clashes_carried, bag, frame, prose, with_clashes
 
 
 def shuffled_rows(df, column: str) -> int:
@@ -35,3 +37,15 @@ def test_without_decisions_every_row_stays(spark, nothing_is_small):
     rows = frame(spark, [(1, "a"), (None, None)])
     none = rows.select("doc_id").where(F.lit(False))
     assert bag(join_decisions(rows, none, "doc_id", "left_anti")) == bag(rows)
+
+
+def test_the_copies_of_a_hot_row_are_written_by_many_tasks(spark):
+    rows = [*[(1, "copy")] * 100, *((i, prose(i, 3)) for i in range(2, 40)), *[(None, None)] * 2]
+    docs = with_clashes(frame(spark, rows), "high")
+    decisions = docs.select(row_key(docs), F.monotonically_increasing_id()).toDF("key", "place")
+    attached = attach_rows(decisions, docs, ["place"], hot_key_rows=20)
+    found = attached.withColumn("task", F.spark_partition_id()).collect()
+    assert bag((row.doc_id, row.text) for row in found) == bag(rows)
+    assert len({row.place for row in found}) == len(rows)
+    assert max(Counter(row.task for row in found if row.doc_id == 1).values()) <= 25
+    assert_clashes_carried(found[-1])
