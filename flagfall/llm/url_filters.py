@@ -12,7 +12,7 @@ nor the URLs need fit in memory.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.rows import column, lookup_table, unpack
+from flagfall.llm.rows import column, join_decisions, lookup_table, unpack
 from flagfall.llm.urls import lower_ascii, url_host, url_path
 from flagfall.sources.scratch import spool
 
@@ -55,7 +55,7 @@ def judge_urls(
     )
     results = {name: F.col(name) for name in ("host", "path", "rule")}
     results["verdict"] = F.coalesce("verdict", F.lit(default))
-    return unpack(rows.join(lookup_table(winners), "target", "left"), results)
+    return unpack(join_decisions(rows, winners, "target", "left"), results)
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:

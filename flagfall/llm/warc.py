@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from flagfall.llm import warc_records
 from flagfall.llm.capture_index import search_index, write_index
 from flagfall.llm.gzip_members import MemberReader, MemberWriter
-from flagfall.llm.rows import lookup_table, utf8
+from flagfall.llm.rows import join_decisions, utf8
 from flagfall.llm.tasks import Batches, map_batches, spread
 from flagfall.llm.texts import text_slices
 from flagfall.llm.urls import url_key
@@ -140,7 +140,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .where("n_pages > 1")
     )
     is_revisit = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
-    return pages.join(lookup_table(originals), "hash", "left").select(
+    return join_decisions(pages, originals, "hash", "left").select(
         "page_id", "url", "payload", F.when(is_revisit, F.col("original")).alias("original")
     )
 
