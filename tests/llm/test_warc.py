@@ -47,6 +47,14 @@ def test_every_page_comes_back_through_the_index(spark, archive, small_batches):
     assert bag(records.select(*names)) == bag(expected)
 
 
+def test_revisits_are_found_without_a_broadcast(spark, tmp_path, nothing_is_small):
+    payloads = ["same", "alone", "same", None, ""]
+    pages = frame(spark, [(i, f"http://a.b/{i}", html) for i, html in enumerate(payloads)], PAGES)
+    archive = write_archive(pages, str(tmp_path / "warc"))
+    records = archive.read(archive.find(pages)).select("page_id", "refers_to")
+    assert bag(records) == [(0, 2), (1, None), (2, None), (3, 4), (4, None)]
+
+
 def test_files_are_plain_sequences_of_records(archive):
     files = [gzip.decompress(path.read_bytes()) for path in Path(archive.folder).glob("records/*")]
     assert all(content.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") for content in files)
