@@ -87,7 +87,7 @@ def drift(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Add the new and changed monthly files to the fact."""
-    loader = MonthlyLoader(Warehouse(spark, args.warehouse), _zones(spark, args))
+    loader = MonthlyLoader(Warehouse(spark, args.warehouse), _zones(spark, args), args.quarantine)
     for path in loader.load(args.source, args.force):
         print(path)
 
@@ -195,6 +195,7 @@ _OPTIONS = {
     "--rows": {"type": int, "default": ROWS_PER_FILE, "help": "rows to keep from each file"},
     "--mixed-case": {"action": "store_true", "help": "expect column names such as VendorID"},
     "--force": {"action": "store_true", "help": "load unchanged files again too"},
+    "--quarantine": {"action": "store_true", "help": "set aside rows that would stop the load"},
     "--database": {"required": True, "help": "a database of the session's catalog"},
     "--prefix": {"default": "", "help": "what the names of the layers' databases start with"},
     "--feed": {"type": int, "default": 0, "help": "of tied deliveries, the higher feed's wins"},
@@ -216,7 +217,7 @@ _COMMANDS = {
     sample: ("--source", "--folder", "--rows"),
     manifest: ("--source", "--save"),
     drift: ("--source", "--mixed-case", "--save"),
-    load: ("--source", "--zones", "--warehouse", "--force"),
+    load: ("--source", "--zones", "--warehouse", "--force", "--quarantine"),
     merge_deliveries: ("--source", "--deliveries", "--zones", "--warehouse", "--feed"),
     settle: ("--warehouse", "--save"),
     merge_zones: ("--zones", "--warehouse", "--save"),

@@ -12,12 +12,14 @@ from flagfall.functions.wallclock import month_start
 from flagfall.operators.reshape import named, union_by_name
 from flagfall.plans.loading.settling import without_superseded
 from flagfall.plans.models.marts import Warehouse, trip_fact, trips_and_revenue
+from flagfall.plans.quality.casts import fatal_columns
 from flagfall.sources.filesystem import Entry, FileSystem
 from flagfall.sources.literal import collect_bounded, literal_frame
 from flagfall.sources.monthly import FILE_MONTH, FILE_NAME, Layout, file_month, find_files
-from flagfall.sources.stored import MAX_PARTITIONS
+from flagfall.sources.stored import MAX_PARTITIONS, StoredTable
 
 LEDGER = "loaded_files"
+SET_ASIDE = "set_aside_rows"
 
 _LEDGER_SCHEMA = (
     "file_month date, path string, size_bytes bigint, modified_ms bigint, "
@@ -49,13 +51,17 @@ class MonthlyLoader:
     A load replaces the rows that name its file, so a late trip never displaces an earlier file's
     rows, and then enters the file in the ledger. A new file rewrites nothing. Stopped anywhere, a
     load can be repeated without losing or doubling a row.
+
+    A number that does not fit its column fails the load. With `quarantine`, such rows are set
+    aside as they are and the rest of the file is loaded.
     """
 
-    def __init__(self, warehouse: Warehouse, zones: DataFrame):
+    def __init__(self, warehouse: Warehouse, zones: DataFrame, quarantine: bool = False):
         self._warehouse = warehouse
         self._spark = warehouse.spark
         self._zones = warehouse.current_zones(zones)
         self._ledger = warehouse.table(LEDGER)
+        self._quarantine = quarantine
 
     def load(self, pattern: str, force: bool = False) -> list[str]:
         """Load one monthly file, or all that match a pattern, and return the paths loaded.
@@ -77,7 +83,9 @@ class MonthlyLoader:
         entry, fact = self._describe(file), self._warehouse.fact
         schema = self._spark.read.option("mergeSchema", True).parquet(file.path).schema
         raw = Layout(schema, [file]).read(self._spark)
-        rows, partitions = trip_fact(raw, self._zones, keep=[FILE_NAME]), []
+        faults = fatal_columns(raw)
+        usable = raw.where(F.size(faults) == 0) if self._quarantine else raw
+        rows, partitions = trip_fact(usable, self._zones, keep=[FILE_NAME]), []
         if fact.exists():
             is_own = F.col(FILE_NAME).eqNullSafe(FileSystem(self._spark).name_in_url(file.path))
             partitions = fact.partitions_of(fact.read(hidden=True).where(is_own))
@@ -85,8 +93,16 @@ class MonthlyLoader:
             rows = without_superseded(self._warehouse, rows, nearby)
             rows = union_by_name([fact.read(partitions, hidden=True).where(~is_own), rows])
         fact.replace_partitions(partitions, rows)
+
+        set_aside = self.set_aside(entry.file_month)
+        if self._quarantine or set_aside.exists():
+            set_aside.replace(raw.where(F.size(faults) > 0).withColumn("fatal_columns", faults))
         return entry._replace(source_rows=raw.count())
 
+    def set_aside(self, month: date) -> StoredTable:
+        """The rows that the month's last load left out, in its layout, with `fatal_columns`."""
+        return self._warehouse.table(f"{SET_ASIDE}/{month:%Y-%m}")
+
     def record(self, *entries: LoadedFile) -> None:
         """The second step: enter the file in the ledger."""
         ledger = self.finished_files() | {entry.file_month: entry for entry in entries}

@@ -16,6 +16,7 @@ from flagfall.plans.reports.revenue import monthly_borough_totals
 from flagfall.sources.dataset import (
     CORRECTIONS,
     LEGACY_TRIPS,
+    NEXT_MONTH_TRIPS,
     PRIOR_TRIPS,
     REDELIVERIES,
     TRIPS,
@@ -24,7 +25,14 @@ from flagfall.sources.dataset import (
     read_table,
 )
 from flagfall.sources.filesystem import FileSystem
-from flagfall.sources.monthly import EXTENSION, file_month, find_files, write_monthly_files
+from flagfall.sources.literal import literal_frame
+from flagfall.sources.monthly import (
+    EXTENSION,
+    FILE_MONTH,
+    file_month,
+    find_files,
+    write_monthly_files,
+)
 from flagfall.sources.scratch import new_folder
 from flagfall.streaming.feeds import trip_feed
 from flagfall.streaming.records import ingest_fact
@@ -60,6 +68,18 @@ def load_month_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.summary()
 
 
+def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the newest file without the rows that would stop it, and count what went where."""
+    raw, folder = read_table(spark, data_dir, NEXT_MONTH_TRIPS), new_folder(spark, "monthly-files")
+    zones = inputs.zones(spark, data_dir)
+    loader = MonthlyLoader(inputs.new_warehouse(spark), zones, quarantine=True)
+    for path in write_monthly_files(raw, folder, TRIPS, keep_layout=False):
+        loader.load(path)
+    counts = [(month, loader.set_aside(month).read().count()) for month in loader.finished_files()]
+    set_aside = literal_frame(spark, counts, f"{FILE_MONTH} date, set_aside_rows bigint")
+    return loader.summary().join(set_aside, FILE_MONTH)
+
+
 def merge_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the deduplicated fact, merge the redeliveries into it, and return it as stored."""
     return redeliveries.read_with_merge_actions(_merged_warehouse(spark, data_dir, REDELIVERIES))

@@ -44,6 +44,12 @@ def check_casts(warehouse: Warehouse, sources: Tables) -> Outcome:
     return Outcome(report, failed=not report.where("stops_build").isEmpty())
 
 
+def fatal_columns(raw: DataFrame) -> Column:
+    """The names of a raw row's columns whose values staging cannot convert; empty for most rows."""
+    names = (F.when(each["stops_build"], each["column_name"]) for each in _findings(raw))
+    return F.array_compact(F.array(*names))
+
+
 def _findings(raw: DataFrame) -> list[dict[str, Column]]:
     present, findings = {name.lower() for name in raw.columns}, []
     for name in filter(present.__contains__, (*AMOUNTS.values(), RAW.distance, *_CODES)):

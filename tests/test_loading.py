@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from flagfall.plans.loading import zone_editions
 from flagfall.plans.loading.monthly import MonthlyLoader
@@ -50,6 +51,23 @@ def test_monthly_loads_survive_stops_repeats_and_corrections(
     ]
 
 
+def test_rows_that_would_stop_a_load_are_set_aside_until_corrected(warehouse, zones, tmp_path):
+    path, january = tmp_path / "t_2026-01.parquet", date(2026, 1, 1)
+    sound = [trip(), trip(seconds=60, tip_amount=float("nan"), passenger_count=None)]
+    fatal = [trip(fare_amount=1e8), trip(tip_amount=float("inf"), passenger_count=2**31)]
+    strict, lenient = (MonthlyLoader(warehouse, zones, quarantine) for quarantine in (False, True))
+    with pytest.raises(PySparkException):
+        strict.load(write_file(path, sound + fatal))
+
+    lenient.load(str(path))
+    faults = sorted(column(lenient.set_aside(january).read(), "fatal_columns"))
+    assert faults == [["fare_amount"], ["tip_amount", "passenger_count"]]
+    assert tuples(lenient.summary()) == [(january, 4, 2, 0, Decimal(25))]
+
+    strict.load(write_file(path, [*sound, trip(seconds=90)]))
+    assert strict.set_aside(january).read().isEmpty() and warehouse.fact.read().count() == 3
+
+
 def test_a_file_without_a_month_is_not_loaded(warehouse, zones, tmp_path):
     with pytest.raises(ValueError, match="needs a month"):
         MonthlyLoader(warehouse, zones).load(write_file(tmp_path / "t_2026-13.parquet", [trip()]))
