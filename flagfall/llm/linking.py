@@ -5,7 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.llm.arrays import runs, scramble, unpack_lists
@@ -36,27 +36,35 @@ def link_within_groups(members: DataFrame, linker: Linker, block_weight: int) ->
     members = spool(members)
     size = F.count("*")
     n_blocks = F.least(F.ceil(F.sum("weight") / block_weight), F.ceil(size / _PIVOTS))
-    large = members.groupBy("group").agg(n_blocks.alias("n_blocks"), size.alias("size"))
+    large = members.groupBy("group").agg(
+        n_blocks.alias("n_blocks"), size.alias("size"), F.min("node").alias("sure_pivot")
+    )
     large = lookup_table(large.where("n_blocks > 1"))
     members = members.join(large, "group", "left").fillna({"n_blocks": 1})
 
-    is_pivot = _dealt("pivot", F.col("size")) < _PIVOTS
+    is_pivot = (_dealt("pivot", F.col("size")) < _PIVOTS) | (F.col("node") == F.col("sure_pivot"))
     every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     own_block = _dealt("block", F.col("n_blocks"))
     tiles = F.when(is_pivot, every_block).otherwise(F.array(own_block))
     roots = spool(_link_tiles(members, tiles, linker))
     links = roots.select("node", "root")
+    if large.isEmpty():
+        return links
 
-    at_home = roots.join(large, "group").where(F.col("tile") == own_block)
+    # Roots differ from tile to tile; only the pivots show what is connected across them.
+    component = Window.partitionBy("group", "tile", "root")
+    pivots = F.collect_set(F.when(is_pivot, F.col("node"))).over(component)
+    tiled = roots.join(large, "group").withColumn("pivots", pivots)
+    at_home = tiled.where(F.col("tile") == own_block)
     divided = lookup_table(_divided_groups(at_home))
     if divided.isEmpty():
         return links
-    crowd = members.join(divided, "group").join(at_home.select("group", "node", "root"), _MEMBER)
+    crowd = members.join(divided, "group").join(at_home.select(*_MEMBER, "pivots"), _MEMBER)
     n_stray_blocks = F.col("n_stray_blocks")
     as_member = F.sequence(own_block * n_stray_blocks, (own_block + 1) * n_stray_blocks - 1)
     own_stray_block = _dealt("stray", n_stray_blocks)
     as_stray = F.transform(every_block, lambda block: block * n_stray_blocks + own_stray_block)
-    is_stray = F.col("root") != F.col("leader")
+    is_stray = ~F.array_contains("pivots", F.col("leader"))
     tiles = F.when(is_stray, F.array_union(as_member, as_stray)).otherwise(as_member)
     return links.union(_link_tiles(crowd, tiles, linker).select("node", "root"))
 
@@ -102,12 +110,13 @@ def _dealt(purpose: str, n_parts: Column) -> Column:
     return F.pmod(F.xxhash64("node", F.lit(purpose)), n_parts)
 
 
-def _divided_groups(roots: DataFrame) -> DataFrame:
-    """The groups with several roots: the most common one, and the blocks that the others fill."""
-    followers = roots.groupBy("group", "n_blocks", "root").count()
-    stray_share = 1 - F.max("count") / F.sum("count")
+def _divided_groups(members: DataFrame) -> DataFrame:
+    """The groups with strays: the pivot that most members reach, and how many blocks stray."""
+    reached = members.withColumn("pivot", F.explode("pivots"))
+    followers = reached.groupBy("group", "n_blocks", "size", "pivot").count()
+    stray_share = 1 - F.max("count") / F.max("size")
     groups = followers.groupBy("group").agg(
-        F.max(F.struct("count", "root"))["root"].alias("leader"),
+        F.max(F.struct("count", "pivot"))["pivot"].alias("leader"),
         F.ceil(stray_share * F.max("n_blocks")).alias("n_stray_blocks"),
     )
     return groups.where("n_stray_blocks > 0")

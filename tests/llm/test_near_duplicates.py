@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from flagfall.llm.linking import connected_components
+from flagfall.llm.linking import connected_components, link_within_groups
 from flagfall.llm.minhash import Banding, ShingleSets, most_differing_bits, odd_sketches
 from flagfall.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from flagfall.llm.texts import Texts
@@ -70,6 +70,19 @@ def test_no_link_is_lost_when_groups_are_dealt_into_blocks(spark, small_batches,
     assert bag(found) == bag(brute_force.near_duplicates(rows, 3, "0.85"))
 
 
+def test_a_large_group_with_a_few_strays_costs_linear_work(spark):
+    def equal_payloads(values, _):
+        return lambda one, others: values[others] == values[one]
+
+    strays = {0: 1, 700: 1, 1400: 2}
+    rows = [(0, node, 1, [strays.get(node, 0)]) for node in range(2000)]
+    members = frame(spark, rows, "group bigint, node bigint, weight int, payload array<bigint>")
+    links = link_within_groups(members, equal_payloads, block_weight=50)
+    assert links.count() < 3 * len(rows)
+    sizes = connected_components(links).groupBy("component").count()
+    assert sorted(row["count"] for row in sizes.collect()) == [2, 1997]
+
+
 def test_odd_rows_and_pairs_at_the_threshold(spark):
     def counting(prefix, n_shingles):
         return " ".join(f"{prefix}{i}" for i in range(n_shingles + 2))
