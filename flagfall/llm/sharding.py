@@ -4,12 +4,15 @@ Each shard owns many virtual nodes on a ring of 64-bit hashes, and a row goes to
 clockwise from the hash of its key. Rows that find their shard full continue clockwise to the next
 shard with room. All rows move at once, in rounds. Each round fills a shard at least, usually about
 half of those left, and only the overflow takes part in the next.
+
+A key that outweighs a whole shard would go round the ring as one lump and fill a single shard in
+each round. What its own shard cannot take is therefore salted, and goes on from all over the ring.
 """
 
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.llm.rows import attach_rows, lookup_table, row_key, unpack, with_totals_ahead
@@ -20,7 +23,8 @@ _RING_START, _RING_END = -(2**63), 2**63 - 1
 # A prime above any row count: multiplying by it permutes the numbers below that count.
 _SLOT_STRIDE = 2**61 - 1
 
-_ARRIVAL_ORDER = ("is_alone", "turn", "fingerprint", "serial")
+# Groups that can stay whole come first, then those that cannot, then single rows.
+_ARRIVAL_ORDER = ("is_alone", "is_oversized", "turn", "fingerprint", "serial")
 
 
 def assign_shards(
@@ -56,8 +60,10 @@ def assign_shards(
             F.monotonically_increasing_id().alias("serial"),
         )
     )
-    shards = _empty_shards(entries, n_shards, slack)
-    pending, placed = _with_arrival_order(entries), []
+    load = entries.agg(F.sum("weight")).first()[0] or 0
+    room = load + math.ceil(load * slack)
+    shards = _empty_shards(rows.sparkSession, n_shards, room)
+    pending, placed = _with_arrival_order(entries, capacity=math.ceil(room / n_shards)), []
     ahead = {"load_ahead": F.col("weight"), "rows_ahead": F.lit(1)}
     fits = F.col("load_ahead") < F.col("room")
     while not placed or not pending.isEmpty():
@@ -66,7 +72,7 @@ def assign_shards(
         arrival = (F.col("n_rows") + F.col("rows_ahead")).alias("arrival")
         placed.append(queue.where(fits).select("row", "shard", "weight", arrival))
         shards = _after_taking(shards, placed[-1])
-        pending = queue.where(~fits).select(*pending.columns)
+        pending = _salt_oversized(queue.where(~fits)).select(*pending.columns)
 
     # Equal keys arrive side by side; a reader of the shard should not meet them that way.
     slot = F.col("arrival").cast("decimal(18,0)") * _SLOT_STRIDE % F.col("n_rows")
@@ -93,10 +99,9 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("shard").parquet(folder)
 
 
-def _empty_shards(entries: DataFrame, n_shards: int, slack: float) -> DataFrame:
-    total = entries.agg(F.sum("weight")).first()[0] or 0
-    share, remainder = divmod(total + math.ceil(total * slack), n_shards)
-    return entries.sparkSession.range(0, n_shards, numPartitions=1).select(
+def _empty_shards(spark: SparkSession, n_shards: int, room: int) -> DataFrame:
+    share, remainder = divmod(room, n_shards)
+    return spark.range(0, n_shards, numPartitions=1).select(
         F.col("id").cast("int").alias("shard"),
         ((F.col("id") < remainder).cast("bigint") + share).alias("room"),
         F.lit(0).cast("bigint").alias("n_rows"),
@@ -109,10 +114,25 @@ def _after_taking(shards: DataFrame, placed: DataFrame) -> DataFrame:
     return cut_lineage(ledger.groupBy("shard").agg(*sums).coalesce(1))
 
 
-def _with_arrival_order(entries: DataFrame) -> DataFrame:
-    groups = lookup_table(entries.groupBy("position").count().where("count > 1"))
-    order = {"is_alone": F.col("count").isNull(), "turn": F.xxhash64("position")}
-    return entries.join(groups, "position", "left").withColumns(order).drop("count")
+def _with_arrival_order(entries: DataFrame, capacity: int) -> DataFrame:
+    keys = entries.groupBy("position").agg(F.count("*").alias("n"), F.sum("weight").alias("load"))
+    groups = lookup_table(keys.where("n > 1").drop("n"))
+    order = {
+        "is_alone": F.col("load").isNull(),
+        "is_oversized": F.zeroifnull("load") > capacity,
+        "turn": F.xxhash64("position"),
+    }
+    return entries.join(groups, "position", "left").withColumns(order).drop("load")
+
+
+def _salt_oversized(overflow: DataFrame) -> DataFrame:
+    """Make single rows of oversized groups. Their place in the queue is a repeatable salt."""
+    is_oversized, position = F.col("is_oversized"), F.col("position")
+    salted = F.when(is_oversized, F.xxhash64(position, "rows_ahead")).otherwise(position)
+    is_alone = F.col("is_alone") | is_oversized
+    return overflow.withColumns(
+        {"position": salted, "is_alone": is_alone, "is_oversized": F.lit(False)}
+    )
 
 
 def _go_clockwise(

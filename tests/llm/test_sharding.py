@@ -1,9 +1,11 @@
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from flagfall.llm import sharding
 from flagfall.llm.sharding import assign_shards, shard_documents, write_shards
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_carried, bag, frame, prose, with_clashes
 
@@ -54,6 +56,14 @@ def test_a_hot_group_and_odd_rows_are_spread_evenly(spark, tmp_path, nothing_is_
     assert [s for f in files for s in pq.read_table(f)["slot"].to_pylist()] == list(range(23))
 
 
+def test_a_hot_key_does_not_take_a_pass_for_every_shard(spark):
+    rows = spark.range(2400).select(F.greatest("id", F.lit(800)).alias("id"))
+    with patch.object(sharding, "_go_clockwise", wraps=sharding._go_clockwise) as passes:
+        placed = assign_shards(rows, F.col("id"), 16).collect()
+    assert_even_and_gapless(placed, 16)
+    assert passes.call_count <= 8
+
+
 def test_weighted_loads_are_bounded_and_repeatable(spark):
     rows = spark.range(500).withColumn("size", F.nullif(F.col("id") % 40, F.lit(7)))
     placed = assign_shards(rows, F.col("id"), 3, F.col("size"))
