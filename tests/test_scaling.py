@@ -6,6 +6,8 @@ from pyspark.sql import DataFrameWriter
 from flagfall.operators.sieves import KeySieve
 from flagfall.plans.loading.dedupe import surviving_trips, surviving_trips_by_day
 from flagfall.plans.loading.redeliveries import merge_deliveries, store_deduplicated_fact
+from flagfall.plans.loading.refresh import refresh_fact
+from flagfall.plans.loading.settling import settle_rides
 from flagfall.sizing import in_small_tasks
 from flagfall.sources.literal import literal_frame
 from tests.comparing import assert_same_rows
@@ -102,3 +104,13 @@ def test_small_tasks_leave_the_callers_settings_and_cache_alone(spark, configure
     assert column(small, "id") == [0, 1, 2] and in_small_tasks(small) is small
     assert spark.conf.get(SPLIT_BYTES) == "1g" and cached.storageLevel.useMemory
     cached.unpersist()
+
+
+def test_settling_shuffles_only_the_rides_with_several_ids(
+    request, spark, warehouse, zones, shuffled, plain_rebalance
+):
+    refresh_fact(warehouse, raw_frame(spark, [*trips(MANY), trip(total_amount=20.0)]), zones)
+    request.getfixturevalue("nothing_is_small")
+    assert tuples(settle_rides(warehouse).select("total_amount", "kept_total")) == [(12.5, 20)]
+    assert warehouse.fact.read().count() == MANY
+    assert 0 < shuffled("trip_id") < 20
