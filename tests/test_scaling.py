@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from flagfall.operators.diffing import diff_by_key
 from flagfall.operators.sieves import KeySieve
 from flagfall.plans.loading.dedupe import surviving_trips, surviving_trips_by_day
 from flagfall.plans.loading.redeliveries import merge_deliveries, store_deduplicated_fact
@@ -114,3 +115,17 @@ def test_settling_shuffles_only_the_rides_with_several_ids(
     assert tuples(settle_rides(warehouse).select("total_amount", "kept_total")) == [(12.5, 20)]
     assert warehouse.fact.read().count() == MANY
     assert 0 < shuffled("trip_id") < 20
+
+
+def test_a_diff_does_not_shuffle_every_cell_of_a_changed_row(spark, shuffled):
+    schema = "key int, a int, b double, c string"
+    old = literal_frame(spark, [(n, 1, 0.0, "x") for n in range(MANY)], schema)
+    changed = [(n, 2, 0.0, "x") for n in range(1, MANY)]
+    new = literal_frame(spark, [(0, 1, -0.0, None), *changed], schema)
+    differences = diff_by_key(old, new, "key")
+    assert tuples(differences) == [
+        (0, "b", "changed", 1, 1, "0.0", "-0.0"),
+        (0, "c", "changed", 1, 1, "x", None),
+        *((n, "a", "changed", 1, 1, "1", "2") for n in range(1, MANY)),
+    ]
+    assert shuffled("column_name", differences) == 0
