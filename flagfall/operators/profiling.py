@@ -12,9 +12,11 @@ from flagfall.functions.keys import fingerprint
 from flagfall.functions.logic import all_met, any_of, is_met
 from flagfall.functions.numbers import is_finite, percent_share, round_to_hundredths
 from flagfall.operators.reshape import named, stack_columns, stack_rows, union_by_name
+from flagfall.operators.sieves import split_off_repeats
 from flagfall.operators.skew import split_off_hot_keys
+from flagfall.sizing import in_small_tasks
 from flagfall.sources.literal import literal_frame
-from flagfall.sources.scratch import cut_lineage
+from flagfall.sources.scratch import cut_lineage, spool
 
 
 @dataclass(frozen=True)
@@ -65,14 +67,14 @@ def profile_key(df: DataFrame, key: Sequence[str], extremes: Mapping[str, Column
     )
 
 
-def compare_keys(counts: DataFrame, *families: Mapping[str, Sequence[str]]) -> DataFrame:
+def compare_keys(df: DataFrame, *families: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per candidate key, with its distinct values, duplicate rows and largest group.
 
-    `counts` holds combinations of the candidates' columns with their number of `rows`. A family of
-    candidates takes one shuffle, on the columns that they all have. Only rows with a hot value of
-    those columns are shuffled once for each candidate instead.
+    A family of candidates shuffles a hash of the columns that they all have. A row that is alone
+    with its hash is alone under every candidate, so only the others are grouped by their values:
+    in one shuffle for the family, or in one for each candidate if their hash is hot.
     """
-    groups = []
+    df, groups = in_small_tasks(df), []
     for family in families:
         columns = list(dict.fromkeys(name for key in family.values() for name in key))
         common = [name for name in columns if all(name in key for key in family.values())]
@@ -80,19 +82,24 @@ def compare_keys(counts: DataFrame, *families: Mapping[str, Sequence[str]]) -> D
             {"candidate": F.lit(name), **{c: F.when(F.lit(c in key), F.col(c)) for c in columns}}
             for name, key in family.items()
         ]
-        keyed = counts.select(*columns, "rows", fingerprint(*map(F.col, common)).alias("_common"))
+        common_hash = fingerprint(*map(F.col, common))
+        _, suspects = split_off_repeats(df.select(*columns), common_hash)
+        counts = suspects.groupBy(*columns).agg(F.count("*").alias("rows"))
+        keyed = spool(counts).withColumn("_common", common_hash)
         ordinary, hot = split_off_hot_keys(keyed, "_common")
         for part in [ordinary.repartition("_common")] + ([] if hot is None else [hot]):
             stacked = stack_rows(part, *shapes, keep=["_common", "rows"])
             sizes = stacked.groupBy("_common", "candidate", *columns).agg(F.sum("rows").alias("n"))
             groups.append(sizes.select("candidate", "n"))
 
+    rows = df.count()
     names = [(name, None) for family in families for name in family]
-    unseen = literal_frame(counts.sparkSession, names, "candidate string, n bigint")
+    unseen = literal_frame(df.sparkSession, names, "candidate string, n bigint")
+    duplicates = F.zeroifnull(F.sum(F.col("n") - 1))
     summaries = union_by_name([unseen, *groups]).groupBy("candidate").agg(
-        F.count("n").alias("distinct_keys"),
-        F.zeroifnull(F.sum(F.col("n") - 1)).alias("duplicate_rows"),
-        F.zeroifnull(F.max("n")).alias("largest_group"),
+        (rows - duplicates).alias("distinct_keys"),
+        duplicates.alias("duplicate_rows"),
+        F.coalesce(F.max("n"), F.lit(min(rows, 1))).alias("largest_group"),
     )
     return summaries.withColumn("is_unique", F.col("duplicate_rows") == 0)
 

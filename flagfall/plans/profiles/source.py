@@ -24,7 +24,6 @@ from flagfall.plans.models.rules import RAW
 from flagfall.plans.models.staging import with_trip_id
 from flagfall.sources.layouts import NATURAL_KEY, OPTIONAL_BLOCK, RAW_COLUMNS
 from flagfall.sources.monthly import FILE_MONTH
-from flagfall.sources.scratch import spool
 
 # The columns that the code and the null profile cover, under the names that their reports use.
 CODED_COLUMNS = {
@@ -63,10 +62,9 @@ def candidate_keys(raw: DataFrame) -> DataFrame:
     def omitting(*omitted: str) -> dict[str, list[str]]:
         return {f"without_{name}": [c for c in NATURAL_KEY if c != name] for name in omitted}
 
-    counts = with_trip_id(raw).groupBy("trip_id", *NATURAL_KEY).agg(F.count("*").alias("rows"))
     # Each family keeps a time, a place and a measure in common, which spreads its shuffle evenly.
     return profiling.compare_keys(
-        spool(counts),
+        with_trip_id(raw),
         omitting(RAW.vendor, RAW.dropoff, RAW.destination, RAW.total),
         omitting(RAW.pickup, RAW.origin, RAW.distance) | {"natural_key": NATURAL_KEY},
         {"trip_id": ["trip_id"]},

@@ -9,6 +9,7 @@ from flagfall.plans.loading.dedupe import surviving_trips, surviving_trips_by_da
 from flagfall.plans.loading.redeliveries import merge_deliveries, store_deduplicated_fact
 from flagfall.plans.loading.refresh import refresh_fact
 from flagfall.plans.loading.settling import settle_rides
+from flagfall.plans.profiles.source import candidate_keys
 from flagfall.sizing import in_small_tasks
 from flagfall.sources.literal import literal_frame
 from tests.comparing import assert_same_rows
@@ -129,3 +130,13 @@ def test_a_diff_does_not_shuffle_every_cell_of_a_changed_row(spark, shuffled):
         *((n, "a", "changed", 1, 1, "1", "2") for n in range(1, MANY)),
     ]
     assert shuffled("column_name", differences) == 0
+
+
+def test_the_key_search_groups_only_rows_that_may_repeat(spark, shuffled):
+    zeros = [trip("2026-02-01", total_amount=zero) for zero in (0.0, -0.0)]
+    found = candidate_keys(raw_frame(spark, [*trips(MANY), *zeros, trip(), trip(vendorid=None)]))
+    counts = {name: tuple(figures) for name, *figures in found.collect()}
+    assert counts["trip_id"] == (MANY + 3, 1, 2, False)
+    assert counts["natural_key"] == (MANY + 2, 2, 2, False)
+    assert counts["without_vendorid"] == (MANY + 1, 3, 3, False)
+    assert 0 < shuffled("tpep_pickup_datetime", found) < 20
