@@ -19,8 +19,10 @@ from pyspark.sql.types import StructType
 
 from flagfall.concurrency import run_together
 from flagfall.operators.reshape import union_by_name
+from flagfall.sizing import in_small_tasks
 from flagfall.sources.filesystem import Entry, FileSystem
 from flagfall.sources.literal import literal_frame
+from flagfall.sources.parquet import lasting_file_options
 
 FILE_MONTH = "file_month"
 FILE_NAME = "_file_name"
@@ -113,7 +115,8 @@ def write_file_per_value(
     """
     files = FileSystem(rows.sparkSession)
     drafts = f"{folder}/_drafts-{uuid.uuid4().hex[:12]}"
-    rows.withColumnRenamed(column, "output_file").write.partitionBy("output_file").parquet(drafts)
+    rows = in_small_tasks(rows.withColumnRenamed(column, "output_file"))
+    rows.write.options(**lasting_file_options()).partitionBy("output_file").parquet(drafts)
     paths = []
     for draft in files.glob(f"{drafts}/*"):
         value = unquote(draft.name.partition("=")[2])

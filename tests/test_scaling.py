@@ -1,5 +1,7 @@
 """Work that must not outgrow its input: what is shuffled, sorted in a task, or written again."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -140,3 +142,13 @@ def test_the_key_search_groups_only_rows_that_may_repeat(spark, shuffled):
     assert counts["natural_key"] == (MANY + 2, 2, 2, False)
     assert counts["without_vendorid"] == (MANY + 1, 3, 3, False)
     assert 0 < shuffled("tpep_pickup_datetime", found) < 20
+
+
+def test_the_first_merge_splits_a_large_month_without_shuffling_it(
+    spark, warehouse, zones, shuffled, plain_rebalance
+):
+    refresh_fact(warehouse, raw_frame(spark, [*trips(MANY), trip("2026-01-06")]), zones)
+    merge_deliveries(warehouse, delivery_frame(spark, [delivery(1, "2026-02-01", trip())]), zones)
+    days = warehouse.fact.partitions_between(date(2026, 1, 1), date(2026, 1, 31))
+    assert [warehouse.fact.read([day]).count() for day in days] == [MANY, 1]
+    assert 0 < shuffled("average_speed_mph") < 10
