@@ -152,3 +152,16 @@ def test_the_first_merge_splits_a_large_month_without_shuffling_it(
     days = warehouse.fact.partitions_between(date(2026, 1, 1), date(2026, 1, 31))
     assert [warehouse.fact.read([day]).count() for day in days] == [MANY, 1]
     assert 0 < shuffled("average_speed_mph") < 10
+
+
+def assert_unsorted(writes):
+    """Every partitioned write can keep a month's days open at once, and so need not sort."""
+    split = [df for df in writes if df.columns[-1] in ("month", "partition", "output_file")]
+    assert split and all(int(df.sparkSession.conf.get(OPEN_FILES)) > 31 for df in split)
+
+
+def test_a_repeated_refresh_sorts_no_rows(spark, warehouse, zones, writes):
+    for count in (1, 2):
+        assert refresh_fact(warehouse, raw_frame(spark, trips(count)), zones).count() == count
+    assert_unsorted(writes)
+    assert spark.conf.get(OPEN_FILES) == "0"
