@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from flagfall.operators.diffing import diff_by_key
 from flagfall.operators.sieves import KeySieve
@@ -11,6 +12,7 @@ from flagfall.plans.loading.dedupe import surviving_trips, surviving_trips_by_da
 from flagfall.plans.loading.redeliveries import merge_deliveries, store_deduplicated_fact
 from flagfall.plans.loading.refresh import refresh_fact
 from flagfall.plans.loading.settling import settle_rides
+from flagfall.plans.loading.zone_editions import restate_zones
 from flagfall.plans.profiles.source import candidate_keys
 from flagfall.sizing import in_small_tasks
 from flagfall.sources.literal import literal_frame
@@ -165,3 +167,14 @@ def test_a_repeated_refresh_sorts_no_rows(spark, warehouse, zones, writes):
         assert refresh_fact(warehouse, raw_frame(spark, trips(count)), zones).count() == count
     assert_unsorted(writes)
     assert spark.conf.get(OPEN_FILES) == "0"
+
+
+def test_restating_zones_shuffles_no_fact_row(
+    spark, warehouse, zones, writes, shuffled, plain_rebalance
+):
+    store_deduplicated_fact(warehouse, raw_frame(spark, trips(3)), zones)
+    writes.clear()
+    restate_zones(warehouse.fact, zones.withColumn("borough", F.lit("Bronx")))
+    assert column(warehouse.fact.read(), "pickup_borough") == ["Bronx"] * 3
+    assert shuffled("average_speed_mph") == 0
+    assert_unsorted(writes)
