@@ -13,7 +13,7 @@ from flagfall.plans.loading.dedupe import SURVIVOR_ORDER
 from flagfall.plans.models.intermediate import with_unlisted_flag
 from flagfall.plans.models.marts import DIMENSION, FACT, Warehouse, fact_from_staged
 from flagfall.plans.models.rules import RAW
-from flagfall.plans.models.staging import stage_keyed_trips, with_trip_id
+from flagfall.plans.models.staging import stage_keyed_trips, trip_id_hash, with_trip_id
 from flagfall.plans.quality.trip_checks import trip_checks
 from flagfall.sources.layouts import RAW_COLUMNS
 from flagfall.sources.monthly import FILE_MONTH
@@ -38,7 +38,7 @@ def triage(raw: DataFrame, zones: DataFrame) -> DataFrame:
 
     # Faulty rows rank last, so that they never displace a sound row with the same id.
     rows = rows.withColumn("_is_faulty", F.col("_fault").isNotNull())
-    ranked = mark_first(rows, "trip_id", ["_is_faulty", *SURVIVOR_ORDER])
+    ranked = mark_first(rows, "trip_id", ["_is_faulty", *SURVIVOR_ORDER], key_hash=trip_id_hash())
 
     in_cents = replace(RAW, total="_total")
     others = {"duplicate": ~F.col("is_first"), "implausible": ~is_met(~in_cents.implausible())}

@@ -14,6 +14,7 @@ from flagfall.plans.loading.refresh import refresh_fact
 from flagfall.plans.loading.settling import settle_rides
 from flagfall.plans.loading.zone_editions import restate_zones
 from flagfall.plans.profiles.source import candidate_keys
+from flagfall.plans.warehouse.quarantine import triage
 from flagfall.sizing import in_small_tasks
 from flagfall.sources.literal import literal_frame
 from tests.comparing import assert_same_rows
@@ -178,3 +179,10 @@ def test_restating_zones_shuffles_no_fact_row(
     assert column(warehouse.fact.read(), "pickup_borough") == ["Bronx"] * 3
     assert shuffled("average_speed_mph") == 0
     assert_unsorted(writes)
+
+
+def test_triage_ranks_only_the_repeated_trips(spark, zones, shuffled):
+    rows = triage(raw_frame(spark, [*trips(MANY), trip(passenger_count=2)]), zones)
+    outcomes = rows.groupBy("outcome", "passenger_count").count()
+    assert tuples(outcomes) == [("duplicate", 2, 1), ("published", 1, MANY)]
+    assert shuffled("fare_amount", rows) == 2
