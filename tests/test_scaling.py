@@ -10,13 +10,14 @@ from flagfall.operators.diffing import diff_by_key
 from flagfall.operators.sieves import KeySieve
 from flagfall.plans.loading.dedupe import surviving_trips, surviving_trips_by_day
 from flagfall.plans.loading.redeliveries import merge_deliveries, store_deduplicated_fact
-from flagfall.plans.loading.refresh import refresh_fact
+from flagfall.plans.loading.refresh import refresh_fact, refresh_marts
 from flagfall.plans.loading.settling import settle_rides
 from flagfall.plans.loading.zone_editions import restate_zones
 from flagfall.plans.profiles.source import candidate_keys
 from flagfall.plans.warehouse.quarantine import triage
 from flagfall.sizing import in_small_tasks
 from flagfall.sources.literal import literal_frame
+from flagfall.sources.monthly import write_monthly_files
 from tests.comparing import assert_same_rows
 from tests.rows import column, delivery, delivery_frame, raw_frame, trip, trips, tuples
 
@@ -186,3 +187,10 @@ def test_triage_ranks_only_the_repeated_trips(spark, zones, shuffled):
     outcomes = rows.groupBy("outcome", "passenger_count").count()
     assert tuples(outcomes) == [("duplicate", 2, 1), ("published", 1, MANY)]
     assert shuffled("fare_amount", rows) == 2
+
+
+def test_monthly_files_reach_the_marts_without_a_sort(spark, warehouse, zones, writes, tmp_path):
+    write_monthly_files(raw_frame(spark, trips(2)), f"{tmp_path}/files", "t")
+    assert_unsorted(writes)
+    assert refresh_marts(warehouse, f"{tmp_path}/files/*.parquet", zones).count() == 2
+    assert_unsorted(writes)
