@@ -1,7 +1,9 @@
 """Work that must not outgrow its input: what is shuffled, sorted in a task, or written again."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -194,3 +196,10 @@ def test_monthly_files_reach_the_marts_without_a_sort(spark, warehouse, zones, w
     assert_unsorted(writes)
     assert refresh_marts(warehouse, f"{tmp_path}/files/*.parquet", zones).count() == 2
     assert_unsorted(writes)
+
+
+def test_the_stored_fact_takes_less_room_for_an_id_than_its_text(spark, warehouse, zones):
+    refresh_fact(warehouse, raw_frame(spark, trips(MANY)).coalesce(1), zones)
+    (file,) = Path(warehouse.fact.path).rglob("*.parquet")
+    ids = pq.read_metadata(file).row_group(0).column(0)
+    assert ids.path_in_schema == "trip_id" and ids.total_compressed_size < 24 * MANY
