@@ -12,7 +12,7 @@ from flagfall.operators.diffing import diff_by_key
 from flagfall.operators.sieves import KeySieve
 from flagfall.plans.loading.dedupe import surviving_trips, surviving_trips_by_day
 from flagfall.plans.loading.redeliveries import merge_deliveries, store_deduplicated_fact
-from flagfall.plans.loading.refresh import refresh_fact, refresh_marts
+from flagfall.plans.loading.refresh import backfill, refresh_fact, refresh_marts
 from flagfall.plans.loading.settling import settle_rides
 from flagfall.plans.loading.zone_editions import restate_zones
 from flagfall.plans.profiles.source import candidate_keys
@@ -203,3 +203,9 @@ def test_the_stored_fact_takes_less_room_for_an_id_than_its_text(spark, warehous
     (file,) = Path(warehouse.fact.path).rglob("*.parquet")
     ids = pq.read_metadata(file).row_group(0).column(0)
     assert ids.path_in_schema == "trip_id" and ids.total_compressed_size < 24 * MANY
+
+
+def test_a_backfill_sorts_no_rows(spark, warehouse, zones, writes):
+    old = raw_frame(spark, [trip("2020-11-02")]).drop("airport_fee")
+    assert backfill(warehouse, {"new": raw_frame(spark, [trip()]), "old": old}, zones).count() == 2
+    assert_unsorted(writes)
