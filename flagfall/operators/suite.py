@@ -26,6 +26,7 @@ from flagfall.operators.checks import (
 )
 from flagfall.operators.joins import fits_broadcast, flag_orphans, key_set
 from flagfall.operators.reshape import named, stack_rows, union_by_name
+from flagfall.sizing import in_small_tasks
 from flagfall.sources.literal import literal_frame
 
 _IDENTITY = ("relation", "check_name", "column_name")
@@ -170,7 +171,7 @@ def _small_parents(tables: Tables, checks: Sequence[Check]) -> dict[Check, DataF
 def _tally_together(tables: Tables, checks: Sequence[Check]) -> dict[Check, int]:
     """Each check's failures, from one query, in which Spark runs equal shuffles only once."""
     tallies = [check.tally(tables).withColumn("number", F.lit(n)) for n, check in enumerate(checks)]
-    rows = union_by_name(tallies).collect() if tallies else []
+    rows = in_small_tasks(union_by_name(tallies)).collect() if tallies else []
     return {checks[row.number]: row.failures for row in rows}
 
 
@@ -192,7 +193,8 @@ def _row_conditions(
 def _count_repeats(scan: SharedScan, column: str, checks: Sequence[Check]) -> dict[Check, int]:
     """Each relation's repeated values of a column, from one shuffle with a count for each."""
     counts = {f"_in_{n}": F.count_if(scan.conditions[c.relation]) for n, c in enumerate(checks)}
-    values = scan.rows.where(F.isnotnull(column)).groupBy(column).agg(*named(counts))
+    rows = in_small_tasks(scan.rows.where(F.isnotnull(column)))
+    values = rows.groupBy(column).agg(*named(counts))
     (row,) = values.agg(*(F.count_if(F.col(name) > 1) for name in counts)).collect()
     return dict(zip(checks, row))
 

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from flagfall.operators.checks import Unique
 from flagfall.operators.diffing import diff_by_key
 from flagfall.operators.sieves import KeySieve
+from flagfall.operators.suite import SharedScan, run_checks
 from flagfall.plans.loading.dedupe import surviving_trips, surviving_trips_by_day
 from flagfall.plans.loading.redeliveries import merge_deliveries, store_deduplicated_fact
 from flagfall.plans.loading.refresh import backfill, refresh_fact, refresh_marts
@@ -209,3 +211,18 @@ def test_a_backfill_sorts_no_rows(spark, warehouse, zones, writes):
     old = raw_frame(spark, [trip("2020-11-02")]).drop("airport_fee")
     assert backfill(warehouse, {"new": raw_frame(spark, [trip()]), "old": old}, zones).count() == 2
     assert_unsorted(writes)
+
+
+def test_uniqueness_is_checked_in_small_splits(spark, monkeypatch):
+    rows, splits = literal_frame(spark, [(1,), (1,), (2,)], "key int"), []
+    collect = type(rows).collect
+
+    def record(df):
+        splits.append(df.sparkSession.conf.get(SPLIT_BYTES))
+        return collect(df)
+
+    monkeypatch.setattr(type(rows), "collect", record)
+    checks, shared = [Unique("a", "key"), Unique("b", "key")], SharedScan(rows, {"b": F.lit(True)})
+    suite = run_checks(spark, {"a": rows, "b": rows}, checks, [shared])
+    assert [result.failures for result in suite.results] == [1, 1]
+    assert splits == [str(32 * 2**20)] * 2
