@@ -226,3 +226,10 @@ def test_uniqueness_is_checked_in_small_splits(spark, monkeypatch):
     suite = run_checks(spark, {"a": rows, "b": rows}, checks, [shared])
     assert [result.failures for result in suite.results] == [1, 1]
     assert splits == [str(32 * 2**20)] * 2
+
+
+def test_deduplicating_sorts_small_splits_whatever_the_session_reads(spark, configure):
+    configure(SPLIT_BYTES, "1g")
+    survivors = surviving_trips(raw_frame(spark, [trip(), trip()]))
+    assert column(survivors, "copies") == [2]
+    assert survivors.sparkSession.conf.get(SPLIT_BYTES) == str(32 * 2**20)
