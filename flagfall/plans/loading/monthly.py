@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.numbers import money_total
 from flagfall.functions.wallclock import month_start
-from flagfall.operators.reshape import named, union_by_name
+from flagfall.operators.reshape import named
 from flagfall.plans.loading.settling import without_superseded
 from flagfall.plans.models.marts import Warehouse, trip_fact, trips_and_revenue
 from flagfall.plans.quality.casts import fatal_columns
@@ -85,14 +85,11 @@ class MonthlyLoader:
         raw = Layout(schema, [file]).read(self._spark)
         faults = fatal_columns(raw)
         usable = raw.where(F.size(faults) == 0) if self._quarantine else raw
-        rows, partitions = trip_fact(usable, self._zones, keep=[FILE_NAME]), []
+        rows = trip_fact(usable, self._zones, keep=[FILE_NAME])
         if fact.exists():
-            is_own = F.col(FILE_NAME).eqNullSafe(FileSystem(self._spark).name_in_url(file.path))
-            partitions = fact.partitions_of(fact.read(hidden=True).where(is_own))
             nearby = fact.read(fact.partitions_of(rows), hidden=True)
             rows = without_superseded(self._warehouse, rows, nearby)
-            rows = union_by_name([fact.read(partitions, hidden=True).where(~is_own), rows])
-        fact.replace_partitions(partitions, rows)
+        fact.replace_where(F.col(FILE_NAME) == FileSystem(self._spark).name_in_url(file.path), rows)
 
         set_aside = self.set_aside(entry.file_month)
         if self._quarantine or set_aside.exists():

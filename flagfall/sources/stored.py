@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flagfall.functions.logic import is_met
 from flagfall.functions.wallclock import month_start
 from flagfall.operators.reshape import conform, union_by_name
 from flagfall.sizing import in_small_tasks
@@ -186,6 +187,20 @@ class StoredTable:
         """Replace the partitions with their own rows, changed in place."""
         self.replace_partitions(partitions, rows.limit(0), kept=rows)
 
+    def replace_where(self, is_replaced: Column, rows: DataFrame) -> None:
+        """Drop the stored rows that meet the condition and add the rows, in one step.
+
+        Only folders with such rows are rewritten, not what other writes added to their partitions.
+        """
+        version = self._current()
+        folders = self._folders_with(is_replaced) if version.folders else []
+        if not folders:
+            self.append(rows)
+            return
+        stored = self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
+        split = not all(_is_month(folder.rpartition("/")[2]) for folder in folders)
+        self._rewrite(version, folders, rows, split, stored.where(~is_met(is_replaced)))
+
     def append(self, rows: DataFrame, split: bool = False, derive: Derive | None = None) -> None:
         """Add the rows, all or none. `derive` adds columns to them once any shuffle is done."""
         rows = self._gather(rows) if split else rows
@@ -235,6 +250,12 @@ class StoredTable:
         names = version.folders if partitions is None else set(partitions) & set(version.folders)
         return [f"{self.path}/{path}" for name in sorted(names) for path in version.folders[name]]
 
+    def _folders_with(self, condition: Column) -> list[str]:
+        path = F.substring_index(F.substring_index(F.input_file_name(), "/", -4), "/", 3)
+        paths = self.read(hidden=True).where(condition).select(path).distinct()
+        found = collect_bounded(paths, MAX_PARTITIONS, "folders")
+        return sorted(f"{self.path}/{unquote(path)}" for (path,) in found)
+
     def _current(self) -> _Version:
         latest = self._files.last_match(f"{self.path}/versions/*.json")
         return _Version(**json.loads(self._files.read_text(latest))) if latest else _Version()

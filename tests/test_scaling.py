@@ -13,6 +13,7 @@ from flagfall.operators.diffing import diff_by_key
 from flagfall.operators.sieves import KeySieve
 from flagfall.operators.suite import SharedScan, run_checks
 from flagfall.plans.loading.dedupe import surviving_trips, surviving_trips_by_day
+from flagfall.plans.loading.monthly import MonthlyLoader
 from flagfall.plans.loading.redeliveries import merge_deliveries, store_deduplicated_fact
 from flagfall.plans.loading.refresh import backfill, refresh_fact, refresh_marts
 from flagfall.plans.loading.settling import settle_rides
@@ -23,7 +24,7 @@ from flagfall.sizing import in_small_tasks
 from flagfall.sources.literal import literal_frame
 from flagfall.sources.monthly import write_monthly_files
 from tests.comparing import assert_same_rows
-from tests.rows import column, delivery, delivery_frame, raw_frame, trip, trips, tuples
+from tests.rows import column, delivery, delivery_frame, raw_frame, trip, trips, tuples, write_file
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -233,3 +234,13 @@ def test_deduplicating_sorts_small_splits_whatever_the_session_reads(spark, conf
     survivors = surviving_trips(raw_frame(spark, [trip(), trip()]))
     assert column(survivors, "copies") == [2]
     assert survivors.sparkSession.conf.get(SPLIT_BYTES) == str(32 * 2**20)
+
+
+def test_reloading_a_file_with_a_late_trip_leaves_earlier_files_alone(warehouse, zones, tmp_path):
+    loader = MonthlyLoader(warehouse, zones)
+    loader.load(write_file(tmp_path / "t_2026-01.parquet", trips(3)))
+    january = set(warehouse.fact.folders())
+    february = write_file(tmp_path / "t_2026-02.parquet", [trip("2026-02-02"), trip("2026-01-31")])
+    for _ in range(2):
+        loader.load(february, force=True)
+    assert january < set(warehouse.fact.folders()) and warehouse.fact.read().count() == 5
