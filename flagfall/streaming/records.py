@@ -13,6 +13,7 @@ from flagfall.plans.loading.settling import without_superseded
 from flagfall.plans.models.marts import Warehouse, trip_fact
 from flagfall.plans.models.rules import RAW
 from flagfall.plans.models.staging import stage_trips, with_trip_id
+from flagfall.sizing import in_small_tasks
 from flagfall.sources.layouts import DELIVERY_ORDER, NATURAL_KEY
 from flagfall.sources.monthly import FILE_NAME
 from flagfall.sources.scratch import cut_lineage
@@ -56,13 +57,15 @@ def keep_distinct_trips(
     different keys and compared with the stored keys of the same pickup days.
     """
 
+    def with_id(keys: DataFrame) -> DataFrame:
+        return with_trip_id(keys).select(*NATURAL_KEY, "trip_id")
+
     def merge(table: StoredTable, batch: DataFrame) -> None:
-        keys = with_trip_id(batch.distinct()).select(*NATURAL_KEY, "trip_id")
-        insert_new(table, keys, NATURAL_KEY)
+        insert_new(table, batch.distinct(), NATURAL_KEY, with_id)
 
     both = union_by_name([feed.select(*NATURAL_KEY) for feed in (trips, deliveries)])
     table = warehouse.table(DISTINCT_TRIPS, by_day_of(RAW.pickup))
-    return merge_into_table(both, table, merge, every)
+    return merge_into_table(in_small_tasks(both), table, merge, every)
 
 
 def keep_latest_records(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flagfall.operators.checks import Unique
 from flagfall.operators.diffing import diff_by_key
+from flagfall.operators.merging import insert_new
 from flagfall.operators.sieves import KeySieve
 from flagfall.operators.suite import SharedScan, run_checks
 from flagfall.plans.loading.dedupe import surviving_trips, surviving_trips_by_day
@@ -244,3 +245,16 @@ def test_reloading_a_file_with_a_late_trip_leaves_earlier_files_alone(warehouse,
     for _ in range(2):
         loader.load(february, force=True)
     assert january < set(warehouse.fact.folders()) and warehouse.fact.read().count() == 5
+
+
+def test_inserting_many_keys_shuffles_them_once_and_the_stored_ones_not_at_all(
+    spark, warehouse, shuffled, plain_rebalance, nothing_is_small
+):
+    def keys(first, end):
+        return literal_frame(spark, [(n,) for n in (*range(first, end), None)], "code int")
+
+    table = warehouse.table("codes")
+    table.replace(keys(0, MANY))
+    insert_new(table, keys(MANY - 1, 2 * MANY), ["code"])
+    assert tuples(table.read()) == tuples(keys(0, 2 * MANY))
+    assert MANY <= shuffled("code") < MANY + 10
