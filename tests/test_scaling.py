@@ -24,6 +24,8 @@ from flagfall.plans.warehouse.quarantine import triage
 from flagfall.sizing import in_small_tasks
 from flagfall.sources.literal import literal_frame
 from flagfall.sources.monthly import write_monthly_files
+from flagfall.streaming import records
+from flagfall.streaming.feeds import trip_feed
 from tests.comparing import assert_same_rows
 from tests.rows import column, delivery, delivery_frame, raw_frame, trip, trips, tuples, write_file
 
@@ -258,3 +260,11 @@ def test_inserting_many_keys_shuffles_them_once_and_the_stored_ones_not_at_all(
     insert_new(table, keys(MANY - 1, 2 * MANY), ["code"])
     assert tuples(table.read()) == tuples(keys(0, 2 * MANY))
     assert MANY <= shuffled("code") < MANY + 10
+
+
+def test_a_streamed_batch_is_stored_without_a_sort(spark, warehouse, zones, writes, tmp_path):
+    write_file(tmp_path / "files" / "t_2026-01.parquet", [trip(), trip("2025-12-31")])
+    feed = trip_feed(spark, f"{tmp_path}/files/*.parquet")
+    records.ingest_fact(feed, zones, warehouse).awaitTermination()
+    assert warehouse.fact.read().count() == 2
+    assert_unsorted(writes)
