@@ -20,8 +20,10 @@ from flagfall.plans.loading.refresh import backfill, refresh_fact, refresh_marts
 from flagfall.plans.loading.settling import settle_rides
 from flagfall.plans.loading.zone_editions import restate_zones
 from flagfall.plans.profiles.source import candidate_keys
+from flagfall.plans.quality.layouts import check_each_file
 from flagfall.plans.warehouse.quarantine import triage
 from flagfall.sizing import in_small_tasks
+from flagfall.sources.layouts import MIXED_CASE_COLUMNS
 from flagfall.sources.literal import literal_frame
 from flagfall.sources.monthly import write_monthly_files
 from flagfall.streaming import records
@@ -268,3 +270,10 @@ def test_a_streamed_batch_is_stored_without_a_sort(spark, warehouse, zones, writ
     records.ingest_fact(feed, zones, warehouse).awaitTermination()
     assert warehouse.fact.read().count() == 2
     assert_unsorted(writes)
+
+
+def test_unsorted_monthly_files_keep_their_spelling(spark, writes, tmp_path):
+    spelt = raw_frame(spark, [trip()]).toDF(*MIXED_CASE_COLUMNS, "file_month")
+    write_monthly_files(spelt, str(tmp_path), "t")
+    assert not check_each_file(spark, f"{tmp_path}/*.parquet", MIXED_CASE_COLUMNS).failed
+    assert_unsorted(writes)
