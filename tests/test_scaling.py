@@ -25,7 +25,7 @@ from flagfall.plans.warehouse.quarantine import triage
 from flagfall.sizing import in_small_tasks
 from flagfall.sources.layouts import MIXED_CASE_COLUMNS
 from flagfall.sources.literal import literal_frame
-from flagfall.sources.monthly import write_monthly_files
+from flagfall.sources.monthly import file_manifest, write_monthly_files
 from flagfall.streaming import records
 from flagfall.streaming.feeds import trip_feed
 from tests.comparing import assert_same_rows
@@ -277,3 +277,12 @@ def test_unsorted_monthly_files_keep_their_spelling(spark, writes, tmp_path):
     write_monthly_files(spelt, str(tmp_path), "t")
     assert not check_each_file(spark, f"{tmp_path}/*.parquet", MIXED_CASE_COLUMNS).failed
     assert_unsorted(writes)
+
+
+def test_a_large_monthly_file_has_row_groups_for_several_tasks(spark, tmp_path):
+    note, month = F.sha2(F.col("id").cast("string"), 512), F.lit(date(2026, 1, 1))
+    rows = spark.range(200_000, numPartitions=1).select(note, month).toDF("note", "file_month")
+    write_monthly_files(rows, str(tmp_path), "t")
+    (file,) = tmp_path.glob("t_2026-01.parquet/*.parquet")
+    assert pq.read_metadata(file).num_row_groups > 1
+    assert column(file_manifest(spark, f"{tmp_path}/*.parquet"), "row_count") == [200_000] * 2
