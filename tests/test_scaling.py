@@ -25,7 +25,7 @@ from flagfall.plans.warehouse.quarantine import triage
 from flagfall.sizing import in_small_tasks
 from flagfall.sources.layouts import MIXED_CASE_COLUMNS
 from flagfall.sources.literal import literal_frame
-from flagfall.sources.monthly import file_manifest, write_monthly_files
+from flagfall.sources.monthly import file_manifest, read_monthly_files, write_monthly_files
 from flagfall.streaming import records
 from flagfall.streaming.feeds import trip_feed
 from tests.comparing import assert_same_rows
@@ -286,3 +286,11 @@ def test_a_large_monthly_file_has_row_groups_for_several_tasks(spark, tmp_path):
     (file,) = tmp_path.glob("t_2026-01.parquet/*.parquet")
     assert pq.read_metadata(file).num_row_groups > 1
     assert column(file_manifest(spark, f"{tmp_path}/*.parquet"), "row_count") == [200_000] * 2
+
+
+def test_a_task_with_more_months_than_open_files_loses_no_row(spark, writes, tmp_path):
+    months = [date(2020 + n // 12, 1 + n % 12, 1) for n in range(42)]
+    rows = literal_frame(spark, list(enumerate(months * 2)), "code int, file_month date")
+    assert len(write_monthly_files(rows.coalesce(1), str(tmp_path), "t")) == len(months)
+    assert_same_rows(read_monthly_files(spark, f"{tmp_path}/*.parquet"), rows)
+    assert_unsorted(writes)
