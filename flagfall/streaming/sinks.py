@@ -4,7 +4,6 @@ With `every`, such as '1 minute', a job runs until it is stopped. Without it, th
 landed and then ends, which suits a scheduled run.
 """
 
-import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flagfall.operators.merging import upsert
+from flagfall.sizing import with_settings
 from flagfall.sources.stored import StoredTable
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -74,16 +74,6 @@ def _in_own_session(stream: DataFrame) -> DataFrame:
     State partitions are never merged, and each writes files in every batch. The high number that
     suits batch jobs would make that the larger part of a batch's time.
     """
-    spark, own = stream.sparkSession, stream.sparkSession.newSession()
-    for setting, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(setting):
-            own.conf.set(setting, value)
+    spark = stream.sparkSession
     cores = max(spark.sparkContext.defaultParallelism, _MIN_PARTITIONS)
-    own.conf.set(_PARTITIONS, min(int(spark.conf.get(_PARTITIONS)), cores))
-
-    name = f"stream_{uuid.uuid4().hex}"
-    stream.createGlobalTempView(name)
-    try:
-        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
-    finally:
-        spark.catalog.dropGlobalTempView(name)
+    return with_settings(stream, {_PARTITIONS: min(int(spark.conf.get(_PARTITIONS)), cores)})

@@ -26,8 +26,9 @@ from flagfall.sizing import in_small_tasks
 from flagfall.sources.layouts import MIXED_CASE_COLUMNS
 from flagfall.sources.literal import literal_frame
 from flagfall.sources.monthly import file_manifest, read_monthly_files, write_monthly_files
-from flagfall.streaming import records
+from flagfall.streaming import records, totals
 from flagfall.streaming.feeds import trip_feed
+from flagfall.streaming.replay import replay
 from tests.comparing import assert_same_rows
 from tests.rows import column, delivery, delivery_frame, raw_frame, trip, trips, tuples, write_file
 
@@ -294,3 +295,12 @@ def test_a_task_with_more_months_than_open_files_loses_no_row(spark, writes, tmp
     assert len(write_monthly_files(rows.coalesce(1), str(tmp_path), "t")) == len(months)
     assert_same_rows(read_monthly_files(spark, f"{tmp_path}/*.parquet"), rows)
     assert_unsorted(writes)
+
+
+def test_replaying_hourly_demand_sorts_no_trips(spark, warehouse, zones, writes):
+    replay(
+        lambda files: totals.count_hourly_demand(trip_feed(spark, files), zones, warehouse),
+        raw_frame(spark, trips(3)),
+    )
+    assert column(warehouse.table(totals.HOURLY_DEMAND).read(), "trips") == [3]
+    assert_unsorted(writes)
