@@ -304,3 +304,12 @@ def test_replaying_hourly_demand_sorts_no_trips(spark, warehouse, zones, writes)
     )
     assert column(warehouse.table(totals.HOURLY_DEMAND).read(), "trips") == [3]
     assert_unsorted(writes)
+
+
+def test_replaying_the_quality_monitor_sorts_no_trips(spark, warehouse, zones, writes):
+    replay(
+        lambda files: totals.monitor_quality(trip_feed(spark, files), zones, warehouse),
+        raw_frame(spark, trips(3)),
+    )
+    assert column(warehouse.table(totals.FEED_QUALITY).read(), "records") == [3]
+    assert_unsorted(writes)
