@@ -313,3 +313,12 @@ def test_replaying_the_quality_monitor_sorts_no_trips(spark, warehouse, zones, w
     )
     assert column(warehouse.table(totals.FEED_QUALITY).read(), "records") == [3]
     assert_unsorted(writes)
+
+
+def test_replaying_busy_spells_sorts_no_trips(spark, warehouse, writes):
+    replay(
+        lambda files: totals.track_busy_spells(trip_feed(spark, files), warehouse),
+        raw_frame(spark, trips(3)),
+    )
+    assert column(totals.read_busy_spells(warehouse), "trips") == [3]
+    assert_unsorted(writes)
