@@ -16,7 +16,7 @@ from flagfall.operators.suite import SharedScan, run_checks
 from flagfall.plans.loading.dedupe import surviving_trips, surviving_trips_by_day
 from flagfall.plans.loading.monthly import MonthlyLoader
 from flagfall.plans.loading.redeliveries import merge_deliveries, store_deduplicated_fact
-from flagfall.plans.loading.refresh import backfill, refresh_fact, refresh_marts
+from flagfall.plans.loading.refresh import backfill, published_totals, refresh_fact, refresh_marts
 from flagfall.plans.loading.settling import settle_rides
 from flagfall.plans.loading.zone_editions import restate_zones
 from flagfall.plans.profiles.source import candidate_keys
@@ -322,3 +322,13 @@ def test_replaying_busy_spells_sorts_no_trips(spark, warehouse, writes):
     )
     assert column(totals.read_busy_spells(warehouse), "trips") == [3]
     assert_unsorted(writes)
+
+
+def test_the_published_totals_shuffle_ids_alone_and_not_as_text(spark, warehouse, zones, shuffled):
+    refresh_fact(warehouse, raw_frame(spark, []), zones)
+    empty = published_totals(warehouse)
+    refresh_fact(warehouse, raw_frame(spark, [*trips(MANY), trip()]), zones)
+    full = published_totals(warehouse)
+    assert tuples(empty) == [(0, 0, 0)]
+    assert tuples(full) == [(MANY + 1, MANY, (MANY + 1) * 12.5)]
+    assert shuffled(":string", full) == 0 and shuffled(":decimal", full) < 10
