@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Parquet holds a trip in 20 bytes, a sort or a hash map in 300, so splits of 128 MB would spill.
 _AT_MOST = {
@@ -18,14 +18,21 @@ _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum
 _MIN_INITIAL_PARTITIONS = 512
 
 
+def with_small_splits(spark: SparkSession) -> SparkSession:
+    """A session like this one, whose readers take small splits wherever their rows are used."""
+    settings = _smaller_splits(spark)
+    return _session_with(spark, settings) if settings else spark
+
+
 def in_small_tasks(df: DataFrame) -> DataFrame:
     """The same rows, in a session whose tasks can sort, group and write them without spilling.
 
-    Scans take small splits, shuffles start with many partitions for adaptive execution to merge,
-    and partitioned writes do not sort. This holds for whatever is derived from the result.
+    Shuffles start with many partitions for adaptive execution to merge, and partitioned writes do
+    not sort. This holds for whatever is derived from the result. Files opened in its session are
+    read in small splits, while the scans behind `df` keep those of the session that opened them.
     """
     conf = df.sparkSession.conf
-    settings = {name: most for name, most in _AT_MOST.items() if _bytes(conf.get(name)) > most}
+    settings = _smaller_splits(df.sparkSession)
     settings |= {name: least for name, least in _AT_LEAST.items() if int(conf.get(name)) < least}
     if int(conf.get(_INITIAL_PARTITIONS, None) or conf.get(_PARTITIONS)) < _MIN_INITIAL_PARTITIONS:
         settings[_INITIAL_PARTITIONS] = _MIN_INITIAL_PARTITIONS
@@ -34,11 +41,7 @@ def in_small_tasks(df: DataFrame) -> DataFrame:
 
 def with_settings(df: DataFrame, settings: Mapping[str, int]) -> DataFrame:
     """The rows or the stream in a session of their own, which differs only in these settings."""
-    spark, own = df.sparkSession, df.sparkSession.newSession()
-    for setting, value in (spark.conf.getAll | settings).items():
-        if spark.conf.isModifiable(setting) or own.conf.get(setting, None) is None:
-            own.conf.set(setting, value)
-
+    spark, own = df.sparkSession, _session_with(df.sparkSession, settings)
     name = f"rows_{uuid.uuid4().hex}"
     # Dropping a view of the frame itself would also drop the frame from the cache.
     df.where("true").createGlobalTempView(name)
@@ -48,6 +51,18 @@ def with_settings(df: DataFrame, settings: Mapping[str, int]) -> DataFrame:
         spark.catalog.dropGlobalTempView(name)
 
 
+def _smaller_splits(spark: SparkSession) -> dict[str, int]:
+    return {name: most for name, most in _AT_MOST.items() if _bytes(spark.conf.get(name)) > most}
+
+
+def _session_with(spark: SparkSession, settings: Mapping[str, int]) -> SparkSession:
+    own = spark.newSession()
+    for setting, value in (spark.conf.getAll | settings).items():
+        if spark.conf.isModifiable(setting) or own.conf.get(setting, None) is None:
+            own.conf.set(setting, value)
+    return own
+
+
 def _bytes(size: str) -> int:
     """A size as settings spell it, such as '128m' or '134217728b'."""
     size = size.strip().lower().removesuffix("b")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.operators.reshape import conform
+from flagfall.sizing import with_small_splits
 from flagfall.sources.filesystem import FileSystem
 from flagfall.sources.layouts import DELIVERY_TYPES, LEGACY_TYPES, RAW_TRIP_TYPES, as_ddl
 from flagfall.sources.monthly import EXTENSION, FILE_NAME, find_layouts
@@ -41,7 +42,8 @@ def delivery_feed(
 def _feed(
     spark: SparkSession, pattern: str, types: Mapping[str, str], files_per_batch: int | None
 ) -> DataFrame:
-    reader = spark.readStream.schema(as_ddl(types))
+    # A task that meets more months than it can keep files open for sorts the rest of its split.
+    reader = with_small_splits(spark).readStream.schema(as_ddl(types))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern)

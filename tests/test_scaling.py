@@ -332,3 +332,17 @@ def test_the_published_totals_shuffle_ids_alone_and_not_as_text(spark, warehouse
     assert tuples(empty) == [(0, 0, 0)]
     assert tuples(full) == [(MANY + 1, MANY, (MANY + 1) * 12.5)]
     assert shuffled(":string", full) == 0 and shuffled(":decimal", full) < 10
+
+
+def test_a_streamed_file_is_shared_between_tasks_whatever_the_session_reads(
+    spark, warehouse, zones, configure, monkeypatch, tmp_path
+):
+    configure(SPLIT_BYTES, "1g")
+    monkeypatch.setattr("flagfall.sizing._AT_MOST", {SPLIT_BYTES: 1024})
+    path = write_file(tmp_path / "files" / "t_2026-01.parquet", trips(MANY))
+    pq.write_table(pq.read_table(path), path, row_group_size=MANY // 4)
+    feed = trip_feed(spark, f"{tmp_path}/files/*.parquet")
+    records.ingest_fact(feed, zones, warehouse).awaitTermination()
+    parts = Path(warehouse.fact.path).rglob("*.parquet")
+    assert [pq.read_metadata(part).num_rows for part in parts] == [MANY // 4] * 4
+    assert spark.conf.get(SPLIT_BYTES) == "1g"
